@@ -1,0 +1,28 @@
+"""The exploration job: data checks and the tables behind the charts."""
+
+from pyspark.sql import DataFrame
+
+from hazecast.operators import correlation, distribution, quality
+from hazecast.parallel import in_parallel
+from hazecast.sources.tables import Table
+
+REPORTS = {
+    "summary": quality.series_summary,
+    "correlation_matrix": correlation.correlation_matrix,
+    "correlation_ranking": correlation.correlation_ranking,
+    "null_counts": quality.null_counts,
+    "describe_series": distribution.describe_series,
+    "aqi_histogram": distribution.aqi_histogram,
+    "hourly_boxplot": distribution.hourly_boxplot,
+    "dominant_counts": distribution.dominant_counts,
+}
+
+
+def run_profile(features: DataFrame, report_dir: str) -> dict[str, DataFrame]:
+    """Write every report as a table under ``report_dir`` and return them by name, as stored."""
+    spark = features.sparkSession
+
+    def write(name: str) -> DataFrame:
+        return Table(spark, f"{report_dir}/{name}").write(REPORTS[name](features))
+
+    return dict(zip(REPORTS, in_parallel(spark, write, list(REPORTS))))
