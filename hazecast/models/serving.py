@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from hazecast.models.batches import column_matrix
@@ -46,6 +47,9 @@ class Forests:
 
     def _apply(self, rows: DataFrame, keep: Sequence[str], kernel: _Kernel, outputs: Sequence[str]) -> DataFrame:
         sums = ["n_trees", *outputs]
+        inputs = rows.select(*dict.fromkeys([*keep, "horizon_hours", *FEATURES]))
+        schema = StructType([*[inputs.schema[name] for name in keep], *[StructField(s, DoubleType()) for s in sums]])
+        arrow_schema = to_arrow_schema(schema)
 
         def evaluate(batch: pa.Table, nodes: pa.Table) -> pa.Table:
             columns, horizons = column_matrix(batch, FEATURES), batch["horizon_hours"].to_numpy()
@@ -55,10 +59,8 @@ class Forests:
                 chosen = horizons == horizon
                 totals[0, chosen] = len(trees.roots)
                 totals[1:, chosen] = kernel(trees, columns.compress(chosen, axis=1))
-            return pa.table([*batch.select(keep).columns, *totals], names=[*keep, *sums])
+            return pa.table([*batch.select(keep).columns, *totals], schema=arrow_schema)
 
-        inputs = rows.select(*dict.fromkeys([*keep, "horizon_hours", *FEATURES]))
-        schema = StructType([*[inputs.schema[name] for name in keep], *[StructField(s, DoubleType()) for s in sums]])
         if self._shared is not None:
             summed = self._in_place(inputs, evaluate, schema)
         else:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.operators.grid import FILL_LIMIT_HOURS, fill_gaps, over_series
+from hazecast.operators.grid import FILL_LIMIT_HOURS, fill_gaps, on_hour_rows, over_series
 from hazecast.schema import DEFAULT_HORIZON, READINGS, SERIES, WEATHER
 
 LAG_HOURS = (1, 2, 3, 6, 12, 24)
