@@ -1,5 +1,6 @@
 """Pairwise-complete Pearson correlations between the stored measures."""
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from hazecast.functions.stats import pearson
 from hazecast.schema import MEASURES, SERIES
 
+_PAIRS_AT_ONCE = 4
+
 
 def _numbers(columns: Sequence[str]) -> str:
     return f"array({', '.join(f'nanvl(double({name}), NULL)' for name in columns)})"
@@ -17,33 +20,34 @@ def _names(columns: Sequence[str]) -> str:
     return f"array({', '.join(map(repr, columns))})"
 
 
-def correlation_matrix(features: DataFrame, columns: Sequence[str] = MEASURES, keys: Sequence[str] = SERIES) -> DataFrame:
+def correlation_matrix(
+    features: DataFrame, columns: Sequence[str] = MEASURES, keys: Sequence[str] = SERIES
+) -> DataFrame:
     """Per series, ``n_pairs`` and ``correlation`` for every ordered pair of ``columns``.
 
-    With the columns laid out in a circle, pairing each with the half of the circle that follows it
-    covers all pairs. Each pair is then computed once and mirrored, in an aggregate narrow enough to
-    be compiled.
+    Each pair is computed once and mirrored. Pairs are aggregated a few at a time, since one aggregate
+    for all of them would be too wide for Spark to compile.
 
     A series' partial aggregates are far larger than a row, so combining pays only where its rows lie
     together. Range partitioning brings them together and still spreads a large series over many tasks.
     """
-    size = len(columns)
-    steps = range(size // 2 + 1)
-    circles = features.selectExpr(*keys, "timestamp", f"{_numbers(columns)} AS numbers")
-    pairs = (
-        circles.repartitionByRange(*keys, "timestamp")
-        .selectExpr(*keys, "numbers", f"explode(sequence(0, {size - 1})) AS a")
-        .selectExpr(*keys, "a", *[f"get(numbers, (a + {step}) % {size}) AS value_{step}" for step in steps])
-        .groupBy(*keys, "a")
-        .agg(F.array(*[pearson("value_0", f"value_{step}") for step in steps]).alias("pairs"))
-        .selectExpr(*keys, "a", "posexplode(pairs) AS (step, pair)")
-        .withColumn("b", F.expr(f"(a + step) % {size}"))
-        # Opposite columns meet from both sides.
-        .where(f"2 * step < {size} OR a < b")
+    pairs = list(itertools.combinations_with_replacement(range(len(columns)), 2))
+    sides = {side: f"array({', '.join(map(str, positions))})" for side, positions in zip("ab", zip(*pairs))}
+    members = range(_PAIRS_AT_ONCE)
+    values = [f"get(numbers, get({of}, pair + {n})) AS {side}_{n}" for side, of in sides.items() for n in members]
+    a, b = (f"get({_names(columns)}, get({of}, pair + member))" for of in sides.values())
+    return (
+        features.selectExpr(*keys, "timestamp", f"{_numbers(columns)} AS numbers")
+        .repartitionByRange(*keys, "timestamp")
+        .selectExpr(*keys, "numbers", f"explode(sequence(0, {len(pairs) - 1}, {_PAIRS_AT_ONCE})) AS pair")
+        .selectExpr(*keys, "pair", *values)
+        .groupBy(*keys, "pair")
+        .agg(F.array(*[pearson(f"a_{n}", f"b_{n}") for n in members]).alias("results"))
+        .selectExpr(*keys, "pair", "posexplode(results) AS (member, result)")
+        .where(f"pair + member < {len(pairs)}")
+        .selectExpr("*", f"explode(array_distinct(array(array({a}, {b}), array({b}, {a})))) AS cell")
+        .selectExpr(*keys, "cell[0] AS column_a", "cell[1] AS column_b", "result.*")
     )
-    mirrored = pairs.selectExpr("*", "explode(array_distinct(array(array(a, b), array(b, a)))) AS cell")
-    names = _names(columns)
-    return mirrored.selectExpr(*keys, f"{names}[cell[0]] AS column_a", f"{names}[cell[1]] AS column_b", "pair.*")
 
 
 def correlation_ranking(features: DataFrame, target: str = "aqi", columns: Sequence[str] = MEASURES) -> DataFrame:

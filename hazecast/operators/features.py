@@ -23,6 +23,8 @@ CLOCK = ("hour", "day_of_week", "hour_sin", "hour_cos")
 # out, since they let a model memorise dates.
 FEATURES = ("hour", "day_of_week", *READINGS, *HISTORY, "hour_sin", "hour_cos")
 
+_BLOCK_HOURS = 12
+
 LEVEL, DELTA = "aqi_target", "aqi_delta"
 
 
@@ -52,14 +54,38 @@ def with_history(
     """Add the lags and the trailing means and sample deviations of a column on the hourly grid.
 
     A trailing window never includes the current hour and is null unless all its hours have a value.
+
+    Spark aggregates a sliding frame afresh for every row, which for 72 hours costs more than all other
+    features together. So a window is put together from blocks of a few hours, whose sums are computed
+    once and then only looked up.
     """
-    columns = [f"lag({column}, {hours}) {over_series(keys)} AS {column}_lag_{hours}" for hours in lags]
-    for hours in windows:
-        past = over_series(keys, f"ROWS BETWEEN {hours} PRECEDING AND 1 PRECEDING")
-        is_full = f"count({column}) {past} = {hours}"
-        columns.append(f"IF({is_full}, avg({column}) {past}, NULL) AS {column}_rmean_{hours}")
-        columns.append(f"IF({is_full}, stddev_samp({column}) {past}, NULL) AS {column}_rstd_{hours}")
-    return grid.selectExpr("*", *columns)
+    order = over_series(keys)
+    block_of = {hours: max(size for size in range(1, _BLOCK_HOURS + 1) if hours % size == 0) for hours in windows}
+    lagged = {hours: f"{column}_lag_{hours}" for hours in (*lags, *range(1, max(block_of.values(), default=0) + 1))}
+    blocks, earlier_blocks, statistics = [], {}, []
+    for size in sorted(set(block_of.values())):
+        values = [lagged[hours] for hours in range(1, size + 1)]
+        blocks += [f"{' + '.join(values)} AS _sum_{size}_0", f"{_squared_deviations(values)} AS _squares_{size}_0"]
+    for hours, size in block_of.items():
+        sums, squares = ([f"_{kind}_{size}_{back}" for back in range(0, hours, size)] for kind in ("sum", "squares"))
+        for names in (sums, squares):
+            earlier_blocks.update({name: f"lag({names[0]}, {n * size}) {order}" for n, name in enumerate(names) if n})
+        variance = f"({' + '.join(squares)} + {_squared_deviations(sums)} / {size}D) / {hours - 1}D"
+        statistics.append(f"({' + '.join(sums)}) / {hours}D AS {column}_rmean_{hours}")
+        statistics.append(f"sqrt({variance}) AS {column}_rstd_{hours}")
+    return (
+        grid.selectExpr("*", *[f"lag({column}, {hours}) {order} AS {name}" for hours, name in lagged.items()])
+        .selectExpr(*grid.columns, *[lagged[hours] for hours in lags], *blocks)
+        .selectExpr("*", *[f"{source} AS {name}" for name, source in earlier_blocks.items()])
+        .selectExpr(*grid.columns, *[lagged[hours] for hours in lags], *statistics)
+    )
+
+
+def _squared_deviations(values: Sequence[str]) -> str:
+    """SQL for the sum of squared distances from the mean. Measuring from the first value keeps it accurate."""
+    distances = [f"({value} - {values[0]})" for value in values]
+    squares = " + ".join(f"pow({distance}, 2D)" for distance in distances)
+    return f"({squares} - pow({' + '.join(distances)}, 2D) / {len(values)}D)"
 
 
 def feature_rows(
