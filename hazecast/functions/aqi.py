@@ -64,16 +64,19 @@ def truncated(pollutant: str, column: str) -> Column:
     scale = SCALES[pollutant]
     steps = 10**scale.decimals
     clamped = f"CASE WHEN {column} < 0D THEN 0D WHEN {column} > {scale.top}D THEN {scale.top}D ELSE {column} END"
-    return F.expr(f"floor({clamped} * {steps}D) / {steps}D")
+    return F.expr(f"floor({clamped} * {steps}D) / {steps}D" if scale.decimals else f"double(floor({clamped}))")
 
 
 def sub_index(pollutant: str, column: str) -> Column:
     """Score of a truncated column, rounded half to even."""
+    # With null taken out once, the branches need no null checks. Those would make the generated method for
+    # six pollutants too large for the JVM to compile.
+    value = f"coalesce({column}, -1D)"
     lines = " ".join(
-        f"WHEN {column} <= {end}D THEN {(last - first) / (end - start)!r}D * ({column} - {start}D) + {first}D"
+        f"WHEN {value} <= {end}D THEN {(last - first) / (end - start)!r}D * ({value} - {start}D) + {first}D"
         for (start, end), (first, last) in zip(SCALES[pollutant].segments, INDEX_BANDS)
     )
-    return F.expr(f"floor(rint(CASE {lines} END))")
+    return F.expr(f"floor(rint(CASE WHEN {value} < 0D THEN NULL {lines} END))")
 
 
 def is_scorable() -> Column:
