@@ -11,6 +11,7 @@ from hazecast.models.trials import supervised_set
 from hazecast.operators.features import DELTA, LEVEL
 from hazecast.plans import backtests, forecasting, ingest, profiling, system, training
 from hazecast.schema import DEFAULT_HORIZON, HORIZONS
+from hazecast.sources.feature_store import PERIOD_WIDTH
 from hazecast.sources.inputs import read_table, table_path
 from hazecast.sources.scratch import staged
 from hazecast.sources.warehouse import Warehouse
@@ -119,6 +120,7 @@ def everything(run: Run) -> None:
 
 OPTIONS = {
     "--warehouse": {"required": True, "help": "root folder of the stored tables"},
+    "--period": {"choices": PERIOD_WIDTH, "default": "month", "help": "partitioning of a new feature table"},
     "--data": {"required": True, "help": "folder that holds the input tables as <name>.parquet"},
     "--horizon": {"type": int, "default": DEFAULT_HORIZON, "help": "hours ahead"},
     "--horizons": {"type": int, "nargs": "+", "default": HORIZONS, "help": "hours ahead"},
@@ -150,7 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     for job, options in JOBS.items():
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        for option in ("--warehouse", *options):
+        for option in ("--warehouse", "--period", *options):
             command.add_argument(option, **OPTIONS[option])
     return parser
 
@@ -160,4 +162,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("hazecast").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"hazecast {options.job.__name__}").getOrCreate()
-    options.job(Run(Warehouse(spark, options.warehouse), options))
+    options.job(Run(Warehouse(spark, options.warehouse, options.period), options))

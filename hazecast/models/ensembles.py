@@ -1,5 +1,6 @@
 """Random forests and gradient-boosted trees for all cities together, fitted by MLlib."""
 
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hazecast.models.trials import HELD_OUT, Model, Trial, persistence
 from hazecast.operators.features import LEVEL, target_column
-from hazecast.parallel import in_parallel
+from hazecast.parallel import PARALLEL_JOBS, in_parallel
 from hazecast.schema import TREE_NODE
 from hazecast.sources.scratch import scratch_folder
 from hazecast.sources.tables import empty_frame
@@ -19,7 +20,7 @@ from hazecast.sources.tables import empty_frame
 SEED = 42
 
 # While it is fitted, a row of a 200-tree forest takes about 1 kB of cache.
-_ROWS_PER_TASK = 250_000
+_ROWS_PER_TASK = 100_000
 _MIN_ROWS_PER_TASK = 2_000
 
 # Whole city-days are held back: neighbouring hours are so alike that single ones would validate nothing.
@@ -34,7 +35,7 @@ def forest_estimator() -> RandomForestRegressor:
         minInstancesPerNode=2,
         maxDepth=5,
         maxBins=16,
-        maxMemoryInMB=8,
+        maxMemoryInMB=4,
         seed=SEED,
     )
 
@@ -55,16 +56,18 @@ def _vectors(rows: DataFrame, trial: Trial) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*trial.features)))
 
 
-def fit(estimator: Estimator, rows: DataFrame, trial: Trial) -> Transformer:
-    """Fit an MLlib regressor on a trial's train rows."""
+def fit(estimator: Estimator, rows: DataFrame, trial: Trial, n_fits: int = 1) -> Transformer:
+    """Fit an MLlib regressor on a trial's train rows, as one of ``n_fits`` that share the cluster."""
     train = rows.where(trial.is_train).withColumn("held_back", F.expr(_HELD_BACK))
     if isinstance(estimator, GBTRegressor) and train.select("held_back").distinct().count() < 2:
         estimator = estimator.copy({estimator.validationIndicatorCol: ""})
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    # Every task ships a histogram of every node, so a small fit gets no more tasks than its share of the cores.
+    cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / min(n_fits, PARALLEL_JOBS))
     tasks = max(1, min(cores, trial.n_train // _MIN_ROWS_PER_TASK), trial.n_train // _ROWS_PER_TASK)
-    # Bootstrap draws follow row order. With placement and order fixed by the key, a partition that is
-    # recomputed after an executor was lost draws the same samples again.
-    train = train.repartition(tasks, "city_name", "slot").sortWithinPartitions("city_name", "slot")
+    # Bootstrap draws follow row order. With placement and order fixed by the rows themselves, a partition that
+    # is recomputed after an executor was lost draws the same samples again. Rows of similar AQI tend to reach
+    # the same nodes, so that order also suits the CPU cache.
+    train = train.repartition(tasks, "city_name", "slot").sortWithinPartitions("aqi", "city_name", "slot")
     # MLlib scans its input several times before it starts on the trees.
     examples = _vectors(train, trial).selectExpr("features", f"{trial.label_value} AS label", "held_back").persist()
     try:
@@ -91,7 +94,7 @@ def mllib_model(make_estimator: Callable[[], Estimator]) -> Model:
         # Predictions are written fit by fit, so that no later task has to carry all the fitted models.
         def run(number: int) -> str:
             trial, path = trials[number], (folder / str(number)).path
-            predict(fit(make_estimator(), rows, trial), rows, trial, number).write.parquet(path)
+            predict(fit(make_estimator(), rows, trial, len(trials)), rows, trial, number).write.parquet(path)
             return path
 
         paths = in_parallel(rows.sparkSession, run, sorted(range(len(trials)), key=lambda n: -trials[n].n_train))
@@ -135,7 +138,7 @@ def fit_node_tables(make_estimator: Callable[[], Estimator], rows: DataFrame, tr
     spark = rows.sparkSession
 
     def nodes_of(trial: Trial) -> DataFrame:
-        nodes = node_table(spark, fit(make_estimator(), rows, trial), trial.features)
+        nodes = node_table(spark, fit(make_estimator(), rows, trial, len(trials)), trial.features)
         return nodes.withColumn("horizon_hours", F.lit(trial.horizon))
 
     none = empty_frame(spark, TREE_NODE).withColumn("horizon_hours", F.lit(0))

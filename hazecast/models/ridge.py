@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from hazecast.models.batches import column_matrix
-from hazecast.models.trials import HELD_OUT, Trial, held_out
+from hazecast.models.trials import HELD_OUT, Trial, held_out, per_trial, persistence
 from hazecast.operators.features import DELTA
 from hazecast.operators.splits import CONSTANT_BELOW
 
@@ -128,13 +128,15 @@ def fit_ridge(rows: DataFrame, trials: Sequence[Trial], penalty: float = PENALTY
 
 def ridge(rows: DataFrame, trials: Sequence[Trial], penalty: float = PENALTY) -> DataFrame:
     """Fit one ridge regression per trial and predict its test rows."""
-    fits = fit_ridge(rows, trials, penalty)
-    inputs = dict.fromkeys(name for trial in trials for name in trial.features)
-    factors = [("1D", [fit.intercept for fit in fits]), ("aqi", [float(trial.label == DELTA) for trial in trials])]
-    factors += [(name, [fit.weights.get(name, 0.0) for fit in fits]) for name in inputs]
-    prediction = " + ".join(f"{term} * get({_double_array(by_trial)}, trial)" for term, by_trial in factors)
-    return held_out(rows, trials).selectExpr(*HELD_OUT, f"{prediction} AS predicted_aqi")
-
-
-def _double_array(values: Sequence[float]) -> str:
-    return f"CAST(array({', '.join(repr(str(value)) for value in values)}) AS array<double>)"
+    if not trials:
+        return persistence(rows, trials)
+    inputs = list(dict.fromkeys(name for trial in trials for name in trial.features))
+    coefficients = [
+        {"intercept": fit.intercept, "anchor": float(trial.label == DELTA), **dict.fromkeys(inputs, 0.0), **fit.weights}
+        for trial, fit in zip(trials, fit_ridge(rows, trials, penalty))
+    ]
+    model = per_trial(coefficients, dict.fromkeys(coefficients[0], "double"))
+    terms = ["model.intercept", "model.anchor * aqi", *[f"model.{name} * {name}" for name in inputs]]
+    # Written as one long sum, the terms would make a generated method too large for the JVM to compile.
+    prediction = f"aggregate(array({', '.join(terms)}), 0D, (total, term) -> total + term)"
+    return held_out(rows, trials).withColumn("model", model).selectExpr(*HELD_OUT, f"{prediction} AS predicted_aqi")

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.stats import regression_scores
@@ -100,11 +100,13 @@ class SupervisedSet:
 
 
 @contextmanager
-def supervised_set(features: DataFrame, horizons: Sequence[int], **options) -> Iterator[SupervisedSet]:
+def supervised_set(
+    features: DataFrame, horizons: Sequence[int], future_weather_at: int | None = None
+) -> Iterator[SupervisedSet]:
     """Build the features once for all horizons and keep them until the block ends."""
     has_label = " OR ".join(f"{target_column(horizon)} IS NOT NULL" for horizon in horizons)
-    rows = feature_rows(features, horizons, **options).where(f"is_complete AND ({has_label})").drop("is_complete")
-    with staged(rows, "supervised") as stored:
+    rows = feature_rows(features, horizons, future_weather_at).where(f"is_complete AND ({has_label})")
+    with staged(rows.drop("is_complete"), "supervised") as stored:
         yield SupervisedSet(stored, horizons)
 
 
@@ -133,13 +135,17 @@ def run_models(rows: DataFrame, trials: Sequence[Trial], models: Mapping[str, Mo
     return stack_models({name: model(rows, trials) for name, model in models.items()})
 
 
+def per_trial(records: Sequence[Mapping[str, object]], types: Mapping[str, str]) -> Column:
+    """The record of each row's ``trial`` as a struct with the given SQL types. The records become one literal."""
+    shape = f"array<struct<{', '.join(f'`{name}`: {kind}' for name, kind in types.items())}>>"
+    return F.get(F.from_json(F.lit(json.dumps(records)), shape), "trial")
+
+
 def describe_trials(rows: DataFrame, trials: Sequence[Trial], **tag_types: str) -> DataFrame:
     """Add each row's ``horizon_hours``, its trial's tags in the given SQL types, ``n_train`` and ``n_test``."""
     types = {"horizon_hours": "int", **tag_types, "n_train": "bigint", "n_test": "bigint"}
     details = [{"horizon_hours": t.horizon, **t.tags, "n_train": t.n_train, "n_test": t.n_test} for t in trials]
-    shape = f"array<struct<{', '.join(f'{name}: {kind}' for name, kind in types.items())}>>"
-    detail = F.get(F.from_json(F.lit(json.dumps(details)), shape), "trial")
-    return rows.withColumn("_trial", detail).select("_trial.*", *rows.columns)
+    return rows.withColumn("_trial", per_trial(details, types)).select("_trial.*", *rows.columns)
 
 
 def score_trials(predictions: DataFrame, trials: Sequence[Trial], **tag_types: str) -> DataFrame:

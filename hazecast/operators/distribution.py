@@ -137,7 +137,7 @@ def split_shift(split_rows: DataFrame, keys: Sequence[str] = SERIES) -> DataFram
 
 
 def approx_yearly_quantiles(features: DataFrame, columns: Sequence[str] = MEASURES, accuracy: int = 1000) -> DataFrame:
-    """Per UTC year and column over all series: exact count and extremes, and quartiles within ``1 / accuracy`` in rank."""
+    """Per UTC year and column: exact count and extremes, and quartiles within ``1 / accuracy`` in rank."""
     shares = ", ".join(f"{share}D" for share in QUARTILES.values())
     summaries = ", ".join(
         f"""struct('{name}' AS column_name, count({name}) AS n, min({name}) AS min_value, max({name}) AS max_value,

@@ -86,13 +86,14 @@ def error_drift(scored: DataFrame) -> DataFrame:
     )
 
 
+def blend(weight: float | str = BLEND_WEIGHT, current: str = "current_aqi") -> str:
+    """SQL for ``predicted_aqi`` blended with persistence, by a fixed weight or by a column of weights."""
+    return f"{current} + double({weight}) * (predicted_aqi - {current})"
+
+
 def blend_fixed(scored: DataFrame, weight: float = BLEND_WEIGHT) -> DataFrame:
     """Per model and horizon, the scores of persistence, the model and their blend on the same rows."""
-    predictions = {
-        "persistence": "current_aqi",
-        "model": "predicted_aqi",
-        "blend": f"current_aqi + {weight!r}D * {_PREDICTED_CHANGE}",
-    }
+    predictions = {"persistence": "current_aqi", "model": "predicted_aqi", "blend": blend(weight)}
     scores = [
         score("actual_aqi", prediction).alias(f"{score.__name__}_{name}")
         for score in (stats.rmse, stats.r2)
@@ -132,7 +133,8 @@ def blend_adaptive(scored: DataFrame, weights: DataFrame) -> DataFrame:
         scored.withColumn("month", clock.utc_month("issued_at"))
         .join(weights, [*MODEL, "month"], "left")
         .fillna({"n_evidence": 0, "weight": BLEND_WEIGHT})
-        .selectExpr(*scored.columns, "n_evidence", "weight", f"current_aqi + weight * {_PREDICTED_CHANGE} AS blended_aqi")
+        .select(*scored.columns, "n_evidence", "weight")
+        .withColumn("blended_aqi", F.expr(blend("weight")))
     )
 
 

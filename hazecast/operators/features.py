@@ -18,6 +18,7 @@ HISTORY = (
     *[f"aqi_{statistic}_{hours}" for hours in ROLLING_HOURS for statistic in ("rmean", "rstd")],
 )
 CLOCK = ("hour", "day_of_week", "hour_sin", "hour_cos")
+FUTURE_WEATHER = tuple(f"future_{name}" for name in WEATHER)
 
 # The 33 model inputs, in the order that saved models expect. Day and month are stored but left
 # out, since they let a model memorise dates.
@@ -102,7 +103,7 @@ def feature_rows(
     """
     leads = {target_column(horizon): ("aqi", horizon) for horizon in horizons}
     if future_weather_at is not None:
-        leads.update({f"future_{name}": (name, future_weather_at) for name in WEATHER})
+        leads.update({future: (name, future_weather_at) for future, name in zip(FUTURE_WEATHER, WEATHER)})
     reach = max([LOOKBACK_HOURS, *[hours for _, hours in leads.values()]])
     ahead = [f"lead({source}, {hours}) {over_series(keys)} AS {name}" for name, (source, hours) in leads.items()]
     rows = fill_gaps(features, longest_gap=FILL_LIMIT_HOURS + reach, keys=keys)

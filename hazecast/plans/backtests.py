@@ -1,6 +1,6 @@
 """Experiments that tell how a model would fare as deployed, and what its score depends on.
 
-The pooled ones take a ``SupervisedSet`` and any model in the sense of ``hazecast.models.trials``.
+Each takes a ``SupervisedSet`` and any model in the sense of ``hazecast.models.trials``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,16 +10,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions import clock, stats
-from hazecast.models import per_city
 from hazecast.models.ensembles import gradient_boosting, random_forest
 from hazecast.models.ridge import ridge
-from hazecast.models.trials import Model, SupervisedSet, Trial, persistence, run_models, score_trials, stack_models
-from hazecast.operators.evaluation import BLEND_WEIGHT
-from hazecast.operators.features import CLOCK, DELTA, FEATURES, HISTORY, LEVEL, feature_rows, target_column
+from hazecast.models.trials import (
+    Model,
+    SupervisedSet,
+    Trial,
+    describe_trials,
+    persistence,
+    run_models,
+    score_trials,
+    stack_models,
+)
+from hazecast.operators import evaluation
+from hazecast.operators.features import CLOCK, DELTA, FEATURES, FUTURE_WEATHER, HISTORY, LEVEL, target_column
 from hazecast.operators.ordering import number_rows
-from hazecast.operators.splits import Cut, hourly_census, purged_split
-from hazecast.schema import HORIZONS, POLLUTANTS, SERIES, WEATHER
-from hazecast.sources.scratch import staged
+from hazecast.operators.splits import Cut, hourly_census
+from hazecast.schema import POLLUTANTS, SERIES, WEATHER
+from hazecast.sources.scratch import stage, staged
 
 FOLDS = 12
 TRAILING_MONTHS = (3, 6, 12, 24, 48)
@@ -45,8 +53,6 @@ FEATURE_VARIANTS = {
     "with_calendar": (*FEATURES, "day", "month"),
 }
 
-_CITY_HORIZON = (*SERIES, "horizon_hours")
-
 
 def _time_of(slot: int) -> pd.Timestamp:
     return pd.Timestamp(slot * clock.SECONDS_PER_HOUR, unit="s", tz="UTC")
@@ -96,12 +102,10 @@ def walk_forward_bakeoff(
     """Scores over all monthly folds together, for each model and for a blend of one of them with persistence."""
     trials = monthly_folds(data, folds)
     predictions = {name: model(data.rows, trials) for name, model in models.items()}
-    blend = F.expr(f"aqi + {BLEND_WEIGHT}D * (predicted_aqi - aqi)")
-    predictions["Blend"] = predictions[blended].withColumn("predicted_aqi", blend)
-    horizon = F.get(F.lit([trial.horizon for trial in trials]).cast("array<int>"), "trial")
+    predictions["Blend"] = predictions[blended].withColumn("predicted_aqi", F.expr(evaluation.blend(current="aqi")))
     return (
-        stack_models(predictions)
-        .groupBy(horizon.alias("horizon_hours"), "model")
+        describe_trials(stack_models(predictions), trials)
+        .groupBy("horizon_hours", "model")
         .agg(
             F.count_distinct("trial").cast("int").alias("n_folds"),
             F.count("*").alias("n_test"),
@@ -110,6 +114,32 @@ def walk_forward_bakeoff(
     )
 
 
+def walk_forward_blends(data: SupervisedSet, model: Model = ridge, folds: int = FOLDS) -> DataFrame:
+    """Per horizon, one monthly retrained model alone, blended half and half, and blended by last month's best weight.
+
+    If the fixed blend does about as well as the adaptive one, the gain does not come from tuning the weight.
+    """
+    trials = monthly_folds(data, folds)
+    scored = (
+        describe_trials(model(data.rows, trials), trials)
+        .withColumnsRenamed({"timestamp": "issued_at", "aqi": "current_aqi", LEVEL: "actual_aqi"})
+        .withColumns({"model_name": F.lit("model"), "target_at": clock.add_hours("issued_at", F.col("horizon_hours"))})
+    )
+    methods = {
+        "persistence": "current_aqi",
+        "model": "predicted_aqi",
+        "fixed_blend": evaluation.blend(),
+        "adaptive_blend": "blended_aqi",
+    }
+    pairs = ", ".join(f"'{name}', {forecast}" for name, forecast in methods.items())
+    return (
+        evaluation.blend_adaptive(scored, stage(evaluation.monthly_weights(scored), "weights"))
+        .selectExpr("horizon_hours", "actual_aqi", f"stack({len(methods)}, {pairs}) AS (method, forecast)")
+        .groupBy("horizon_hours", "method")
+        .agg(F.count("*").alias("n_test"), *stats.regression_scores("actual_aqi", "forecast"))
+    )
+
+
 def horizon_bakeoff(data: SupervisedSet, models: Mapping[str, Model] = ALL_MODELS) -> DataFrame:
     """Every model on each horizon's own split, with its gain over persistence and the horizon's winner."""
     trials = data.holdouts()
@@ -193,6 +223,16 @@ def feature_ablation(
     return scores.drop("n_train", "n_test").withColumn("r2_change", _r2_above("variant = 'full'"))
 
 
+def future_weather_trial(data: SupervisedSet, model: Model = ridge) -> DataFrame:
+    """Scores without and with the weather at the target hour, on the rows that have it.
+
+    The observed weather stands in for a perfect forecast, so the gain is the most that a real one could
+    bring. ``data`` must have been built with ``future_weather_at`` set to its horizon.
+    """
+    known = SupervisedSet(data.rows.dropna(subset=list(FUTURE_WEATHER)), data.horizons)
+    return feature_ablation(known, model, {"with_future_weather": (*FEATURES, *FUTURE_WEATHER)})
+
+
 def leakage_report(data: SupervisedSet, model: Model = ridge) -> DataFrame:
     """Per horizon, the scores with and without the purge: the difference is skill that was only leakage."""
     trials = data.holdouts(tags={"fit": "purged"})
@@ -222,42 +262,3 @@ def leakage_report(data: SupervisedSet, model: Model = ridge) -> DataFrame:
             "r2_unpurged - r2_purged AS r2_inflation",
         )
     )
-
-
-def _city_splits(features: DataFrame, horizons: Sequence[int]) -> DataFrame:
-    """The training frames of all horizons stacked, each city and horizon split on its own."""
-    labels = ", ".join(f"{horizon}, {target_column(horizon)}" for horizon in horizons)
-    frames = (
-        feature_rows(features, horizons)
-        .where("is_complete")
-        .selectExpr("*", f"stack({len(horizons)}, {labels}) AS (horizon_hours, {LEVEL})")
-        .where(f"{LEVEL} IS NOT NULL")
-    )
-    return purged_split(frames, "horizon_hours", keys=_CITY_HORIZON)
-
-
-def persistence_scores(features: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """Per city and horizon, how well "AQI stays as it is" does on the test rows."""
-    test = _city_splits(features, horizons).where("split = 'test'")
-    return test.groupBy(*_CITY_HORIZON).agg(F.count("*").alias("n_test"), *stats.regression_scores(LEVEL, "aqi"))
-
-
-def delta_target_trial(features: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """Per city and horizon, the error of learning the level, of learning the change, and of persistence."""
-    ways = {"level": "predicted_aqi", "delta": "predicted_via_delta", "persistence": "aqi"}
-    errors = [stats.rmse(LEVEL, prediction).alias(f"rmse_{way}") for way, prediction in ways.items()]
-    return (
-        per_city.city_ridge(_city_splits(features, horizons), keys=_CITY_HORIZON)
-        .where("n_train > 0")
-        .groupBy(*_CITY_HORIZON, "n_train")
-        .agg(F.count("*").alias("n_test"), *errors)
-    )
-
-
-def candidate_scores(split_rows: DataFrame, candidates: Mapping[str, per_city.Candidate]) -> DataFrame:
-    """Per city with train rows, the test scores of each user-supplied forecasting function."""
-    return (
-        per_city.city_candidates(split_rows, candidates)
-        .groupBy(*SERIES, "candidate", "n_train")
-        .agg(F.count("*").alias("n_test"), *stats.regression_scores(LEVEL, "predicted_aqi"))
-    )

@@ -1,8 +1,6 @@
 """The jobs that write the feature table. Each can be stopped at any point and run again."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,21 +9,30 @@ from hazecast.functions.aqi import is_scorable
 from hazecast.operators import live, writes
 from hazecast.operators.backfill import backfill_rows
 from hazecast.operators.dedupe import keep_last
+from hazecast.parallel import in_parallel
 from hazecast.schema import KEY
 from hazecast.sources import payloads
 from hazecast.sources.feature_store import FeatureTable
-from hazecast.sources.scratch import staged
+from hazecast.sources.folder import Folder
+from hazecast.sources.scratch import temporary_folder, write_through
 from hazecast.sources.tables import Quarantine
 
 log = logging.getLogger(__name__)
 
 
-@contextmanager
-def _screened(entries: DataFrame, kind: str, quarantine: Quarantine) -> Iterator[DataFrame]:
-    """Parse an archive once, quarantine what is unusable and yield the rest."""
-    with staged(entries, kind) as parsed:
-        quarantine.add(kind, payloads.rejected(parsed))
-        yield payloads.usable(parsed)
+def screen(parsed: DataFrame, kind: str, quarantine: Quarantine, workspace: Folder) -> DataFrame:
+    """Run a payload reader once, keeping its rows in ``workspace``; quarantine the rejected and return the rest."""
+    rows = write_through(parsed, workspace / kind)
+    quarantine.add(kind, payloads.rejected(rows))
+    return payloads.usable(rows)
+
+
+def screen_polls(polls: DataFrame, quarantine: Quarantine | None, workspace: Folder) -> DataFrame:
+    """Like ``screen`` for whole polls, which need both of their responses."""
+    checked = write_through(live.check_polls(polls), workspace / "polls")
+    if quarantine:
+        quarantine.add("polls", live.rejected_polls(checked))
+    return live.valid_polls(checked)
 
 
 def run_backfill(
@@ -36,11 +43,14 @@ def run_backfill(
     quarantine: Quarantine,
 ) -> DataFrame:
     """Load the requested history from both archives into ``table``; returns the rows written, as stored."""
-    requested = pollution_archive.where("request_id IS NOT NULL")
-    with (
-        _screened(payloads.pollution_history(requested), "pollution_history", quarantine) as pollution,
-        _screened(payloads.weather_history(weather_archive), "weather_history", quarantine) as weather,
-    ):
+    archives = {
+        "pollution_history": payloads.pollution_history(pollution_archive.where("request_id IS NOT NULL")),
+        "weather_history": payloads.weather_history(weather_archive),
+    }
+    with temporary_folder(requests.sparkSession, "backfill") as workspace:
+        pollution, weather = in_parallel(
+            requests.sparkSession, lambda kind: screen(archives[kind], kind, quarantine, workspace), list(archives)
+        )
         quarantine.add("unscorable_readings", pollution.where(~is_scorable()))
         written = table.upsert(backfill_rows(requests, pollution, weather))
     utc = F.convert_timezone(None, F.lit("UTC"), "timestamp")
@@ -49,6 +59,7 @@ def run_backfill(
 
 
 def previous_hours(pollution_archive: DataFrame) -> DataFrame:
+    """The previous-hour index of an archive of raw responses."""
     return live.previous_hour_index(payloads.usable(payloads.pollution_history(pollution_archive)))
 
 
@@ -56,9 +67,9 @@ def run_hourly_ingest(
     polls: DataFrame, pollution_archive: DataFrame, table: FeatureTable, quarantine: Quarantine
 ) -> DataFrame:
     """Score landed polls and upsert them into ``table``, creating it if need be; returns the rows as stored."""
-    with staged(live.check_polls(polls), "polls") as checked:
-        quarantine.add("polls", live.rejected_polls(checked))
-        return table.upsert_polled(live.hourly_rows(live.valid_polls(checked), previous_hours(pollution_archive)))
+    with temporary_folder(polls.sparkSession, "hourly") as workspace:
+        valid = screen_polls(polls, quarantine, workspace)
+        return table.upsert_polled(live.hourly_rows(valid, previous_hours(pollution_archive)))
 
 
 def accept_writes(pending: DataFrame, quarantine: Quarantine, strict: bool = False) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazecast.operators import alerts, evaluation
 from hazecast.plans import forecasting, system
 from hazecast.queries.common import stored_features, warehouse_with_features
-from hazecast.sources.inputs import read_table
+from hazecast.sources.inputs import read_responses, read_table
 from hazecast.sources.scratch import stage
 from hazecast.sources.warehouse import Warehouse
 
@@ -29,6 +29,12 @@ def forecast_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.run_alerts(forecast_latest(spark, data_dir), Warehouse.scratch(spark).table("alerts"))
 
 
+def forecast_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecasts as a dashboard shows them, with labels, the main pollutant and the models' scores."""
+    entries = read_table(spark, data_dir, "model_versions")
+    return forecasting.dashboard_rows(forecast_latest(spark, data_dir), stored_features(spark, data_dir), entries)
+
+
 def blended_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the boosted change models, then forecast with half of their change."""
     features = stored_features(spark, data_dir)
@@ -40,8 +46,9 @@ def payloads_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole system on copies of the feature table and the registry; its forecasts."""
     warehouse = warehouse_with_features(spark, data_dir)
     warehouse.registry.add(read_table(spark, data_dir, "model_versions"))
-    names = ("backfill_requests", "pollution_archive", "weather_archive", "live_polls")
-    return system.run_all(*[read_table(spark, data_dir, name) for name in names], warehouse)
+    requests = read_table(spark, data_dir, "backfill_requests")
+    names = ("pollution_archive", "weather_archive", "live_polls")
+    return system.run_all(requests, *[read_responses(spark, data_dir, name) for name in names], warehouse)
 
 
 def align_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,14 @@ from hazecast.operators import scoring
 from hazecast.queries.common import stored_features
 from hazecast.schema import KEY
 from hazecast.sources import payloads
-from hazecast.sources.inputs import read_table
+from hazecast.sources.inputs import read_responses
 
 _READING = ("fetch_id", "entry_no")
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payloads.usable(payloads.pollution_history(read_table(spark, data_dir, "pollution_archive").distinct()))
+    responses = read_responses(spark, data_dir, "pollution_archive", distinct=True)
+    return payloads.usable(payloads.pollution_history(responses))
 
 
 def convert_units(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,44 +6,43 @@ from hazecast.operators import backfill, live
 from hazecast.plans import ingest
 from hazecast.queries.common import warehouse_with_features
 from hazecast.sources import payloads
-from hazecast.sources.inputs import read_table
-from hazecast.sources.scratch import stage
+from hazecast.sources.inputs import read_responses, read_table
+from hazecast.sources.scratch import scratch_folder
 from hazecast.sources.warehouse import Warehouse
 
 
 def _screen(rows: DataFrame, kind: str) -> DataFrame:
-    parsed = stage(rows, kind)
-    Warehouse.scratch(rows.sparkSession).quarantine.add(kind, payloads.rejected(parsed))
-    return payloads.usable(parsed)
+    spark = rows.sparkSession
+    return ingest.screen(rows, kind, Warehouse.scratch(spark).quarantine, scratch_folder(spark, "parsed"))
 
 
 def _archive_readings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    pollution = payloads.pollution_history(read_table(spark, data_dir, "pollution_archive"))
-    weather = payloads.weather_history(read_table(spark, data_dir, "weather_archive"))
+    pollution = payloads.pollution_history(read_responses(spark, data_dir, "pollution_archive"))
+    weather = payloads.weather_history(read_responses(spark, data_dir, "weather_archive"))
     return payloads.usable(pollution), payloads.usable(weather)
 
 
 def read_current_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each poll's weather response as typed measures."""
-    polls = read_table(spark, data_dir, "live_polls")
+    polls = read_responses(spark, data_dir, "live_polls")
     return _screen(payloads.current_weather(polls), "current_weather").distinct()
 
 
 def read_current_pollution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each poll's eight concentrations."""
-    polls = read_table(spark, data_dir, "live_polls")
+    polls = read_responses(spark, data_dir, "live_polls")
     return _screen(payloads.current_pollution(polls), "current_pollution").distinct()
 
 
 def read_pollution_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading in the pollution archive."""
-    responses = read_table(spark, data_dir, "pollution_archive").distinct()
+    responses = read_responses(spark, data_dir, "pollution_archive", distinct=True)
     return _screen(payloads.pollution_history(responses), "pollution_history")
 
 
 def read_weather_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour in the weather archive."""
-    responses = read_table(spark, data_dir, "weather_archive").distinct()
+    responses = read_responses(spark, data_dir, "weather_archive", distinct=True)
     return _screen(payloads.weather_history(responses), "weather_history")
 
 
@@ -54,7 +53,7 @@ def month_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """One complete weather row per request and hour, under the live names."""
-    weather = payloads.weather_history(read_table(spark, data_dir, "weather_archive"))
+    weather = payloads.weather_history(read_responses(spark, data_dir, "weather_archive"))
     return backfill.clean_weather_hours(payloads.usable(weather))
 
 
@@ -72,28 +71,34 @@ def backfill_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the history job on a copy of the feature table; the rows it wrote."""
     warehouse = warehouse_with_features(spark, data_dir)
-    names = ("backfill_requests", "pollution_archive", "weather_archive")
-    inputs = [read_table(spark, data_dir, name) for name in names]
-    return ingest.run_backfill(*inputs, warehouse.features(), warehouse.quarantine)
+    requests = read_table(spark, data_dir, "backfill_requests")
+    archives = [read_responses(spark, data_dir, name) for name in ("pollution_archive", "weather_archive")]
+    return ingest.run_backfill(requests, *archives, warehouse.features(), warehouse.quarantine)
 
 
 def live_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scored feature row per valid poll."""
-    checked = stage(live.check_polls(read_table(spark, data_dir, "live_polls")), "polls")
-    Warehouse.scratch(spark).quarantine.add("polls", live.rejected_polls(checked))
-    return live.score_polls(live.valid_polls(checked).distinct()).drop("polled_at")
+    polls = read_responses(spark, data_dir, "live_polls")
+    valid = ingest.screen_polls(polls, Warehouse.scratch(spark).quarantine, scratch_folder(spark, "parsed"))
+    return live.score_polls(valid.distinct()).drop("polled_at")
+
+
+def rejected_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The polls that the hourly job would quarantine, each with its reason."""
+    rejected = live.rejected_polls(live.check_polls(read_responses(spark, data_dir, "live_polls")))
+    return rejected.select("poll_id", "city_name", "polled_at", "problem").distinct()
 
 
 def previous_hour_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every polled city-hour, the AQI an hour earlier according to the archive."""
-    valid = live.valid_polls(live.check_polls(read_table(spark, data_dir, "live_polls")))
-    return live.previous_hour_aqi(valid, ingest.previous_hours(read_table(spark, data_dir, "pollution_archive")))
+    valid = live.valid_polls(live.check_polls(read_responses(spark, data_dir, "live_polls")))
+    return live.previous_hour_aqi(valid, ingest.previous_hours(read_responses(spark, data_dir, "pollution_archive")))
 
 
 def hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the hourly job on a copy of the feature table; the rows it wrote."""
     warehouse = warehouse_with_features(spark, data_dir)
-    inputs = [read_table(spark, data_dir, name) for name in ("live_polls", "pollution_archive")]
+    inputs = [read_responses(spark, data_dir, name) for name in ("live_polls", "pollution_archive")]
     return ingest.run_hourly_ingest(*inputs, warehouse.features(), warehouse.quarantine)
 
 

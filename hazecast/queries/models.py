@@ -10,7 +10,7 @@ from hazecast.models.trials import Model, supervised_set
 from hazecast.operators.features import LEVEL, training_frame
 from hazecast.operators.grid import continuous_series
 from hazecast.operators.splits import purged_split
-from hazecast.plans import backtests, training
+from hazecast.plans import city_trials, training
 from hazecast.queries.common import stored_features, without_dust
 from hazecast.schema import DEFAULT_HORIZON, HORIZONS, KEY
 from hazecast.sources import registry
@@ -39,7 +39,7 @@ def _retrain(spark: SparkSession, data_dir: str, horizons: Sequence[int]) -> Dat
 
 def persistence_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's scores per city and horizon."""
-    return backtests.persistence_scores(stored_features(spark, data_dir))
+    return city_trials.persistence_scores(stored_features(spark, data_dir))
 
 
 def ridge_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-city scores of two plain functions plugged in as candidates."""
     candidates = {"train_mean": per_city.train_mean, "hour_median": per_city.hour_median}
-    return backtests.candidate_scores(_city_splits(spark, data_dir), candidates)
+    return city_trials.candidate_scores(_city_splits(spark, data_dir), candidates)
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:

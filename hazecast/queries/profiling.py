@@ -9,7 +9,7 @@ from hazecast.plans.ingest import previous_hours
 from hazecast.plans.profiling import run_profile
 from hazecast.queries.common import stored_features, without_dust
 from hazecast.sources import payloads
-from hazecast.sources.inputs import read_table
+from hazecast.sources.inputs import read_responses
 from hazecast.sources.warehouse import Warehouse
 
 
@@ -85,18 +85,18 @@ def stuck_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the pollution archive delivered a time twice, and how often the copies disagree."""
-    responses = read_table(spark, data_dir, "pollution_archive").distinct()
+    responses = read_responses(spark, data_dir, "pollution_archive", distinct=True)
     return quality.duplicate_timestamps(payloads.usable(payloads.pollution_history(responses)))
 
 
 def feature_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature in the stored history beside the same feature in rows built from live polls."""
-    valid = live.valid_polls(live.check_polls(read_table(spark, data_dir, "live_polls")))
-    rows = live.hourly_rows(valid, previous_hours(read_table(spark, data_dir, "pollution_archive")))
+    valid = live.valid_polls(live.check_polls(read_responses(spark, data_dir, "live_polls")))
+    rows = live.hourly_rows(valid, previous_hours(read_responses(spark, data_dir, "pollution_archive")))
     return quality.feature_skew(stored_features(spark, data_dir), rows)
 
 
 def ingest_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, the polls that were rejected and the hours that never reached the feature table."""
-    checked = live.check_polls(read_table(spark, data_dir, "live_polls"))
+    checked = live.check_polls(read_responses(spark, data_dir, "live_polls"))
     return quality.ingest_freshness(checked, stored_features(spark, data_dir))

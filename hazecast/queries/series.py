@@ -7,7 +7,7 @@ from hazecast.operators import features, grid, lookup, ordering, splits
 from hazecast.operators.features import FEATURES, LEVEL
 from hazecast.plans import training
 from hazecast.queries.common import stored_features, without_dust
-from hazecast.schema import KEY, READINGS, WEATHER
+from hazecast.schema import KEY, READINGS
 from hazecast.sources.inputs import read_table
 from hazecast.sources.warehouse import Warehouse
 
@@ -69,7 +69,7 @@ def training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def future_weather_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supervised rows with the weather at their target hour, standing in for a weather forecast."""
     frame = features.training_frame(stored_features(spark, data_dir), future_weather=True)
-    return frame.select(*KEY, "aqi", LEVEL, *[f"future_{name}" for name in WEATHER])
+    return frame.select(*KEY, "aqi", LEVEL, *features.FUTURE_WEATHER)
 
 
 def purged_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazecast.plans.forecasting import Forecaster
 from hazecast.plans.ingest import previous_hours
 from hazecast.queries.common import warehouse_with_features
-from hazecast.sources.inputs import read_table, table_path
+from hazecast.sources.inputs import read_responses, read_table, table_path
 from hazecast.sources.scratch import staged
 from hazecast.sources.warehouse import Warehouse
 from hazecast.streaming import features, hours
@@ -20,7 +20,7 @@ def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _archive_index(spark: SparkSession, data_dir: str) -> AbstractContextManager[DataFrame]:
     """The archive is parsed once, not once per micro-batch."""
-    return staged(previous_hours(read_table(spark, data_dir, "pollution_archive")), "previous-hours")
+    return staged(previous_hours(read_responses(spark, data_dir, "pollution_archive")), "previous-hours")
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,18 +9,18 @@ from pyspark.sql.types import LongType, StructField, StructType
 from hazecast.functions import clock
 from hazecast.operators.dedupe import keep_last
 from hazecast.schema import HOURLY_FEATURES, KEY, LEGACY_FEATURES
-from hazecast.sources.tables import KeyedTable
+from hazecast.sources.tables import KeyedTable, stored_parts
 
 VERSIONS = {1: LEGACY_FEATURES, 2: HOURLY_FEATURES}
 CURRENT_VERSION = max(VERSIONS)
 
 # How much of an ISO date names the period that it lies in.
-_PERIOD_WIDTH = {"year": 4, "month": 7, "day": 10}
+PERIOD_WIDTH = {"year": 4, "month": 7, "day": 10}
 
 
 def period_of(time: str = "timestamp", period: str = "month") -> Column:
     """Name of the UTC year, month or day that holds ``time``; names sort in time order."""
-    return F.substring(clock.utc_date(time).cast("string"), 1, _PERIOD_WIDTH[period])
+    return F.substring(clock.utc_date(time).cast("string"), 1, PERIOD_WIDTH[period])
 
 
 class FeatureTable:
@@ -28,14 +28,16 @@ class FeatureTable:
 
     Args:
         period: The unit that an upsert rewrites: ``year``, ``month`` or, for very many cities, ``day``.
-            It must stay the same for the life of a table.
+            A table that already has rows keeps the period it was made with.
     """
 
     def __init__(self, spark: SparkSession, root: str, version: int = CURRENT_VERSION, period: str = "month"):
-        self._period = period
+        path = f"{root}/v{version}"
+        widths = {len(part) for part in stored_parts(spark, path)}
+        self.period = next((name for name, width in PERIOD_WIDTH.items() if width in widths), period)
         # Rows remember the poll that they came from, so that a replayed older poll cannot replace them.
         stored = StructType([*VERSIONS[version], StructField("poll_id", LongType())])
-        self.table = KeyedTable(spark, f"{root}/v{version}", stored, KEY, period_of(period=period))
+        self.table = KeyedTable(spark, path, stored, KEY, period_of(period=self.period))
 
     def exists(self) -> bool:
         return self.table.exists()
@@ -58,9 +60,9 @@ class FeatureTable:
         row = self.read(time, time).where(F.col("city_name") == city_name).select("aqi").first()
         return row.aqi if row else None
 
-    def create(self, rows: DataFrame) -> DataFrame:
+    def create(self, rows: DataFrame) -> None:
         """Start the table from rows with distinct keys. An existing table is never overwritten."""
-        return self.table.write(_without_poll(rows)).drop("poll_id")
+        self.table.create(_without_poll(rows))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add or replace whole rows and return them as stored."""
@@ -71,7 +73,7 @@ class FeatureTable:
         return self.table.upsert(rows, lambda rivals: keep_last(rivals, KEY, ["poll_id", "_written"])).drop("poll_id")
 
     def _part(self, time: datetime.datetime) -> str:
-        return time.astimezone(datetime.UTC).date().isoformat()[: _PERIOD_WIDTH[self._period]]
+        return time.astimezone(datetime.UTC).date().isoformat()[: PERIOD_WIDTH[self.period]]
 
 
 def _without_poll(rows: DataFrame) -> DataFrame:

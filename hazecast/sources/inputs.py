@@ -24,3 +24,14 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_responses(spark: SparkSession, data_dir: str, name: str, distinct: bool = False) -> DataFrame:
+    """A table of provider responses, ready to be parsed; ``distinct`` drops rows that were delivered again.
+
+    JSON compresses so well that a file too small to split can still take long to parse. A table
+    with fewer splits than there are cores is therefore spread out first; a larger one stays in place.
+    """
+    stored, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    responses = stored.distinct() if distinct else stored
+    return responses.repartition(cores) if stored.rdd.getNumPartitions() < cores else responses

@@ -15,6 +15,7 @@ from hazecast.schema import MODEL_VERSIONS, TREE_NODE
 from hazecast.sources.folder import Folder
 from hazecast.sources.tables import empty_frame
 
+FOREST_NAME = "aqi_random_forest_%sh"
 SCORES = ("rmse", "mae", "r2")
 ROW_COUNTS = ("n_train", "n_purged", "n_test", "n_refit")
 REGISTRY = StructType([*MODEL_VERSIONS, *[StructField(name, LongType()) for name in ROW_COUNTS]])
@@ -22,7 +23,7 @@ REGISTRY = StructType([*MODEL_VERSIONS, *[StructField(name, LongType()) for name
 
 def forest_name(horizon: int) -> str:
     """The name under which a horizon's forest is served."""
-    return f"aqi_random_forest_{horizon}h"
+    return FOREST_NAME % horizon
 
 
 class ModelRegistry:
@@ -63,22 +64,23 @@ class ModelRegistry:
 
 def latest_versions(entries: DataFrame) -> DataFrame:
     """The entry with the highest version of every name, and ``n_versions``, the number of its entries."""
-    return keep_last(entries.withColumn("n_versions", F.count("*").over(Window.partitionBy("name"))), ["name"], ["version"])
+    counted = entries.withColumn("n_versions", F.count("*").over(Window.partitionBy("name")))
+    return keep_last(counted, ["name"], ["version"])
 
 
 def stale_retrains(entries: DataFrame) -> DataFrame:
     """Flag versions that scored exactly as the one before: no new data reached their training."""
-    history = Window.partitionBy("name").orderBy("version")
-    repeats = " AND ".join(f"nanvl({name}, NULL) = lag({name}) OVER (PARTITION BY name ORDER BY version)" for name in SCORES)
-    flagged = entries.select(
+    history = "OVER (PARTITION BY name ORDER BY version)"
+    repeats = " AND ".join(f"nanvl({name}, NULL) = lag({name}) {history}" for name in SCORES)
+    flagged = entries.selectExpr(
         "name",
         "version",
-        F.lag("version").over(history).alias("previous_version"),
-        F.expr(f"coalesce({repeats}, false) AS is_stale"),
-        F.count("*").over(history).alias("position"),
+        f"lag(version) {history} AS previous_version",
+        f"coalesce({repeats}, false) AS is_stale",
+        f"count(*) {history} AS position",
     )
-    last_fresh = F.max(F.expr("IF(is_stale, NULL, position)")).over(history)
-    return flagged.withColumn("stale_streak", F.col("position") - last_fresh).drop("position")
+    since_fresh = F.expr(f"position - max(IF(is_stale, NULL, position)) {history}")
+    return flagged.withColumn("stale_streak", since_fresh).drop("position")
 
 
 def served_forests(entries: DataFrame, horizons: Sequence[int]) -> tuple[dict[int, int], DataFrame]:

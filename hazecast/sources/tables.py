@@ -9,7 +9,8 @@ folder, which counts only once its marker file exists. A table has one writer at
     <path>/revision=000002/part=2026-02/...   replaces February and leaves January where it is
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,56 +31,63 @@ def _mark(rows: DataFrame, written: bool) -> DataFrame:
     return rows.withColumn("_written", F.lit(written))
 
 
-class Table:
-    """A table that is replaced as a whole, such as a report or the current forecasts."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.folder = Folder(spark, path)
+class _Revisions:
+    """The numbered folders of one table, as they are at one moment."""
 
-    def exists(self) -> bool:
-        return any(self._is_complete(revision) for revision in self._revisions())
+    def __init__(self, folder: Folder):
+        self.folder = folder
+        names = folder.names() if folder.exists() else []
+        self.numbers = sorted(int(name.removeprefix("revision=")) for name in names if name.startswith("revision="))
+        self.complete = [number for number in self.numbers if (self[number] / _MARKER).exists()]
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self._complete_revisions()[0].path)
+    def __getitem__(self, number: int) -> Folder:
+        return self.folder / f"revision={number:06d}"
 
-    def write(self, rows: DataFrame) -> DataFrame:
-        """Replace the table's content and return it as stored."""
-        revision = self._next_revision()
-        stored = write_through(rows, revision)
+    @property
+    def newest(self) -> int:
+        if not self.complete:
+            raise FileNotFoundError(f"There is no table at {self.folder.path}")
+        return self.complete[-1]
+
+    @contextmanager
+    def add(self) -> Iterator[Folder]:
+        """The folder for the next revision, which is marked complete when the block succeeds."""
+        revision = self[max(self.numbers, default=0) + 1]
+        yield revision
+        if _Revisions(self.folder).complete[-1:] != self.complete[-1:]:
+            raise RuntimeError(f"Another job has written to {self.folder.path} in the meantime; run this one again")
         revision.touch(_MARKER)
-        return stored
 
-    def superseded(self) -> list[str]:
-        """Folders that no new reader needs. They are left for a retention job to remove."""
-        return [revision.path for revision in self._complete_revisions()[1:]]
+    def part(self, number: int, name: str) -> Folder:
+        return self[number] / f"part={name}"
 
-    def _numbers(self) -> list[int]:
-        names = self.folder.names() if self.folder.exists() else []
-        return [int(name.removeprefix("revision=")) for name in names if name.startswith("revision=")]
+    def parts(self) -> dict[str, list[int]]:
+        """For every part the complete revisions that hold it, oldest first."""
+        holders: dict[str, list[int]] = {}
+        for number in self.complete:
+            for name in self[number].names():
+                if name.startswith("part="):
+                    holders.setdefault(name.removeprefix("part="), []).append(number)
+        return holders
 
-    def _revision(self, number: int) -> Folder:
-        return self.folder / f"revision={number:06d}"
 
-    def _revisions(self) -> list[Folder]:
-        return [self._revision(number) for number in sorted(self._numbers(), reverse=True)]
+class Table:
+    """A table that is replaced as a whole, such as a report or the current forecasts."""
 
-    def _next_revision(self) -> Folder:
-        return self._revision(max(self._numbers(), default=0) + 1)
+    def __init__(self, spark: SparkSession, path: str):
+        self.folder = Folder(spark, path)
 
-    @staticmethod
-    def _is_complete(revision: Folder) -> bool:
-        return (revision / _MARKER).exists()
+    def read(self) -> DataFrame:
+        revisions = _Revisions(self.folder)
+        return self.folder.spark.read.parquet(revisions[revisions.newest].path)
 
-    def _complete_revisions(self) -> list[Folder]:
-        """Newest first."""
-        revisions = list(filter(self._is_complete, self._revisions()))
-        if not revisions:
-            raise FileNotFoundError(f"There is no table at {self.folder.path}")
-        return revisions
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Replace the table's content and return it as stored."""
+        with _Revisions(self.folder).add() as revision:
+            return write_through(rows, revision)
 
 
-class KeyedTable(Table):
+class KeyedTable:
     """A table with a locked schema and one row per key. An upsert rewrites only the parts it touches.
 
     Args:
@@ -87,24 +95,28 @@ class KeyedTable(Table):
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], part: Column):
-        super().__init__(spark, path)
+        self.spark = spark
+        self.folder = Folder(spark, path)
         self.schema = schema
         self.key = list(key)
         self.part = part.cast("string")
 
+    def exists(self) -> bool:
+        return bool(_Revisions(self.folder).complete)
+
     def read(self, wanted: Callable[[str], bool] = lambda part: True) -> DataFrame:
-        """The current rows of the wanted parts; other parts are not even listed."""
-        paths = [copies[0] for part, copies in self._copies().items() if wanted(part)]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(self.spark, self.schema)
+        """The current rows of the wanted parts; the files of other parts are not even listed."""
+        return self._read(_Revisions(self.folder), wanted)
 
     def parts_of(self, rows: DataFrame) -> set[str]:
         return {row[0] for row in rows.select(self.part).distinct().collect()}
 
-    def write(self, rows: DataFrame) -> DataFrame:
-        """Create the table from rows with distinct keys and return it as stored."""
-        if self.exists():
+    def create(self, rows: DataFrame) -> None:
+        """Start the table from rows with distinct keys."""
+        revisions = _Revisions(self.folder)
+        if revisions.complete:
             raise FileExistsError(f"There already is a table at {self.folder.path}")
-        return self._commit(_mark(self._conform(rows), True), self._next_revision())
+        self._write(revisions, _mark(self._conform(rows), True))
 
     def upsert(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """Add or replace rows by key, creating the table if need be. Repeating an upsert changes nothing.
@@ -117,44 +129,53 @@ class KeyedTable(Table):
         Returns:
             The stored rows of the keys that were written.
         """
-        # Taken before reading: if another writer gets in between, this folder exists and the write fails.
-        revision = self._next_revision()
-        if not self.exists():
-            return self._commit(_mark(self._conform(rows), True), revision)
-        with staged(self._conform(rows), "upsert") as changes:
-            touched = self.parts_of(changes)
-            stored = _mark(self.read(lambda part: part in touched), False)
-            keys = changes.select(*self.key)
-            if resolve:
-                changes = resolve(_mark(changes, True).unionByName(stored.join(keys, self.key, "left_semi")))
-            return self._commit(stored.join(keys, self.key, "left_anti").unionByName(_mark(changes, True)), revision)
-
-    def superseded(self) -> list[str]:
-        return [path for copies in self._copies().values() for path in copies[1:]]
+        revisions, rows = _Revisions(self.folder), _mark(self._conform(rows), True)
+        if revisions.complete:
+            with staged(rows, "upsert") as changes:
+                touched = self.parts_of(changes)
+                stored = _mark(self._read(revisions, lambda part: part in touched), False)
+                keys = changes.select(*self.key)
+                if resolve:
+                    changes = _mark(resolve(changes.unionByName(stored.join(keys, self.key, "left_semi"))), True)
+                revision = self._write(revisions, stored.join(keys, self.key, "left_anti").unionByName(changes))
+        else:
+            revision = self._write(revisions, rows)
+        return self.spark.read.schema(rows.schema).parquet(revision.path).where("_written").select(*self.schema.names)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        given = {(field.name, field.dataType.simpleString()) for field in rows.schema}
+        given = set(rows.dtypes)
         locked = {(field.name, field.dataType.simpleString()) for field in self.schema}
         if given != locked:
             raise TypeError(f"Rows lack {sorted(locked - given)} and must not have {sorted(given - locked)}")
         return rows.select(*self.schema.names)
 
-    def _commit(self, rows: DataFrame, revision: Folder) -> DataFrame:
+    def _read(self, revisions: _Revisions, wanted: Callable[[str], bool]) -> DataFrame:
+        if not revisions.complete:
+            raise FileNotFoundError(f"There is no table at {self.folder.path}")
+        paths = [revisions.part(holders[-1], part).path for part, holders in revisions.parts().items() if wanted(part)]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(self.spark, self.schema)
+
+    def _write(self, revisions: _Revisions, rows: DataFrame) -> Folder:
         # Rebalancing cuts a large part into many tasks and gathers a small one into a single file.
         parts = rows.withColumn("part", self.part).hint("rebalance", "part").sortWithinPartitions("part", *self.key)
-        parts.write.partitionBy("part").parquet(revision.path)
-        revision.touch(_MARKER)
-        written = self.spark.read.schema(rows.schema).parquet(revision.path).where("_written")
-        return written.select(*self.schema.names)
-
-    def _copies(self) -> dict[str, list[str]]:
-        """For every part the folders that hold it, newest first."""
-        copies: dict[str, list[str]] = {}
-        for revision in self._complete_revisions():
-            for name in revision.names():
-                if name.startswith("part="):
-                    copies.setdefault(name.removeprefix("part="), []).append((revision / name).path)
-        return copies
+        with revisions.add() as revision:
+            parts.write.partitionBy("part").parquet(revision.path)
+        return revision
+
+
+def stored_parts(spark: SparkSession, path: str) -> list[str]:
+    """Names of the parts that the keyed table at ``path`` holds, if there is one."""
+    return sorted(_Revisions(Folder(spark, path)).parts())
+
+
+def superseded(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table that no new reader needs. They are left for a retention job to remove."""
+    revisions = _Revisions(Folder(spark, path))
+    parts = revisions.parts()
+    in_use = {holders[-1] for holders in parts.values()}
+    whole = [revisions[number] for number in revisions.numbers if number < revisions.newest and number not in in_use]
+    single = [revisions.part(n, part) for part, holders in parts.items() for n in holders[:-1] if n in in_use]
+    return [folder.path for folder in whole + single]
 
 
 class Quarantine:

@@ -14,10 +14,14 @@ from hazecast.sources.tables import Quarantine, Table
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The standard layout of all stored tables under one root folder."""
+    """The standard layout of all stored tables under one root folder.
+
+    ``period`` is the partitioning that a new feature table gets.
+    """
 
     spark: SparkSession
     root: str
+    period: str = "month"
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -28,7 +32,7 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def features(self, version: int = CURRENT_VERSION) -> FeatureTable:
-        return FeatureTable(self.spark, self.path("features"), version)
+        return FeatureTable(self.spark, self.path("features"), version, self.period)
 
     def table(self, name: str) -> Table:
         return Table(self.spark, self.path(name))

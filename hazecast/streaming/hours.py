@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from hazecast.functions import clock
+from hazecast.operators import live
 from hazecast.operators.ordering import change_rate, with_shifted
 from hazecast.operators.scoring import with_aqi
 from hazecast.schema import KEY
@@ -46,6 +47,16 @@ def hourly_readings(polls: DataFrame, table: KeyedTable) -> DataStreamWriter:
     return for_valid_polls(polls, merge)
 
 
+def recent_readings(polls: DataFrame, lateness: str = "2 days") -> DataFrame:
+    """Each city-hour's last reading as a stream in update mode, for sinks that cannot wait for a table merge.
+
+    The state lives in the executors and is released by a watermark, so a poll that comes more than
+    ``lateness`` behind the newest observation may be ignored. ``hourly_readings`` has no such limit.
+    """
+    readings = with_aqi(live.valid_polls(live.check_polls(polls))).withWatermark("timestamp", lateness)
+    return readings.groupBy(*KEY).agg(*_of_last_poll("aqi", "dominant_pollutant"))
+
+
 def _hours_around(hours: DataFrame) -> DataFrame:
     """The given hours and their neighbours; ``is_affected`` unless a row is needed only as a previous hour."""
     around = hours.selectExpr(*KEY, "explode(array(-1L, 0L, 1L)) AS shift")

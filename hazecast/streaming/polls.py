@@ -6,10 +6,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from hazecast.operators import live
+from hazecast.plans.ingest import screen_polls
 from hazecast.schema import LIVE_POLLS
 from hazecast.sources.folder import Folder
-from hazecast.sources.scratch import temporary_folder, write_through
+from hazecast.sources.scratch import temporary_folder
 from hazecast.sources.tables import Quarantine
 
 
@@ -32,11 +32,8 @@ def for_valid_polls(
     spark = polls.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        with temporary_folder(spark, f"batch-{batch_id}") as folder:
-            checked = write_through(live.check_polls(batch), folder / "polls")
-            if quarantine:
-                quarantine.add("polls", live.rejected_polls(checked))
-            apply(live.valid_polls(checked))
+        with temporary_folder(spark, f"batch-{batch_id}") as workspace:
+            apply(screen_polls(batch, quarantine, workspace))
 
     return polls.writeStream.foreachBatch(process)
 

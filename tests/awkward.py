@@ -15,14 +15,15 @@ BUSY = "Busy"
 CITIES = (BUSY, "busy", "Busy ", "Café", "Café", "O'Hare/North, \"Old\"")
 
 GARBLED = (None, "", "null", "[]", "<html>Bad gateway</html>", '{"cod": 429}', '{"list": []}', '{"list": null}')
-
+ODD_PREDICTIONS = (None, math.nan, math.inf, 150.5, 100.5, -12.0)
 FOREST_SPLITS = {"aqi": (60, 220), "aqi_rmean_72": (80, 200), "temp": (10, 25), "hour": (0, 23), "nh3": (2, 8)}
 
 
 def _damage(text: str, dice: random.Random) -> str | None:
     if dice.random() > 0.25:
         return text
-    return dice.choice([*GARBLED, text[:-1], text[: len(text) // 2], text + "}", text + text, f"[{text}]", f" {text}\n"])
+    variants = [text[:-1], text[: len(text) // 2], text + "}", text + text, f"[{text}]", f" {text}\n"]
+    return dice.choice([*GARBLED, *variants])
 
 
 def _components(dice: random.Random) -> dict | None:
@@ -36,7 +37,8 @@ def _features(dice: random.Random) -> list[dict]:
     rows = []
     for number, city in enumerate(CITIES):
         outages = {hour for start in (200, 620) for hour in range(start, start + (3, 6, 7, 75, 80, 150)[number])}
-        hours = [hour for hour in range(40 * number, 1100 - 60 * number) if hour not in outages and dice.random() > 0.05]
+        span = range(40 * number, 1100 - 60 * number)
+        hours = [hour for hour in span if hour not in outages and dice.random() > 0.05]
         rows += build.cyclic_series(city, hours, 90 + 25 * number, number)
     for _ in range(150):
         name, start = dice.choice(READINGS), dice.randrange(len(rows))
@@ -64,10 +66,9 @@ def _polls(dice: random.Random) -> list[dict]:
         hours = dice.uniform(1085, 1115) if dice.random() < 0.9 else dice.uniform(200, 260)
         changes = dice.choice([{}] * 12 + [{"wind": {"speed": 1}}, {"wind": None}, {"dt": None}, {"clouds": {}}])
         entries = [(dice.choice([hours, None, 0]), _components(dice)) for _ in range(dice.choice([1, 1, 2]))]
-        weather, pollution = build.weather_json(hours, **changes), build.pollution_json(*entries)
-        rows.append(
-            build.poll(poll_id, city, hours, weather_json=_damage(weather, dice), pollution_json=_damage(pollution, dice))
-        )
+        weather = _damage(build.weather_json(hours, **changes), dice)
+        pollution = _damage(build.pollution_json(*entries), dice)
+        rows.append(build.poll(poll_id, city, hours, weather_json=weather, pollution_json=pollution))
     rows.append(build.poll(10_001, "Always rejected", 1100, weather_json=None))
     return rows + dice.sample(rows, 40) + rows[:1] * 30
 
@@ -114,7 +115,7 @@ def _forecast_log(dice: random.Random) -> list[dict]:
     for forecast_id in dice.sample(range(100_000), 3000):
         city, model = dice.choice([BUSY, BUSY, *CITIES, "Flat", "Unknown"]), dice.choice(["ridge", "Ridge", "forest"])
         hours = dice.randrange(0, 1100, 12) + dice.choice([0, 0, 0, 0.25])
-        value = dice.choice([None, math.nan, math.inf, 150.5, 100.5, -12.0]) if dice.random() < 0.1 else dice.gauss(140, 50)
+        value = dice.choice(ODD_PREDICTIONS) if dice.random() < 0.1 else dice.gauss(140, 50)
         rows.append(build.logged(forecast_id, city, model, hours, dice.choice([24, 48, 72]), value))
     rows += [build.logged(200_000 + hour, "Flat", "exact", hour, 24, 500.0) for hour in range(900, 1000, 9)]
     return rows + rows[:50] + [build.logged(300_000, "Ends in nulls", "once", 3, 48, 90.0)]

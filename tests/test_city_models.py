@@ -6,7 +6,7 @@ from pyspark.errors import PythonException
 from hazecast.models import arima, network
 from hazecast.operators.features import LEVEL, training_frame
 from hazecast.operators.splits import purged_split
-from hazecast.plans.backtests import candidate_scores
+from hazecast.plans.city_trials import candidate_scores
 from hazecast.queries import models
 from hazecast.schema import KEY
 from tests import builders as build
@@ -76,7 +76,8 @@ def test_city_models_beat_the_overall_mean_on_held_out_rows(spark, small_dir, qu
     [(models.mlp_forecast, 10), (models.arima_forecast, 1), (models.city_ridge_forecast, 1)],
 )
 def test_a_city_with_too_few_train_rows_falls_back_to_persistence(spark, tmp_path, query, min_train_rows):
-    stored = [row for hours in (145, 235, 236, 246, 247) for row in build.cyclic_series(f"{hours}", range(hours), 99, 0)]
+    lengths = (145, 235, 236, 246, 247)
+    stored = [row for hours in lengths for row in build.cyclic_series(f"{hours}", range(hours), 99, 0)]
     data_dir = build.write_folder(tmp_path, hourly_features=stored)
     train, test = sides(split_frames(data_dir, "city_splits")[72])
     rows = to_pandas(query(spark, data_dir)).merge(test[[*KEY, "aqi"]], how="outer")

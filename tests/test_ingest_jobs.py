@@ -25,7 +25,8 @@ def test_a_range_starts_with_the_archive_and_is_cut_at_month_ends(spark):
         ("2020-12-01", "2020-12-31"),
         ("2021-01-01", "2021-01-10"),
     ]
-    assert chunks[0].end_epoch + 1 == chunks[1].start_epoch == datetime.datetime(2020, 12, 1, tzinfo=datetime.UTC).timestamp()
+    december = datetime.datetime(2020, 12, 1, tzinfo=datetime.UTC)
+    assert chunks[0].end_epoch + 1 == chunks[1].start_epoch == december.timestamp()
 
 
 def test_only_one_whole_json_object_is_a_response(spark):
@@ -59,7 +60,8 @@ def test_backfill_stores_quarantines_reports_and_can_be_rerun(spark, warehouse,
             ingest.run_backfill(*inputs, table, quarantine)
     assert stored(table, "aqi", "aqi_change_rate", "humidity") == [(400, 0, 60), (50, 0, 62), (51, 1, 64)]
     assert "2 rows, 2024-02-20 00:00:00 to 2024-02-20 01:00:00" in caplog.text
-    problems = [row.problem for kind in ("pollution_history", "weather_history") for row in quarantine.read(kind).collect()]
+    kinds = ("pollution_history", "weather_history")
+    problems = [row.problem for kind in kinds for row in quarantine.read(kind).collect()]
     assert sorted(problems) == ["entry_without_time", "ragged_weather_arrays", "unreadable_pollution"]
     assert [row.entry_no for row in quarantine.read("unscorable_readings").collect()] == [2]
 

@@ -5,12 +5,12 @@ import pytest
 
 from hazecast.models import ridge
 from hazecast.models.trials import supervised_set
-from hazecast.operators.features import DELTA, FEATURES, LEVEL
+from hazecast.operators.features import DELTA, FEATURES, FUTURE_WEATHER, LEVEL
 from hazecast.queries import experiments, models
 from hazecast.schema import POLLUTANTS, WEATHER
 from hazecast.sources.inputs import read_table
 from tests.brute_force import ridge_predictions, ridge_scores, scores, sides, split_frames
-from tests.compare import assert_frames_match, to_pandas
+from tests.compare import assert_frames_match, sql_result, to_pandas
 
 
 def check(actual, expected):
@@ -102,7 +102,8 @@ def test_trailing_window_sweep(spark, small_dir):
         train, test = sides(split_frames(small_dir)[horizon])
         for months in (0, 3, 6, 12, 24, 48):
             kept = train[train.timestamp >= test.timestamp.min() - pd.DateOffset(months=months)] if months else train
-            expected.append({"horizon_hours": horizon, "window_months": months, **ridge_scores(kept, test, label=DELTA)})
+            trial = {"horizon_hours": horizon, "window_months": months}
+            expected.append({**trial, **ridge_scores(kept, test, label=DELTA)})
     check(experiments.trailing_window_sweep(spark, small_dir), expected)
 
 
@@ -148,3 +149,30 @@ def test_leakage_report(spark, small_dir):
         row.update({f"n_{side}": size for side, size in rows.split.value_counts().items()})
         expected.append({**row, "horizon_hours": horizon, "r2_inflation": row["r2_unpurged"] - row["r2_purged"]})
     check(experiments.leakage_report(spark, small_dir), expected)
+
+
+def test_walk_forward_blends(spark, small_dir):
+    folds = {}
+    for horizon, start, train, test in monthly_folds(small_dir):
+        weight, before = 0.5, folds.get((horizon, start - pd.DateOffset(months=1)))
+        if before is not None:
+            due = before[before.timestamp + pd.Timedelta(hours=horizon) < start]
+            weight = min(max(due.change @ due[DELTA] / (due.change @ due.change), 0), 1) if len(due) else weight
+        folds[horizon, start] = test.assign(change=ridge_predictions(train, test, DELTA) - test.aqi, weight=weight)
+    expected = []
+    for horizon, rows in pd.concat(folds.values()).groupby("horizon_hours"):
+        for method, weight in {"persistence": 0, "model": 1, "fixed_blend": 0.5, "adaptive_blend": rows.weight}.items():
+            trial = {"horizon_hours": horizon, "method": method, "n_test": len(rows)}
+            expected.append({**trial, **scores(rows[LEVEL], rows.aqi + weight * rows.change)})
+    check(experiments.walk_forward_blends(spark, small_dir), expected)
+
+
+def test_future_weather_trial(spark, awkward_dir):
+    weather = to_pandas(sql_result("future_weather_features", awkward_dir)).drop(columns=["aqi", LEVEL]).dropna()
+    rows = split_frames(awkward_dir)[72].merge(weather).sort_values("timestamp")
+    start = rows.timestamp.iloc[len(rows) * 4 // 5]
+    train, test = rows[rows.timestamp + pd.Timedelta(hours=72) < start], rows[rows.timestamp >= start]
+    variants = {"full": FEATURES, "with_future_weather": (*FEATURES, *FUTURE_WEATHER)}
+    expected = {variant: ridge_scores(train, test, features=names)["r2"] for variant, names in variants.items()}
+    actual = experiments.future_weather_trial(spark, awkward_dir).select("variant", "r2").collect()
+    assert dict(actual) == pytest.approx(expected)

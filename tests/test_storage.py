@@ -9,6 +9,7 @@ from hazecast.operators.lookup import point_lookup
 from hazecast.sources import scratch
 from hazecast.sources.feature_store import FeatureTable
 from hazecast.sources.folder import Folder
+from hazecast.sources.tables import superseded
 from tests.builders import aqi_rows, at, frame
 
 MARCH, APRIL = 300, 1100
@@ -38,7 +39,13 @@ def test_an_upsert_rewrites_only_the_periods_it_touches_and_disturbs_no_reader(s
     [shared] = set(before.inputFiles()) & set(table.read().inputFiles())
     assert "2024-02" in shared
     assert aqi_of(before) == [10, 30]
-    assert [Path(path).parts[-2:] for path in table.table.superseded()] == [("revision=000001", "part=2024-03")]
+
+
+def test_superseded_folders_are_those_that_hold_no_current_row(spark, warehouse):
+    table, path = warehouse.features(), warehouse.path("features/v2")
+    for aqi_by_hour in ({0: 10, MARCH: 30}, {MARCH: 31}, {MARCH: 32}):
+        table.upsert(rows(spark, aqi_by_hour))
+    assert superseded(spark, path) == [f"{path}/revision=000002", f"{path}/revision=000001/part=2024-03"]
 
 
 def test_a_write_that_stops_before_its_marker_leaves_the_table_as_it_was(spark, warehouse, monkeypatch):
@@ -68,6 +75,20 @@ def test_a_second_writer_that_gets_in_between_is_not_overwritten(spark, warehous
     assert aqi_of(table.read()) == [10, 11]
 
 
+def test_a_writer_that_was_overtaken_does_not_commit(spark, warehouse, monkeypatch):
+    table = warehouse.table("report")
+
+    def write_and_be_overtaken(rows, folder):
+        monkeypatch.undo()
+        scratch.write_through(rows, folder)
+        table.write(spark.range(2))
+
+    monkeypatch.setattr("hazecast.sources.tables.write_through", write_and_be_overtaken)
+    with pytest.raises(RuntimeError, match="in the meantime"):
+        table.write(spark.range(1))
+    assert table.read().count() == 2
+
+
 def test_the_schema_is_locked(spark, warehouse):
     with pytest.raises(TypeError, match="pressure"):
         warehouse.features().upsert(rows(spark, {0: 10}).withColumn("pressure", F.lit(997.8)))
@@ -83,8 +104,8 @@ def test_a_replayed_older_poll_does_not_replace_a_newer_one(spark, warehouse):
 
 
 def test_a_read_of_some_hours_opens_only_their_periods(spark, tmp_path):
-    table = FeatureTable(spark, str(tmp_path), period="day")
-    table.create(rows(spark, {0: 10, 24: 20, 25.5: 21, 48: 30}))
+    FeatureTable(spark, str(tmp_path), period="day").create(rows(spark, {0: 10, 24: 20, 25.5: 21, 48: 30}))
+    table = FeatureTable(spark, str(tmp_path))
     assert len(table.read(at(24), at(47)).inputFiles()) == 1
     assert [table.aqi_at(city, at(hour)) for city, hour in (("A", 24), ("A", 25), ("a", 24))] == [20, None, None]
 
@@ -108,7 +129,7 @@ def test_a_replaced_table_shows_only_its_newest_content(spark, warehouse):
     table.write(spark.range(3))
     table.write(spark.range(0))
     assert table.read().count() == 0
-    assert len(table.superseded()) == 1
+    assert superseded(spark, warehouse.path("report")) == [warehouse.path("report/revision=000001")]
 
 
 def test_scratch_tables_live_in_the_checkpoint_folder_until_their_block_ends(spark):

@@ -11,7 +11,8 @@ from hazecast.plans.ingest import previous_hours
 from hazecast.queries import streams
 from hazecast.sources.folder import Folder
 from hazecast.sources.inputs import read_table, table_path
-from hazecast.streaming import features, hours
+from hazecast.streaming import hours
+from hazecast.streaming.features import forecasts_table, ingest, ingest_and_forecast
 from hazecast.streaming.polls import drain, read_poll_stream
 from tests import builders as build
 from tests.compare import assert_same_table, sql_result
@@ -43,7 +44,7 @@ def deliver(spark, tmp_path, awkward_dir, monkeypatch):
 
 def test_ingest(spark, warehouse, awkward_dir, deliver):
     index = previous_hours(read_table(spark, awkward_dir, "pollution_archive"))
-    deliver(lambda polls: features.ingest(polls, index, warehouse.features(), warehouse.quarantine))
+    deliver(lambda polls: ingest(polls, index, warehouse.features(), warehouse.quarantine))
     assert_same_table(warehouse.features().read(), sql_result("hourly_ingest", awkward_dir))
     n_rejected = sum(sql_result("ingest_freshness", awkward_dir)["n_rejected"].to_pylist())
     assert warehouse.quarantine.read("polls").count() == n_rejected
@@ -62,11 +63,11 @@ def test_hourly_changes(spark, warehouse, awkward_dir, deliver):
 
 
 def test_forecasts_of_polled_cities(spark, warehouse, awkward_dir, deliver):
-    table, forecasts = warehouse.features(), features.forecasts_table(spark, warehouse.path("forecasts"))
+    table, forecasts = warehouse.features(), forecasts_table(spark, warehouse.path("forecasts"))
     table.create(read_table(spark, awkward_dir, "hourly_features"))
     index = previous_hours(read_table(spark, awkward_dir, "pollution_archive"))
     forecaster = Forecaster(read_table(spark, awkward_dir, "model_versions"))
-    deliver(lambda polls: features.ingest_and_forecast(polls, index, table, warehouse.quarantine, forecaster, forecasts))
+    deliver(lambda polls: ingest_and_forecast(polls, index, table, warehouse.quarantine, forecaster, forecasts))
 
     polled = set(sql_result("hourly_ingest", awkward_dir)["city_name"].to_pylist())
     with forecaster.forecast(table.read()) as batch:
@@ -77,7 +78,7 @@ def test_forecasts_of_polled_cities(spark, warehouse, awkward_dir, deliver):
 
 
 def test_an_alert_is_withdrawn_when_the_air_clears_and_a_late_poll_does_not_bring_it_back(spark, warehouse, tmp_path):
-    forecasts = features.forecasts_table(spark, warehouse.path("forecasts"))
+    forecasts = forecasts_table(spark, warehouse.path("forecasts"))
     index = previous_hours(build.frame(spark, "pollution_archive", []))
     forecaster = Forecaster(warehouse.registry.entries())
     landing = tmp_path / "landing"
@@ -86,10 +87,27 @@ def test_an_alert_is_withdrawn_when_the_air_clears_and_a_late_poll_does_not_brin
     def alerted_after(*polls):
         pq.write_table(build.arrow_table("live_polls", polls), landing / f"{polls[0]['poll_id']}.parquet")
         stream = read_poll_stream(spark, str(landing))
-        job = features.ingest_and_forecast(stream, index, warehouse.features(), warehouse.quarantine, forecaster, forecasts)
+        job = ingest_and_forecast(stream, index, warehouse.features(), warehouse.quarantine, forecaster, forecasts)
         drain(job, str(tmp_path / "checkpoint"))
         return {row.city_name for row in forecasts.read().where("is_alert").collect()}
 
     assert alerted_after(build.poll(1, "A", 5, pm2_5=200), build.poll(2, "B", 5, pm2_5=200)) == {"A", "B"}
     assert alerted_after(build.poll(3, "A", 6, pm2_5=2)) == {"B"}
     assert alerted_after(build.poll(4, "A", 1, pm2_5=300)) == {"B"}
+
+
+def test_recent_readings_update_an_hour_until_the_watermark_has_passed_it(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+
+    def updates_after(*polls):
+        updates = []
+        pq.write_table(build.arrow_table("live_polls", polls), landing / f"{polls[0]['poll_id']}.parquet")
+        writer = hours.recent_readings(read_poll_stream(spark, str(landing)), "6 hours").writeStream
+        writer = writer.outputMode("update").foreachBatch(lambda batch, _: updates.extend(batch.collect()))
+        drain(writer, str(tmp_path / "checkpoint"))
+        return sorted((row.poll_id, row.aqi) for row in updates)
+
+    assert updates_after(build.poll(1, "A", 11.32), build.poll(2, "A", 11.33, pm2_5=9.0)) == [(2, 50)]
+    assert updates_after(build.poll(3, "A", 11.9, pm2_5=35.4), build.poll(4, "A", 30, pm2_5=0)) == [(3, 100), (4, 0)]
+    assert updates_after(build.poll(5, "A", 11.95)) == []
