@@ -23,6 +23,7 @@ PENALTY = 10.0
 
 # No task, and not the application itself, merges more partial results per trial than this.
 _FAN_IN = 32
+_BITS = 63
 _PARTIALS = "trial bigint, part bigint, n bigint, mean array<double>, comoment array<double>"
 
 
@@ -82,19 +83,22 @@ def _merge_group(group: pa.Table) -> pa.Table:
 def _train_moments(rows: DataFrame, trials: Sequence[Trial], values: Sequence[str]) -> list[Moments]:
     """The moments of the SQL expressions ``values`` over each trial's train rows."""
     names = [f"value_{index}" for index in range(len(values))]
-    flags = [f"in_{index}" for index in range(len(trials))]
+    # Which trials train on a row is sent as one bit per trial.
+    bits = [f"IF({trial.is_train}, {1 << number % _BITS}L, 0L)" for number, trial in enumerate(trials)]
+    words = {f"trials_{first}": " | ".join(bits[first : first + _BITS]) for first in range(0, len(bits), _BITS)}
+    word_names, numbers = list(words), range(len(trials))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, Moments] = {}
         for batch in batches:
-            columns, member = column_matrix(batch, names), column_matrix(batch, flags)
+            columns, member = column_matrix(batch, names), column_matrix(batch, word_names)
             # Rows that belong to the same trials are summarised once for all of them.
             remaining = np.ones(batch.num_rows, dtype=bool)
             while remaining.any():
                 shared = member[:, remaining.argmax()]
                 alike = (member == shared[:, None]).all(axis=0)
                 moments = moments_of(columns.compress(alike, axis=1))
-                for trial in np.flatnonzero(shared).tolist():
+                for trial in (number for number in numbers if shared[number // _BITS] >> number % _BITS & 1):
                     totals[trial] = merge_moments(totals[trial], moments) if trial in totals else moments
                 remaining &= ~alike
         if totals:
@@ -104,8 +108,8 @@ def _train_moments(rows: DataFrame, trials: Sequence[Trial], values: Sequence[st
     # A label is null only in rows outside the trials that use it.
     train = rows.selectExpr(
         *[f"coalesce({value}, 0D) AS {name}" for value, name in zip(values, names)],
-        *[f"({trial.is_train}) IS TRUE AS {flag}" for trial, flag in zip(trials, flags)],
-    ).where(" OR ".join(flags))
+        *[f"{word} AS {name}" for name, word in words.items()],
+    ).where(f"({' | '.join(words)}) != 0")
     partials, parts = train.mapInArrow(summarise, _PARTIALS), rows.rdd.getNumPartitions()
     while parts > _FAN_IN:
         parts = -(-parts // _FAN_IN)

@@ -17,6 +17,9 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 HISTOGRAM_BINS = 30
 WHISKER_REACH = 1.5
 
+# A KLL sketch of this size is off by less than 0.2% in rank, with 99% confidence.
+_SKETCH_SIZE = 2048
+
 
 def _value_counts(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
     """``weight`` per group and ``value``. Nulls weigh 0, which keeps a group that has nothing else."""
@@ -136,15 +139,14 @@ def split_shift(split_rows: DataFrame, keys: Sequence[str] = SERIES) -> DataFram
     return summary.withColumn("relative_change", F.try_divide("mean_test", "mean_train") - 1)
 
 
-def approx_yearly_quantiles(features: DataFrame, columns: Sequence[str] = MEASURES, accuracy: int = 1000) -> DataFrame:
-    """Per UTC year and column: exact count and extremes, and quartiles within ``1 / accuracy`` in rank."""
-    shares = ", ".join(f"{share}D" for share in QUARTILES.values())
+def approx_yearly_quantiles(features: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
+    """Per UTC year and column over all series: the exact count and extremes, and quartiles from a sketch."""
     summaries = ", ".join(
         f"""struct('{name}' AS column_name, count({name}) AS n, min({name}) AS min_value, max({name}) AS max_value,
-                   percentile_approx({name}, array({shares}), {accuracy}) AS quartiles)"""
+                   kll_sketch_agg_double({name}, {_SKETCH_SIZE}) AS sketch)"""
         for name in columns
     )
-    quartiles = [f"quartiles[{index}] AS {name}" for index, name in enumerate(QUARTILES)]
+    quartiles = [f"kll_sketch_get_quantile_double(sketch, {share}D) AS {name}" for name, share in QUARTILES.items()]
     return (
         features.selectExpr("timestamp", *[f"nanvl(double({name}), NULL) AS {name}" for name in columns])
         .groupBy(F.year(clock.utc_date("timestamp")).alias("year"))

@@ -28,21 +28,27 @@ def with_split(frame: DataFrame, test_slot: int | str, horizon: int | str) -> Da
     return frame.withColumns({"split": F.expr(split), "test_start": clock.slot_start(F.expr(str(test_slot)))})
 
 
+def series_split(label: str, horizon: int, test_percent: int = TEST_PERCENT, keys: Sequence[str] = SERIES) -> str:
+    """SQL for the split of a row with a ``label`` when its series' newest ``test_percent`` are the test rows."""
+    whole = over_series(keys, "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    up_to_now = over_series(keys, "ROWS UNBOUNDED PRECEDING")
+    up_to_label = over_series(keys, f"RANGE BETWEEN UNBOUNDED PRECEDING AND {horizon} FOLLOWING")
+    before_test = f"count({label}) {whole} * {100 - test_percent} DIV 100"
+    return f"""CASE WHEN count({label}) {up_to_now} > {before_test} THEN 'test'
+                    WHEN count({label}) {up_to_label} > {before_test} THEN 'purged'
+                    ELSE 'train' END"""
+
+
 def purged_split(
-    frame: DataFrame,
-    horizon: int | str = DEFAULT_HORIZON,
-    test_percent: int = TEST_PERCENT,
-    keys: Sequence[str] = SERIES,
+    frame: DataFrame, horizon: int = DEFAULT_HORIZON, test_percent: int = TEST_PERCENT, keys: Sequence[str] = SERIES
 ) -> DataFrame:
-    """Split every series of a training frame on its own; its newest ``test_percent`` are the test rows.
+    """Add ``split`` and ``test_start`` to a training frame, splitting every series on its own.
 
     This suits models that are fitted per series. It reuses the frame's partitioning.
     """
-    whole = over_series(keys, "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-    is_test = f"row_number() {over_series(keys)} > count(*) {whole} * {100 - test_percent} DIV 100"
-    cut = frame.selectExpr("*", f"{is_test} AS _is_test")
-    cut = cut.selectExpr("*", f"min(IF(_is_test, slot, NULL)) {whole} AS _test_slot")
-    return with_split(cut, "_test_slot", horizon).drop("_is_test", "_test_slot")
+    rows = frame.selectExpr("*", f"{series_split('slot', horizon, test_percent, keys)} AS split")
+    test_start = F.min(F.expr("IF(split = 'test', timestamp, NULL)")).over(Window.partitionBy(*keys))
+    return rows.withColumn("test_start", test_start)
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazecast.functions import stats
 from hazecast.models import per_city
 from hazecast.operators.features import LEVEL, feature_rows, target_column
-from hazecast.operators.splits import purged_split
+from hazecast.operators.splits import series_split
 from hazecast.schema import HORIZONS, SERIES
 
 _CITY_HORIZON = (*SERIES, "horizon_hours")
@@ -16,14 +16,13 @@ _CITY_HORIZON = (*SERIES, "horizon_hours")
 
 def _city_splits(features: DataFrame, horizons: Sequence[int]) -> DataFrame:
     """The training frames of all horizons stacked, each city and horizon split on its own."""
-    labels = ", ".join(f"{horizon}, {target_column(horizon)}" for horizon in horizons)
-    frames = (
-        feature_rows(features, horizons)
-        .where("is_complete")
-        .selectExpr("*", f"stack({len(horizons)}, {labels}) AS (horizon_hours, {LEVEL})")
-        .where(f"{LEVEL} IS NOT NULL")
+    frames = ", ".join(
+        f"struct({h} AS horizon_hours, {target_column(h)} AS {LEVEL}, {series_split(target_column(h), h)} AS split)"
+        for h in horizons
     )
-    return purged_split(frames, "horizon_hours", keys=_CITY_HORIZON)
+    rows = feature_rows(features, horizons).where("is_complete")
+    stacked = rows.selectExpr("*", f"array({frames}) AS frames").selectExpr(*rows.columns, "inline(frames)")
+    return stacked.where(f"{LEVEL} IS NOT NULL")
 
 
 def persistence_scores(features: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:

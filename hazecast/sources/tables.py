@@ -19,7 +19,12 @@ from pyspark.sql.types import StructType
 from hazecast.sources.folder import Folder
 from hazecast.sources.scratch import staged, write_through
 
+Resolve = Callable[[DataFrame], DataFrame]
+
+BROADCAST_KEY_BYTES = 64 * 2**20
+
 _MARKER = "_COMPLETE"
+_HASH_ENTRY_BYTES = 48
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -116,9 +121,9 @@ class KeyedTable:
         revisions = _Revisions(self.folder)
         if revisions.complete:
             raise FileExistsError(f"There already is a table at {self.folder.path}")
-        self._write(revisions, _mark(self._conform(rows), True))
+        self._write(revisions, self._by_part(_mark(self._conform(rows), True)))
 
-    def upsert(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def upsert(self, rows: DataFrame, resolve: Resolve | None = None) -> DataFrame:
         """Add or replace rows by key, creating the table if need be. Repeating an upsert changes nothing.
 
         Args:
@@ -132,14 +137,9 @@ class KeyedTable:
         revisions, rows = _Revisions(self.folder), _mark(self._conform(rows), True)
         if revisions.complete:
             with staged(rows, "upsert") as changes:
-                touched = self.parts_of(changes)
-                stored = _mark(self._read(revisions, lambda part: part in touched), False)
-                keys = changes.select(*self.key)
-                if resolve:
-                    changes = _mark(resolve(changes.unionByName(stored.join(keys, self.key, "left_semi"))), True)
-                revision = self._write(revisions, stored.join(keys, self.key, "left_anti").unionByName(changes))
+                revision = self._write(revisions, self._merge(revisions, changes, resolve))
         else:
-            revision = self._write(revisions, rows)
+            revision = self._write(revisions, self._by_part(rows))
         return self.spark.read.schema(rows.schema).parquet(revision.path).where("_written").select(*self.schema.names)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -155,11 +155,29 @@ class KeyedTable:
         paths = [revisions.part(holders[-1], part).path for part, holders in revisions.parts().items() if wanted(part)]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(self.spark, self.schema)
 
-    def _write(self, revisions: _Revisions, rows: DataFrame) -> Folder:
-        # Rebalancing cuts a large part into many tasks and gathers a small one into a single file.
-        parts = rows.withColumn("part", self.part).hint("rebalance", "part").sortWithinPartitions("part", *self.key)
+    def _merge(self, revisions: _Revisions, changes: DataFrame, resolve: Resolve | None) -> DataFrame:
+        """The new content of the parts that ``changes`` touch."""
+        key_bytes = F.sum(F.octet_length(F.concat_ws("", *self.key)) + _HASH_ENTRY_BYTES)
+        touched = dict(changes.groupBy(self.part).agg(key_bytes).collect())
+        is_small = sum(touched.values()) <= BROADCAST_KEY_BYTES
+        keys = F.broadcast(changes.select(*self.key)) if is_small else changes.select(*self.key)
+
+        stored = _mark(self._read(revisions, lambda part: part in touched), False)
+        if resolve:
+            changes = _mark(resolve(changes.unionByName(stored.join(keys, self.key, "left_semi"))), True)
+        kept = stored.join(keys, self.key, "left_anti")
+        if is_small:
+            # The join has not moved the stored rows, so they go from their old files straight to new ones.
+            return kept.withColumn("part", self.part).unionByName(self._by_part(changes))
+        return self._by_part(kept.unionByName(changes))
+
+    def _by_part(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing cuts a large part into many tasks and gathers a small one into a single file."""
+        return rows.withColumn("part", self.part).hint("rebalance", "part")
+
+    def _write(self, revisions: _Revisions, parts: DataFrame) -> Folder:
         with revisions.add() as revision:
-            parts.write.partitionBy("part").parquet(revision.path)
+            parts.sortWithinPartitions("part", *self.key).write.partitionBy("part").parquet(revision.path)
         return revision
 
 

@@ -23,7 +23,9 @@ def aqi_of(stored):
     return [row.aqi for row in stored.orderBy("timestamp").collect()]
 
 
-def test_an_upsert_replaces_adds_and_keeps(spark, warehouse):
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_an_upsert_replaces_adds_and_keeps(spark, warehouse, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("hazecast.sources.tables.BROADCAST_KEY_BYTES", broadcast_bytes)
     table = warehouse.features()
     table.upsert(rows(spark, {0: 10, 1: 11, MARCH: 30}))
     for _ in range(2):
