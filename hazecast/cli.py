@@ -17,6 +17,7 @@ from hazecast.sources.scratch import staged
 from hazecast.sources.warehouse import Warehouse
 from hazecast.streaming.features import forecasts_table, ingest_and_forecast
 from hazecast.streaming.polls import drain, read_poll_stream
+from hazecast.tuning import TUNING
 
 
 @dataclass(frozen=True)
@@ -161,5 +162,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("hazecast").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"hazecast {options.job.__name__}").getOrCreate()
+    spark = SparkSession.builder.appName(f"hazecast {options.job.__name__}").config(map=TUNING).getOrCreate()
     options.job(Run(Warehouse(spark, options.warehouse, options.period), options))

@@ -27,9 +27,9 @@ def pearson(left: str, right: str) -> Column:
     x, y = f"nvl2({right}, {left}, NULL)", f"nvl2({left}, {right}, NULL)"
     varies = f"min({x}) < max({x}) AND min({y}) < max({y})"
     ratio = f"try_divide(covar_pop({left}, {right}), sqrt(var_pop({x})) * sqrt(var_pop({y})))"
-    return F.expr(
-        f"named_struct('n_pairs', count({x}), 'correlation', IF({varies}, greatest(-1D, least(1D, {ratio})), NULL))"
-    )
+    # Rounding may leave a perfect correlation a few bits short of 1, or beyond it.
+    correlation = f"CASE WHEN {varies} THEN IF(abs({ratio}) > 1 - 1e-13, sign({ratio}), {ratio}) END"
+    return F.expr(f"named_struct('n_pairs', count({x}), 'correlation', {correlation})")
 
 
 def rmse(label: str, prediction: str) -> Column:

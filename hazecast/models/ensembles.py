@@ -23,8 +23,11 @@ SEED = 42
 _ROWS_PER_TASK = 100_000
 _MIN_ROWS_PER_TASK = 2_000
 
-# Whole city-days are held back: neighbouring hours are so alike that single ones would validate nothing.
-_HELD_BACK = "pmod(xxhash64(city_name, floor(slot / 24)), 10) = 0"
+# MLlib draws each row's count on its own, so with fewer rows a tree's sample can be empty; that tree predicts 0.
+_MIN_BOOTSTRAP_ROWS = 20
+
+# Boosting validates on every tenth day of each city. Single hours are too like their neighbours to tell anything.
+_HELD_BACK = "pmod(floor(slot / 24), 10) = pmod(xxhash64(city_name), 10)"
 
 
 def forest_estimator() -> RandomForestRegressor:
@@ -56,11 +59,19 @@ def _vectors(rows: DataFrame, trial: Trial) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*trial.features)))
 
 
+def _for_few_rows(estimator: Estimator, train: DataFrame, n_train: int) -> Estimator:
+    """Switch off what a tiny train set cannot support."""
+    if isinstance(estimator, GBTRegressor) and train.select("held_back").distinct().count() < 2:
+        return estimator.copy({estimator.validationIndicatorCol: ""})
+    if isinstance(estimator, RandomForestRegressor) and n_train < _MIN_BOOTSTRAP_ROWS:
+        return estimator.copy({estimator.bootstrap: False})
+    return estimator
+
+
 def fit(estimator: Estimator, rows: DataFrame, trial: Trial, n_fits: int = 1) -> Transformer:
     """Fit an MLlib regressor on a trial's train rows, as one of ``n_fits`` that share the cluster."""
     train = rows.where(trial.is_train).withColumn("held_back", F.expr(_HELD_BACK))
-    if isinstance(estimator, GBTRegressor) and train.select("held_back").distinct().count() < 2:
-        estimator = estimator.copy({estimator.validationIndicatorCol: ""})
+    estimator = _for_few_rows(estimator, train, trial.n_train)
     # Every task ships a histogram of every node, so a small fit gets no more tasks than its share of the cores.
     cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / min(n_fits, PARALLEL_JOBS))
     tasks = max(1, min(cores, trial.n_train // _MIN_ROWS_PER_TASK), trial.n_train // _ROWS_PER_TASK)

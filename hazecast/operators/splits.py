@@ -47,8 +47,8 @@ def purged_split(
     This suits models that are fitted per series. It reuses the frame's partitioning.
     """
     rows = frame.selectExpr("*", f"{series_split('slot', horizon, test_percent, keys)} AS split")
-    test_start = F.min(F.expr("IF(split = 'test', timestamp, NULL)")).over(Window.partitionBy(*keys))
-    return rows.withColumn("test_start", test_start)
+    test_slot = F.min(F.expr("IF(split = 'test', slot, NULL)")).over(Window.partitionBy(*keys))
+    return rows.withColumn("test_start", clock.slot_start(test_slot))
 
 
 @dataclass(frozen=True)

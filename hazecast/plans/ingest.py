@@ -63,13 +63,20 @@ def previous_hours(pollution_archive: DataFrame) -> DataFrame:
     return live.previous_hour_index(payloads.usable(payloads.pollution_history(pollution_archive)))
 
 
+def store_polls(valid: DataFrame, index: DataFrame, table: FeatureTable) -> DataFrame:
+    """Upsert screened polls, with change rates from the previous-hour ``index``; returns the rows as stored."""
+    # The polls span hours and the archive years, so most of the index need not enter the join.
+    first, last = valid.agg(F.min(F.unix_seconds("timestamp")), F.max(F.unix_seconds("timestamp"))).first()
+    span = [F.timestamp_seconds(F.lit(seconds).cast("long")) for seconds in (first, last)]
+    return table.upsert_polled(live.hourly_rows(valid, index.where(F.col("timestamp").between(*span))))
+
+
 def run_hourly_ingest(
     polls: DataFrame, pollution_archive: DataFrame, table: FeatureTable, quarantine: Quarantine
 ) -> DataFrame:
     """Score landed polls and upsert them into ``table``, creating it if need be; returns the rows as stored."""
     with temporary_folder(polls.sparkSession, "hourly") as workspace:
-        valid = screen_polls(polls, quarantine, workspace)
-        return table.upsert_polled(live.hourly_rows(valid, previous_hours(pollution_archive)))
+        return store_polls(screen_polls(polls, quarantine, workspace), previous_hours(pollution_archive), table)
 
 
 def accept_writes(pending: DataFrame, quarantine: Quarantine, strict: bool = False) -> DataFrame:

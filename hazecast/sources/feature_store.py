@@ -64,6 +64,9 @@ class FeatureTable:
         """Start the table from rows with distinct keys. An existing table is never overwritten."""
         self.table.create(_without_poll(rows))
 
+    def create_if_absent(self) -> None:
+        self.table.create_if_absent()
+
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add or replace whole rows and return them as stored."""
         return self.table.upsert(_without_poll(rows)).drop("poll_id")

@@ -20,12 +20,14 @@ from hazecast.sources.folder import Folder
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if context.master.split("[")[0] != "local":
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hazecast-"))
-    return context.getCheckpointDir()
+    if not root:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+        root = tempfile.mkdtemp(prefix="hazecast-")
+    # MLlib cuts the lineage of a long boosting run only if the context knows the folder too.
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:

@@ -123,6 +123,13 @@ class KeyedTable:
             raise FileExistsError(f"There already is a table at {self.folder.path}")
         self._write(revisions, self._by_part(_mark(self._conform(rows), True)))
 
+    def create_if_absent(self) -> None:
+        """Start an empty table, so that readers find one before the first rows arrive."""
+        revisions = _Revisions(self.folder)
+        if not revisions.complete:
+            with revisions.add() as revision:
+                revision.create()
+
     def upsert(self, rows: DataFrame, resolve: Resolve | None = None) -> DataFrame:
         """Add or replace rows by key, creating the table if need be. Repeating an upsert changes nothing.
 
@@ -135,7 +142,7 @@ class KeyedTable:
             The stored rows of the keys that were written.
         """
         revisions, rows = _Revisions(self.folder), _mark(self._conform(rows), True)
-        if revisions.complete:
+        if revisions.parts():
             with staged(rows, "upsert") as changes:
                 revision = self._write(revisions, self._merge(revisions, changes, resolve))
         else:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from hazecast.operators import live
 from hazecast.operators.alerts import with_alert_flag
 from hazecast.operators.features import INFLUENCE_HOURS
 from hazecast.plans.forecasting import Forecaster
+from hazecast.plans.ingest import store_polls
 from hazecast.schema import SERIES
 from hazecast.sources.feature_store import FeatureTable
 from hazecast.sources.scratch import staged
@@ -31,11 +31,8 @@ def ingest(
     polls: DataFrame, previous_hours: DataFrame, table: FeatureTable, quarantine: Quarantine
 ) -> DataStreamWriter:
     """The hourly ingest job, run on every micro-batch. ``previous_hours`` is the archive's previous-hour index."""
-
-    def merge(valid: DataFrame) -> None:
-        table.upsert_polled(live.hourly_rows(valid, previous_hours))
-
-    return for_valid_polls(polls, merge, quarantine)
+    table.create_if_absent()
+    return for_valid_polls(polls, lambda valid: store_polls(valid, previous_hours, table), quarantine)
 
 
 def ingest_and_forecast(
@@ -50,14 +47,18 @@ def ingest_and_forecast(
 
     A city's alert is a flag on one of its rows, so replacing them withdraws an alert that no longer holds.
     """
+    table.create_if_absent()
+    forecasts.create_if_absent()
 
     def refresh(valid: DataFrame) -> None:
-        table.upsert_polled(live.hourly_rows(valid, previous_hours))
-        with staged(valid.groupBy(*SERIES).agg(F.max(F.unix_seconds("timestamp")).alias("newest")), "cities") as cities:
+        cities = store_polls(valid, previous_hours, table).groupBy(*SERIES).agg(F.max("timestamp").alias("newest"))
+        with staged(cities, "cities") as polled:
             # A city's forecast is issued no earlier than its newest poll, which bounds the history to read.
-            earliest = datetime.datetime.fromtimestamp(cities.groupBy().min("newest").first()[0] or 0, datetime.UTC)
-            history = table.read(since=earliest - datetime.timedelta(hours=INFLUENCE_HOURS))
-            with forecaster.forecast(history.join(cities, list(SERIES), "left_semi")) as rows:
+            [earliest] = polled.agg(F.unix_seconds(F.min("newest"))).first()
+            if earliest is None:
+                return
+            since = datetime.datetime.fromtimestamp(earliest, datetime.UTC) - datetime.timedelta(hours=INFLUENCE_HOURS)
+            with forecaster.forecast(table.read(since).join(polled, list(SERIES), "left_semi")) as rows:
                 forecasts.upsert(with_alert_flag(rows))
 
     return for_valid_polls(polls, refresh, quarantine)

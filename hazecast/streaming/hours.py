@@ -39,6 +39,7 @@ def _collapse_readings(readings: DataFrame) -> DataFrame:
 
 def hourly_readings(polls: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Keep one row per city-hour in a ``readings_table``: its last poll's reading, and its first poll's id."""
+    table.create_if_absent()
 
     def merge(valid: DataFrame) -> None:
         readings = with_aqi(valid).withColumn("first_poll_id", F.col("poll_id"))
@@ -69,13 +70,13 @@ def hourly_changes(polls: DataFrame, table: KeyedTable) -> DataStreamWriter:
 
     A poll affects its own hour and the next one. Both are recomputed and written in one upsert.
     """
+    table.create_if_absent()
 
     def merge(valid: DataFrame) -> None:
         with staged(with_aqi(valid).groupBy(*KEY).agg(*_of_last_poll("aqi")), "polled-hours") as polled:
-            known, around = polled, _hours_around(polled)
-            if table.exists():
-                days = table.parts_of(around)
-                known = known.unionByName(table.read(lambda day: day in days).select(*polled.columns))
+            around = _hours_around(polled)
+            days = table.parts_of(around)
+            known = polled.unionByName(table.read(lambda day: day in days).select(*polled.columns))
             hours = known.join(around, list(KEY)).groupBy(*KEY, "is_affected").agg(*_of_last_poll("aqi"))
             changes = with_shifted(hours, "aqi", {"previous_aqi": -1}).where("is_affected").drop("is_affected")
             table.upsert(changes.withColumn("aqi_change_rate", change_rate(F.col("previous_aqi"))))

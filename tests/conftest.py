@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from hazecast.sources.warehouse import Warehouse
+from hazecast.tuning import TUNING
 from tests.awkward import write_awkward_folder
 
 
@@ -12,6 +13,7 @@ from tests.awkward import write_awkward_folder
 def spark():
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=TUNING)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
