@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.models.trials import supervised_set
 from hazecast.operators.features import DELTA, LEVEL
-from hazecast.plans import backtests, forecasting, ingest, profiling, system, training
+from hazecast.plans import backtests, forecasting, ingest, reports, system, training
 from hazecast.schema import DEFAULT_HORIZON, HORIZONS
 from hazecast.sources.feature_store import PERIOD_WIDTH
 from hazecast.sources.inputs import read_table, table_path
@@ -64,7 +64,18 @@ def apply_writes(run: Run) -> None:
 
 def profile(run: Run) -> None:
     """Write the data checks and summary tables."""
-    profiling.run_profile(run.features(), run.warehouse.path("reports"))
+    reports.run_profile(run.features(), run.warehouse.path("reports"))
+
+
+def monitor(run: Run) -> None:
+    """Write the reports that expose silent ingest and training failures."""
+    inputs, entries = run.inputs("live_polls", "pollution_archive"), run.warehouse.registry.entries()
+    reports.run_monitoring(run.features(), *inputs, entries, run.warehouse.path("reports"))
+
+
+def evaluate(run: Run) -> None:
+    """Score the logged forecasts against what was observed."""
+    reports.run_evaluation(*run.inputs("forecast_log"), run.features(), run.warehouse.path("reports"))
 
 
 def training_frame(run: Run) -> None:
@@ -102,6 +113,13 @@ def forecast(run: Run) -> None:
     forecasting.run_alerts(forecasts, warehouse.table("alerts"))
 
 
+def blend(run: Run) -> None:
+    """Fit the boosted change models and write their forecasts, blended with persistence."""
+    features, horizons = run.features(), run.options.horizons
+    saved = forecasting.run_blend_training(features, run.warehouse.table("blend_models"), horizons)
+    run.warehouse.table("blended_forecasts").write(forecasting.blended_forecast(features, saved, horizons))
+
+
 def stream(run: Run) -> None:
     """Store the polls that landed since the last run and refresh their cities' forecasts."""
     warehouse, spark = run.warehouse, run.warehouse.spark
@@ -136,12 +154,15 @@ JOBS: dict[Callable[[Run], None], tuple[str, ...]] = {
     hourly: ("--data",),
     apply_writes: ("--data", "--strict"),
     profile: (),
+    monitor: ("--data",),
+    evaluate: ("--data",),
     training_frame: ("--horizon", "--label"),
     compare: ("--horizon",),
     backtest: ("--horizons",),
     retrain: ("--horizons",),
     explain: ("--horizon",),
     forecast: (),
+    blend: ("--horizons",),
     stream: ("--data",),
     everything: ("--data",),
 }

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.operators.grid import FILL_LIMIT_HOURS, fill_gaps, on_hour_rows, over_series
+from hazecast.operators.history import LAG_HOURS, ROLLING_HOURS, with_history
 from hazecast.schema import DEFAULT_HORIZON, READINGS, SERIES, WEATHER
 
-LAG_HOURS = (1, 2, 3, 6, 12, 24)
-ROLLING_HOURS = (3, 24, 72)
 LOOKBACK_HOURS = max(*LAG_HOURS, *ROLLING_HOURS)
 INFLUENCE_HOURS = LOOKBACK_HOURS + FILL_LIMIT_HOURS
 
@@ -24,8 +23,6 @@ FUTURE_WEATHER = tuple(f"future_{name}" for name in WEATHER)
 # out, since they let a model memorise dates.
 FEATURES = ("hour", "day_of_week", *READINGS, *HISTORY, "hour_sin", "hour_cos")
 
-_BLOCK_HOURS = 12
-
 LEVEL, DELTA = "aqi_target", "aqi_delta"
 
 
@@ -45,50 +42,6 @@ def with_clock(grid: DataFrame) -> DataFrame:
     )
 
 
-def with_history(
-    grid: DataFrame,
-    column: str = "aqi",
-    lags: Sequence[int] = LAG_HOURS,
-    windows: Sequence[int] = ROLLING_HOURS,
-    keys: Sequence[str] = SERIES,
-) -> DataFrame:
-    """Add the lags and the trailing means and sample deviations of a column on the hourly grid.
-
-    A trailing window never includes the current hour and is null unless all its hours have a value.
-
-    Spark aggregates a sliding frame afresh for every row, which for 72 hours costs more than all other
-    features together. So a window is put together from blocks of a few hours, whose sums are computed
-    once and then only looked up.
-    """
-    order = over_series(keys)
-    block_of = {hours: max(size for size in range(1, _BLOCK_HOURS + 1) if hours % size == 0) for hours in windows}
-    lagged = {hours: f"{column}_lag_{hours}" for hours in (*lags, *range(1, max(block_of.values(), default=0) + 1))}
-    blocks, earlier_blocks, statistics = [], {}, []
-    for size in sorted(set(block_of.values())):
-        values = [lagged[hours] for hours in range(1, size + 1)]
-        blocks += [f"{' + '.join(values)} AS _sum_{size}_0", f"{_squared_deviations(values)} AS _squares_{size}_0"]
-    for hours, size in block_of.items():
-        sums, squares = ([f"_{kind}_{size}_{back}" for back in range(0, hours, size)] for kind in ("sum", "squares"))
-        for names in (sums, squares):
-            earlier_blocks.update({name: f"lag({names[0]}, {n * size}) {order}" for n, name in enumerate(names) if n})
-        variance = f"({' + '.join(squares)} + {_squared_deviations(sums)} / {size}D) / {hours - 1}D"
-        statistics.append(f"({' + '.join(sums)}) / {hours}D AS {column}_rmean_{hours}")
-        statistics.append(f"sqrt({variance}) AS {column}_rstd_{hours}")
-    return (
-        grid.selectExpr("*", *[f"lag({column}, {hours}) {order} AS {name}" for hours, name in lagged.items()])
-        .selectExpr(*grid.columns, *[lagged[hours] for hours in lags], *blocks)
-        .selectExpr("*", *[f"{source} AS {name}" for name, source in earlier_blocks.items()])
-        .selectExpr(*grid.columns, *[lagged[hours] for hours in lags], *statistics)
-    )
-
-
-def _squared_deviations(values: Sequence[str]) -> str:
-    """SQL for the sum of squared distances from the mean. Measuring from the first value keeps it accurate."""
-    distances = [f"({value} - {values[0]})" for value in values]
-    squares = " + ".join(f"pow({distance}, 2D)" for distance in distances)
-    return f"({squares} - pow({' + '.join(distances)}, 2D) / {len(values)}D)"
-
-
 def feature_rows(
     features: DataFrame,
     horizons: Sequence[int] = (),
@@ -101,6 +54,8 @@ def feature_rows(
     many hours later is added as ``future_<column>``. Hours deep inside an outage get no row: they have
     no values, and no lag or label of a complete row can reach across them.
     """
+    if any(horizon < 1 for horizon in horizons):
+        raise ValueError(f"Horizons must be at least one hour ahead, not {list(horizons)}")
     leads = {target_column(horizon): ("aqi", horizon) for horizon in horizons}
     if future_weather_at is not None:
         leads.update({future: (name, future_weather_at) for future, name in zip(FUTURE_WEATHER, WEATHER)})
@@ -130,7 +85,7 @@ def training_frame(
     Filled rows and filled labels count; ``is_imputed`` lets a caller leave unobserved hours out.
     """
     rows = feature_rows(features, [horizon], horizon if future_weather else None, keys)
-    return labelled(rows.where(F.expr("is_complete")), horizon).drop("is_complete", target_column(horizon))
+    return labelled(rows.where("is_complete"), horizon).drop("is_complete", target_column(horizon))
 
 
 def issue_hours(features: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:

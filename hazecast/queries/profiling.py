@@ -6,7 +6,7 @@ from hazecast.operators import correlation, distribution, live, quality
 from hazecast.operators.features import training_frame
 from hazecast.operators.splits import purged_split
 from hazecast.plans.ingest import previous_hours
-from hazecast.plans.profiling import run_profile
+from hazecast.plans.reports import run_profile
 from hazecast.queries.common import stored_features, without_dust
 from hazecast.sources import payloads
 from hazecast.sources.inputs import read_responses

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.functions import clock
-from hazecast.operators import features, grid, lookup, ordering, splits
+from hazecast.operators import features, grid, history, lookup, ordering, splits
 from hazecast.operators.features import FEATURES, LEVEL
 from hazecast.plans import training
 from hazecast.queries.common import stored_features, without_dust
@@ -57,7 +57,7 @@ def continuous_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def lag_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lagged AQI and its trailing means and deviations."""
     filled = grid.fill_gaps(stored_features(spark, data_dir), ["aqi"])
-    return without_dust(features.with_history(filled).select(*KEY, *features.HISTORY))
+    return without_dust(history.with_history(filled).select(*KEY, *features.HISTORY))
 
 
 def training_frame(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,8 @@ from hazecast.sources.registry import ModelRegistry
 from hazecast.sources.scratch import scratch_folder
 from hazecast.sources.tables import Quarantine, Table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -26,7 +29,9 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse that lasts until the application ends, for trying a job out."""
-        return cls(spark, scratch_folder(spark, "warehouse").path)
+        root = scratch_folder(spark, "warehouse").path
+        log.info("Scratch warehouse at %s", root)
+        return cls(spark, root)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

@@ -28,6 +28,20 @@ def test_training_frame_takes_horizon_and_label_and_reports_dropped_hours(wareho
     assert f"{sql_result('hourly_grid', tiny_dir).num_rows - kept} grid hours were dropped" in caplog.text
 
 
+@pytest.mark.parametrize(
+    ("job", "reports"),
+    [
+        ("monitor", ["ingest_freshness", "feature_skew", "alignment_audit", "stuck_stretches", "stale_retrains"]),
+        ("evaluate", ["regression_metrics", "best_model_per_horizon", "error_drift", "blend_fixed"]),
+    ],
+)
+def test_report_jobs(warehouse, tiny_dir, job, reports):
+    for name in ("adopt", job):
+        main([name, "--warehouse", warehouse.root, "--data", tiny_dir])
+    for report in reports:
+        assert_same_table(warehouse.table(f"reports/{report}").read(), sql_result(report, tiny_dir))
+
+
 def test_a_job_that_reads_input_needs_a_data_folder(capsys):
     with pytest.raises(SystemExit):
         main(["backfill", "--warehouse", "anywhere"])

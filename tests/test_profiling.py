@@ -1,7 +1,7 @@
 import pandas as pd
 import pytest
 
-from hazecast.plans.profiling import REPORTS, run_profile
+from hazecast.plans.reports import run_profile
 from hazecast.queries import profiling
 from hazecast.schema import MEASURES
 from hazecast.sources.inputs import read_table, table_path
@@ -18,8 +18,9 @@ def stored_rows(data_dir):
 
 
 def test_the_profile_job_writes_every_report(spark, warehouse, awkward_dir):
-    run_profile(read_table(spark, awkward_dir, "hourly_features"), warehouse.root)
-    for name in REPORTS:
+    reports = run_profile(read_table(spark, awkward_dir, "hourly_features"), warehouse.root)
+    assert len(reports) == 8
+    for name in reports:
         expected = sql_result("profile_feature_table" if name == "summary" else name, awkward_dir)
         assert_same_table(warehouse.table(name).read(), expected)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hazecast.functions.stats import regression_scores
 from hazecast.operators import features, grid, ordering, splits
 from hazecast.operators.features import FEATURES
+from hazecast.operators.history import with_history
 from hazecast.sources.inputs import read_table
 from tests.builders import aqi_rows, at, feature_row, frame
 from tests.compare import assert_frames_match, assert_same_table, to_pandas
@@ -55,15 +56,24 @@ def test_fill_lags_and_rolling_windows_agree_with_pandas(spark, cities):
         columns = {"temp_rmean_3": past.mean(axis=1, skipna=False), "temp_rstd_3": past.std(axis=1, skipna=False)}
         expected.append(temp.to_frame().assign(city_name=city, temp_lag_2=temp.shift(2), **columns).reset_index())
     filled = grid.fill_gaps(frame(spark, "hourly_features", rows), ["temp"])
-    assert_frames_match(to_pandas(features.with_history(filled, "temp", [2], [3])), pd.concat(expected))
+    assert_frames_match(to_pandas(with_history(filled, "temp", [2], [3])), pd.concat(expected))
 
 
 def test_a_rolling_window_leaves_out_the_current_hour(spark):
-    rows = features.with_history(grid.fill_gaps(series(spark, dict(enumerate([1, 2, 4, 8]))), ["aqi"]))
+    rows = with_history(grid.fill_gaps(series(spark, dict(enumerate([1, 2, 4, 8]))), ["aqi"]))
     assert values(rows, "aqi_rmean_3") == [None, None, None, pytest.approx(7 / 3)]
     assert values(rows, "aqi_rstd_3") == [None, None, None, pytest.approx(1.5275, abs=1e-4)]
 
 
+@pytest.mark.parametrize("hours", [1, 2, 13, 14, 36])
+def test_a_rolling_window_of_any_length_is_accurate_on_large_steady_values(spark, hours):
+    readings = 1e9 + np.random.default_rng(hours).integers(0, 5, 40)
+    rows = with_history(grid.fill_gaps(series(spark, dict(enumerate(map(int, readings)))), ["aqi"]), windows=[hours])
+    window = readings[-hours - 1 : -1]
+    assert values(rows, f"aqi_rmean_{hours}")[-1] == window.mean()
+    assert values(rows, f"aqi_rstd_{hours}")[-1] == (pytest.approx(window.std(ddof=1)) if hours > 1 else None)
+
+
 def test_a_stray_timestamp_does_not_blow_up_the_feature_rows(spark):
     rows = features.feature_rows(series(spark, {-400_000: 1, **dict.fromkeys(range(100), 50)}), [24])
     assert rows.count() < 200
