@@ -1,8 +1,8 @@
-WITH flags AS (
-    SELECT city_name, dominant_pollutant IS NULL AS dominant_pollutant,
-           coalesce(isnan(COLUMNS(* EXCLUDE (city_name, timestamp, dominant_pollutant))), true)
+WITH numbers AS (
+    SELECT city_name, length(dominant_pollutant)::DOUBLE AS dominant_pollutant,
+           COLUMNS(* EXCLUDE (city_name, timestamp, dominant_pollutant))::DOUBLE
     FROM hourly_features
 )
-SELECT city_name, column_name, count(*) AS n_rows, count(*) FILTER (is_missing) AS n_null
-FROM (UNPIVOT flags ON COLUMNS(* EXCLUDE (city_name)) INTO NAME column_name VALUE is_missing)
+SELECT city_name, column_name, count(*) AS n_rows, count(*) FILTER (value IS NULL OR isnan(value)) AS n_null
+FROM numbers UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (city_name))))
 GROUP BY ALL
