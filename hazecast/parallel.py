@@ -24,3 +24,8 @@ def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Sequ
         return [job.result() for job in running]
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """The results of steps that do not depend on each other."""
+    return in_parallel(spark, lambda step: step(), steps)

@@ -9,7 +9,7 @@ from hazecast.functions.aqi import is_scorable
 from hazecast.operators import live, writes
 from hazecast.operators.backfill import backfill_rows
 from hazecast.operators.dedupe import keep_last
-from hazecast.parallel import in_parallel
+from hazecast.parallel import side_by_side
 from hazecast.schema import KEY
 from hazecast.sources import payloads
 from hazecast.sources.feature_store import FeatureTable
@@ -43,13 +43,12 @@ def run_backfill(
     quarantine: Quarantine,
 ) -> DataFrame:
     """Load the requested history from both archives into ``table``; returns the rows written, as stored."""
-    archives = {
-        "pollution_history": payloads.pollution_history(pollution_archive.where("request_id IS NOT NULL")),
-        "weather_history": payloads.weather_history(weather_archive),
-    }
+    requested = pollution_archive.where("request_id IS NOT NULL")
     with temporary_folder(requests.sparkSession, "backfill") as workspace:
-        pollution, weather = in_parallel(
-            requests.sparkSession, lambda kind: screen(archives[kind], kind, quarantine, workspace), list(archives)
+        pollution, weather = side_by_side(
+            requests.sparkSession,
+            lambda: screen(payloads.pollution_history(requested), "pollution_history", quarantine, workspace),
+            lambda: screen(payloads.weather_history(weather_archive), "weather_history", quarantine, workspace),
         )
         quarantine.add("unscorable_readings", pollution.where(~is_scorable()))
         written = table.upsert(backfill_rows(requests, pollution, weather))
@@ -74,9 +73,20 @@ def store_polls(valid: DataFrame, index: DataFrame, table: FeatureTable) -> Data
 def run_hourly_ingest(
     polls: DataFrame, pollution_archive: DataFrame, table: FeatureTable, quarantine: Quarantine
 ) -> DataFrame:
-    """Score landed polls and upsert them into ``table``, creating it if need be; returns the rows as stored."""
+    """Score landed polls and upsert them into ``table``, creating it if need be; returns the rows as stored.
+
+    The collector's own failed lookups of the previous hour are quarantined too, since each one quietly
+    turns a change rate into 0. The archive's other responses are the backfill's to quarantine.
+    """
+    entries = payloads.pollution_history(pollution_archive)
     with temporary_folder(polls.sparkSession, "hourly") as workspace:
-        return store_polls(screen_polls(polls, quarantine, workspace), previous_hours(pollution_archive), table)
+        valid, lookups = side_by_side(
+            polls.sparkSession,
+            lambda: screen_polls(polls, quarantine, workspace),
+            lambda: screen(entries.where("request_id IS NULL"), "pollution_lookups", quarantine, workspace),
+        )
+        readings = lookups.unionByName(payloads.usable(entries.where("request_id IS NOT NULL")))
+        return store_polls(valid, live.previous_hour_index(readings), table)
 
 
 def accept_writes(pending: DataFrame, quarantine: Quarantine, strict: bool = False) -> DataFrame:

@@ -75,11 +75,12 @@ def test_hourly_ingest_creates_the_table_and_gives_each_rejected_poll_a_reason(s
         build.poll(5, "A", 1.4, pollution_json=build.pollution_json()),
         build.poll(6, "A", 1.4, pollution_json=build.pollution_json((1, {"no": 1}), (1, {"pm10": 1}))),
     ]
-    archive = [build.fetch(1, None, "A", build.pollution_json((0, {"pm10": 54})))]
+    archive = [build.fetch(1, None, "A", build.pollution_json((0, {"pm10": 54}))), build.fetch(2, None, "A", "")]
     inputs = frame(spark, "live_polls", polls), frame(spark, "pollution_archive", archive)
     for _ in range(2):
         ingest.run_hourly_ingest(*inputs, warehouse.features(), warehouse.quarantine)
     assert stored(warehouse.features(), "hour", "aqi", "aqi_change_rate") == [(1, 100, 50)]
+    assert [row.fetch_id for row in warehouse.quarantine.read("pollution_lookups").collect()] == [2]
     assert [row.problem for row in warehouse.quarantine.read("polls").orderBy("poll_id").collect()] == [
         "unreadable_weather",
         "incomplete_weather",
