@@ -131,8 +131,9 @@ def stack_models(predictions: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below), tables)
 
 
-def run_models(rows: DataFrame, trials: Sequence[Trial], models: Mapping[str, Model]) -> DataFrame:
-    return stack_models({name: model(rows, trials) for name, model in models.items()})
+def run_models(rows: DataFrame, trials: Sequence[Trial], models: Mapping[str, Model]) -> dict[str, DataFrame]:
+    """Each model's predictions for the trials."""
+    return {name: model(rows, trials) for name, model in models.items()}
 
 
 def per_trial(records: Sequence[Mapping[str, object]], types: Mapping[str, str]) -> Column:
@@ -148,7 +149,7 @@ def describe_trials(rows: DataFrame, trials: Sequence[Trial], **tag_types: str)
     return rows.withColumn("_trial", per_trial(details, types)).select("_trial.*", *rows.columns)
 
 
-def score_trials(predictions: DataFrame, trials: Sequence[Trial], **tag_types: str) -> DataFrame:
+def score_trials(predictions: Mapping[str, DataFrame], trials: Sequence[Trial], **tag_types: str) -> DataFrame:
     """One row of scores per trial and model."""
-    scores = predictions.groupBy("trial", "model").agg(*regression_scores(LEVEL, "predicted_aqi"))
+    scores = stack_models(predictions).groupBy("trial", "model").agg(*regression_scores(LEVEL, "predicted_aqi"))
     return describe_trials(scores, trials, **tag_types).drop("trial")

@@ -63,7 +63,7 @@ def _slot_of(time: pd.Timestamp) -> int:
 
 
 def _score(rows: DataFrame, trials: Sequence[Trial], model: Model, **tag_types: str) -> DataFrame:
-    return score_trials(run_models(rows, trials, {"": model}), trials, **tag_types).drop("model")
+    return score_trials({"": model(rows, trials)}, trials, **tag_types).drop("model")
 
 
 def _r2_above(baseline: str) -> Column:
@@ -101,7 +101,7 @@ def walk_forward_bakeoff(
 ) -> DataFrame:
     """Scores over all monthly folds together, for each model and for a blend of one of them with persistence."""
     trials = monthly_folds(data, folds)
-    predictions = {name: model(data.rows, trials) for name, model in models.items()}
+    predictions = run_models(data.rows, trials, models)
     predictions["Blend"] = predictions[blended].withColumn("predicted_aqi", F.expr(evaluation.blend(current="aqi")))
     return (
         describe_trials(stack_models(predictions), trials)
