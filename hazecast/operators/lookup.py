@@ -5,10 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.functions import clock
 from hazecast.operators.dedupe import keep_last
 from hazecast.schema import SERIES
 
 
+def on_days_of(features: DataFrame, probes: DataFrame, at: str) -> DataFrame:
+    """The stored rows of the UTC days that some probe's time ``at`` lies in.
+
+    Probes mostly ask for recent hours, so this spares a join with them the shuffle of years of history.
+    The calendar bounds the list of days, however many probes there are, so it is safe to broadcast.
+    """
+    days = probes.select(clock.utc_date(at).alias("_day")).distinct()
+    return features.join(F.broadcast(days), clock.utc_date("timestamp") == F.col("_day"), "left_semi")
+
+
 def point_lookup(probes: DataFrame, features: DataFrame, at: str, name: str = "aqi") -> DataFrame:
     """Add whether a row was ``found`` for the probe's city at exactly the time ``at``, and its AQI as ``name``.
 

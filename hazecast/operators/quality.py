@@ -9,6 +9,7 @@ from hazecast.functions import clock
 from hazecast.functions.stats import sample_std
 from hazecast.operators.distribution import dominant_counts
 from hazecast.operators.grid import on_hour_rows
+from hazecast.operators.lookup import on_days_of, point_lookup
 from hazecast.operators.ordering import horizon_targets
 from hazecast.schema import HORIZONS, KEY, POLLUTANTS, READINGS, SERIES
 
@@ -172,23 +173,25 @@ def feature_skew(
 
 
 def ingest_freshness(checked_polls: DataFrame, features: DataFrame) -> DataFrame:
-    """Per polled city: rejected polls, valid hours that were never stored, and how far the table lags."""
+    """Per polled city: rejected polls, valid hours that were never stored, and how far the table lags.
+
+    ``checked_polls`` is read twice, so it should be stored rather than still to be parsed.
+    """
     polls = checked_polls.selectExpr("poll_id", "city_name", "IF(problem IS NULL, timestamp, NULL) AS timestamp")
-    # Rejected polls gather under a null hour, which the join matches with nothing.
-    polled = polls.distinct().groupBy(*KEY).agg(F.count("*").alias("polls"))
-    stored = features.where(clock.is_on_hour()).selectExpr(*KEY, "true AS is_stored")
-    polled_hour = "nvl2(polls, timestamp, NULL)"
+    on_hour = features.where(clock.is_on_hour())
+    newest = on_hour.groupBy("city_name").agg(F.max("timestamp").alias("newest_stored"))
+    # Rejected polls gather under a null hour, which the lookup never finds.
+    hours = polls.distinct().groupBy(*KEY).agg(F.count("*").alias("polls"))
     return (
-        polled.join(stored, list(KEY), "full")
+        point_lookup(hours, on_days_of(on_hour, polls, "timestamp"), "timestamp")
         .groupBy("city_name")
         .agg(
             F.sum("polls").alias("n_polls"),
             F.expr("sum(IF(timestamp IS NULL, polls, 0)) AS n_rejected"),
-            F.expr(f"count({polled_hour}) AS polled_hours"),
-            F.expr(f"count({polled_hour}) FILTER (WHERE is_stored IS NULL) AS unstored_hours"),
-            F.expr(f"max({polled_hour}) AS newest_polled"),
-            F.expr("max(timestamp) FILTER (WHERE is_stored) AS newest_stored"),
+            F.count("timestamp").alias("polled_hours"),
+            F.expr("count(timestamp) FILTER (WHERE NOT found) AS unstored_hours"),
+            F.max("timestamp").alias("newest_polled"),
         )
-        .where("n_polls > 0")
+        .join(newest, "city_name", "left")
         .withColumn("lag_hours", clock.slot_of("newest_polled") - clock.slot_of("newest_stored"))
     )

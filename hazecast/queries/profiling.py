@@ -8,8 +8,10 @@ from hazecast.operators.splits import purged_split
 from hazecast.plans.ingest import previous_hours
 from hazecast.plans.reports import run_profile
 from hazecast.queries.common import stored_features, without_dust
+from hazecast.schema import KEY
 from hazecast.sources import payloads
 from hazecast.sources.inputs import read_responses
+from hazecast.sources.scratch import stage
 from hazecast.sources.warehouse import Warehouse
 
 
@@ -99,4 +101,5 @@ def feature_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, the polls that were rejected and the hours that never reached the feature table."""
     checked = live.check_polls(read_responses(spark, data_dir, "live_polls"))
-    return quality.ingest_freshness(checked, stored_features(spark, data_dir))
+    verdicts = stage(checked.select("poll_id", *KEY, "problem"), "polls")
+    return quality.ingest_freshness(verdicts, stored_features(spark, data_dir))

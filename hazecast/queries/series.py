@@ -16,7 +16,8 @@ def point_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every poll, the AQI stored for its city at the hour before it arrived."""
     lookup_at = clock.add_hours(clock.floor_to_hour("polled_at"), -1).alias("lookup_at")
     probes = read_table(spark, data_dir, "live_polls").select("poll_id", "city_name", lookup_at).distinct()
-    return lookup.point_lookup(probes, stored_features(spark, data_dir).where(clock.is_on_hour()), "lookup_at")
+    stored = lookup.on_days_of(stored_features(spark, data_dir).where(clock.is_on_hour()), probes, "lookup_at")
+    return lookup.point_lookup(probes, stored, "lookup_at")
 
 
 def latest_row(spark: SparkSession, data_dir: str) -> DataFrame:

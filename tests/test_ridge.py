@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 
 from hazecast.models import ridge
-from hazecast.models.trials import supervised_set
+from hazecast.models.trials import Trial, supervised_set
 from hazecast.operators.features import DELTA, FEATURES, FUTURE_WEATHER, LEVEL
 from hazecast.queries import experiments, models
 from hazecast.schema import POLLUTANTS, WEATHER
@@ -38,6 +38,15 @@ def test_merging_partial_results_in_several_levels_changes_nothing(spark, awkwar
         check(actual, [predicted(test, ridge_predictions(train, test, DELTA))])
 
 
+def test_any_number_of_trials_can_share_a_scan(spark, awkward_dir):
+    with supervised_set(read_table(spark, awkward_dir, "hourly_features"), [24]) as data:
+        [cut] = data.cuts
+        trials = [Trial.of(cut, train=f"slot < {cut.test_slot - hours}") for hours in range(24, 164, 2)]
+        together, [alone] = ridge.fit_ridge(data.rows, trials), ridge.fit_ridge(data.rows, trials[-1:])
+    assert len(together) == 70
+    assert together[-1].weights == pytest.approx(alone.weights)
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "small_dir"])
 def test_ridge_per_city(spark, request, folder):
     data_dir, expected = request.getfixturevalue(folder), []

@@ -1,5 +1,6 @@
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -141,3 +142,9 @@ def test_scratch_tables_live_in_the_checkpoint_folder_until_their_block_ends(spa
         assert Path(path).is_relative_to(root.removeprefix("file:"))
         assert copy.count() == 3
     assert not os.path.exists(path)
+
+
+def test_a_cluster_without_a_shared_checkpoint_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
