@@ -53,10 +53,12 @@ def correlation_matrix(
 def correlation_ranking(features: DataFrame, target: str = "aqi", columns: Sequence[str] = MEASURES) -> DataFrame:
     """``columns`` ranked by their signed correlation with ``target`` over all series together."""
     values = f"posexplode({_numbers(columns)}) AS (a, value)"
+    # A row of nulls counts for no pair, but it gives every column its place even if the table is empty.
+    rows = features.unionByName(features.sparkSession.range(0, 1, 1, 1).select(), allowMissingColumns=True)
     # The window sees one row per column.
     order = Window.orderBy(F.desc_nulls_last("correlation"), "column_name")
     return (
-        features.selectExpr(f"nanvl(double({target}), NULL) AS target", values)
+        rows.selectExpr(f"nanvl(double({target}), NULL) AS target", values)
         .groupBy("a")
         .agg(pearson("value", "target").alias("pair"))
         .selectExpr(f"{_names(columns)}[a] AS column_name", "pair.*")
