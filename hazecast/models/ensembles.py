@@ -31,6 +31,7 @@ _HELD_BACK = "pmod(floor(slot / 24), 10) = pmod(xxhash64(city_name), 10)"
 
 
 def forest_estimator() -> RandomForestRegressor:
+    """The forest that is published and served."""
     # A small memory budget makes MLlib split few nodes per pass, whose histograms then stay in the CPU cache.
     return RandomForestRegressor(
         numTrees=200,
@@ -44,6 +45,7 @@ def forest_estimator() -> RandomForestRegressor:
 
 
 def boosting_estimator() -> GBTRegressor:
+    """Boosted trees that stop once a further tree lowers the held-back error by less than a thousandth."""
     return GBTRegressor(
         maxIter=300,
         stepSize=0.05,

@@ -25,6 +25,7 @@ class Trees(NamedTuple):
 
 
 def link_trees(nodes: pa.Table, features: Sequence[str]) -> Trees:
+    """Turn a node table, in any order and with any node numbers, into arrays that can be walked."""
     nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
     tree = nodes["tree_no"].to_numpy().astype(np.int64) << 32
     own, left, right = (tree + nodes[name].fill_null(0).to_numpy() for name in ("node_no", "left_no", "right_no"))

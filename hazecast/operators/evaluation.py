@@ -38,6 +38,7 @@ def align_forecasts(log: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def scored_forecasts(log: DataFrame, features: DataFrame) -> DataFrame:
+    """The aligned forecasts that can be scored; the functions below all start from these."""
     return align_forecasts(log, features).where("is_scored").drop("is_scored")
 
 

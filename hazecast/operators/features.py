@@ -10,6 +10,7 @@ from hazecast.operators.history import LAG_HOURS, ROLLING_HOURS, with_history
 from hazecast.schema import DEFAULT_HORIZON, READINGS, SERIES, WEATHER
 
 LOOKBACK_HOURS = max(*LAG_HOURS, *ROLLING_HOURS)
+# A row's features depend on its lookback and on the readings that can fill the start of that.
 INFLUENCE_HOURS = LOOKBACK_HOURS + FILL_LIMIT_HOURS
 
 HISTORY = (

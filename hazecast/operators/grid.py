@@ -18,6 +18,8 @@ from hazecast.schema import READINGS, SERIES
 
 FILL_LIMIT_HOURS = 6
 
+_PIECE_HOURS = 10_000
+
 
 def over_series(keys: Sequence[str], frame: str = "", direction: str = "ASC") -> str:
     """SQL ``OVER`` clause that walks the slots of each series."""
@@ -33,12 +35,23 @@ def _with_previous_slot(features: DataFrame, columns: Sequence[str], keys: Seque
     return on_hour_rows(features).selectExpr(*keys, "slot", *columns, f"lag(slot) {over_series(keys)} AS previous_slot")
 
 
+def _each_step(rows: DataFrame, first: str, last: str, is_bounded: bool = False) -> DataFrame:
+    """Repeat each row for every ``_step`` from ``first`` to ``last``.
+
+    A range without a bound is taken in pieces, so that a stray timestamp never makes one huge array.
+    """
+    if not is_bounded:
+        rows = rows.selectExpr("*", f"explode(sequence({first}, {last}, {_PIECE_HOURS})) AS _piece")
+        first, last = "_piece", f"least(_piece + {_PIECE_HOURS - 1}, {last})"
+    return rows.selectExpr("*", f"explode(sequence({first}, {last})) AS _step")
+
+
 def _spread_over_gaps(rows: DataFrame, longest: int | None = None) -> DataFrame:
     """Repeat each row for the hours since ``previous_slot``, or for the first ``longest`` of them."""
     first = "coalesce(previous_slot + 1, slot)"
     last = "slot" if longest is None else f"least(slot, {first} + {longest})"
     carried = [name for name in rows.columns if name not in ("slot", "previous_slot")]
-    return rows.selectExpr("*", f"explode(sequence({first}, {last})) AS _step").selectExpr(
+    return _each_step(rows, first, last, is_bounded=longest is not None).selectExpr(
         *carried, f"IF(_step = {last}, slot, _step) AS slot", f"_step = {last} AS is_observed"
     )
 
@@ -67,8 +80,8 @@ def gaps(features: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 
 def missing_hours(features: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Every hour that a series lacks, with the gap it belongs to."""
-    hours = gaps(features, keys).selectExpr("*", "explode(sequence(0, gap_hours - 1)) AS hours_in")
-    time = clock.add_hours("gap_start", F.col("hours_in")).alias("timestamp")
+    hours = _each_step(gaps(features, keys), "0", "gap_hours - 1")
+    time = clock.add_hours("gap_start", F.col("_step")).alias("timestamp")
     return hours.select(*keys, time, "gap_start", "gap_hours")
 
 

@@ -39,6 +39,7 @@ _ARCHIVE_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d\z"
 
 
 def usable(rows: DataFrame) -> DataFrame:
+    """A reader's sound rows, without the columns that only explain a rejection."""
     return rows.where("problem IS NULL").drop("problem", "response")
 
 

@@ -17,6 +17,20 @@ def test_adopt_then_forecast_then_stream(warehouse, tiny_dir):
     assert warehouse.features().read().count() > adopted
 
 
+def test_every_writer_adds_its_keys_to_one_table(warehouse, tiny_dir):
+    keys = set()
+    writers = {
+        "upgrade": "feature_table_upgrade",
+        "backfill": "backfill_features",
+        "hourly": "hourly_ingest",
+        "apply-writes": "enforce_schema",
+    }
+    for job, rows in writers.items():
+        main([job, "--warehouse", warehouse.root, "--data", tiny_dir])
+        keys |= {(row["city_name"], row["timestamp"]) for row in sql_result(rows, tiny_dir).to_pylist()}
+        assert warehouse.features().read().count() == len(keys)
+
+
 def test_training_frame_takes_horizon_and_label_and_reports_dropped_hours(warehouse, tiny_dir, caplog):
     main(["adopt", "--warehouse", warehouse.root, "--data", tiny_dir])
     with caplog.at_level(logging.INFO, "hazecast"):

@@ -80,6 +80,13 @@ def test_a_stray_timestamp_does_not_blow_up_the_feature_rows(spark):
     assert rows.where("is_complete").count() == 100 - 72
 
 
+@pytest.mark.parametrize("last_hour", [10_000, 10_001, 25_000])
+def test_the_grid_spans_a_gap_of_years(spark, last_hour):
+    rows = series(spark, {0: 0, last_hour: last_hour})
+    assert values(grid.continuous_series(rows), "aqi") == list(range(last_hour + 1))
+    assert values(grid.missing_hours(rows), "gap_hours") == [last_hour - 1] * (last_hour - 1)
+
+
 def test_forecasting_sees_the_same_features_as_training(spark, awkward_dir):
     stored = read_table(spark, awkward_dir, "hourly_features")
     issued = features.issue_hours(stored)
