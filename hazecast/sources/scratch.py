@@ -13,9 +13,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazecast.sources.folder import Folder
 
+BROADCAST_BYTES = 32 * 2**20
+HASH_ENTRY_BYTES = 48
+
 
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -24,6 +28,8 @@ def _checkpoint_root(spark: SparkSession) -> str:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         root = tempfile.mkdtemp(prefix="hazecast-")
+        system, path = Folder(spark, root).hadoop()
+        system.deleteOnExit(path)
     # MLlib cuts the lineage of a long boosting run only if the context knows the folder too.
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
@@ -62,6 +68,13 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return write_through(rows, scratch_folder(rows.sparkSession, purpose) / "rows")
 
 
+def lookup_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` computed once and measured: a join broadcasts them if they are small and shuffles otherwise."""
+    table = stage(rows, purpose)
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + HASH_ENTRY_BYTES)).first()[0]
+    return F.broadcast(table) if (size or 0) <= BROADCAST_BYTES else table
+
+
 @contextmanager
 def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Compute ``rows`` once; the copy can be read until the block ends."""
