@@ -89,7 +89,7 @@ class _PageReader:
 
     def read(self, html: str) -> None:
         self._open("body", self._add(TAG_NUMBERS["body"]))
-        for text, tag, is_end, attributes in _tokens(html.removeprefix("﻿")):
+        for text, tag, is_end, attributes in _tokens(html.removeprefix("\ufeff")):
             if text and self.stack[-1][1] is not None:
                 self.pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
                 self.link_chars += len(self.pieces[-1].strip()) if self.link_depth else 0

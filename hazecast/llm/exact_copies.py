@@ -15,8 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazecast.llm.frames import keep_winners, lookup_table, salt, text_of, texts
-from hazecast.sources.scratch import stage
+from hazecast.llm.frames import keep_winners, salt, text_of, texts
+from hazecast.sources.scratch import lookup_table, stage
 
 _CELL = ["digest", "salt"]
 
@@ -41,14 +41,27 @@ def _combine(rows: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
+def _verdicts(members: DataFrame, cell: list[str]) -> DataFrame:
+    """The result for rows that were joined to their group, if they have one, by the ``cell`` columns."""
+    keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
+    is_first = F.row_number().over(Window.partitionBy(*cell).orderBy(F.desc("doc_id"))) == 1
+    return members.select(
+        "doc_id",
+        keep_id.alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        (is_first & keep_id.eqNullSafe(F.col("doc_id"))).alias("kept"),
+        "digest",
+    )
+
+
 def _split_by_content(rows: DataFrame) -> DataFrame:
-    """Members and their groups where different texts share a digest: the same steps, with the text in the key."""
+    """The result where different texts share a digest: the same steps, with the text in the key."""
     salt_winners = rows.groupBy(*_CELL, "text").agg(F.max("doc_id").alias("largest"), F.count("*").alias("size"))
     copies = Window.partitionBy("digest", "text")
     groups = salt_winners.select(
         *_CELL, "text", F.max("largest").over(copies).alias("keep_id"), F.sum("size").over(copies).alias("group_size")
     )
-    return rows.join(groups, [*_CELL, "text"]).drop("text")
+    return _verdicts(rows.join(groups, [*_CELL, "text"]), [*_CELL, "text"])
 
 
 def exact_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
@@ -67,21 +80,11 @@ def exact_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -
     cells = lookup_table(sizes.where("total > 1").select(*_CELL), "repeated-digests")
     groups = stage(_combine(rows, cells).join(cells, "digest"), "copy-groups")
 
-    members = index.join(groups, _CELL, "left").where("is_one_text IS NOT FALSE").drop("is_one_text")
+    verdicts = _verdicts(index.join(groups, _CELL, "left").where("is_one_text IS NOT FALSE"), _CELL)
     collisions = groups.where("NOT is_one_text")
-    if not collisions.isEmpty():
-        members = members.unionByName(_split_by_content(rows.join(collisions, _CELL, "left_semi")))
-
-    is_alone = F.col("group_size").isNull()
-    keep_id = F.when(is_alone, F.col("doc_id")).otherwise(F.col("keep_id"))
-    is_first = F.row_number().over(Window.partitionBy(*_CELL, "keep_id").orderBy(F.desc("doc_id"))) == 1
-    return members.select(
-        "doc_id",
-        keep_id.alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        (is_first & keep_id.eqNullSafe(F.col("doc_id"))).alias("kept"),
-        "digest",
-    )
+    if collisions.isEmpty():
+        return verdicts
+    return verdicts.union(_split_by_content(rows.join(collisions, _CELL, "left_semi")))
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:

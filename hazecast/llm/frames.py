@@ -5,15 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazecast.sources.scratch import stage
-
-BROADCAST_BYTES = 32 * 2**20
+from hazecast.sources.scratch import lookup_table
 
 # What tells documents apart even where ids are null or repeated: the id and a hash of the text.
 DOCUMENT = ("doc_id", "text_key")
 
-_HASH_ENTRY_BYTES = 48
-
 
 def doc_id() -> Column:
     return F.col("doc_id").cast("long")
@@ -47,13 +43,6 @@ def salt(rows: DataFrame, *columns: str | Column) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(fan_out(rows))).cast("int")
 
 
-def lookup_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """``rows`` computed once and measured: a join broadcasts them if they are small and shuffles otherwise."""
-    table = stage(rows, purpose)
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _HASH_ENTRY_BYTES)).first()[0]
-    return F.broadcast(table) if (size or 0) <= BROADCAST_BYTES else table
-
-
 def salted_join(rows: DataFrame, table: DataFrame, key: str, spread: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, where a ``key`` may be hot, to a ``table`` with one row per key.
 

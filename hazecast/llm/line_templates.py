@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazecast.llm.frames import DOCUMENT, keyed_texts, lookup_table, salted_join, text_of, unwrap, with_notes
-from hazecast.sources.scratch import stage
+from hazecast.llm.frames import DOCUMENT, keyed_texts, salted_join, text_of, unwrap, with_notes
+from hazecast.sources.scratch import lookup_table, stage
 
 WILDCARD = "<*>"
 
@@ -60,7 +60,7 @@ def _crowded_shapes(docs: DataFrame, index: DataFrame, rules: TemplateRules) ->
     examples = examples.select(F.split("row.text", "\n").alias("lines"), "note")
     # Looking at the lines twice keeps the optimiser from moving their split into the loop.
     picked = "IF(size(lines) > 0, transform(note, n -> struct(lines[n.line_no] AS line, n.weight AS weight)), NULL)"
-    return _parse(examples.select(F.inline(F.expr(picked))), rules)
+    return _parse(examples.select(F.inline(F.expr(picked))), rules).dropDuplicates(["shape"])
 
 
 def _generalise(shapes: DataFrame, rules: TemplateRules) -> DataFrame:

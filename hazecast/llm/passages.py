@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from hazecast.llm.alignment import PassageRules, matching_passages, unmatched_starts
 from hazecast.llm.arrays import Words, binary_column, offsets_of, slices, steps_within, window_hashes
 from hazecast.llm.compact_windows import compact_windows
-from hazecast.llm.frames import DOCUMENT, keyed_texts, lookup_table, salt, salted_join, unit_hash, unwrap, with_notes
-from hazecast.sources.scratch import stage
+from hazecast.llm.frames import DOCUMENT, keyed_texts, salt, salted_join, unit_hash, unwrap, with_notes
+from hazecast.sources.scratch import lookup_table, stage
 
 # Hot keys are picked from a sample of the documents. That decides only which keys are salted, never a result.
 HOT_KEY_SAMPLE = 0.01
@@ -178,7 +178,7 @@ def _verify(docs: DataFrame, candidates: DataFrame, rules: PassageRules) -> Data
         fetched.select(document, *candidate, "number", "hashes")
         .repartition("document")
         .groupBy("document", *candidate)
-        .agg(F.sort_array(F.collect_list(F.struct("number", "hashes"))).alias("blocks"))
+        .agg(F.sort_array(F.collect_set(F.struct("number", "hashes"))).alias("blocks"))
         .groupBy("document")
         .agg(F.collect_list(F.struct(*candidate, "blocks")).alias("candidates"))
     )
@@ -224,7 +224,7 @@ def _exact_repeats(verified: DataFrame, rules: PassageRules) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
-    """Every passage that repeats one in an earlier document. Passages of a document may overlap.
+    """Every passage that repeats one in an earlier document. Passages may overlap, but none lies inside another.
 
     Rows with the same id and text count as one document. Different texts under one id are ordered by a hash.
     A text shorter than ``rules.min_words`` has no passages.
@@ -239,7 +239,10 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     candidates = stage(_candidates(by_hash, by_signature, rules), "passage-candidates")
     verified = stage(_verify(docs, candidates, rules), "verified-passages")
     matched = verified.select(*DOCUMENT, "source_id", F.inline("matches")).select(*_PASSAGE)
-    return matched.union(_exact_repeats(verified, rules).select(*_PASSAGE)).distinct()
+    found = matched.union(_exact_repeats(verified, rules).select(*_PASSAGE))
+    in_order = Window.partitionBy(*DOCUMENT).orderBy("start", F.desc("end"), "source_id", "source_start", "source_end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return found.withColumn("reached", F.zeroifnull(reached)).where("end > reached").drop("reached")
 
 
 def _cut(texts: pa.Array, passages: pa.Array) -> pa.Array:

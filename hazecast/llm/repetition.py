@@ -39,12 +39,12 @@ class RepetitionRules:
 
 
 def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of all keys that occur more than once, and of those among them that are not the first."""
+    """The ascending positions of all keys that occur more than once, and those that are not a first occurrence."""
     order = np.argsort(keys)
     starts = run_starts(keys[order])
     sizes = np.diff(starts, append=len(keys))
     firsts = np.repeat(np.minimum.reduceat(order, starts), sizes)
-    return order[np.repeat(sizes > 1, sizes)], order[order != firsts]
+    return np.sort(order[np.repeat(sizes > 1, sizes)]), order[order != firsts]
 
 
 def _repeated_ngrams(words: Words, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -23,8 +23,8 @@ from xxhash import xxh64_intdigest
 from hazecast.llm import bloom
 from hazecast.llm.arrays import Words, is_space, mix, offsets_of, slices, steps_within
 from hazecast.llm.components import connected_components
-from hazecast.llm.frames import BROADCAST_BYTES, DOCUMENT, keep_winners, keyed_texts, salted_join
-from hazecast.sources.scratch import stage
+from hazecast.llm.frames import DOCUMENT, keep_winners, keyed_texts, salted_join
+from hazecast.sources.scratch import BROADCAST_BYTES, stage
 
 SEED = 42
 COVERING_RADIUS = 1

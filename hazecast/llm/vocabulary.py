@@ -35,8 +35,9 @@ def _byte_letters() -> list[str]:
 
 
 def _for_latin(pattern: str) -> re.Pattern:
-    """The pattern with its classes spelled out for the code points before the combining marks."""
-    latin = [chr(point) for point in range(_FIRST_COMBINING_MARK)]
+    """The pattern with its classes spelled out for the code points before the combining marks, in either case."""
+    latin = "".join(map(chr, range(_FIRST_COMBINING_MARK)))
+    latin += latin.lower()
     for kind in "LN":
         pattern = pattern.replace(rf"\p{{{kind}}}", "".join(c for c in latin if unicodedata.category(c)[0] == kind))
     return re.compile(pattern.replace(r"\s", r"\t-\r \x85\xa0"))
