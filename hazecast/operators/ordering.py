@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hazecast.functions import clock
 from hazecast.schema import HORIZONS, SERIES
 
+# The stretch of one series that a task sorts. Narrow it for series with very many rows an hour.
 BUCKET_HOURS = 24
 
 
@@ -44,13 +45,17 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: str, bucket: Column
     )
 
 
-def number_by_time(rows: DataFrame, keys: Sequence[str], time: str = "timestamp") -> DataFrame:
-    return number_rows(rows, keys, time, clock.slot_of(time, BUCKET_HOURS))
+def number_by_time(
+    rows: DataFrame, keys: Sequence[str], time: str = "timestamp", bucket_hours: int = BUCKET_HOURS
+) -> DataFrame:
+    return number_rows(rows, keys, time, clock.slot_of(time, bucket_hours))
 
 
-def series_timeline(features: DataFrame, column: str = "aqi", keys: Sequence[str] = SERIES) -> DataFrame:
+def series_timeline(
+    features: DataFrame, column: str = "aqi", keys: Sequence[str] = SERIES, bucket_hours: int = BUCKET_HOURS
+) -> DataFrame:
     """Each series' readings numbered in time order, with the hours since the one before."""
-    rows = number_by_time(features.select(*keys, "timestamp", column), keys)
+    rows = number_by_time(features.select(*keys, "timestamp", column), keys, bucket_hours=bucket_hours)
     distance = clock.hours_between("previous", "timestamp").alias("hours_since_previous")
     return rows.select(*keys, "timestamp", "row_no", column, distance)
 
@@ -83,13 +88,15 @@ def change_rate(previous_aqi: Column) -> Column:
     return F.coalesce(F.col("aqi").cast("double") - previous_aqi, F.lit(0.0))
 
 
-def with_change_from_preceding_row(rows: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+def with_change_from_preceding_row(
+    rows: DataFrame, keys: Sequence[str] = SERIES, bucket_hours: int = BUCKET_HOURS
+) -> DataFrame:
     """Add ``aqi_change_rate`` against the preceding row, if that row is exactly one hour earlier.
 
-    Series are cut into days. The rows of a day's last hour are lent to the next day, which is all
+    Series are cut into buckets. The rows of a bucket's last hour are lent to the next one, which is all
     that its first rows can need.
     """
-    own, following = (clock.slot_of(time, BUCKET_HOURS) for time in ("timestamp", clock.add_hours("timestamp", 1)))
+    own, following = (clock.slot_of(time, bucket_hours) for time in ("timestamp", clock.add_hours("timestamp", 1)))
     in_order = Window.partitionBy(*keys, "_bucket").orderBy("timestamp")
     is_adjacent = F.lag("timestamp").over(in_order) == clock.add_hours("timestamp", -1)
     return (

@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from hazecast.plans.ingest import screen_polls
 from hazecast.schema import LIVE_POLLS
@@ -12,10 +13,15 @@ from hazecast.sources.folder import Folder
 from hazecast.sources.scratch import temporary_folder
 from hazecast.sources.tables import Quarantine
 
+# By default Spark silently skips a file that is a week older than the newest one, such as a collector's backlog.
+_ANY_AGE = "36500d"
 
-def read_poll_stream(spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """Polls as their Parquet files land in the folder ``path``, or replayed from a single file."""
-    reader = spark.readStream.schema(LIVE_POLLS)
+
+def read_file_stream(
+    spark: SparkSession, path: str, schema: StructType, max_files_per_batch: int | None = None
+) -> DataFrame:
+    """Rows as their Parquet files land in the folder ``path``, however old, or replayed from a single file."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     if Folder(spark, path).is_file():
@@ -25,6 +31,10 @@ def read_poll_stream(spark: SparkSession, path: str, max_files_per_batch: int |
     return reader.parquet(path)
 
 
+def read_poll_stream(spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> DataFrame:
+    return read_file_stream(spark, path, LIVE_POLLS, max_files_per_batch)
+
+
 def for_valid_polls(
     polls: DataFrame, apply: Callable[[DataFrame], object], quarantine: Quarantine | None = None
 ) -> DataStreamWriter:
@@ -39,5 +49,5 @@ def for_valid_polls(
 
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process all polls that have landed since the last run with this checkpoint, then stop."""
+    """Process all files that have landed since the last run with this checkpoint, then stop."""
     writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()

@@ -37,8 +37,8 @@ def test_an_arima_forecast_is_the_series_continued_without_new_shocks():
 
 @pytest.mark.parametrize(
     "series",
-    [[7], [7] * 99, range(99), 1.05 ** np.arange(99), [0, 500] * 50, [0] * 98 + [9], [9] + [0] * 98],
-    ids=["single", "constant", "line", "explosive", "alternating", "last step", "first step"],
+    [[7], [7] * 99, range(99), 1.05 ** np.arange(99), [0, 500] * 50, [0] * 98 + [9], [9] + [0] * 98, [1, 5], [1, 5, 2]],
+    ids=["single", "constant", "line", "explosive", "alternating", "last step", "first step", "two", "three"],
 )
 def test_arima_stays_stationary_on_degenerate_series(series):
     series = np.array(series, dtype=float)
