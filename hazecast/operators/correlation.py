@@ -1,16 +1,15 @@
 """Pairwise-complete Pearson correlations between the stored measures."""
 
-import itertools
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions.stats import pearson
+from hazecast.models import pair_moments
 from hazecast.schema import MEASURES, SERIES
 
-_PAIRS_AT_ONCE = 4
-
 
 def _numbers(columns: Sequence[str]) -> str:
     return f"array({', '.join(f'nanvl(double({name}), NULL)' for name in columns)})"
@@ -25,29 +24,20 @@ def correlation_matrix(
 ) -> DataFrame:
     """Per series, ``n_pairs`` and ``correlation`` for every ordered pair of ``columns``.
 
-    Each pair is computed once and mirrored. Pairs are aggregated a few at a time, since one aggregate
-    for all of them would be too wide for Spark to compile.
-
-    A series' partial aggregates are far larger than a row, so combining pays only where its rows lie
-    together. Range partitioning brings them together and still spreads a large series over many tasks.
+    Each task summarises its own rows of each series, and only those summaries are shuffled and merged.
     """
-    pairs = list(itertools.combinations_with_replacement(range(len(columns)), 2))
-    sides = {side: f"array({', '.join(map(str, positions))})" for side, positions in zip("ab", zip(*pairs))}
-    members = range(_PAIRS_AT_ONCE)
-    values = [f"get(numbers, get({of}, pair + {n})) AS {side}_{n}" for side, of in sides.items() for n in members]
-    a, b = (f"get({_names(columns)}, get({of}, pair + member))" for of in sides.values())
-    return (
-        features.selectExpr(*keys, "timestamp", f"{_numbers(columns)} AS numbers")
-        .repartitionByRange(*keys, "timestamp")
-        .selectExpr(*keys, "numbers", f"explode(sequence(0, {len(pairs) - 1}, {_PAIRS_AT_ONCE})) AS pair")
-        .selectExpr(*keys, "pair", *values)
-        .groupBy(*keys, "pair")
-        .agg(F.array(*[pearson(f"a_{n}", f"b_{n}") for n in members]).alias("results"))
-        .selectExpr(*keys, "pair", "posexplode(results) AS (member, result)")
-        .where(f"pair + member < {len(pairs)}")
-        .selectExpr("*", f"explode(array_distinct(array(array({a}, {b}), array({b}, {a})))) AS cell")
-        .selectExpr(*keys, "cell[0] AS column_a", "cell[1] AS column_b", "result.*")
+    rows = features.selectExpr(*keys, *[f"double({name}) AS {name}" for name in columns]).sortWithinPartitions(*keys)
+    key_types = ", ".join(f"{name} {kind}" for name, kind in rows.select(*keys).dtypes)
+    summaries = rows.mapInArrow(partial(pair_moments.summarise, keys, columns), f"{key_types}, {pair_moments.SUMMARY}")
+    matrices = (
+        summaries.repartition(*keys)
+        .sortWithinPartitions(*keys)
+        .mapInArrow(partial(pair_moments.correlate, keys, len(columns)), f"{key_types}, {pair_moments.MATRIX}")
     )
+    a, b = (f"{_names(columns)}[int(cell {operator} {len(columns)})]" for operator in ("DIV", "%"))
+    cells = matrices.selectExpr(*keys, "posexplode(arrays_zip(n_pairs, correlation)) AS (cell, pair)")
+    correlation = "nanvl(pair.correlation, NULL) AS correlation"
+    return cells.selectExpr(*keys, f"{a} AS column_a", f"{b} AS column_b", "pair.n_pairs", correlation)
 
 
 def correlation_ranking(features: DataFrame, target: str = "aqi", columns: Sequence[str] = MEASURES) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast import schema
+from hazecast.sources.scratch import lookup_table
 
 SCHEMAS = {
     "hourly_features": schema.HOURLY_FEATURES,
@@ -26,12 +27,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def without_redeliveries(responses: DataFrame) -> DataFrame:
+    """Each archive response once. Rows with the same ``fetch_id`` are copies, so only those need to be shuffled."""
+    repeated = lookup_table(responses.groupBy("fetch_id").count().where("count > 1").drop("count"), "repeated-fetches")
+    copies = responses.join(repeated, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
+    return responses.join(repeated, "fetch_id", "left_anti").unionByName(copies)
+
+
 def read_responses(spark: SparkSession, data_dir: str, name: str, distinct: bool = False) -> DataFrame:
-    """A table of provider responses, ready to be parsed; ``distinct`` drops rows that were delivered again.
+    """A table of provider responses, ready to be parsed; ``distinct`` drops archive rows that were delivered again.
 
     JSON compresses so well that a file too small to split can still take long to parse. A table
     with fewer splits than there are cores is therefore spread out first; a larger one stays in place.
     """
     stored, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    responses = stored.distinct() if distinct else stored
+    responses = without_redeliveries(stored) if distinct else stored
     return responses.repartition(cores) if stored.rdd.getNumPartitions() < cores else responses

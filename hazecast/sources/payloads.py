@@ -51,13 +51,14 @@ def _parse(rows: DataFrame, text: str, shape: str, name: str) -> DataFrame:
     """Add the JSON column ``text`` as the struct ``name``, null unless it is exactly one whole object.
 
     ``from_json`` stops reading after the first value, so it would accept text with rubbish at its
-    end. The text is therefore parsed inside an envelope whose last field is only reached if nothing
-    else follows. Passing the result through a generator keeps later filters from being pushed below
-    it, where each of them would parse the text again.
+    end. The text is therefore parsed inside an envelope that ends with a seal, the text's own digest,
+    which the text cannot hold to close the envelope itself. Passing the result through a generator
+    keeps later filters from being pushed below it, where each of them would parse the text again.
     """
-    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"body array<{shape}>, closed boolean", _STRICT_JSON)
-    body = F.expr("IF(_envelope.closed AND size(_envelope.body) = 1, get(_envelope.body, 0), NULL)")
+    envelope = F.concat(F.lit("[["), text, F.lit('],[{"_seal":"'), F.md5(text), F.lit('"}]]'))
+    parsed = F.from_json(envelope, f"array<array<{shape.removesuffix('>')}, _seal: string>>>", _STRICT_JSON)
+    is_sealed = f"size(_envelope) = 2 AND size(_envelope[0]) = 1 AND get(_envelope[1], 0)._seal = md5({text})"
+    body = F.expr(f"IF({is_sealed}, _envelope[0][0], NULL)")
     return rows.withColumn("_envelope", F.explode_outer(F.array(parsed))).withColumn(name, body).drop("_envelope")
 
 
