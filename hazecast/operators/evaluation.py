@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions import clock, stats
-from hazecast.operators.lookup import point_lookup
+from hazecast.operators.lookup import on_series_days_of, point_lookup
 from hazecast.operators.ordering import number_by_time
 
 FORECAST = ("city_name", "model_name", "issued_at", "horizon_hours")
@@ -20,17 +20,22 @@ _PREDICTED_CHANGE = "(predicted_aqi - current_aqi)"
 _ACTUAL_CHANGE = "(double(actual_aqi) - current_aqi)"
 
 
-def issued_forecasts(log: DataFrame, features: DataFrame) -> DataFrame:
-    """The last forecast logged for each city, model, hour and horizon, with the AQI it started from."""
+def _with_current_aqi(log: DataFrame, features: DataFrame) -> DataFrame:
     prediction = "IF(abs(predicted_aqi) < double('inf'), predicted_aqi, NULL)"
     latest = log.groupBy(*FORECAST).agg(F.expr(f"max_by({prediction}, forecast_id) AS predicted_aqi"))
     return point_lookup(latest, features, "issued_at", "current_aqi").drop("found")
 
 
+def issued_forecasts(log: DataFrame, features: DataFrame) -> DataFrame:
+    """The last forecast logged for each city, model, hour and horizon, with the AQI it started from."""
+    return _with_current_aqi(log, on_series_days_of(features, log, "issued_at"))
+
+
 def align_forecasts(log: DataFrame, features: DataFrame) -> DataFrame:
     """Issued forecasts with the AQI stored at the hour they predict; ``is_scored`` if nothing is missing."""
     target_at = clock.add_hours("issued_at", F.col("horizon_hours"))
-    due = issued_forecasts(log, features).withColumn("target_at", target_at)
+    features = on_series_days_of(features, log.withColumn("at", F.explode(F.array("issued_at", target_at))), "at")
+    due = _with_current_aqi(log, features).withColumn("target_at", target_at)
     values = ("predicted_aqi", "current_aqi", "actual_aqi")
     is_scored = " AND ".join(f"{name} IS NOT NULL" for name in values)
     aligned = point_lookup(due, features, "target_at", "actual_aqi")

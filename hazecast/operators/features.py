@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.functions import clock
 from hazecast.operators.grid import FILL_LIMIT_HOURS, fill_gaps, on_hour_rows, over_series
 from hazecast.operators.history import LAG_HOURS, ROLLING_HOURS, with_history
+from hazecast.operators.lookup import on_series_days_of
 from hazecast.schema import DEFAULT_HORIZON, READINGS, SERIES, WEATHER
 
 LOOKBACK_HOURS = max(*LAG_HOURS, *ROLLING_HOURS)
@@ -90,17 +92,30 @@ def training_frame(
 
 
 def issue_hours(features: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Per series, the newest hour with an AQI as ``issued_slot``, and that ``current_aqi``."""
-    newest = [F.max("slot").alias("issued_slot"), F.max_by("aqi", "slot").alias("current_aqi")]
-    return on_hour_rows(features.where("aqi IS NOT NULL")).groupBy(*keys).agg(*newest)
+    """Per series with an AQI, its newest such hour as ``issued_slot``, and the ``last_slot`` of any row.
+
+    ``current_aqi`` and ``dominant_pollutant`` are those stored for the hour of issue.
+    """
+    scored_slot = F.expr("nvl2(aqi, slot, NULL)")
+    hours = on_hour_rows(features).groupBy(*keys).agg(
+        F.max(scored_slot).alias("issued_slot"),
+        F.max("slot").alias("last_slot"),
+        F.max_by("aqi", scored_slot).alias("current_aqi"),
+        F.max_by("dominant_pollutant", scored_slot).alias("dominant_pollutant"),
+    )
+    return hours.where("issued_slot IS NOT NULL")
 
 
 def features_at_issue(features: DataFrame, issued: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """The feature row of each series at its hour in ``issue_hours``, as ``issued_at``.
 
-    Only the rows that can influence it are laid on the grid: its trailing window, the hours that can
-    fill the start of that window, and any later rows, which may anchor a fill.
+    Only the rows that can influence it are shuffled and laid on the grid: its trailing window, the hours
+    that can fill the start of that window, and any later rows, which may anchor a fill.
     """
-    recent = on_hour_rows(features).join(issued, list(keys)).where(f"slot >= issued_slot - {INFLUENCE_HOURS}")
-    rows = feature_rows(recent, keys=keys).join(issued.withColumnRenamed("issued_slot", "slot"), [*keys, "slot"])
-    return rows.withColumnRenamed("timestamp", "issued_at")
+    days = F.expr(f"sequence(floor((issued_slot - {INFLUENCE_HOURS}) / 24), floor(last_slot / 24))")
+    wanted = issued.withColumn("day", F.explode(days)).withColumn("day", clock.slot_start(F.col("day") * 24))
+    nearby = on_series_days_of(on_hour_rows(features), wanted, "day", keys)
+    recent = nearby.join(issued.select(*keys, "issued_slot"), list(keys))
+    rows = feature_rows(recent.where(f"slot >= issued_slot - {INFLUENCE_HOURS}"), keys=keys)
+    at_issue = rows.join(issued.withColumnRenamed("issued_slot", "slot").drop("last_slot"), [*keys, "slot"])
+    return at_issue.withColumnRenamed("timestamp", "issued_at")

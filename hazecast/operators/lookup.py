@@ -9,6 +9,9 @@ from hazecast.functions import clock
 from hazecast.operators.dedupe import keep_last
 from hazecast.schema import SERIES
 
+# Pairs of a series and a day are hashed to this many cells, which bounds their list at some tens of megabytes.
+SERIES_DAY_CELLS = 2**21
+
 
 def on_days_of(features: DataFrame, probes: DataFrame, at: str) -> DataFrame:
     """The stored rows of the UTC days that some probe's time ``at`` lies in.
@@ -20,6 +23,16 @@ def on_days_of(features: DataFrame, probes: DataFrame, at: str) -> DataFrame:
     return features.join(F.broadcast(days), clock.utc_date("timestamp") == F.col("_day"), "left_semi")
 
 
+def on_series_days_of(features: DataFrame, probes: DataFrame, at: str, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Like ``on_days_of``, but a day that one series asks for does not let in that day of all the others.
+
+    Some rows that no probe asks for pass by sharing a cell, so this prepares a join and does not replace it.
+    """
+    cell, probed = (F.pmod(F.xxhash64(*keys, clock.utc_date(time)), SERIES_DAY_CELLS) for time in ("timestamp", at))
+    cells = probes.select(probed.alias("_cell")).distinct()
+    return on_days_of(features, probes, at).join(F.broadcast(cells), cell == F.col("_cell"), "left_semi")
+
+
 def point_lookup(probes: DataFrame, features: DataFrame, at: str, name: str = "aqi") -> DataFrame:
     """Add whether a row was ``found`` for the probe's city at exactly the time ``at``, and its AQI as ``name``.
 
