@@ -7,18 +7,28 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazecast.models.changes import ModelSettings
 from hazecast.models.trials import supervised_set
 from hazecast.operators.features import DELTA, LEVEL
-from hazecast.plans import backtests, forecasting, ingest, reports, system, training
+from hazecast.plans import backtests, forecasting, ingest, promotion, reports, system, training
 from hazecast.schema import DEFAULT_HORIZON, HORIZONS
-from hazecast.sources.feature_store import PERIOD_WIDTH
+from hazecast.sources.feature_store import CURRENT_VERSION, DEFAULT_PERIOD, PERIOD_WIDTH, REPAIRED_VERSION
 from hazecast.sources.inputs import read_table, table_path
-from hazecast.sources.scratch import staged
+from hazecast.sources.tables import KeyedTable
 from hazecast.sources.warehouse import Warehouse
-from hazecast.streaming.features import forecasts_table, ingest_and_forecast
+from hazecast.streaming import features as live_jobs
 from hazecast.streaming.polls import drain, read_poll_stream
 from hazecast.tuning import TUNING
 
+SERVED_NAMES = {"blend": promotion.BLEND_NAME, "winners": promotion.WINNER_NAME}
+EXPERIMENTS = {
+    "blends": backtests.walk_forward_blends,
+    "windows": backtests.trailing_window_sweep,
+    "learning": backtests.learning_curve,
+    "ablation": backtests.feature_ablation,
+    "leakage": backtests.leakage_report,
+}
+
 
 @dataclass(frozen=True)
 class Run:
@@ -29,7 +39,16 @@ class Run:
         return [read_table(self.warehouse.spark, self.options.data, name) for name in names]
 
     def features(self) -> DataFrame:
-        return self.warehouse.features().read()
+        return self.warehouse.features(REPAIRED_VERSION if self.options.repaired else CURRENT_VERSION).read()
+
+    def tree_settings(self) -> dict[str, int]:
+        return {} if self.options.depth is None else {"maxDepth": self.options.depth}
+
+    def polls(self) -> DataFrame:
+        return read_poll_stream(self.warehouse.spark, table_path(self.options.data, "live_polls"))
+
+    def previous_hours(self) -> KeyedTable:
+        return live_jobs.update_previous_hours(self.warehouse, table_path(self.options.data, "pollution_archive"))
 
 
 def adopt(run: Run) -> None:
@@ -51,9 +70,9 @@ def backfill(run: Run) -> None:
 
 
 def hourly(run: Run) -> None:
-    """Score the landed polls and store them."""
-    inputs = run.inputs("live_polls", "pollution_archive")
-    ingest.run_hourly_ingest(*inputs, run.warehouse.features(), run.warehouse.quarantine)
+    """Score and store the polls that landed since the last run."""
+    job = live_jobs.ingest(run.polls(), run.previous_hours(), run.warehouse.features(), run.warehouse.quarantine)
+    drain(job, run.warehouse.path("checkpoints/ingest"))
 
 
 def apply_writes(run: Run) -> None:
@@ -62,6 +81,11 @@ def apply_writes(run: Run) -> None:
     ingest.run_pending_writes(*run.inputs("feature_writes"), table, quarantine, run.options.strict)
 
 
+def repair(run: Run) -> None:
+    """Write the repaired version of the feature table, with every row on its hour."""
+    ingest.run_repair(run.warehouse.features().read(), run.warehouse.features(REPAIRED_VERSION))
+
+
 def profile(run: Run) -> None:
     """Write the data checks and summary tables."""
     reports.run_profile(run.features(), run.warehouse.path("reports"))
@@ -90,14 +114,28 @@ def compare(run: Run) -> None:
 
 
 def backtest(run: Run) -> None:
-    """Score ridge and persistence under monthly retraining."""
+    """Score a model beside persistence under monthly retraining."""
+    models = {name: backtests.ALL_MODELS[name] for name in (run.options.model, "Persistence")}
+    with supervised_set(run.features(), run.options.horizons) as data:
+        run.warehouse.table("reports/walk_forward").write(backtests.walk_forward(data, models, run.options.folds))
+
+
+def experiment(run: Run) -> None:
+    """Measure what a model's score depends on."""
+    name, model = run.options.name, backtests.ALL_MODELS[run.options.model]
     with supervised_set(run.features(), run.options.horizons) as data:
-        run.warehouse.table("reports/walk_forward").write(backtests.walk_forward(data))
+        run.warehouse.table(f"reports/{name}").write(EXPERIMENTS[name](data, model)).show()
 
 
 def retrain(run: Run) -> None:
     """Publish a new forest for each horizon."""
-    training.run_retraining(run.features(), run.warehouse.registry, run.options.horizons)
+    training.run_retraining(run.features(), run.warehouse.registry, run.options.horizons, **run.tree_settings())
+
+
+def audit(run: Run) -> None:
+    """Score every registered forest on the hours that it served."""
+    output = run.warehouse.table("reports/served_models")
+    reports.run_audit(run.features(), run.warehouse.registry.entries(), output, run.options.horizons)
 
 
 def explain(run: Run) -> None:
@@ -113,22 +151,40 @@ def forecast(run: Run) -> None:
     forecasting.run_alerts(forecasts, warehouse.table("alerts"))
 
 
+def dashboard(run: Run) -> None:
+    """Replace the table of forecasts with the details that a display shows."""
+    forecasting.run_dashboard(run.features(), run.warehouse.registry.entries(), run.warehouse.table("dashboard"))
+
+
 def blend(run: Run) -> None:
-    """Fit the boosted change models and write their forecasts, blended with persistence."""
-    features, horizons = run.features(), run.options.horizons
-    saved = forecasting.run_blend_training(features, run.warehouse.table("blend_models"), horizons)
-    run.warehouse.table("blended_forecasts").write(forecasting.blended_forecast(features, saved, horizons))
+    """Publish a boosted change model for each horizon, to be blended with persistence."""
+    settings = ModelSettings(boosting=run.tree_settings())
+    promotion.run_blend_training(run.features(), run.warehouse.registry, run.options.horizons, settings)
+
+
+def promote(run: Run) -> None:
+    """Backtest all models and publish each horizon's winner."""
+    settings = ModelSettings(forest=run.tree_settings(), boosting=run.tree_settings())
+    outputs = run.warehouse.registry, run.warehouse.table("reports/bakeoff")
+    promotion.run_promotion(run.features(), *outputs, run.options.horizons, settings, run.options.folds)
+
+
+def serve(run: Run) -> None:
+    """Replace the forecast and alert tables of the published blend or winners."""
+    name, entries = run.options.serving, run.warehouse.registry.entries()
+    outputs = run.warehouse.table(f"{name}_forecasts"), run.warehouse.table(f"{name}_alerts")
+    promotion.run_serving(run.features(), entries, SERVED_NAMES[name], *outputs, run.options.horizons)
 
 
 def stream(run: Run) -> None:
     """Store the polls that landed since the last run and refresh their cities' forecasts."""
-    warehouse, spark = run.warehouse, run.warehouse.spark
-    polls = read_poll_stream(spark, table_path(run.options.data, "live_polls"))
+    warehouse = run.warehouse
     forecaster = forecasting.Forecaster(warehouse.registry.entries())
-    forecasts = forecasts_table(spark, warehouse.path("live_forecasts"))
-    with staged(ingest.previous_hours(*run.inputs("pollution_archive")), "previous-hours") as index:
-        job = ingest_and_forecast(polls, index, warehouse.features(), warehouse.quarantine, forecaster, forecasts)
-        drain(job, warehouse.path("checkpoints/live_forecasts"))
+    forecasts = live_jobs.forecasts_table(warehouse.spark, warehouse.path("live_forecasts"))
+    job = live_jobs.ingest_and_forecast(
+        run.polls(), run.previous_hours(), warehouse.features(), warehouse.quarantine, forecaster, forecasts
+    )
+    drain(job, warehouse.path("checkpoints/live_forecasts"))
 
 
 def everything(run: Run) -> None:
@@ -139,12 +195,18 @@ def everything(run: Run) -> None:
 
 OPTIONS = {
     "--warehouse": {"required": True, "help": "root folder of the stored tables"},
-    "--period": {"choices": PERIOD_WIDTH, "default": "month", "help": "partitioning of a new feature table"},
+    "--period": {"choices": PERIOD_WIDTH, "default": DEFAULT_PERIOD, "help": "partitioning of a new feature table"},
     "--data": {"required": True, "help": "folder that holds the input tables as <name>.parquet"},
     "--horizon": {"type": int, "default": DEFAULT_HORIZON, "help": "hours ahead"},
     "--horizons": {"type": int, "nargs": "+", "default": HORIZONS, "help": "hours ahead"},
     "--label": {"choices": (LEVEL, DELTA), "default": LEVEL, "help": "learn the level or the change"},
     "--strict": {"action": "store_true", "help": "fail on a rejected row"},
+    "--repaired": {"action": "store_true", "help": "read the repaired version of the feature table"},
+    "--model": {"choices": backtests.ALL_MODELS, "default": "Ridge", "help": "the model to test"},
+    "--folds": {"type": int, "default": backtests.FOLDS, "help": "months to backtest"},
+    "--depth": {"type": int, "help": "depth limit of the trees"},
+    "name": {"choices": EXPERIMENTS, "help": "the experiment to run"},
+    "serving": {"choices": SERVED_NAMES, "help": "the models to serve"},
 }
 
 JOBS: dict[Callable[[Run], None], tuple[str, ...]] = {
@@ -153,16 +215,22 @@ JOBS: dict[Callable[[Run], None], tuple[str, ...]] = {
     backfill: ("--data",),
     hourly: ("--data",),
     apply_writes: ("--data", "--strict"),
-    profile: (),
-    monitor: ("--data",),
-    evaluate: ("--data",),
-    training_frame: ("--horizon", "--label"),
-    compare: ("--horizon",),
-    backtest: ("--horizons",),
-    retrain: ("--horizons",),
-    explain: ("--horizon",),
-    forecast: (),
-    blend: ("--horizons",),
+    repair: (),
+    profile: ("--repaired",),
+    monitor: ("--data", "--repaired"),
+    evaluate: ("--data", "--repaired"),
+    training_frame: ("--repaired", "--horizon", "--label"),
+    compare: ("--repaired", "--horizon"),
+    backtest: ("--repaired", "--horizons", "--model", "--folds"),
+    experiment: ("name", "--repaired", "--horizons", "--model"),
+    retrain: ("--repaired", "--horizons", "--depth"),
+    audit: ("--repaired", "--horizons"),
+    explain: ("--repaired", "--horizon"),
+    forecast: ("--repaired",),
+    dashboard: ("--repaired",),
+    blend: ("--repaired", "--horizons", "--depth"),
+    promote: ("--repaired", "--horizons", "--depth", "--folds"),
+    serve: ("serving", "--repaired", "--horizons"),
     stream: ("--data",),
     everything: ("--data",),
 }

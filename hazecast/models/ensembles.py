@@ -4,86 +4,129 @@ import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 
+import numpy as np
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.models.trials import HELD_OUT, Model, Trial, persistence
 from hazecast.operators.features import LEVEL, target_column
-from hazecast.parallel import PARALLEL_JOBS, in_parallel
+from hazecast.parallel import in_parallel
 from hazecast.schema import TREE_NODE
 from hazecast.sources.scratch import scratch_folder
 from hazecast.sources.tables import empty_frame
 
+TreeEnsemble = RandomForestRegressionModel | GBTRegressionModel
+
 SEED = 42
+LEARNING_RATE = 0.05
+# The held-back error of boosting has stopped falling once this many further rounds do not lower it.
+PATIENCE = 10
 
 # While it is fitted, a row of a 200-tree forest takes about 1 kB of cache.
-_ROWS_PER_TASK = 100_000
-_MIN_ROWS_PER_TASK = 2_000
-
-# MLlib draws each row's count on its own, so with fewer rows a tree's sample can be empty; that tree predicts 0.
-_MIN_BOOTSTRAP_ROWS = 20
-
-# Boosting validates on every tenth day of each city. Single hours are too like their neighbours to tell anything.
-_HELD_BACK = "pmod(floor(slot / 24), 10) = pmod(xxhash64(city_name), 10)"
-
-
-def forest_estimator() -> RandomForestRegressor:
-    """The forest that is published and served."""
-    # A small memory budget makes MLlib split few nodes per pass, whose histograms then stay in the CPU cache.
-    return RandomForestRegressor(
-        numTrees=200,
-        featureSubsetStrategy="all",
-        minInstancesPerNode=2,
-        maxDepth=5,
-        maxBins=16,
-        maxMemoryInMB=4,
-        seed=SEED,
-    )
+_MAX_ROWS_PER_TASK = 100_000
+_ROWS_OF_ONE_TASK = 5_000
+_FIRST_ROUNDS = 60
 
 
-def boosting_estimator() -> GBTRegressor:
-    """Boosted trees that stop once a further tree lowers the held-back error by less than a thousandth."""
-    return GBTRegressor(
-        maxIter=300,
-        stepSize=0.05,
-        minInstancesPerNode=20,
-        maxDepth=4,
-        validationIndicatorCol="held_back",
-        validationTol=1e-3,
-        seed=SEED,
-    )
+def forest_estimator(**settings) -> RandomForestRegressor:
+    """The forest that is published and served; ``settings`` are MLlib parameters that replace the defaults.
+
+    A small ``maxMemoryInMB`` makes MLlib split few nodes per pass, whose histograms then stay in the CPU cache.
+    Raise it on a large cluster, where every pass is also a barrier.
+    """
+    forest = RandomForestRegressor(numTrees=200, featureSubsetStrategy="all", minInstancesPerNode=2, seed=SEED)
+    return forest.setParams(**{"maxDepth": 5, "maxBins": 16, "maxMemoryInMB": 4, **settings})
+
+
+def boosting_estimator(**settings) -> GBTRegressor:
+    """Boosted trees, of which the first is the starting estimate; ``settings`` replace the defaults."""
+    # MLlib fits each later tree to the gradient of the squared error, which is twice the residual.
+    boosting = GBTRegressor(maxIter=300, stepSize=LEARNING_RATE / 2, minInstancesPerNode=20, maxDepth=4, seed=SEED)
+    return boosting.setParams(**settings)
 
 
 def _vectors(rows: DataFrame, trial: Trial) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*trial.features)))
 
 
-def _for_few_rows(estimator: Estimator, train: DataFrame, n_train: int) -> Estimator:
-    """Switch off what a tiny train set cannot support."""
-    if isinstance(estimator, GBTRegressor) and train.select("held_back").distinct().count() < 2:
-        return estimator.copy({estimator.validationIndicatorCol: ""})
-    if isinstance(estimator, RandomForestRegressor) and n_train < _MIN_BOOTSTRAP_ROWS:
-        return estimator.copy({estimator.bootstrap: False})
-    return estimator
-
-
-def fit(estimator: Estimator, rows: DataFrame, trial: Trial, n_fits: int = 1) -> Transformer:
-    """Fit an MLlib regressor on a trial's train rows, as one of ``n_fits`` that share the cluster."""
-    train = rows.where(trial.is_train).withColumn("held_back", F.expr(_HELD_BACK))
-    estimator = _for_few_rows(estimator, train, trial.n_train)
-    # Every task ships a histogram of every node, so a small fit gets no more tasks than its share of the cores.
-    cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / min(n_fits, PARALLEL_JOBS))
-    tasks = max(1, min(cores, trial.n_train // _MIN_ROWS_PER_TASK), trial.n_train // _ROWS_PER_TASK)
-    # Bootstrap draws follow row order. With placement and order fixed by the rows themselves, a partition that
-    # is recomputed after an executor was lost draws the same samples again. Rows of similar AQI tend to reach
-    # the same nodes, so that order also suits the CPU cache.
-    train = train.repartition(tasks, "city_name", "slot").sortWithinPartitions("aqi", "city_name", "slot")
+def _with_trees(model: TreeEnsemble, numbers: Sequence[int]) -> TreeEnsemble:
+    """The model made of some of another's trees. MLlib offers these constructors only in the JVM."""
+    context, fitted = SparkSession.active().sparkContext, model._java_obj
+    classes, every_tree = context._jvm.org.apache.spark.ml.regression, fitted.trees()
+    trees = context._gateway.new_array(classes.DecisionTreeRegressionModel, len(numbers))
+    trees[:] = [every_tree[number] for number in numbers]
+    if isinstance(model, RandomForestRegressionModel):
+        forest = classes.RandomForestRegressionModel(model.uid, trees, model.numFeatures)
+        return RandomForestRegressionModel(forest.set(forest.numTrees(), len(numbers)))
+    weights, every_weight = context._gateway.new_array(context._jvm.double, len(numbers)), fitted.treeWeights()
+    weights[:] = [every_weight[number] for number in numbers]
+    return GBTRegressionModel(classes.GBTRegressionModel(model.uid, trees, weights, model.numFeatures))
+
+
+def _fit_forest(estimator: RandomForestRegressor, examples: DataFrame) -> RandomForestRegressionModel:
+    """MLlib draws each row's count on its own, so a sample can be empty. Spare trees replace those of such samples."""
+    wanted = grown = estimator.getNumTrees()
+    while True:
+        model = estimator.fit(examples, {estimator.numTrees: grown})
+        sampled = [n for n, tree in enumerate(model._java_obj.trees()) if tree.rootNode().impurityStats().rawCount()]
+        if len(sampled) >= wanted:
+            return model if grown == wanted else _with_trees(model, sampled[:wanted])
+        grown *= 2
+
+
+def hold_back(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows to grow boosted trees on, and those to validate them on: every tenth day of each city.
+
+    Single hours are too like their neighbours to tell much. Neither side is ever empty: the days are counted so
+    that the first is grown on, and the last row is held back as well.
+    """
+    place, phase = F.struct("slot", "city_name"), F.expr("pmod(floor(slot / 24) + pmod(xxhash64(city_name), 10), 10)")
+    *ends, first_phase = examples.agg(F.min(place), F.max(place), F.min_by(phase, place)).first()
+    is_first, is_last = ((F.col("slot") == slot) & (F.col("city_name") == city) for slot, city in ends)
+    is_held_back = (phase == (first_phase + 5) % 10) | is_last
+    return examples.where(~is_held_back | is_first), examples.where(is_held_back)
+
+
+def _fit_boosting(estimator: GBTRegressor, examples: DataFrame) -> GBTRegressionModel:
+    """The trees up to the round with the lowest held-back error.
+
+    MLlib stops at the first round that gains nothing and cannot resume a fit. So a short fit comes first, and all
+    rounds are run if its error was still falling.
+    """
+    growing, held_back = hold_back(examples)
+    for rounds in sorted({min(_FIRST_ROUNDS, estimator.getMaxIter()), estimator.getMaxIter()}):
+        model = estimator.fit(growing, {estimator.maxIter: rounds})
+        best = int(np.argmin(list(model.evaluateEachIteration(held_back, "squared")))) + 1
+        if best + PATIENCE <= rounds:
+            break
+    return _with_trees(model, range(best))
+
+
+def training_examples(rows: DataFrame, trial: Trial) -> DataFrame:
+    """A trial's train rows as MLlib reads them, placed and ordered by nothing but their own number and values.
+
+    Bootstrap draws follow the rows' order, so the same rows give the same model on any cluster, also where a
+    partition is recomputed after an executor was lost. Rows of similar AQI tend to reach the same nodes, so that
+    order suits the CPU cache too. Every task ships a histogram of every node, hence few tasks for a small fit.
+    """
+    tasks = max(math.isqrt(trial.n_train // _ROWS_OF_ONE_TASK), trial.n_train // _MAX_ROWS_PER_TASK) + 1
+    train = rows.where(trial.is_train).repartition(tasks, "city_name", "slot")
+    train = _vectors(train.sortWithinPartitions("aqi", "city_name", "slot"), trial)
+    return train.selectExpr("features", f"{trial.label_value} AS label", "city_name", "slot")
+
+
+def fit(estimator: Estimator, rows: DataFrame, trial: Trial) -> Transformer:
+    """Fit an MLlib regressor on a trial's train rows."""
     # MLlib scans its input several times before it starts on the trees.
-    examples = _vectors(train, trial).selectExpr("features", f"{trial.label_value} AS label", "held_back").persist()
+    examples = training_examples(rows, trial).persist()
     try:
+        if isinstance(estimator, RandomForestRegressor):
+            return _fit_forest(estimator, examples)
+        if isinstance(estimator, GBTRegressor):
+            return _fit_boosting(estimator, examples)
         return estimator.fit(examples)
     finally:
         examples.unpersist()
@@ -107,7 +150,7 @@ def mllib_model(make_estimator: Callable[[], Estimator]) -> Model:
         # Predictions are written fit by fit, so that no later task has to carry all the fitted models.
         def run(number: int) -> str:
             trial, path = trials[number], (folder / str(number)).path
-            predict(fit(make_estimator(), rows, trial, len(trials)), rows, trial, number).write.parquet(path)
+            predict(fit(make_estimator(), rows, trial), rows, trial, number).write.parquet(path)
             return path
 
         paths = in_parallel(rows.sparkSession, run, sorted(range(len(trials)), key=lambda n: -trials[n].n_train))
@@ -151,7 +194,7 @@ def fit_node_tables(make_estimator: Callable[[], Estimator], rows: DataFrame, tr
     spark = rows.sparkSession
 
     def nodes_of(trial: Trial) -> DataFrame:
-        nodes = node_table(spark, fit(make_estimator(), rows, trial, len(trials)), trial.features)
+        nodes = node_table(spark, fit(make_estimator(), rows, trial), trial.features)
         return nodes.withColumn("horizon_hours", F.lit(trial.horizon))
 
     none = empty_frame(spark, TREE_NODE).withColumn("horizon_hours", F.lit(0))

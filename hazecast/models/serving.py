@@ -25,14 +25,14 @@ _ROWS_PER_SHARD = 100_000
 
 
 class Forests:
-    """One forest per horizon, given as a node table with a ``horizon_hours`` column.
+    """Several forests in one node table. The whole-number column ``by`` says which one a node, or a row, belongs to.
 
     Up to ``node_limit`` nodes are broadcast and the rows stay where they are. Larger forests are cut
     into slices of about that size, which meet the rows in a shuffle.
     """
 
-    def __init__(self, nodes: DataFrame, node_limit: int = BROADCAST_NODES):
-        self._nodes = nodes
+    def __init__(self, nodes: DataFrame, node_limit: int = BROADCAST_NODES, by: str = "horizon_hours"):
+        self._nodes, self._by = nodes, by
         self._slices = -(-nodes.count() // node_limit)
         self._shared = nodes.sparkSession.sparkContext.broadcast(nodes.toArrow()) if self._slices <= 1 else None
 
@@ -41,22 +41,22 @@ class Forests:
         return self._apply(rows, keep, leaf_sums, ["predicted_aqi"])
 
     def explain(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """For rows whose horizon has a forest: ``base_value``, ``predicted_aqi`` and ``shap_<feature>``."""
+        """For rows that have a forest: ``base_value``, ``predicted_aqi`` and ``shap_<feature>``."""
         explained = self._apply(rows, keep, shapley_sums, ["base_value", "predicted_aqi", *ATTRIBUTIONS])
         return explained.where("base_value IS NOT NULL")
 
     def _apply(self, rows: DataFrame, keep: Sequence[str], kernel: _Kernel, outputs: Sequence[str]) -> DataFrame:
-        sums = ["n_trees", *outputs]
-        inputs = rows.select(*dict.fromkeys([*keep, "horizon_hours", *FEATURES]))
+        sums, by = ["n_trees", *outputs], self._by
+        inputs = rows.select(*dict.fromkeys([*keep, by, *FEATURES]))
         schema = StructType([*[inputs.schema[name] for name in keep], *[StructField(s, DoubleType()) for s in sums]])
         arrow_schema = to_arrow_schema(schema)
 
         def evaluate(batch: pa.Table, nodes: pa.Table) -> pa.Table:
-            columns, horizons = column_matrix(batch, FEATURES), batch["horizon_hours"].to_numpy()
+            columns, forests = column_matrix(batch, FEATURES), batch[by].to_numpy()
             totals = np.zeros((len(sums), batch.num_rows))
-            for horizon in np.unique(horizons):
-                trees = link_trees(nodes.filter(pc.equal(nodes["horizon_hours"], horizon)), FEATURES)
-                chosen = horizons == horizon
+            for forest in np.unique(forests):
+                trees = link_trees(nodes.filter(pc.equal(nodes[by], forest)), FEATURES)
+                chosen = forests == forest
                 totals[0, chosen] = len(trees.roots)
                 totals[1:, chosen] = kernel(trees, columns.compress(chosen, axis=1))
             return pa.table([*batch.select(keep).columns, *totals], schema=arrow_schema)

@@ -83,6 +83,11 @@ class SupervisedSet:
     def cuts(self) -> list[Cut]:
         return pooled_cuts(self.rows, {horizon: target_column(horizon) for horizon in self.horizons})
 
+    @cached_property
+    def example(self) -> str | None:
+        """The features of one row as JSON, to register with a model."""
+        return next((row[0] for row in self.rows.select(F.to_json(F.struct(*FEATURES))).take(1)), None)
+
     def split(self, horizon: int) -> DataFrame:
         """One horizon's training frame, with the ``split`` of each row."""
         test_slot = next((cut.test_slot for cut in self.cuts if cut.horizon == horizon), 0)

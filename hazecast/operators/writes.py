@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions import clock
-from hazecast.operators.ordering import with_change_from_preceding_row
-from hazecast.schema import FEATURE_TABLE_COLUMNS, KEY, READINGS, WHOLE_NUMBERS
+from hazecast.operators.ordering import change_rate, with_change_from_preceding_row, with_shifted
+from hazecast.schema import FEATURE_TABLE_COLUMNS, KEY, READINGS, REPAIRED_FEATURES, WHOLE_NUMBERS
 
 _LONG_LIMIT = f"{float(2**63)!r}D"
 
@@ -41,3 +41,17 @@ def enforce_schema(writes: DataFrame, strict: bool = False) -> DataFrame:
 def upgrade_rows(legacy: DataFrame) -> DataFrame:
     """Version 1 rows with the calendar columns and the change rate that version 2 adds."""
     return with_change_from_preceding_row(legacy).withColumns(clock.calendar_parts()).select(*FEATURE_TABLE_COLUMNS)
+
+
+def repaired_rows(features: DataFrame) -> DataFrame:
+    """One row per city and hour, the latest stored within it, moved onto the hour so that it reaches training.
+
+    Calendar columns and change rates are recomputed. ``source_at`` is the row's original time, and ``n_merged``
+    counts the hour's rows.
+    """
+    moved = features.withColumns({"source_at": F.col("timestamp"), "timestamp": clock.floor_to_hour("timestamp")})
+    latest = F.max_by(F.struct(*moved.drop(*KEY).columns), "source_at")
+    hours = moved.groupBy(*KEY).agg(latest.alias("row"), F.count("*").alias("n_merged"))
+    rows = with_shifted(hours.select(*KEY, "row.*", "n_merged"), "aqi", {"previous_aqi": -1})
+    recomputed = {**clock.calendar_parts(), "aqi_change_rate": change_rate(F.col("previous_aqi"))}
+    return rows.withColumns(recomputed).select(*REPAIRED_FEATURES.names)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions import clock, stats
-from hazecast.models.ensembles import gradient_boosting, random_forest
+from hazecast.models.changes import ModelSettings
 from hazecast.models.ridge import ridge
 from hazecast.models.trials import (
     Model,
@@ -34,11 +34,7 @@ TRAILING_MONTHS = (3, 6, 12, 24, 48)
 TRAINING_SHARES = (("oldest", 25), ("oldest", 50), ("oldest", 75), ("oldest", 100), ("newest", 10))
 
 RIDGE_AND_BASELINE: Mapping[str, Model] = {"Ridge": ridge, "Persistence": persistence}
-ALL_MODELS: Mapping[str, Model] = {
-    **RIDGE_AND_BASELINE,
-    "RandomForest": random_forest,
-    "GradientBoosting": gradient_boosting,
-}
+ALL_MODELS: Mapping[str, Model] = ModelSettings().models()
 
 
 def _without(group: Sequence[str]) -> tuple[str, ...]:
@@ -97,12 +93,16 @@ def walk_forward(
 
 
 def walk_forward_bakeoff(
-    data: SupervisedSet, models: Mapping[str, Model] = ALL_MODELS, blended: str = "GradientBoosting", folds: int = FOLDS
+    data: SupervisedSet,
+    models: Mapping[str, Model] = ALL_MODELS,
+    blended: str = "GradientBoosting",
+    weight: float = evaluation.BLEND_WEIGHT,
+    folds: int = FOLDS,
 ) -> DataFrame:
     """Scores over all monthly folds together, for each model and for a blend of one of them with persistence."""
     trials = monthly_folds(data, folds)
     predictions = run_models(data.rows, trials, models)
-    predictions["Blend"] = predictions[blended].withColumn("predicted_aqi", F.expr(evaluation.blend(current="aqi")))
+    predictions["Blend"] = predictions[blended].withColumn("predicted_aqi", F.expr(evaluation.blend(weight, "aqi")))
     return (
         describe_trials(stack_models(predictions), trials)
         .groupBy("horizon_hours", "model")

@@ -47,6 +47,7 @@ def candidate_scores(split_rows: DataFrame, candidates: Mapping[str, per_city.Ca
     """Per city with train rows, the test scores of each user-supplied forecasting function."""
     return (
         per_city.city_candidates(split_rows, candidates)
+        .where("NOT is_fallback")
         .groupBy(*SERIES, "candidate", "n_train")
         .agg(F.count("*").alias("n_test"), *stats.regression_scores(LEVEL, "predicted_aqi"))
     )

@@ -57,17 +57,20 @@ def run_backfill(
     return written
 
 
-def previous_hours(pollution_archive: DataFrame) -> DataFrame:
-    """The previous-hour index of an archive of raw responses."""
-    return live.previous_hour_index(payloads.usable(payloads.pollution_history(pollution_archive)))
+def previous_hours(pollution_archive: DataFrame, polls: DataFrame | None = None) -> DataFrame:
+    """The previous-hour index of an archive of raw responses, whole or for the days of some valid ``polls``."""
+    return live.previous_hour_index(payloads.usable(payloads.pollution_history(pollution_archive)), polls)
 
 
-def store_polls(valid: DataFrame, index: DataFrame, table: FeatureTable) -> DataFrame:
-    """Upsert screened polls, with change rates from the previous-hour ``index``; returns the rows as stored."""
-    # The polls span hours and the archive years, so most of the index need not enter the join.
-    first, last = valid.agg(F.min(F.unix_seconds("timestamp")), F.max(F.unix_seconds("timestamp"))).first()
-    span = [F.timestamp_seconds(F.lit(seconds).cast("long")) for seconds in (first, last)]
-    return table.upsert_polled(live.hourly_rows(valid, index.where(F.col("timestamp").between(*span))))
+def screen_readings(pollution_archive: DataFrame, quarantine: Quarantine, workspace: Folder) -> DataFrame:
+    """The archive's usable readings, for the hourly job.
+
+    The collector's own failed lookups of the previous hour are quarantined, since each one quietly turns
+    a change rate into 0. The archive's other responses are the backfill's to quarantine.
+    """
+    entries = payloads.pollution_history(pollution_archive)
+    lookups = screen(entries.where("request_id IS NULL"), "pollution_lookups", quarantine, workspace)
+    return lookups.unionByName(payloads.usable(entries.where("request_id IS NOT NULL")))
 
 
 def run_hourly_ingest(
@@ -75,18 +78,16 @@ def run_hourly_ingest(
 ) -> DataFrame:
     """Score landed polls and upsert them into ``table``, creating it if need be; returns the rows as stored.
 
-    The collector's own failed lookups of the previous hour are quarantined too, since each one quietly
-    turns a change rate into 0. The archive's other responses are the backfill's to quarantine.
+    This parses all that it is given. To run every hour on growing folders, use ``hazecast.streaming.features``,
+    which keeps the previous hours in a table and parses only new files.
     """
-    entries = payloads.pollution_history(pollution_archive)
     with temporary_folder(polls.sparkSession, "hourly") as workspace:
-        valid, lookups = side_by_side(
+        valid, readings = side_by_side(
             polls.sparkSession,
             lambda: screen_polls(polls, quarantine, workspace),
-            lambda: screen(entries.where("request_id IS NULL"), "pollution_lookups", quarantine, workspace),
+            lambda: screen_readings(pollution_archive, quarantine, workspace),
         )
-        readings = lookups.unionByName(payloads.usable(entries.where("request_id IS NOT NULL")))
-        return store_polls(valid, live.previous_hour_index(readings), table)
+        return table.upsert_polled(live.hourly_rows(valid, live.previous_hour_index(readings, valid)))
 
 
 def accept_writes(pending: DataFrame, quarantine: Quarantine, strict: bool = False) -> DataFrame:
@@ -107,3 +108,11 @@ def run_upgrade(legacy: DataFrame, target: FeatureTable) -> DataFrame:
     """Write version 1 rows as the version 2 table ``target``, which must not exist yet, and read that back."""
     target.create(writes.upgrade_rows(legacy))
     return target.read()
+
+
+def run_repair(features: DataFrame, target: FeatureTable) -> DataFrame:
+    """Repair ``features`` into ``target``, a table of the repaired version; returns the rows as stored."""
+    written = target.upsert(writes.repaired_rows(features))
+    moved, displaced = written.selectExpr("count_if(source_at != timestamp)", "zeroifnull(sum(n_merged - 1))").first()
+    log.info("Repair moved %d rows onto their hour and displaced %d others", moved, displaced)
+    return written

@@ -1,12 +1,15 @@
-"""The jobs that write report tables. Each returns its reports by name, as stored under ``report_dir``."""
+"""The jobs that write report tables. Each returns what it has written, as stored."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.operators import correlation, distribution, evaluation, live, quality
+from hazecast.models.audit import audit_served_models
+from hazecast.models.trials import supervised_set
+from hazecast.operators import alerts, correlation, distribution, evaluation, live, quality
 from hazecast.parallel import in_parallel
 from hazecast.plans.ingest import previous_hours
+from hazecast.schema import HORIZONS
 from hazecast.sources.registry import stale_retrains
 from hazecast.sources.scratch import staged
 from hazecast.sources.tables import Table
@@ -37,7 +40,8 @@ def run_monitoring(
 ) -> dict[str, DataFrame]:
     """Look for the failures that raise no error: rows that never arrive, never get a label or never change."""
     with staged(live.check_polls(polls), "polls") as checked:
-        polled = live.hourly_rows(live.valid_polls(checked), previous_hours(pollution_archive))
+        valid = live.valid_polls(checked)
+        polled = live.hourly_rows(valid, previous_hours(pollution_archive, valid))
         reports = {
             "ingest_freshness": quality.ingest_freshness(checked, features),
             "feature_skew": quality.feature_skew(features, polled),
@@ -57,5 +61,14 @@ def run_evaluation(forecast_log: DataFrame, features: DataFrame, report_dir: str
             "error_drift": evaluation.error_drift(scored),
             "blend_fixed": evaluation.blend_fixed(scored),
             "blend_validation": evaluation.blend_validation(scored),
+            "alert_verification": alerts.verify_alerts(scored),
         }
         return _write_all(features.sparkSession, reports, report_dir)
+
+
+def run_audit(
+    features: DataFrame, registry_entries: DataFrame, output: Table, horizons: Sequence[int] = HORIZONS
+) -> DataFrame:
+    """Replay every registered forest over the hours that it served, and write how it did."""
+    with supervised_set(features, horizons) as data:
+        return output.write(audit_served_models(data, registry_entries))

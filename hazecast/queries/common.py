@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.sources.inputs import read_table
+from hazecast.operators import live
+from hazecast.sources.inputs import read_responses, read_table
+from hazecast.sources.scratch import stage
 from hazecast.sources.warehouse import Warehouse
 
 _DUST = 1e-9
@@ -12,6 +14,11 @@ def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "hourly_features")
 
 
+def valid_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's valid polls, parsed once."""
+    return stage(live.valid_polls(live.check_polls(read_responses(spark, data_dir, "live_polls"))), "polls")
+
+
 def warehouse_with_features(spark: SparkSession, data_dir: str) -> Warehouse:
     """A scratch warehouse whose feature table starts as a copy of the folder's."""
     warehouse = Warehouse.scratch(spark)

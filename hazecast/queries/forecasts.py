@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.operators import alerts, evaluation
-from hazecast.plans import forecasting, system
+from hazecast.plans import forecasting, promotion, system
 from hazecast.queries.common import stored_features, warehouse_with_features
 from hazecast.sources.inputs import read_responses, read_table
 from hazecast.sources.scratch import stage
@@ -31,15 +31,36 @@ def forecast_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecasts as a dashboard shows them, with labels, the main pollutant and the models' scores."""
-    entries = read_table(spark, data_dir, "model_versions")
-    return forecasting.dashboard_rows(forecast_latest(spark, data_dir), stored_features(spark, data_dir), entries)
+    entries, output = read_table(spark, data_dir, "model_versions"), Warehouse.scratch(spark).table("dashboard")
+    return forecasting.run_dashboard(stored_features(spark, data_dir), entries, output)
+
+
+def _serve(features: DataFrame, warehouse: Warehouse, name_format: str) -> DataFrame:
+    outputs = warehouse.table("forecasts"), warehouse.table("alerts")
+    return promotion.run_serving(features, warehouse.registry.entries(), name_format, *outputs)
 
 
 def blended_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the boosted change models, then forecast with half of their change."""
-    features = stored_features(spark, data_dir)
-    saved = forecasting.run_blend_training(features, Warehouse.scratch(spark).table("blend_models"))
-    return forecasting.blended_forecast(features, saved)
+    features, warehouse = stored_features(spark, data_dir), Warehouse.scratch(spark)
+    promotion.run_blend_training(features, warehouse.registry)
+    values = ("current_aqi", "predicted_delta", "aqi", "category", "is_fallback")
+    return _serve(features, warehouse, promotion.BLEND_NAME).select("city_name", "horizon_hours", "issued_at", *values)
+
+
+def serve_blend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the blend, then serve it from what was saved: every city's three forecasts and its alert, if any."""
+    features, warehouse = stored_features(spark, data_dir), Warehouse.scratch(spark)
+    promotion.run_blend_training(features, warehouse.registry)
+    return promotion.city_outlook(_serve(features, warehouse, promotion.BLEND_NAME), warehouse.table("alerts").read())
+
+
+def promote_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register each horizon's backtest winner in a copy of the registry; every city's forecasts from those."""
+    features, warehouse = stored_features(spark, data_dir), Warehouse.scratch(spark)
+    warehouse.registry.add(read_table(spark, data_dir, "model_versions"))
+    promotion.run_promotion(features, warehouse.registry, warehouse.table("reports/bakeoff"))
+    return _serve(features, warehouse, promotion.WINNER_NAME).drop("predicted_delta")
 
 
 def payloads_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +112,8 @@ def blend_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def worst_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert that each logged forecast would have raised."""
     return alerts.replay_alerts(evaluation.issued_forecasts(*_log_and_features(spark, data_dir)))
+
+
+def alert_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits, misses and false alarms of the logged forecasts at each severity, and the onsets that they foresaw."""
+    return alerts.verify_alerts(_scored(spark, data_dir))

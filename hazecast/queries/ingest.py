@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.operators import backfill, live
 from hazecast.plans import ingest
-from hazecast.queries.common import warehouse_with_features
+from hazecast.queries.common import stored_features, valid_polls, warehouse_with_features
 from hazecast.sources import payloads
+from hazecast.sources.feature_store import REPAIRED_VERSION
 from hazecast.sources.inputs import read_responses, read_table
 from hazecast.sources.scratch import scratch_folder
 from hazecast.sources.warehouse import Warehouse
@@ -91,8 +92,8 @@ def rejected_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def previous_hour_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every polled city-hour, the AQI an hour earlier according to the archive."""
-    valid = live.valid_polls(live.check_polls(read_responses(spark, data_dir, "live_polls")))
-    return live.previous_hour_aqi(valid, ingest.previous_hours(read_responses(spark, data_dir, "pollution_archive")))
+    valid, archive = valid_polls(spark, data_dir), read_responses(spark, data_dir, "pollution_archive")
+    return live.previous_hour_aqi(valid, ingest.previous_hours(archive, valid))
 
 
 def hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,3 +119,8 @@ def upsert_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy feature table, written as version 2 and read back."""
     return ingest.run_upgrade(read_table(spark, data_dir, "legacy_features"), Warehouse.scratch(spark).features(2))
+
+
+def repair_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table with every row on its hour and one row per hour, written as a new version and read back."""
+    return ingest.run_repair(stored_features(spark, data_dir), Warehouse.scratch(spark).features(REPAIRED_VERSION))

@@ -10,7 +10,7 @@ from hazecast.models.trials import Model, supervised_set
 from hazecast.operators.features import LEVEL, training_frame
 from hazecast.operators.grid import continuous_series
 from hazecast.operators.splits import purged_split
-from hazecast.plans import city_trials, training
+from hazecast.plans import city_trials, reports, training
 from hazecast.queries.common import stored_features, without_dust
 from hazecast.schema import DEFAULT_HORIZON, HORIZONS, KEY
 from hazecast.sources import registry
@@ -19,6 +19,7 @@ from hazecast.sources.scratch import stage
 from hazecast.sources.warehouse import Warehouse
 
 _PREDICTION = (*KEY, LEVEL, "predicted_aqi")
+_CANDIDATES = {"train_mean": per_city.train_mean, "hour_median": per_city.hour_median}
 
 
 def _pooled_predictions(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
@@ -76,8 +77,13 @@ def arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-city scores of two plain functions plugged in as candidates."""
-    candidates = {"train_mean": per_city.train_mean, "hour_median": per_city.hour_median}
-    return city_trials.candidate_scores(_city_splits(spark, data_dir), candidates)
+    return city_trials.candidate_scores(_city_splits(spark, data_dir), _CANDIDATES)
+
+
+def candidate_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the leaderboard job: the same two functions ranked with ridge and persistence over all cities."""
+    output = Warehouse.scratch(spark).table("reports/leaderboard")
+    return training.run_leaderboard(stored_features(spark, data_dir), output, ["Ridge", "Persistence"], _CANDIDATES)
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +113,12 @@ def stale_retrains(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.stale_retrains(read_table(spark, data_dir, "model_versions"))
 
 
+def audit_served_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the audit job: every registered forest's real error while it was served, beside its registered score."""
+    entries, output = read_table(spark, data_dir, "model_versions"), Warehouse.scratch(spark).table("reports/audit")
+    return reports.run_audit(stored_features(spark, data_dir), entries, output)
+
+
 def explain_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the explanation job: fit the 72-hour forest and rank its features."""
     output = Warehouse.scratch(spark).table("reports/feature_importance")

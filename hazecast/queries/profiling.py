@@ -7,7 +7,7 @@ from hazecast.operators.features import training_frame
 from hazecast.operators.splits import purged_split
 from hazecast.plans.ingest import previous_hours
 from hazecast.plans.reports import run_profile
-from hazecast.queries.common import stored_features, without_dust
+from hazecast.queries.common import stored_features, valid_polls, without_dust
 from hazecast.schema import KEY
 from hazecast.sources import payloads
 from hazecast.sources.inputs import read_responses
@@ -93,8 +93,8 @@ def duplicate_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature in the stored history beside the same feature in rows built from live polls."""
-    valid = live.valid_polls(live.check_polls(read_responses(spark, data_dir, "live_polls")))
-    rows = live.hourly_rows(valid, previous_hours(read_responses(spark, data_dir, "pollution_archive")))
+    valid = valid_polls(spark, data_dir)
+    rows = live.hourly_rows(valid, previous_hours(read_responses(spark, data_dir, "pollution_archive"), valid))
     return quality.feature_skew(stored_features(spark, data_dir), rows)
 
 

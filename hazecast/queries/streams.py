@@ -1,14 +1,10 @@
 """Queries that replay the folder's polls through a streaming job and return the table it leaves."""
 
-from contextlib import AbstractContextManager
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.plans.forecasting import Forecaster
-from hazecast.plans.ingest import previous_hours
 from hazecast.queries.common import warehouse_with_features
-from hazecast.sources.inputs import read_responses, read_table, table_path
-from hazecast.sources.scratch import staged
+from hazecast.sources.inputs import read_table, table_path
 from hazecast.sources.warehouse import Warehouse
 from hazecast.streaming import features, hours
 from hazecast.streaming.polls import drain, read_poll_stream
@@ -18,17 +14,12 @@ def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_poll_stream(spark, table_path(data_dir, "live_polls"))
 
 
-def _archive_index(spark: SparkSession, data_dir: str) -> AbstractContextManager[DataFrame]:
-    """The archive is parsed once, not once per micro-batch."""
-    return staged(previous_hours(read_responses(spark, data_dir, "pollution_archive")), "previous-hours")
-
-
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table that the streamed polls build from nothing."""
     warehouse = Warehouse.scratch(spark)
-    with _archive_index(spark, data_dir) as index:
-        job = features.ingest(_polls(spark, data_dir), index, warehouse.features(), warehouse.quarantine)
-        drain(job, warehouse.path("checkpoints/ingest"))
+    index = features.update_previous_hours(warehouse, table_path(data_dir, "pollution_archive"))
+    job = features.ingest(_polls(spark, data_dir), index, warehouse.features(), warehouse.quarantine)
+    drain(job, warehouse.path("checkpoints/ingest"))
     return warehouse.features().read()
 
 
@@ -53,9 +44,9 @@ def stream_forecast_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = warehouse_with_features(spark, data_dir)
     forecaster = Forecaster(read_table(spark, data_dir, "model_versions"))
     forecasts = features.forecasts_table(spark, warehouse.path("live_forecasts"))
-    with _archive_index(spark, data_dir) as index:
-        job = features.ingest_and_forecast(
-            _polls(spark, data_dir), index, warehouse.features(), warehouse.quarantine, forecaster, forecasts
-        )
-        drain(job, warehouse.path("checkpoints/live_forecasts"))
+    index = features.update_previous_hours(warehouse, table_path(data_dir, "pollution_archive"))
+    job = features.ingest_and_forecast(
+        _polls(spark, data_dir), index, warehouse.features(), warehouse.quarantine, forecaster, forecasts
+    )
+    drain(job, warehouse.path("checkpoints/live_forecasts"))
     return forecasts.read()

@@ -44,6 +44,8 @@ HOURLY_FEATURES = _struct(**_feature_types(LongType()))
 
 LEGACY_FEATURES = StructType([field for field in HOURLY_FEATURES if field.name not in (*CALENDAR, "aqi_change_rate")])
 
+REPAIRED_FEATURES = _struct(**_feature_types(LongType()), source_at=TimestampType(), n_merged=LongType())
+
 FEATURE_WRITES = _struct(write_id=LongType(), written_at=TimestampType(), **_feature_types(DoubleType()))
 
 LIVE_POLLS = _struct(

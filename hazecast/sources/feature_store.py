@@ -8,33 +8,40 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from hazecast.functions import clock
 from hazecast.operators.dedupe import keep_last
-from hazecast.schema import HOURLY_FEATURES, KEY, LEGACY_FEATURES
+from hazecast.schema import HOURLY_FEATURES, KEY, LEGACY_FEATURES, REPAIRED_FEATURES
 from hazecast.sources.tables import KeyedTable, stored_parts
 
-VERSIONS = {1: LEGACY_FEATURES, 2: HOURLY_FEATURES}
-CURRENT_VERSION = max(VERSIONS)
+VERSIONS = {1: LEGACY_FEATURES, 2: HOURLY_FEATURES, 3: REPAIRED_FEATURES}
+# Writers add to the current version. The repaired one is derived from it, for training and forecasting to read.
+CURRENT_VERSION, REPAIRED_VERSION = 2, 3
 
 # How much of an ISO date names the period that it lies in.
 PERIOD_WIDTH = {"year": 4, "month": 7, "day": 10}
+DEFAULT_PERIOD = "day"
 
 
-def period_of(time: str = "timestamp", period: str = "month") -> Column:
+def period_of(time: str = "timestamp", period: str = DEFAULT_PERIOD) -> Column:
     """Name of the UTC year, month or day that holds ``time``; names sort in time order."""
     return F.substring(clock.utc_date(time).cast("string"), 1, PERIOD_WIDTH[period])
 
 
+def stored_period(spark: SparkSession, path: str) -> str | None:
+    """The period that the table at ``path`` is divided by, if it has rows."""
+    widths = {len(part) for part in stored_parts(spark, path)}
+    return next((name for name, width in PERIOD_WIDTH.items() if width in widths), None)
+
+
 class FeatureTable:
     """One version of the feature table under ``root``.
 
     Args:
-        period: The unit that an upsert rewrites: ``year``, ``month`` or, for very many cities, ``day``.
+        period: The unit that an upsert rewrites: ``day`` suits hourly writers, ``month`` or ``year`` bulk loads.
             A table that already has rows keeps the period it was made with.
     """
 
-    def __init__(self, spark: SparkSession, root: str, version: int = CURRENT_VERSION, period: str = "month"):
+    def __init__(self, spark: SparkSession, root: str, version: int = CURRENT_VERSION, period: str = DEFAULT_PERIOD):
         path = f"{root}/v{version}"
-        widths = {len(part) for part in stored_parts(spark, path)}
-        self.period = next((name for name, width in PERIOD_WIDTH.items() if width in widths), period)
+        self.period = stored_period(spark, path) or period
         # Rows remember the poll that they came from, so that a replayed older poll cannot replace them.
         stored = StructType([*VERSIONS[version], StructField("poll_id", LongType())])
         self.table = KeyedTable(spark, path, stored, KEY, period_of(period=self.period))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -40,4 +41,19 @@ class Folder:
     def names(self) -> list[str]:
         """Names of the entries directly inside the folder."""
         system, path = self.hadoop()
-        return [status.getPath().getName() for status in system.listStatus(path)]
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
+        # Joined in the JVM, since fetching the entries one by one would take far longer than listing them.
+        joined = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return [entry.rpartition("/")[2] for entry in joined.split("\0") if entry]
+
+    def write_text(self, name: str, text: str) -> None:
+        """Add a small file to the folder."""
+        system, path = (self / name).hadoop()
+        with closing(system.create(path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        system, path = (self / name).hadoop()
+        with closing(system.open(path)) as stream:
+            return stream.readAllBytes().decode()

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from hazecast.operators.dedupe import keep_last
 from hazecast.schema import MODEL_VERSIONS, TREE_NODE
@@ -18,7 +18,13 @@ from hazecast.sources.tables import empty_frame
 FOREST_NAME = "aqi_random_forest_%sh"
 SCORES = ("rmse", "mae", "r2")
 ROW_COUNTS = ("n_train", "n_purged", "n_test", "n_refit")
-REGISTRY = StructType([*MODEL_VERSIONS, *[StructField(name, LongType()) for name in ROW_COUNTS]])
+# What a model of the change in AQI needs beside its trees; see ``hazecast.models.changes``.
+_CHANGE_MODEL = [
+    StructField("kind", StringType()),
+    StructField("coefficients", ArrayType(DoubleType())),
+    *[StructField(name, DoubleType()) for name in ("intercept", "blend_weight", "rmse_persistence")],
+]
+REGISTRY = StructType([*MODEL_VERSIONS, *[StructField(name, LongType()) for name in ROW_COUNTS], *_CHANGE_MODEL])
 
 
 def forest_name(horizon: int) -> str:
@@ -45,12 +51,12 @@ class ModelRegistry:
         name: str,
         nodes: DataFrame,
         features: Sequence[str],
-        details: Mapping[str, str | float | None],
+        details: Mapping[str, object],
     ) -> int:
-        """Register a forest under the next version of ``name`` and return that version.
+        """Register a model under the next version of ``name`` and return that version.
 
         Args:
-            nodes: The forest's node table. Its size is set by the number and depth of the trees.
+            nodes: The model's node table. Its size is set by the number and depth of the trees.
             details: Values for the other registry columns: horizon, scores, description and so on.
         """
         highest = self.entries().agg(F.max("model_id"), F.max(F.when(F.col("name") == name, F.col("version")))).first()
@@ -83,14 +89,21 @@ def stale_retrains(entries: DataFrame) -> DataFrame:
     return flagged.withColumn("stale_streak", since_fresh).drop("position")
 
 
+def entries_by_horizon(entries: DataFrame, name_format: str, horizons: Sequence[int]) -> DataFrame:
+    """The entries named ``name_format % horizon``, with ``horizon_hours`` taken from their names."""
+    horizon = F.coalesce(*[F.when(F.col("name") == name_format % hours, hours) for hours in horizons])
+    return entries.withColumn("horizon_hours", horizon).where("horizon_hours IS NOT NULL")
+
+
+def newest_entries(entries: DataFrame, name_format: str, horizons: Sequence[int]) -> tuple[dict[int, int], DataFrame]:
+    """The highest version of each horizon's model, and those entries."""
+    named = entries_by_horizon(entries, name_format, horizons)
+    versions = dict(named.groupBy("horizon_hours").max("version").collect())
+    newest = [f"horizon_hours = {horizon} AND version = {version}" for horizon, version in versions.items()]
+    return versions, named.where(" OR ".join(newest) or "false")
+
+
 def served_forests(entries: DataFrame, horizons: Sequence[int]) -> tuple[dict[int, int], DataFrame]:
     """The highest version of each horizon's forest, and a table of their nodes by ``horizon_hours``."""
-    horizon_of = {forest_name(horizon): horizon for horizon in horizons}
-    highest = entries.where(F.col("name").isin(*horizon_of)).groupBy("name").max("version").collect()
-    cases = [f"WHEN name = '{name}' AND version = {version} THEN {horizon_of[name]}" for name, version in highest]
-    nodes = (
-        entries.selectExpr(f"CASE {' '.join(cases)} WHEN false THEN 0 END AS horizon_hours", "nodes")
-        .where("horizon_hours IS NOT NULL")
-        .selectExpr("horizon_hours", "inline(nodes)")
-    )
-    return {horizon_of[name]: version for name, version in highest}, nodes
+    versions, newest = newest_entries(entries, FOREST_NAME, horizons)
+    return versions, newest.selectExpr("horizon_hours", "inline(nodes)")

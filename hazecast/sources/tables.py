@@ -7,24 +7,28 @@ folder, which counts only once its marker file exists. A table has one writer at
     <path>/revision=000001/part=2026-01/...
     <path>/revision=000001/part=2026-02/...
     <path>/revision=000002/part=2026-02/...   replaces February and leaves January where it is
+
+Each revision also notes which revision holds each part, so only the newest one is ever opened.
 """
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazecast.sources.folder import Folder
-from hazecast.sources.scratch import staged, write_through
+from hazecast.sources.scratch import HASH_ENTRY_BYTES, staged, write_through
 
 Resolve = Callable[[DataFrame], DataFrame]
 
 BROADCAST_KEY_BYTES = 64 * 2**20
 
 _MARKER = "_COMPLETE"
-_HASH_ENTRY_BYTES = 48
+_PARTS = "_PARTS"
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -43,37 +47,38 @@ class _Revisions:
         self.folder = folder
         names = folder.names() if folder.exists() else []
         self.numbers = sorted(int(name.removeprefix("revision=")) for name in names if name.startswith("revision="))
-        self.complete = [number for number in self.numbers if (self[number] / _MARKER).exists()]
+        self.current = next((number for number in reversed(self.numbers) if (self[number] / _MARKER).exists()), None)
 
     def __getitem__(self, number: int) -> Folder:
         return self.folder / f"revision={number:06d}"
 
     @property
     def newest(self) -> int:
-        if not self.complete:
+        if not self.current:
             raise FileNotFoundError(f"There is no table at {self.folder.path}")
-        return self.complete[-1]
+        return self.current
 
     @contextmanager
     def add(self) -> Iterator[Folder]:
         """The folder for the next revision, which is marked complete when the block succeeds."""
-        revision = self[max(self.numbers, default=0) + 1]
+        number = max(self.numbers, default=0) + 1
+        revision = self[number]
         yield revision
-        if _Revisions(self.folder).complete[-1:] != self.complete[-1:]:
+        revision.write_text(_PARTS, json.dumps(self.parts | dict.fromkeys(self.parts_in(number), number)))
+        if _Revisions(self.folder).current != self.current:
             raise RuntimeError(f"Another job has written to {self.folder.path} in the meantime; run this one again")
         revision.touch(_MARKER)
 
     def part(self, number: int, name: str) -> Folder:
         return self[number] / f"part={name}"
 
-    def parts(self) -> dict[str, list[int]]:
-        """For every part the complete revisions that hold it, oldest first."""
-        holders: dict[str, list[int]] = {}
-        for number in self.complete:
-            for name in self[number].names():
-                if name.startswith("part="):
-                    holders.setdefault(name.removeprefix("part="), []).append(number)
-        return holders
+    def parts_in(self, number: int) -> list[str]:
+        return [name.removeprefix("part=") for name in self[number].names() if name.startswith("part=")]
+
+    @cached_property
+    def parts(self) -> dict[str, int]:
+        """For every part the revision that holds its current rows."""
+        return json.loads(self[self.current].read_text(_PARTS)) if self.current else {}
 
 
 class Table:
@@ -107,26 +112,28 @@ class KeyedTable:
         self.part = part.cast("string")
 
     def exists(self) -> bool:
-        return bool(_Revisions(self.folder).complete)
+        return bool(_Revisions(self.folder).current)
 
     def read(self, wanted: Callable[[str], bool] = lambda part: True) -> DataFrame:
         """The current rows of the wanted parts; the files of other parts are not even listed."""
         return self._read(_Revisions(self.folder), wanted)
 
-    def parts_of(self, rows: DataFrame) -> set[str]:
-        return {row[0] for row in rows.select(self.part).distinct().collect()}
+    def read_parts_of(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the parts that the keys in ``rows`` belong to."""
+        parts = {row[0] for row in rows.select(self.part).distinct().collect()}
+        return self.read(lambda part: part in parts)
 
     def create(self, rows: DataFrame) -> None:
         """Start the table from rows with distinct keys."""
         revisions = _Revisions(self.folder)
-        if revisions.complete:
+        if revisions.current:
             raise FileExistsError(f"There already is a table at {self.folder.path}")
         self._write(revisions, self._by_part(_mark(self._conform(rows), True)))
 
     def create_if_absent(self) -> None:
         """Start an empty table, so that readers find one before the first rows arrive."""
         revisions = _Revisions(self.folder)
-        if not revisions.complete:
+        if not revisions.current:
             with revisions.add() as revision:
                 revision.create()
 
@@ -142,7 +149,7 @@ class KeyedTable:
             The stored rows of the keys that were written.
         """
         revisions, rows = _Revisions(self.folder), _mark(self._conform(rows), True)
-        if revisions.parts():
+        if revisions.parts:
             with staged(rows, "upsert") as changes:
                 revision = self._write(revisions, self._merge(revisions, changes, resolve))
         else:
@@ -157,14 +164,14 @@ class KeyedTable:
         return rows.select(*self.schema.names)
 
     def _read(self, revisions: _Revisions, wanted: Callable[[str], bool]) -> DataFrame:
-        if not revisions.complete:
+        if not revisions.current:
             raise FileNotFoundError(f"There is no table at {self.folder.path}")
-        paths = [revisions.part(holders[-1], part).path for part, holders in revisions.parts().items() if wanted(part)]
+        paths = [revisions.part(number, part).path for part, number in revisions.parts.items() if wanted(part)]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(self.spark, self.schema)
 
     def _merge(self, revisions: _Revisions, changes: DataFrame, resolve: Resolve | None) -> DataFrame:
         """The new content of the parts that ``changes`` touch."""
-        key_bytes = F.sum(F.octet_length(F.concat_ws("", *self.key)) + _HASH_ENTRY_BYTES)
+        key_bytes = F.sum(F.octet_length(F.concat_ws("", *self.key)) + HASH_ENTRY_BYTES)
         touched = dict(changes.groupBy(self.part).agg(key_bytes).collect())
         is_small = sum(touched.values()) <= BROADCAST_KEY_BYTES
         keys = F.broadcast(changes.select(*self.key)) if is_small else changes.select(*self.key)
@@ -190,16 +197,15 @@ class KeyedTable:
 
 def stored_parts(spark: SparkSession, path: str) -> list[str]:
     """Names of the parts that the keyed table at ``path`` holds, if there is one."""
-    return sorted(_Revisions(Folder(spark, path)).parts())
+    return sorted(_Revisions(Folder(spark, path)).parts)
 
 
 def superseded(spark: SparkSession, path: str) -> list[str]:
     """The folders of a table that no new reader needs. They are left for a retention job to remove."""
     revisions = _Revisions(Folder(spark, path))
-    parts = revisions.parts()
-    in_use = {holders[-1] for holders in parts.values()}
+    in_use = sorted(set(revisions.parts.values()))
     whole = [revisions[number] for number in revisions.numbers if number < revisions.newest and number not in in_use]
-    single = [revisions.part(n, part) for part, holders in parts.items() for n in holders[:-1] if n in in_use]
+    single = [revisions.part(n, part) for n in in_use for part in revisions.parts_in(n) if revisions.parts[part] != n]
     return [folder.path for folder in whole + single]
 
 

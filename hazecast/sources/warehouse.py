@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from hazecast.sources.feature_store import CURRENT_VERSION, FeatureTable
+from hazecast.sources.feature_store import CURRENT_VERSION, DEFAULT_PERIOD, FeatureTable
 from hazecast.sources.registry import ModelRegistry
 from hazecast.sources.scratch import scratch_folder
 from hazecast.sources.tables import Quarantine, Table
@@ -24,14 +24,14 @@ class Warehouse:
 
     spark: SparkSession
     root: str
-    period: str = "month"
+    period: str = DEFAULT_PERIOD
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse that lasts until the application ends, for trying a job out."""
+        """An empty warehouse that lasts until the application ends, for trying a job out on a bulk load."""
         root = scratch_folder(spark, "warehouse").path
         log.info("Scratch warehouse at %s", root)
-        return cls(spark, root)
+        return cls(spark, root, "month")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

@@ -7,37 +7,72 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from hazecast.functions import clock
+from hazecast.operators import live
 from hazecast.operators.alerts import with_alert_flag
+from hazecast.operators.backfill import ARRIVAL
+from hazecast.operators.dedupe import keep_first
 from hazecast.operators.features import INFLUENCE_HOURS
 from hazecast.plans.forecasting import Forecaster
-from hazecast.plans.ingest import store_polls
-from hazecast.schema import SERIES
-from hazecast.sources.feature_store import FeatureTable
-from hazecast.sources.scratch import staged
+from hazecast.plans.ingest import screen_readings
+from hazecast.schema import ARCHIVE, KEY, SERIES
+from hazecast.sources.feature_store import DEFAULT_PERIOD, FeatureTable, period_of, stored_period
+from hazecast.sources.scratch import staged, temporary_folder
 from hazecast.sources.tables import KeyedTable, Quarantine
-from hazecast.streaming.polls import for_valid_polls
+from hazecast.sources.warehouse import Warehouse
+from hazecast.streaming.polls import drain, for_valid_polls, read_file_stream
 
+_PREVIOUS_HOURS = "city_name string, timestamp timestamp, fetch_id bigint, entry_no int, previous_aqi bigint"
 _FORECASTS = """city_name string, issued_at timestamp, horizon_hours int, aqi bigint, category string, severity string,
                 color string, model_version bigint, is_fallback boolean, is_alert boolean"""
 _FORECAST_PARTS = 8
 
 
+def previous_hours_table(spark: SparkSession, path: str, period: str = DEFAULT_PERIOD) -> KeyedTable:
+    part = period_of(period=stored_period(spark, path) or period)
+    return KeyedTable(spark, path, StructType.fromDDL(_PREVIOUS_HOURS), KEY, part)
+
+
 def forecasts_table(spark: SparkSession, path: str) -> KeyedTable:
     part = F.pmod(F.xxhash64(*SERIES), _FORECAST_PARTS)
     return KeyedTable(spark, path, StructType.fromDDL(_FORECASTS), [*SERIES, "horizon_hours"], part)
 
 
+def index_archive(responses: DataFrame, previous_hours: KeyedTable, quarantine: Quarantine) -> DataStreamWriter:
+    """Keep a ``previous_hours_table`` up to date with a stream of pollution responses, parsing each of them once."""
+    previous_hours.create_if_absent()
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        with temporary_folder(responses.sparkSession, f"responses-{batch_id}") as workspace:
+            index = live.previous_hour_index(screen_readings(batch, quarantine, workspace))
+            previous_hours.upsert(index, lambda rivals: keep_first(rivals, KEY, ARRIVAL))
+
+    return responses.writeStream.foreachBatch(merge)
+
+
+def update_previous_hours(warehouse: Warehouse, archive_path: str) -> KeyedTable:
+    """The warehouse's table of previous hours, after taking in the responses that have landed since the last call."""
+    table = previous_hours_table(warehouse.spark, warehouse.path("previous_hours"), warehouse.period)
+    responses = read_file_stream(warehouse.spark, archive_path, ARCHIVE)
+    drain(index_archive(responses, table, warehouse.quarantine), warehouse.path("checkpoints/previous_hours"))
+    return table
+
+
+def _store(valid: DataFrame, previous_hours: KeyedTable, table: FeatureTable) -> DataFrame:
+    return table.upsert_polled(live.hourly_rows(valid, previous_hours.read_parts_of(valid)))
+
+
 def ingest(
-    polls: DataFrame, previous_hours: DataFrame, table: FeatureTable, quarantine: Quarantine
+    polls: DataFrame, previous_hours: KeyedTable, table: FeatureTable, quarantine: Quarantine
 ) -> DataStreamWriter:
-    """The hourly ingest job, run on every micro-batch. ``previous_hours`` is the archive's previous-hour index."""
+    """The hourly ingest job, run on every micro-batch. It reads only the polled days of ``previous_hours``."""
     table.create_if_absent()
-    return for_valid_polls(polls, lambda valid: store_polls(valid, previous_hours, table), quarantine)
+    return for_valid_polls(polls, lambda valid: _store(valid, previous_hours, table), quarantine)
 
 
 def ingest_and_forecast(
     polls: DataFrame,
-    previous_hours: DataFrame,
+    previous_hours: KeyedTable,
     table: FeatureTable,
     quarantine: Quarantine,
     forecaster: Forecaster,
@@ -51,14 +86,19 @@ def ingest_and_forecast(
     forecasts.create_if_absent()
 
     def refresh(valid: DataFrame) -> None:
-        cities = store_polls(valid, previous_hours, table).groupBy(*SERIES).agg(F.max("timestamp").alias("newest"))
+        # A city's forecast is issued no earlier than its newest poll or its last forecast, so a late poll
+        # does not widen the history to read.
+        issued = forecasts.read().where("horizon_hours = 0").select(*SERIES, "issued_at")
+        written = _store(valid, previous_hours, table).join(issued, list(SERIES), "left")
+        cities = written.groupBy(*SERIES).agg(F.max(F.greatest("timestamp", "issued_at")).alias("newest"))
         with staged(cities, "cities") as polled:
-            # A city's forecast is issued no earlier than its newest poll, which bounds the history to read.
             [earliest] = polled.agg(F.unix_seconds(F.min("newest"))).first()
             if earliest is None:
                 return
             since = datetime.datetime.fromtimestamp(earliest, datetime.UTC) - datetime.timedelta(hours=INFLUENCE_HOURS)
-            with forecaster.forecast(table.read(since).join(polled, list(SERIES), "left_semi")) as rows:
+            history = table.read(since).join(polled, list(SERIES))
+            history = history.where(F.col("timestamp") >= clock.add_hours("newest", -INFLUENCE_HOURS))
+            with forecaster.forecast(history) as rows:
                 forecasts.upsert(with_alert_flag(rows))
 
     return for_valid_polls(polls, refresh, quarantine)

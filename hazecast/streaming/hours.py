@@ -48,7 +48,7 @@ def hourly_readings(polls: DataFrame, table: KeyedTable) -> DataStreamWriter:
     return for_valid_polls(polls, merge)
 
 
-def recent_readings(polls: DataFrame, lateness: str = "2 days") -> DataFrame:
+def recent_readings(polls: DataFrame, lateness: str) -> DataFrame:
     """Each city-hour's last reading as a stream in update mode, for sinks that cannot wait for a table merge.
 
     The state lives in the executors and is released by a watermark, so a poll that comes more than
@@ -75,8 +75,7 @@ def hourly_changes(polls: DataFrame, table: KeyedTable) -> DataStreamWriter:
     def merge(valid: DataFrame) -> None:
         with staged(with_aqi(valid).groupBy(*KEY).agg(*_of_last_poll("aqi")), "polled-hours") as polled:
             around = _hours_around(polled)
-            days = table.parts_of(around)
-            known = polled.unionByName(table.read(lambda day: day in days).select(*polled.columns))
+            known = polled.unionByName(table.read_parts_of(around).select(*polled.columns))
             hours = known.join(around, list(KEY)).groupBy(*KEY, "is_affected").agg(*_of_last_poll("aqi"))
             changes = with_shifted(hours, "aqi", {"previous_aqi": -1}).where("is_affected").drop("is_affected")
             table.upsert(changes.withColumn("aqi_change_rate", change_rate(F.col("previous_aqi"))))

@@ -3,6 +3,7 @@ import logging
 import pytest
 
 from hazecast.cli import main
+from tests.builders import cyclic_series, write_folder
 from tests.compare import assert_same_table, sql_result
 
 
@@ -46,7 +47,10 @@ def test_training_frame_takes_horizon_and_label_and_reports_dropped_hours(wareho
     ("job", "reports"),
     [
         ("monitor", ["ingest_freshness", "feature_skew", "alignment_audit", "stuck_stretches", "stale_retrains"]),
-        ("evaluate", ["regression_metrics", "best_model_per_horizon", "error_drift", "blend_fixed"]),
+        (
+            "evaluate",
+            ["regression_metrics", "best_model_per_horizon", "error_drift", "blend_fixed", "alert_verification"],
+        ),
     ],
 )
 def test_report_jobs(warehouse, tiny_dir, job, reports):
@@ -56,6 +60,16 @@ def test_report_jobs(warehouse, tiny_dir, job, reports):
         assert_same_table(warehouse.table(f"reports/{report}").read(), sql_result(report, tiny_dir))
 
 
+def test_jobs_can_read_the_repaired_table(warehouse, tmp_path):
+    off_hour = cyclic_series("A", [hour + 0.3 for hour in range(400)], 100, seed=0)
+    data_dir = write_folder(tmp_path / "data", hourly_features=off_hour)
+    main(["adopt", "--warehouse", warehouse.root, "--data", data_dir])
+    for job in (["repair"], ["dashboard", "--repaired"], ["experiment", "leakage", "--repaired"], ["serve", "blend"]):
+        main([*job, "--warehouse", warehouse.root])
+    counts = [warehouse.table(name).read().count() for name in ("dashboard", "reports/leakage", "blend_forecasts")]
+    assert counts == [4, 3, 0]
+
+
 def test_a_job_that_reads_input_needs_a_data_folder(capsys):
     with pytest.raises(SystemExit):
         main(["backfill", "--warehouse", "anywhere"])

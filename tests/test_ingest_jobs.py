@@ -33,6 +33,8 @@ def test_only_one_whole_json_object_is_a_response(spark):
     whole = build.weather_json(0)
     # Deliberately corrupted responses, made up for the test.
     broken = [whole[:-1], whole + " x", whole + whole, f"{whole},{whole}", f"[{whole}]", whole.replace('"', "'"), ""]
+    closers = ['],"x":[1', '],"closed":true} junk', '],[{"_seal":""}]] junk', "],[{}", "]] junk"]
+    broken += ["null", "]]", *[whole + closer for closer in closers]]
     texts = [whole, *broken, build.weather_json(0, dt=10**17)]
     polls = frame(spark, "live_polls", [build.poll(n, "A", 0, weather_json=text) for n, text in enumerate(texts)])
     rows = payloads.current_weather(polls).orderBy("poll_id").collect()
@@ -121,3 +123,23 @@ def test_an_upgrade_leaves_version_1_and_never_overwrites_version_2(spark, wareh
         ingest.run_upgrade(legacy.limit(1), warehouse.features(2))
     assert stored(warehouse.features(2), "hour", "aqi_change_rate") == [(0, 0), (1, 10), (3, 0), (4, -10)]
     assert_same_table(warehouse.features(1).read(), legacy)
+
+
+def test_a_repair_keeps_the_latest_row_of_each_hour_and_can_be_repeated(spark, warehouse, caplog):
+    rows = build.aqi_rows("A", {-0.5: 90, 0: 100, 0.25: 105, 0.75: 110, 1: None, 2: 130, 4.5: 150, 5: 140})
+    warehouse.features().create(frame(spark, "hourly_features", rows))
+    with caplog.at_level(logging.INFO, "hazecast"):
+        for _ in range(2):
+            repaired = ingest.run_repair(warehouse.features().read(), warehouse.features(3))
+    assert stored(warehouse.features(3), "day", "hour", "aqi", "aqi_change_rate", "n_merged") == [
+        (19, 23, 90, 0, 1),
+        (20, 0, 110, 20, 3),
+        (20, 1, None, 0, 1),
+        (20, 2, 130, 0, 1),
+        (20, 4, 150, 0, 1),
+        (20, 5, 140, -10, 1),
+    ]
+    assert "moved 3 rows onto their hour and displaced 2" in caplog.text
+    assert warehouse.features().read().count() == len(rows)
+    once = repaired.drop("source_at", "n_merged")
+    assert_same_table(ingest.run_repair(once, warehouse.features(3)).select(once.columns), once)

@@ -2,6 +2,7 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from hazecast.operators.features import FEATURES, LEVEL
 from hazecast.plans import forecasting, training
@@ -10,7 +11,7 @@ from hazecast.schema import MODEL_VERSIONS
 from hazecast.sources.inputs import read_table
 from tests import builders as build
 from tests.brute_force import ridge_scores, scores, sides, split_frames
-from tests.compare import assert_frames_match, sql_result, to_pandas
+from tests.compare import sql_result, to_pandas
 
 
 def assert_exact_models(table, train, test):
@@ -21,19 +22,61 @@ def assert_exact_models(table, train, test):
     assert list(table.index[table.is_best]) == [table.rmse.idxmin()]
 
 
-def test_comparison(spark, tiny_dir):
-    table = to_pandas(models.compare_models(spark, tiny_dir)).set_index("model")
+def assert_accurate(rmse, train, test):
+    assert rmse < scores(test[LEVEL], train[LEVEL].mean())["rmse"]
+    assert rmse <= 1.25 * scores(test[LEVEL], test.aqi)["rmse"]
+
+
+@pytest.fixture(scope="module")
+def forest_rmse(spark, small_dir):
+    """Every job must score this same 72-hour forest, on enough rows to be fitted in several tasks."""
+    held_out = to_pandas(models.random_forest_forecast(spark, small_dir))
+    return pytest.approx(scores(held_out[LEVEL], held_out.predicted_aqi)["rmse"])
+
+
+def test_comparison(spark, small_dir, forest_rmse):
+    table = to_pandas(models.compare_models(spark, small_dir)).set_index("model")
     assert sorted(table.index) == ["ARIMA", "NeuralNet", "Persistence", "RandomForest", "Ridge"]
-    assert_exact_models(table, *sides(split_frames(tiny_dir)[72]))
+    assert_exact_models(table, *sides(split_frames(small_dir)[72]))
+    assert table.rmse["RandomForest"] == forest_rmse
 
 
-def test_horizon_bakeoff(spark, tiny_dir):
-    tables = to_pandas(experiments.horizon_bakeoff(spark, tiny_dir)).set_index(["horizon_hours", "model"])
-    for horizon, rows in split_frames(tiny_dir).items():
+def test_horizon_bakeoff(spark, small_dir, forest_rmse):
+    tables = to_pandas(experiments.horizon_bakeoff(spark, small_dir)).set_index(["horizon_hours", "model"])
+    assert tables.rmse[72, "RandomForest"] == forest_rmse
+    for horizon, rows in split_frames(small_dir).items():
         table = tables.loc[horizon]
         assert sorted(table.index) == ["GradientBoosting", "Persistence", "RandomForest", "Ridge"]
         assert np.allclose(table.r2_gain, table.r2 - table.r2["Persistence"])
         assert_exact_models(table, *sides(rows))
+        assert_accurate(table.rmse[["RandomForest", "GradientBoosting"]].max(), *sides(rows))
+
+
+@pytest.mark.parametrize("query", [models.train_and_publish, models.multi_horizon_training])
+def test_published_scores_are_those_of_the_held_out_forest(spark, small_dir, forest_rmse, query):
+    entries = {row.horizon_hours: row for row in query(spark, small_dir).collect()}
+    assert entries[72].rmse == forest_rmse
+    for horizon, entry in entries.items():
+        assert_accurate(entry.rmse, *sides(split_frames(small_dir)[horizon]))
+
+
+def test_the_leaderboard_scores_user_functions_on_all_test_rows(spark, small_dir):
+    train, test = sides(split_frames(small_dir)[72])
+    table = to_pandas(models.candidate_leaderboard(spark, small_dir)).set_index("model")
+    means = test.city_name.map(train.groupby("city_name")[LEVEL].mean())
+    expected = {"n_fallback": means.isna().sum(), "n_test": len(test), **scores(test[LEVEL], means.fillna(test.aqi))}
+    assert dict(table.loc["train_mean", list(expected)]) == pytest.approx(expected)
+    assert list(table.n_fallback[["Ridge", "Persistence", "hour_median"]]) == [0, 0, expected["n_fallback"]]
+    assert list(table.sort_values("rmse").model_rank) == [1, 2, 3, 4]
+    assert_exact_models(table.assign(is_best=table.model_rank == 1), train, test)
+
+
+def test_the_leaderboard_refuses_unknown_names_and_too_few_predictions(spark, warehouse, tiny_dir):
+    features, output = read_table(spark, tiny_dir, "hourly_features"), warehouse.table("leaderboard")
+    with pytest.raises(ValueError, match="Name models among"):
+        training.run_leaderboard(features, output, ["Oracle"], {})
+    with pytest.raises(PySparkException, match="'short' returned shape"):
+        training.run_leaderboard(features, output, [], {"short": lambda train, labels, test: []})
 
 
 def test_retraining_registers_held_out_scores_and_leaves_earlier_versions(spark, warehouse, tiny_dir):
@@ -79,18 +122,6 @@ def test_without_train_rows_a_job_returns_nothing(spark, tmp_path, query, horizo
     assert query(spark, data_dir).count() == 0
 
 
-def test_blended_forecast_adds_half_of_the_predicted_change(spark, awkward_dir):
-    rows = to_pandas(forecasts.blended_forecast(spark, awkward_dir))
-    latest = to_pandas(sql_result("forecast_latest", awkward_dir))
-    now = latest[latest.horizon_hours == 0][["city_name", "issued_at", "aqi"]].rename(columns={"aqi": "current_aqi"})
-    expected = now.merge(latest[latest.horizon_hours == 24][["city_name", "is_fallback"]])
-    for horizon in (24, 48, 72):
-        assert_frames_match(rows[rows.horizon_hours == horizon], expected)
-    assert (rows.aqi == np.rint(rows.current_aqi + 0.5 * rows.predicted_delta)).all()
-    assert set(rows[rows.is_fallback].predicted_delta) == {0}
-    assert rows[~rows.is_fallback].predicted_delta.nunique() > 3
-
-
 def test_a_rerun_withdraws_alerts_that_no_longer_hold(spark, warehouse):
     def alerted(aqi_by_hour):
         features = build.frame(spark, "hourly_features", build.aqi_rows("A", aqi_by_hour))

@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from hazecast.operators import features, ordering
+from hazecast.operators import evaluation, features, live, ordering
 from hazecast.queries import forecasts, index, ingest, models, profiling, series
-from hazecast.sources.inputs import read_table
+from hazecast.schema import READINGS
+from hazecast.sources.inputs import read_table, without_redeliveries
+from hazecast.sources.scratch import stage
 from tests.compare import to_pandas
 
 
@@ -20,6 +22,26 @@ def shuffle_keys(rows) -> list[str]:
     return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"hashpartitioning\((.*), \d+\)", plan_of(rows))]
 
 
+def rows_shuffled(rows) -> list[int]:
+    """Runs the plan and counts the rows that went through each of its shuffles."""
+    rows.collect()
+    counts, nodes = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        children = [node.children().apply(number) for number in range(node.children().size())]
+        nodes += [node.plan()] if node.nodeName().endswith("QueryStage") else children
+    return counts
+
+
+@pytest.fixture
+def no_automatic_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="module")
 def stored(spark, tiny_dir):
     return read_table(spark, tiny_dir, "hourly_features")
@@ -33,11 +55,11 @@ def stored(spark, tiny_dir):
         ingest.backfill_progress,
         series.interpolate_limited,
         series.series_timeline,
-        profiling.correlation_matrix,
         profiling.hourly_boxplot,
         profiling.feature_skew,
         models.persistence_forecast,
         forecasts.worst_alert,
+        forecasts.alert_verification,
     ],
 )
 def test_table_work_stays_in_the_jvm_and_in_parallel(spark, tiny_dir, query):
@@ -74,7 +96,45 @@ def test_a_city_with_a_third_of_the_rows_is_spread_over_all_tasks(spark):
 
 
 def test_each_response_is_parsed_once(spark, tiny_dir):
-    assert plan_of(ingest.previous_hour_aqi(spark, tiny_dir)).count("from_json") == 3
+    polls = read_table(spark, tiny_dir, "live_polls")
+    assert plan_of(live.valid_polls(live.check_polls(polls))).count("from_json") == 2
+    assert plan_of(ingest.previous_hour_aqi(spark, tiny_dir)).count("from_json") == 1
+
+
+def test_only_repeated_responses_are_shuffled_and_only_by_their_id(spark, small_dir, no_automatic_broadcast):
+    archive = read_table(spark, small_dir, "pollution_archive")
+    responses = without_redeliveries(archive)
+    assert shuffle_keys(responses) == ["fetch_id"]
+    assert 0 < max(rows_shuffled(responses)) < archive.count() / 10
+
+
+def test_correlations_shuffle_one_summary_per_city_and_task(spark, small_dir):
+    matrix = profiling.correlation_matrix(spark, small_dir)
+    assert rows_shuffled(matrix) == [matrix.count() // 256]
+
+
+@pytest.fixture(scope="module")
+def history(spark):
+    """Twenty cities with a hundred days each, that end on different days."""
+    keys = ["string(id % 20) AS city_name", "timestamp_seconds((id DIV 20 + id % 20 * 120) * 3600) AS timestamp"]
+    return spark.range(48_000).selectExpr(*keys, *[f"id AS {name}" for name in READINGS], "'o3' AS dominant_pollutant")
+
+
+def test_a_forecast_shuffles_only_the_last_days_of_each_city(history, no_automatic_broadcast):
+    latest = features.features_at_issue(history, stage(features.issue_hours(history), "test"))
+    assert max(rows_shuffled(latest)) == 20 * 4 * 24
+
+
+def test_scoring_forecasts_shuffles_only_the_days_of_issue_and_target(spark, history, no_automatic_broadcast):
+    issue = ["string(id) AS city_name", "'m' AS model_name", "timestamp_seconds(id * 5 * 86400) AS issued_at"]
+    log = spark.range(20).selectExpr("id AS forecast_id", *issue, "48 AS horizon_hours", "1D AS predicted_aqi")
+    assert max(rows_shuffled(evaluation.align_forecasts(log, history))) == 20 * 2 * 24
+
+
+def test_an_old_poll_adds_only_its_own_day_of_the_archive(history, no_automatic_broadcast):
+    readings = history.where("city_name = '0'").selectExpr("*", "1L AS fetch_id", "0 AS entry_no")
+    polls = readings.where("aqi IN (1000, 47000)")
+    assert max(rows_shuffled(live.previous_hour_index(readings, polls))) == 2 * 24
 
 
 def test_scans_read_only_the_columns_they_need(spark, tiny_dir):

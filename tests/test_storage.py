@@ -1,4 +1,5 @@
 import os
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -34,21 +35,37 @@ def test_an_upsert_replaces_adds_and_keeps(spark, warehouse, monkeypatch, broadc
         assert aqi_of(table.read()) == [10, None, 30, 40]
 
 
-def test_an_upsert_rewrites_only_the_periods_it_touches_and_disturbs_no_reader(spark, warehouse):
+def test_an_upsert_rewrites_only_the_days_it_touches_and_disturbs_no_reader(spark, warehouse):
     table = warehouse.features()
-    table.create(rows(spark, {0: 10, MARCH: 30}))
+    table.create(rows(spark, {0: 10, 24: 30}))
     before = table.read()
-    table.upsert(rows(spark, {MARCH: 31}))
+    table.upsert(rows(spark, {24: 31}))
     [shared] = set(before.inputFiles()) & set(table.read().inputFiles())
-    assert "2024-02" in shared
+    assert "2024-02-20" in shared
     assert aqi_of(before) == [10, 30]
 
 
+def test_the_thousandth_upsert_makes_no_more_file_system_calls_than_the_first(spark, warehouse, monkeypatch):
+    def calls_to_upsert_and_read(aqi):
+        calls, hadoop = [], Folder.hadoop
+        with monkeypatch.context() as patch:
+            patch.setattr(Folder, "hadoop", lambda folder: calls.append(folder) or hadoop(folder))
+            warehouse.features().upsert(rows(spark, {MARCH: aqi}))
+            assert aqi_of(warehouse.features().read()) == [10, aqi]
+        return len(calls)
+
+    warehouse.features().create(rows(spark, {0: 10, MARCH: 30}))
+    at_first, folder = calls_to_upsert_and_read(31), Path(warehouse.path("features/v2"))
+    for number in range(3, 1001):
+        shutil.copytree(folder / "revision=000002", folder / f"revision={number:06d}")
+    assert calls_to_upsert_and_read(32) == at_first
+
+
 def test_superseded_folders_are_those_that_hold_no_current_row(spark, warehouse):
     table, path = warehouse.features(), warehouse.path("features/v2")
     for aqi_by_hour in ({0: 10, MARCH: 30}, {MARCH: 31}, {MARCH: 32}):
         table.upsert(rows(spark, aqi_by_hour))
-    assert superseded(spark, path) == [f"{path}/revision=000002", f"{path}/revision=000001/part=2024-03"]
+    assert superseded(spark, path) == [f"{path}/revision=000002", f"{path}/revision=000001/part=2024-03-03"]
 
 
 def test_a_write_that_stops_before_its_marker_leaves_the_table_as_it_was(spark, warehouse, monkeypatch):

@@ -1,5 +1,8 @@
 """Streams end where the batch jobs do, however the polls are cut up, ordered, replayed or interrupted."""
 
+import os
+import time
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -7,12 +10,11 @@ from pyspark.errors import StreamingQueryException
 
 from hazecast.operators.alerts import with_alert_flag
 from hazecast.plans.forecasting import Forecaster
-from hazecast.plans.ingest import previous_hours
 from hazecast.queries import streams
 from hazecast.sources.folder import Folder
 from hazecast.sources.inputs import read_table, table_path
 from hazecast.streaming import hours
-from hazecast.streaming.features import forecasts_table, ingest, ingest_and_forecast
+from hazecast.streaming.features import forecasts_table, ingest, ingest_and_forecast, update_previous_hours
 from hazecast.streaming.polls import drain, read_poll_stream
 from tests import builders as build
 from tests.compare import assert_same_table, sql_result
@@ -20,7 +22,10 @@ from tests.compare import assert_same_table, sql_result
 
 @pytest.fixture
 def deliver(spark, tmp_path, awkward_dir, monkeypatch):
-    """Feeds a job the polls in three shuffled files, the second batch failing once before it is committed."""
+    """Feeds a job the polls in three shuffled files.
+
+    The second batch fails once before it is committed, and the third file lands with a date 30 days old.
+    """
 
     def stop(*_):
         raise InterruptedError
@@ -31,6 +36,8 @@ def deliver(spark, tmp_path, awkward_dir, monkeypatch):
         landing.mkdir()
         for number, chosen in enumerate(np.array_split(np.random.default_rng(3).permutation(polls.num_rows), 3)):
             pq.write_table(polls.take(chosen), landing / f"{number}.parquet")
+            if number == 2:
+                os.utime(landing / "2.parquet", (time.time() - 30 * 86_400,) * 2)
             job = make_job(read_poll_stream(spark, str(landing), max_files_per_batch=1))
             if number == 1:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -43,13 +50,32 @@ def deliver(spark, tmp_path, awkward_dir, monkeypatch):
 
 
 def test_ingest(spark, warehouse, awkward_dir, deliver):
-    index = previous_hours(read_table(spark, awkward_dir, "pollution_archive"))
+    index = update_previous_hours(warehouse, table_path(awkward_dir, "pollution_archive"))
     deliver(lambda polls: ingest(polls, index, warehouse.features(), warehouse.quarantine))
     assert_same_table(warehouse.features().read(), sql_result("hourly_ingest", awkward_dir))
     n_rejected = sum(sql_result("ingest_freshness", awkward_dir)["n_rejected"].to_pylist())
     assert warehouse.quarantine.read("polls").count() == n_rejected
 
 
+def test_a_second_run_parses_only_new_responses_and_reads_only_the_polled_days(spark, warehouse, tmp_path):
+    archive = tmp_path / "archive"
+    archive.mkdir()
+
+    def index_after(fetch_id, *entries):
+        response = build.fetch(fetch_id, None, "A", build.pollution_json(*entries))
+        pq.write_table(build.arrow_table("pollution_archive", [response]), archive / f"{fetch_id}.parquet")
+        return update_previous_hours(warehouse, str(archive))
+
+    index_after(5, (0, {"pm10": 54}), (48, {"pm10": 54}), (240, {"pm10": 54}))
+    # Deliberately corrupted for the test: reading this file again would fail.
+    (archive / "5.parquet").write_bytes(b"not a Parquet file")
+    index_after(9, (0, {"pm10": 154}))
+    index = index_after(2, (240, {"pm10": 154}))
+    polled = build.frame(spark, "hourly_features", build.aqi_rows("A", {1: 0, 241: 0}))
+    rows = index.read_parts_of(polled).orderBy("timestamp").collect()
+    assert [(row.fetch_id, row.previous_aqi) for row in rows] == [(5, 50), (2, 100)]
+
+
 def test_hourly_readings(spark, warehouse, awkward_dir, deliver):
     table = hours.readings_table(spark, warehouse.path("readings"))
     deliver(lambda polls: hours.hourly_readings(polls, table))
@@ -65,7 +91,7 @@ def test_hourly_changes(spark, warehouse, awkward_dir, deliver):
 def test_forecasts_of_polled_cities(spark, warehouse, awkward_dir, deliver):
     table, forecasts = warehouse.features(), forecasts_table(spark, warehouse.path("forecasts"))
     table.create(read_table(spark, awkward_dir, "hourly_features"))
-    index = previous_hours(read_table(spark, awkward_dir, "pollution_archive"))
+    index = update_previous_hours(warehouse, table_path(awkward_dir, "pollution_archive"))
     forecaster = Forecaster(read_table(spark, awkward_dir, "model_versions"))
     deliver(lambda polls: ingest_and_forecast(polls, index, table, warehouse.quarantine, forecaster, forecasts))
 
@@ -79,7 +105,7 @@ def test_forecasts_of_polled_cities(spark, warehouse, awkward_dir, deliver):
 
 def test_an_alert_is_withdrawn_when_the_air_clears_and_a_late_poll_does_not_bring_it_back(spark, warehouse, tmp_path):
     forecasts = forecasts_table(spark, warehouse.path("forecasts"))
-    index = previous_hours(build.frame(spark, "pollution_archive", []))
+    index = update_previous_hours(warehouse, table_path(build.write_folder(tmp_path / "data"), "pollution_archive"))
     forecaster = Forecaster(warehouse.registry.entries())
     landing = tmp_path / "landing"
     landing.mkdir()
