@@ -9,13 +9,15 @@ probability that its stored continuations claim is kept in the same filter, one
 Everything is rounded against the stored n-grams, so that, false positives aside, no distribution sums to more than 1.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 
 from hazecast.llm import bloom
-from hazecast.llm.arrays import GOLDEN, mix, steps_within
+from hazecast.llm.arrays import GOLDEN, mix, offsets_of, steps_within
 
 _SHARE_DIGITS = 6
 _SHARE_STEPS = 2**_SHARE_DIGITS
@@ -82,35 +84,40 @@ def build_segment(keys: np.ndarray, counts: np.ndarray, claimed: np.ndarray, set
     return bloom.build(np.concatenate(entries), settings.bits_per_entry)
 
 
-@dataclass(frozen=True)
-class FilterPart:
-    """Consecutive segments of a filter. A key of any other segment reads as absent."""
+class FilterPart(NamedTuple):
+    """Consecutive segments of a filter, laid end to end; ``offsets`` says where each begins in ``words``."""
 
     n_segments: int
     first_segment: int
     offsets: np.ndarray
     words: np.ndarray
 
-    def read(self, keys: np.ndarray, n_levels: int, with_shares: bool) -> np.ndarray:
-        """Two columns of bytes: the count level of each key and, if asked for, its claimed share."""
-        keys, inverse = np.unique(keys, return_inverse=True)
-        segments, sizes = segment_of(keys, self.n_segments) - self.first_segment, np.diff(self.offsets)
+    @classmethod
+    def of(cls, n_segments: int, covered: range, segments: Iterable[tuple[int, bytes]]) -> "FilterPart":
+        """The part made of numbered segments in ascending order. One that is left out holds nothing."""
+        sizes, data = np.zeros(len(covered), np.int64), bytearray()
+        for segment, bits in segments:
+            sizes[segment - covered.start] = len(bits) // 8
+            data += bits
+        return cls(n_segments, covered.start, offsets_of(sizes), np.frombuffer(data, np.uint64))
+
+    def read(self, keys: np.ndarray, settings: ModelSettings) -> np.ndarray:
+        """Two bytes for each key of these segments: its count level and its claimed share."""
+        segments = segment_of(keys, self.n_segments) - self.first_segment
+        starts, sizes = self.offsets[segments], np.diff(self.offsets)[segments]
 
         def present(rows: np.ndarray, tag: int) -> np.ndarray:
-            at = segments[rows]
-            return rows[bloom.contains(self.words, _entries(keys[rows], tag), self.offsets[at], sizes[at])]
+            return rows[bloom.contains(self.words, _entries(keys[rows], tag), starts[rows], sizes[rows])]
 
-        codes = np.zeros((len(keys), 2), np.uint8)
-        rows = np.flatnonzero((segments >= 0) & (segments < len(sizes)))
-        rows = rows[sizes[segments[rows]] > 0]
-        for level in range(1, n_levels):
+        codes, rows = np.zeros((len(keys), 2), np.uint8), np.flatnonzero(sizes)
+        for level in range(1, len(settings.floors) - 1):
             if not len(rows := present(rows, level)):
                 break
             codes[rows, 0] = level
         stored = np.flatnonzero(codes[:, 0])
-        for digit in range(_SHARE_DIGITS if with_shares else 0):
+        for digit in range(_SHARE_DIGITS):
             codes[present(stored, _FIRST_DIGIT_TAG + digit), 1] |= 1 << digit
-        return codes[inverse]
+        return codes
 
 
 def probabilities(codes: np.ndarray, positions: np.ndarray, unigram_total: int, settings: ModelSettings) -> np.ndarray:

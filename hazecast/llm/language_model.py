@@ -1,4 +1,4 @@
-"""Scoring texts with an n-gram language model whose counts are broadcast as a Bloom filter.
+"""Fitting an n-gram language model whose counts are kept in a Bloom filter.
 
 Tokens are the words of a text, with A to Z in lower case, and one end token. They are told apart by 64-bit hashes.
 """
@@ -9,7 +9,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,25 +20,22 @@ from hazecast.llm.arrays import (
     flat_bytes,
     mix,
     offsets_of,
-    positions_in,
     run_starts,
     slices,
     steps_within,
 )
-from hazecast.llm.count_filter import FilterPart, ModelSettings, build_segment, probabilities, segment_of
-from hazecast.llm.frames import salted_join, texts
+from hazecast.llm.count_filter import ModelSettings, build_segment, segment_of
+from hazecast.llm.frames import texts
 from hazecast.sources.scratch import stage
 
 TEXT_BYTES_PER_SEGMENT = 4 * 2**20
 MIN_SEGMENTS = 256
-BROADCAST_FILTER_BYTES = 256 * 2**20
-BROADCAST_WORDS = 2_000_000
 
 _END = GOLDEN
 _COUNT_COLUMNS = {"contexts": np.uint64, "words": np.uint32, "counts": np.uint32}
 
 
-class _Tokens:
+class Tokens:
     """The tokens of a column of texts; text ``i`` has those from ``bounds[i]`` up to ``bounds[i + 1]``."""
 
     def __init__(self, column: pa.Array):
@@ -55,6 +51,10 @@ class _Tokens:
             yield contexts, words
             contexts, words = np.roll(_keys(contexts, words), 1), (self.hashes >> 32).astype(np.uint32) | 1
 
+    def distinct_keys(self, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted keys of all n-grams, and by token and n the place of its key among them."""
+        return np.unique(np.column_stack([_keys(*ngrams) for ngrams in self.ngrams(order)]), return_inverse=True)
+
     def per_text(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, self.bounds[:-1])
 
@@ -98,7 +98,7 @@ def _count_ngrams(docs: DataFrame, n_segments: int, settings: ModelSettings) ->
 
     def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 6 * SLICE_BYTES):
-            tokens = _Tokens(batch["text"])
+            tokens = Tokens(batch["text"])
             for n, ngrams in enumerate(tokens.ngrams(settings.order)):
                 contexts, words = (column[tokens.positions >= n - 1] for column in ngrams)
                 keys = _keys(contexts, words)
@@ -154,116 +154,3 @@ def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings(
         words_by_level[level] = n_words
         train_tokens += n_tokens
     return LanguageModel(settings, n_segments, segments, vocabulary, words_by_level, train_tokens)
-
-
-def _filter_ranges(model: LanguageModel, max_bytes: int) -> list[range]:
-    """The segments that are broadcast together."""
-    largest = model.segments.agg(F.max(F.length("bits"))).first()[0] or 1
-    step = max(max_bytes // largest, 1)
-    return [range(first, min(first + step, model.n_segments)) for first in range(0, model.n_segments, step)]
-
-
-def _broadcast_part(model: LanguageModel, segments: range) -> Broadcast:
-    """The fields of the ``FilterPart`` with the given segments."""
-    rows = model.segments.where(F.col("segment").between(segments[0], segments[-1]))
-    sizes = np.zeros(len(segments), np.int64)
-    for segment, n_bytes in rows.select("segment", F.length("bits")).collect():
-        sizes[segment - segments.start] = n_bytes // 8
-    offsets = offsets_of(sizes)
-    words = np.zeros(offsets[-1], np.uint64)
-    for segment, bits in rows.toLocalIterator():
-        start = offsets[segment - segments.start]
-        words[start : start + len(bits) // 8] = np.frombuffer(bits, np.uint64)
-    return rows.sparkSession.sparkContext.broadcast((model.n_segments, segments.start, offsets, words))
-
-
-def _broadcast_frequent_words(model: LanguageModel, max_words: int) -> Broadcast:
-    """Sorted keys and exact counts of the tokens in the highest count levels, at most ``max_words`` of them."""
-    lowest = int((np.cumsum(model.words_by_level[::-1]) > max_words).sum())
-    rows = model.vocabulary.where(F.col("level") >= lowest).select("key", "count").toArrow().sort_by("key")
-    return model.vocabulary.sparkSession.sparkContext.broadcast((rows["key"].to_numpy(), rows["count"].to_numpy()))
-
-
-def _probe(batch: pa.RecordBatch, tokens: _Tokens, part: Broadcast, settings: ModelSettings) -> np.ndarray:
-    """What one part of the filter holds on each token's n-grams, added to the ``codes`` from earlier parts."""
-    reader, n_levels = FilterPart(*part.value), len(settings.floors) - 1
-    ngrams = enumerate(tokens.ngrams(settings.order), 1)
-    codes = np.stack([reader.read(_keys(*ngram), n_levels, n < settings.order) for n, ngram in ngrams], axis=1)
-    if "codes" in batch.column_names:
-        codes |= flat_bytes(batch["codes"])[0].reshape(codes.shape)
-    return codes
-
-
-def _with_codes(docs: DataFrame, part: Broadcast, settings: ModelSettings) -> DataFrame:
-    def probe_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            tokens = _Tokens(batch["text"])
-            codes = binary_column(_probe(batch, tokens, part, settings).ravel(), tokens.bounds * 2 * settings.order)
-            yield batch.select(["doc_id", "text"]).append_column("codes", codes.cast(pa.binary()))
-
-    return docs.mapInArrow(probe_batches, "doc_id long, text string, codes binary")
-
-
-def _with_scores(docs: DataFrame, part: Broadcast, frequent: Broadcast, model: LanguageModel) -> DataFrame:
-    """The score, the exact unigram sums over ``frequent`` tokens, and the keys of the ``rare`` other tokens."""
-    settings = model.settings
-    unigram_total = int(model.words_by_level @ (settings.floors + 1)) + 1
-
-    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent_keys, frequent_counts = frequent.value
-        for batch in slices(batches, "text", 2 * SLICE_BYTES):
-            tokens = _Tokens(batch["text"])
-            chances = probabilities(_probe(batch, tokens, part, settings), tokens.positions, unigram_total, settings)
-            keys, inverse = np.unique(tokens.hashes.view(np.int64), return_inverse=True)
-            at, counts = positions_in(frequent_keys, keys), np.zeros(len(keys))
-            counts[at >= 0] = frequent_counts[at[at >= 0]]
-            is_rare = (at < 0)[inverse]
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_tokens": np.diff(tokens.bounds),
-                    "score": tokens.per_text(np.log10(chances)),
-                    "log_counts": tokens.per_text(np.log10(counts + 1)[inverse]),
-                    "rare": pa.ListArray.from_arrays(offsets_of(is_rare)[tokens.bounds], keys[inverse[is_rare]]),
-                }
-            )
-
-    schema = "doc_id long, n_tokens long, score double, log_counts double, rare array<long>"
-    return docs.mapInArrow(score_batches, schema)
-
-
-def score_texts(
-    docs: DataFrame, model: LanguageModel, filter_bytes: int = BROADCAST_FILTER_BYTES, max_words: int = BROADCAST_WORDS
-) -> DataFrame:
-    """One row of scores per row of ``docs``. A null or empty text is its end token alone.
-
-    Args:
-        filter_bytes: The most of the filter to broadcast at once. A larger filter is probed part by part, with one
-            pass over ``docs`` for each, and gives the same scores.
-        max_words: The most exact token counts to broadcast. Rarer tokens are looked up by a join.
-
-    Returns:
-        ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (the log10
-        probability under exact add-one unigrams, as a yardstick) and ``score`` (the same under the model). A model
-        of an empty corpus knows only the unknown word, and both its scores are 0.
-    """
-    docs = texts(docs)
-    *earlier, last = _filter_ranges(model, filter_bytes)
-    for segments in earlier:
-        part = _broadcast_part(model, segments)
-        docs = stage(_with_codes(docs, part, model.settings), "probed-texts")
-        part.destroy()
-    scored = _with_scores(docs, _broadcast_part(model, last), _broadcast_frequent_words(model, max_words), model)
-    scored = stage(scored.withColumn("row_no", F.monotonically_increasing_id()), "scores")
-
-    rare = salted_join(scored.select("row_no", F.explode("rare").alias("key")), model.vocabulary, "key", ["row_no"])
-    found = rare.groupBy("row_no").agg(F.count("*").alias("n_found"), F.sum(F.log10(rare["count"] + 1)).alias("found"))
-    outcomes = model.train_tokens + int(model.words_by_level.sum()) + 1
-    return scored.join(found, "row_no", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_tokens") - F.size("rare") + F.zeroifnull("n_found")).alias("n_known"),
-        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
-        (F.col("log_counts") + F.zeroifnull("found") - F.col("n_tokens") * np.log10(outcomes)).alias("base_score"),
-        "score",
-    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hazecast.llm import bpe
 from hazecast.llm.exact_copies import exact_copies
 from hazecast.llm.frames import text_of
-from hazecast.llm.language_model import fit_language_model, score_texts
+from hazecast.llm.language_model import fit_language_model
 from hazecast.llm.line_templates import drop_template_lines
 from hazecast.llm.main_text import extract_main_text, fit_content_model
 from hazecast.llm.packing import cut_pieces, place_pieces
@@ -15,6 +15,7 @@ from hazecast.llm.repetition import repetition_report
 from hazecast.llm.sharding import assign_shards
 from hazecast.llm.simhash import near_copies
 from hazecast.llm.starter_pages import starter_pages
+from hazecast.llm.text_scores import score_texts
 from hazecast.llm.vocabulary import Vocabulary, tokenizer_file
 from hazecast.sources.inputs import table_path
 

@@ -9,8 +9,9 @@ import pytest
 
 from hazecast.llm.arrays import mix
 from hazecast.llm.count_filter import FilterPart, ModelSettings, build_segment
-from hazecast.llm.language_model import fit_language_model, score_texts
+from hazecast.llm.language_model import fit_language_model
 from hazecast.llm.queries import language_model_scores
+from hazecast.llm.text_scores import score_texts
 from tests.llm.corpus import ODD_ROWS, babble, bag, documents, lower_ascii, words_of
 
 END = ""
@@ -63,7 +64,7 @@ def test_counts_are_never_underestimated_and_rarely_overestimated():
     settings, keys = ModelSettings(), mix(np.arange(1, 40_001, dtype=np.uint64))
     counts = np.append(np.random.default_rng(0).zipf(1.5, 20_000), np.zeros(20_000, int))
     words = build_segment(keys, counts, np.zeros(len(keys)), settings)
-    levels = FilterPart(1, 0, np.array([0, len(words)]), words).read(keys, len(settings.floors) - 1, False)[:, 0]
+    levels = FilterPart.of(1, range(1), [(0, words.tobytes())]).read(keys, settings)[:, 0]
     errors = levels - settings.level(counts)
     assert errors.min() == 0 and (errors > 0).mean() < 0.015 and (errors > 1).mean() < 0.001
     assert (counts <= settings.growth * settings.floors[settings.level(counts)]).all()
@@ -86,11 +87,10 @@ def test_odd_rows_score_alike_however_little_may_be_broadcast(spark):
     rows = [*ODD_ROWS, *[(seed, babble(50, seed)) for seed in range(20)]]
     docs, counts = documents(spark, rows), Counter(token for _, text in rows[4:] for token in tokens_of(text))
     model = fit_language_model(documents(spark, rows[4:]))
-    filter_bytes = model.segments.selectExpr("sum(length(bits))").first()[0]
-    whole, in_parts = (
-        score_texts(docs, model, *limits).orderBy("doc_id", "score").collect() for limits in ((), (filter_bytes // 2, 5))
-    )
-    assert np.array([row[1:] for row in in_parts]) == pytest.approx(np.array([row[1:] for row in whole]))
+    whole = score_texts(docs, model).orderBy("doc_id", "score").collect()
+    routed = score_texts(docs, model, filter_bytes=0, max_words=5).orderBy("doc_id", "score").collect()
+    assert [row.doc_id for row in routed] == [row.doc_id for row in whole]
+    assert np.array([row[1:] for row in routed]) == pytest.approx(np.array([row[1:] for row in whole]))
     assert Counter(row.doc_id for row in whole) == Counter(doc_id for doc_id, _ in rows)
     expected = sorted(baseline(counts, counts.total(), text) for _, text in rows)
     assert np.array(sorted(row[1:5] for row in whole)) == pytest.approx(np.array(expected))
