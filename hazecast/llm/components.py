@@ -46,7 +46,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     Args:
         links: Two columns of long integers, in any order.
     """
-    links = stage(links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")), "links")
+    links = stage(links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("node", "root"), "links")
     n_links = links.count()
     while True:
         n_groups = n_links // links_per_task + 1

@@ -86,7 +86,8 @@ def _properties(forest: Forest) -> dict[str, np.ndarray]:
     own_text = np.bincount(holder, weight, len(nodes)) + 0.6 * np.bincount(parent[holder], weight, len(nodes))
     body = _best(forest, own_text * np.where(_holds(forest, title) & (forest.depths >= forest.depths[title] - 2), 2, 1))
     story = _best(forest, (_holds(forest, title) & _holds(forest, body)) * (forest.depths + 1.0))
-    article = _best(forest, (is_tag("article") & ~in_furniture) * forest.below(weight) * (1 + 9 * _holds(forest, title)))
+    is_article = is_tag("article") & ~in_furniture
+    article = _best(forest, is_article * forest.below(weight) * (1 + 9 * _holds(forest, title)))
     return {
         "tag": forest.kinds[element],
         "hints": forest.hints[element],

@@ -117,7 +117,8 @@ def _anchor_filter(hosts: DataFrame, n_words: int) -> Broadcast:
             at, masks = bloom.slots(mix(batch["anchor"].to_numpy().view(np.uint64)), n_words)
             yield pa.record_batch({"at": at, "bits": masks.view(np.int64)})
 
-    filled = hosts.mapInArrow(to_slots, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
+    slots = hosts.mapInArrow(to_slots, "at long, bits long")
+    filled = slots.groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
     words = np.zeros(n_words, np.int64)
     words[filled["at"].to_numpy()] = filled["bits"].to_numpy()
     return hosts.sparkSession.sparkContext.broadcast(words.view(np.uint64))

@@ -43,7 +43,7 @@ ODD_ROWS = [
     (901, ""),
     (902, " \t\n\n "),
     (903, "one"),
-    (904, "İstanbul ΟΔΥΣΣΕΥΣ é \U0001f469‍\U0001f52c \x00 nul\xa0byte\x1c"),
+    (904, "İstanbul ΟΔΥΣΣΕΥΣ e\u0301 \U0001f469\u200d\U0001f52c \x00 nul\xa0byte\x1c"),
     (905, prose(70, "twin")),
     (905, prose(70, "twin")),
     (906, prose(60, "first under this id")),

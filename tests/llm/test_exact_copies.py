@@ -14,7 +14,7 @@ from tests.llm.corpus import ODD_ROWS, bag, documents, plan_of
 ROWS = [
     *ODD_ROWS,
     *[(doc_id, "hot") for doc_id in range(300)],
-    *enumerate(["Hot", "hot ", "é", "é", "cat", "cat"], 400),
+    *enumerate(["Hot", "hot ", "é", "e\u0301", "cat", "cat"], 400),
     (None, "cat"),
     (None, "no id"),
     (None, "no id"),

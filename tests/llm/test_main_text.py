@@ -25,6 +25,8 @@ STORY_TEXT = f"{TITLE} {FIRST} Yes. {SECOND}"
 MENU = "<ul>" + "<li><a href='/x'>Section</a>" * 5 + "</ul>"
 CHATTER, NOTICE = prose(90, "chatter"), prose(18, "notice")
 
+SCRAPS = '<p>,</p>,<div ,</div>,<a href=x>,</a>,<li>,<td>,<button>,<script>,<!--,>,",=,x,&#'.split(",")
+
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{MENU}</nav></header><div role="dialog">{NOTICE}</div>
         <main><article>{STORY}<footer>{NOTICE}</footer></article>
@@ -54,7 +56,7 @@ def model(spark):
 
 
 def extracted(spark, model, pages: list[str | None]) -> list[str]:
-    rows = spark.createDataFrame([(page, "stale", n) for n, page in enumerate(pages)], "html string, text string, row int")
+    rows = spark.createDataFrame(list(enumerate(pages)), "row int, html string").selectExpr("*", "'stale' AS text")
     return [row.text for row in sorted(extract_main_text(rows, model).collect(), key=lambda row: row.row)]
 
 
@@ -68,7 +70,7 @@ def extracted(spark, model, pages: list[str | None]) -> list[str]:
         ("<div hidden><div>a</div>b</div><span style='display: none'><span>c</span>d</span>e", ["e"]),
         ("<ul><li>a<li>b<ul><li>c</ul>d</ul></div></p>e<svg><text>f</text></svg>", ["a", "b", "c", "d", "e"]),
         ("a<p class='cut off", ["a"]),
-        ("&#" + "9" * 5000 + ";", ["�"]),
+        ("&#" + "9" * 5000 + ";", ["\ufffd"]),
     ],
     ids=range(8),
 )
@@ -77,7 +79,7 @@ def test_blocks_of_text(page, blocks):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div </div> <a\thref=x> </a> <li> <td> <button> <script> <!-- > \" = x &#".split(" "))))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_a_tree_that_can_be_described(parts):
     forest = Forest(["".join(parts), ""])
     trees = describe(forest)

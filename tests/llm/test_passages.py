@@ -91,8 +91,8 @@ def test_verified_passages_are_similar_and_hold_every_exact_repeat(target, sourc
     rules = PassageRules(min_words=6, shingle_words=2)
     matches = matching_passages(mix(np.array(target, np.uint64)), mix(np.array(source, np.uint64)), rules)
     for start, end, source_start, source_end, similarity in matches:
-        assert end - start >= 6
-        assert 0.8 <= similarity == jaccard(shingles(target[start:end], 2), shingles(source[source_start:source_end], 2))
+        own, other = target[start:end], source[source_start:source_end]
+        assert len(own) >= 6 and 0.8 <= similarity == jaccard(shingles(own, 2), shingles(other, 2))
     for start in range(len(target)):
         if tuple(target[start : start + 6]) in shingles(source, 6):
             assert any(match.start <= start and start + 6 <= match.end for match in matches)

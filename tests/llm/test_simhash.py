@@ -98,5 +98,6 @@ def test_an_empty_table(spark):
 
 def test_the_query_equals_comparing_all_pairs(spark, tiny_dir):
     table = pq.read_table(f"{tiny_dir}/documents.parquet").to_pydict()
-    expected = [(doc_id, f"{bits:016x}", root) for doc_id, bits, root, _ in groups_of(zip(table["doc_id"], table["text"]))]
+    groups = groups_of(zip(table["doc_id"], table["text"]))
+    expected = [(doc_id, f"{bits:016x}", root) for doc_id, bits, root, _ in groups]
     assert bag(near_copy_groups(spark, tiny_dir), "*") == Counter(expected)
