@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazecast.llm.arrays import SLICE_BYTES, binary_column, flat_bytes, is_space, offsets_of, slices
-from hazecast.llm.frames import texts, unwrap
+from hazecast.llm.frames import for_python, texts, unwrap
 from hazecast.llm.merges import GONE
 from hazecast.llm.vocabulary import Vocabulary
 
@@ -107,7 +107,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             ids = encode_texts(vocabulary, batch["text"], cache.value)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids.cast(pa.binary())})
 
-    encoded = texts(docs).mapInArrow(encode_batches, "doc_id long, ids binary")
+    encoded = for_python(texts(docs)).mapInArrow(encode_batches, "doc_id long, ids binary")
     return encoded.withColumn("n_tokens", F.expr(f"length(ids) DIV {ID_TYPE.itemsize}"))
 
 
@@ -116,7 +116,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A byte-level vocabulary restores the text. One without a decoder gives its tokens, joined by spaces.
     """
-    wrapped = rows.select(F.struct("*").alias("row"), F.coalesce("ids", F.lit(b"")).alias("ids"))
+    wrapped = for_python(rows).select(F.struct("*").alias("row"), F.coalesce("ids", F.lit(b"")).alias("ids"))
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "ids"):

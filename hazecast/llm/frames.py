@@ -10,6 +10,10 @@ from hazecast.sources.scratch import lookup_table
 # What tells documents apart even where ids are null or repeated: the id and a hash of the text.
 DOCUMENT = ("doc_id", "text_key")
 
+ARROW_BATCH_BYTES = 4 * 2**20
+
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def doc_id() -> Column:
     return F.col("doc_id").cast("long")
@@ -33,6 +37,18 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id().alias("doc_id"), text_key().alias("text_key"), text_of().alias("text"))
 
 
+def for_python(rows: DataFrame) -> DataFrame:
+    """``rows`` whose texts are about to be sent to Python workers.
+
+    By default Spark sends batches of up to 64 MB, of which the JVM and the worker each hold several copies outside the
+    heap. So the session's limit is lowered, unless it has been set. No result depends on it.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_LIMIT, None) is None:
+        settings.set(_BATCH_LIMIT, ARROW_BATCH_BYTES)
+    return rows
+
+
 def fan_out(rows: DataFrame) -> int:
     """Into how many parts a hot key is split: a few for every shuffle partition."""
     return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

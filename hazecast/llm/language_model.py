@@ -25,7 +25,7 @@ from hazecast.llm.arrays import (
     steps_within,
 )
 from hazecast.llm.count_filter import ModelSettings, build_segment, segment_of
-from hazecast.llm.frames import texts
+from hazecast.llm.frames import ARROW_BATCH_BYTES, for_python, texts
 from hazecast.sources.scratch import stage
 
 TEXT_BYTES_PER_SEGMENT = 4 * 2**20
@@ -97,7 +97,7 @@ def _count_ngrams(docs: DataFrame, n_segments: int, settings: ModelSettings) ->
     """
 
     def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 6 * SLICE_BYTES):
+        for batch in slices(batches, "text", ARROW_BATCH_BYTES + SLICE_BYTES):
             tokens = Tokens(batch["text"])
             for n, ngrams in enumerate(tokens.ngrams(settings.order)):
                 contexts, words = (column[tokens.positions >= n - 1] for column in ngrams)
@@ -142,7 +142,7 @@ def _build_filter(ngrams: DataFrame, n_segments: int, settings: ModelSettings) -
 
 def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageModel:
     """Count the n-grams in every row of ``docs``, repeated rows too, and enter them into a filter sized to fit."""
-    docs = texts(docs)
+    docs = for_python(texts(docs))
     text_bytes = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     n_segments = max(MIN_SEGMENTS, text_bytes * max(settings.order - 1, 1) // TEXT_BYTES_PER_SEGMENT)
     ngrams = stage(_count_ngrams(docs, n_segments, settings), "ngram-counts")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hazecast.llm.arrays import slices
 from hazecast.llm.dom import Forest
-from hazecast.llm.frames import text_of
+from hazecast.llm.frames import for_python, text_of
 from hazecast.llm.page_features import N_EDGE_KINDS, N_FEATURES, describe
 from hazecast.llm.tree_model import TreeModel, Trees
 
@@ -70,4 +70,4 @@ def extract_main_text(pages: DataFrame, model: TreeModel, threshold: float = 0.5
         parts = slices([pa.record_batch({"html": html})], "html")
         return pa.concat_arrays([pa.array(_main_texts(part["html"], model, threshold), pa.string()) for part in parts])
 
-    return pages.withColumn("text", main_text(text_of("html")))
+    return for_python(pages).withColumn("text", main_text(text_of("html")))

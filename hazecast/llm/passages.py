@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from hazecast.llm.alignment import PassageRules, matching_passages, unmatched_starts
 from hazecast.llm.arrays import Words, binary_column, offsets_of, slices, steps_within, window_hashes
 from hazecast.llm.compact_windows import compact_windows
-from hazecast.llm.frames import DOCUMENT, keyed_texts, salt, salted_join, unit_hash, unwrap, with_notes
+from hazecast.llm.frames import DOCUMENT, for_python, keyed_texts, salt, salted_join, unit_hash, unwrap, with_notes
 from hazecast.sources.scratch import lookup_table, stage
 
 # Hot keys are picked from a sample of the documents. That decides only which keys are salted, never a result.
@@ -233,7 +233,7 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
         The ``DOCUMENT`` columns; ``start`` and ``end``, which count words from 0, the end excluded; ``source_id``,
         ``source_start`` and ``source_end`` likewise; and the ``similarity`` of the two.
     """
-    docs = keyed_texts(docs)
+    docs = for_python(keyed_texts(docs))
     by_hash = _link_to_earliest(docs, lambda rows: _windows(rows, rules), "shared-windows")
     by_signature = _link_to_earliest(by_hash, lambda rows: _signatures(rows, rules), "shared-signatures")
     candidates = stage(_candidates(by_hash, by_signature, rules), "passage-candidates")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.llm.arrays import GOLDEN, Words, mix, run_starts, slices
-from hazecast.llm.frames import doc_id, text_of
+from hazecast.llm.frames import doc_id, for_python, text_of
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
@@ -145,9 +145,10 @@ def repetition_report(docs: DataFrame, rules: RepetitionRules = RepetitionRules(
         - ``dup_line_share`` and ``dup_<n>gram_share``: the part of ``word_chars`` that lies in lines or n-grams
           which occurred earlier in the text. Overlapping n-grams count a character once.
     """
-    return docs.select(doc_id().alias("doc_id"), _verdict(rules).alias("verdict")).select("doc_id", "verdict.*")
+    verdicts = for_python(docs).select(doc_id().alias("doc_id"), _verdict(rules).alias("verdict"))
+    return verdicts.select("doc_id", "verdict.*")
 
 
 def drop_repetitive(docs: DataFrame, rules: RepetitionRules = RepetitionRules()) -> DataFrame:
     """The rows that the rules keep, with all their columns. Repeated rows are judged one by one."""
-    return docs.where(_verdict(rules)["kept"])
+    return for_python(docs).where(_verdict(rules)["kept"])

@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 from hazecast.llm import bloom
 from hazecast.llm.arrays import Words, is_space, mix, offsets_of, slices, steps_within
 from hazecast.llm.components import connected_components
-from hazecast.llm.frames import DOCUMENT, keep_winners, keyed_texts, salted_join
+from hazecast.llm.frames import DOCUMENT, for_python, keep_winners, keyed_texts, salted_join
 from hazecast.sources.scratch import BROADCAST_BYTES, stage
 
 SEED = 42
@@ -73,7 +73,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         for batch in slices(batches, "text"):
             yield batch.select(DOCUMENT).append_column("fingerprint", _fingerprints(batch["text"], shingle_words))
 
-    return keyed_texts(docs).mapInArrow(fingerprint_batches, "doc_id long, text_key long, fingerprint long")
+    return for_python(keyed_texts(docs)).mapInArrow(fingerprint_batches, "doc_id long, text_key long, fingerprint long")
 
 
 def syndromes(values: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hazecast.llm.arrays import binary_column, flat_bytes, offsets_of, positions_in, run_starts, slices
 from hazecast.llm.count_filter import FilterPart, probabilities, segment_of
-from hazecast.llm.frames import salted_join, texts
+from hazecast.llm.frames import for_python, salted_join, texts
 from hazecast.llm.language_model import LanguageModel, Tokens
 from hazecast.sources.scratch import stage
 
@@ -141,7 +141,8 @@ def score_texts(
         of an empty corpus knows only the unknown word, and both its scores are 0.
     """
     fits = (model.segments.agg(F.sum(F.length("bits"))).first()[0] or 0) <= filter_bytes
-    scored = (_score_in_place if fits else _score_by_shuffle)(texts(docs), model, _scorer(model, max_words))
+    apply = _score_in_place if fits else _score_by_shuffle
+    scored = apply(for_python(texts(docs)), model, _scorer(model, max_words))
     scored = stage(scored.withColumn("row_no", F.monotonically_increasing_id()), "scores")
 
     rare = salted_join(scored.select("row_no", F.explode("rare").alias("key")), model.vocabulary, "key", ["row_no"])
