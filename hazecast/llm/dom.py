@@ -34,7 +34,7 @@ FURNITURE_WORDS = """
     nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar header masthead banner footer
     contentinfo copyright legal aside sidebar side rail complementary widget related recommended trending popular tags
     share sharing social cookie cookies consent gdpr notice alert dialog modal popup overlay disclaimer ad ads advert
-    adverts advertisement advertising sponsor sponsored promo form search login signup subscribe newsletter comment
+    adverts advertisement advertising sponsor sponsored promo form searchbox login signup subscribe newsletter comment
     comments reply replies respond responses discussion byline meta
 """.split()
 NO_HINT, ARTICLE_HINT, FURNITURE_HINT = 0, 1, 2
@@ -43,6 +43,8 @@ TEXT, OTHER_TAG = len(BLOCK_TAGS) + 1, len(BLOCK_TAGS)
 TAG_NUMBERS = {tag: number for number, tag in enumerate(BLOCK_TAGS)}
 
 _HINTS = dict.fromkeys(ARTICLE_WORDS, ARTICLE_HINT) | dict.fromkeys(FURNITURE_WORDS, FURNITURE_HINT)
+# A long word also counts where it is run together with another, as in "commentlist".
+_HINT_WORD = re.compile("|".join(word if len(word) > 5 else rf"\b{word}\b" for word in sorted(_HINTS, reverse=True)))
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
     r"""|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+(?:>|\Z)""",
@@ -72,7 +74,7 @@ def _read_attributes(text: str) -> tuple[int, bool]:
     """The hints in an element's attributes, as bits, and whether they hide it."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(text)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    hints = sum({_HINTS.get(word.lower(), NO_HINT) for word in _NAME_WORD.findall(names)})
+    hints = sum({_HINTS[word] for word in _HINT_WORD.findall(" ".join(_NAME_WORD.findall(names)).lower())})
     return hints, "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
 
 

@@ -23,7 +23,10 @@ _SIZES = {
     "setting": _N_SETTINGS,
     "controls": 2,
     "to_title": _N_RELATIONS,
+    "to_lead": _N_RELATIONS,
     "to_body": _N_RELATIONS,
+    "lead_blocks": 4,
+    "lead_links": _N_SHARES,
     "to_story": _N_RELATIONS,
     "to_article": _N_RELATIONS,
 }
@@ -37,6 +40,10 @@ _FEATURES = [
     ("setting", "to_story"),
     ("setting", "to_article"),
     ("to_title", "to_body"),
+    ("to_lead", "to_body"),
+    ("to_lead", "setting"),
+    ("to_lead", "lead_blocks"),
+    ("to_lead", "lead_links"),
 ]
 _FIRST_NUMBERS = offsets_of([2 * np.prod([_SIZES[name] for name in feature]) for feature in _FEATURES])
 
@@ -68,6 +75,7 @@ def _properties(forest: Forest) -> dict[str, np.ndarray]:
     parent = np.where(forest.parents < 0, nodes, forest.parents)
     chars, plain = forest.below(forest.chars), forest.chars - forest.link_chars
     share = chars / np.maximum(chars[root], 1)
+    links = np.digitize(forest.below(forest.link_chars) / np.maximum(chars, 1), _SHARE_STEPS)
 
     def is_tag(*tags: str) -> np.ndarray:
         return np.isin(forest.kinds, [TAG_NUMBERS[tag] for tag in tags])
@@ -79,9 +87,12 @@ def _properties(forest: Forest) -> dict[str, np.ndarray]:
     in_named_article = forest.above(is_named_article) > 0
     weight = plain * np.where(in_furniture, 0.001, np.where(in_named_article, 4, 1))
 
-    # Landmarks: the heading, the element with the most text in its own paragraphs, and the smallest around both.
+    # Landmarks: the title; its lead, the smallest element with it and some text; the body, which has the most text
+    # in paragraphs of its own; and the story, the smallest element with both title and body.
     heading_rank = 2.0 * is_tag("h1") + is_tag("h2")
     title = _best(forest, heading_rank * (forest.below(plain) > 0) * (1 + 2 * ~in_furniture + 2 * in_named_article))
+    is_prose = (2 * plain > forest.chars) & ~in_furniture & (heading_rank[element] == 0)
+    lead = _best(forest, (_holds(forest, title) & (forest.below(is_prose) > 0)) * (forest.depths + 1.0))
     holder = np.where(is_tag("div", "td", "body", "article", "main")[element], element, parent[element])
     own_text = np.bincount(holder, weight, len(nodes)) + 0.6 * np.bincount(parent[holder], weight, len(nodes))
     body = _best(forest, own_text * np.where(_holds(forest, title) & (forest.depths >= forest.depths[title] - 2), 2, 1))
@@ -92,12 +103,15 @@ def _properties(forest: Forest) -> dict[str, np.ndarray]:
         "tag": forest.kinds[element],
         "hints": forest.hints[element],
         "length": np.digitize(chars, _LENGTH_STEPS),
-        "links": np.digitize(forest.below(forest.link_chars) / np.maximum(chars, 1), _SHARE_STEPS),
+        "links": links,
         "share": np.digitize(share, _SHARE_STEPS),
         "setting": 3 * in_furniture + in_named_article + (forest.below(is_named_article)[root] > 0),
         "controls": forest.below(forest.controls)[element] > 0,
         "to_title": _relation(forest, title),
+        "to_lead": _relation(forest, lead),
         "to_body": _relation(forest, body),
+        "lead_blocks": np.minimum(forest.below(is_prose)[lead], 3) * (lead >= 0),
+        "lead_links": links[lead] * (lead >= 0),
         "to_story": _relation(forest, story),
         "to_article": _relation(forest, article),
     }

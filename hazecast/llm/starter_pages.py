@@ -23,7 +23,9 @@ class _Layout:
         self.random = Random(seed)
         self.style = self.random.choice(["tags", "tags", "names", "names", "plain"])
         self.paragraph_tag = self.random.choice(["p"] * 8 + ["div", "br"])
-        self.longest = self.random.choice([40, 80, 120] + [4, 15] * (self.style != "plain"))
+        self.longest = self.random.choice([4, 15, 40, 80, 120])
+        self.has_title = self.chance(0.9) or (self.style == "plain" and self.longest < 80)
+        self.names_authors = self.chance(0.6)
         self.main_text: list[str] = []
 
     def chance(self, probability: float) -> bool:
@@ -66,12 +68,12 @@ class _Layout:
 
     def comment(self) -> str:
         author = self.box(self.link() if self.chance(0.5) else self.words(1, 4), tag=self.random.choice(["div", "p"]))
-        text = self.some(lambda: self.note(60), 1, 2)
+        text = self.some(lambda: self.note(80), 1, 2)
         if self.style == "plain":
-            return self.box(author + text)
+            return self.box(author * self.names_authors + text) if self.chance(0.7) else f"<p>{self.words(5, 80)}</p>"
         text = self.box(text, ["comment-body", "content", "text", ""]) if self.chance(0.4) else text
         tag = self.random.choice(["div", "div", "li", "article", "blockquote"])
-        return self.box(author * self.chance(0.7) + text, ["comment", "comment", ""], tag)
+        return self.box(author * self.names_authors + text, ["comment", "comment", ""], tag)
 
     def form(self) -> str:
         return self.furniture(f"{self.heading()}{self.note(15)}<input><button>{self.words(1, 2)}</button>", "form")
@@ -118,7 +120,7 @@ class _Layout:
         return self.content(self.paragraph_tag, self.longest) if kind == "paragraph" else self.content(kind, 10)
 
     def article(self, comments: str) -> str:
-        title = self.content(self.random.choice(["h1"] * 5 + ["h2"]), 12) if self.chance(0.9) else ""
+        title = self.content(self.random.choice(["h1"] * 5 + ["h2"]), 12) if self.has_title else ""
         if self.style != "plain" and self.chance(0.25):
             title += self.box(self.words(2, 6), ["byline", "post-meta"], self.random.choice(["p", "div"]))
         if self.style != "plain" and self.chance(0.2):
@@ -128,12 +130,12 @@ class _Layout:
             tag = self.random.choice(["section", "div"])
             body += self.some(lambda: self.box(self.content("h2", 6) + self.some(self.passage, 1, 4), tag=tag), 1, 4)
         else:
-            body += self.some(self.passage, 2 * (self.style == "plain"), self.random.choice([2, 6, 14]))
+            body += self.some(self.passage, 2 * (not self.has_title), self.random.choice([2, 6, 14]))
         names = _PLAIN_NAMES if self.style == "plain" else ARTICLE_WORDS
         inner = title + (self.box(body, names) if self.chance(0.35) else body) + self.inset() * self.chance(0.2)
         if self.style == "tags":
             return self.box(inner + comments, tag=self.random.choice(["article", "article", "main"]))
-        return self.box(inner + comments, names, self.random.choice(["div", "div", "div", "section", "td"]))
+        return self.box(inner + comments, names, self.random.choice(["div", "div", "div", "section"]))
 
     def page(self) -> str:
         name = self.box(self.link() if self.chance(0.6) else self.words(1, 3), tag=self.random.choice(["div", "h1"]))
@@ -148,9 +150,13 @@ class _Layout:
         if self.chance(0.5):
             middle = self.box(middle, names, "main" if self.style == "tags" else "div")
         side = self.furniture(self.some(lambda: self.heading() + self.note(50) + self.links(), 1, 2), "aside")
-        middle = self.random.choice([middle, side + middle, middle + side])
-        middle = self.box(middle, names) if self.chance(0.4) else middle
+        columns = self.random.choice([[middle], [side, middle], [middle, side]])
         footer = self.furniture(self.some(self.note, 1, 2) + self.links() * self.chance(0.4), "footer")
+        if self.chance(0.1):
+            rows = [[top] * self.chance(0.5), columns, [footer if self.chance(0.5) else self.note()]]
+            return "<table>" + "".join("<tr>" + "".join(f"<td>{cell}" for cell in row) for row in rows)
+        middle = "".join(columns)
+        middle = self.box(middle, names) if self.chance(0.4) else middle
         parts = [self.some(self.extra, 0, 1), top * self.chance(0.9), middle, footer * self.chance(0.9)]
         body = "".join(parts) + self.some(self.extra, 0, 1)
         return self.box(body, names, self.random.choice(["div", "div", "div", "form"])) if self.chance(0.3) else body

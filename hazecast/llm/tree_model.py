@@ -69,7 +69,7 @@ class TreeModel:
         return -np.column_stack(nodes), -edges
 
     def fitted(
-        self, batches: Sequence[tuple[Trees, np.ndarray]], steps: int = 240, rate: float = 0.3, penalty: float = 0.02
+        self, batches: Sequence[tuple[Trees, np.ndarray]], steps: int = 400, rate: float = 0.3, penalty: float = 0.02
     ) -> "TreeModel":
         """The model after AdaGrad steps up the penalised likelihood, one batch of labelled trees after another."""
         model = TreeModel(self.node_weights.copy(), self.edge_weights.copy())
