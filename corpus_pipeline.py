@@ -4,6 +4,8 @@ Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befo
 the columns of ``docs``. Nulls, repeated rows and extra columns are treated as ``hazecast.llm`` describes.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from hazecast.llm.passages import cut_repeated_passages
 from hazecast.llm.queries import packing_manifest, read_documents
 from hazecast.llm.repetition import drop_repetitive
 from hazecast.llm.simhash import drop_near_copies
-from hazecast.sources.scratch import stage
+from hazecast.sources.scratch import stage, staged
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +60,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a folder; each result is written as Parquet and read again."""
-    docs = read_documents(spark, sf_dir)
-    for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
-    return docs
+    *cleaning, (last_name, last) = STAGES
+    with ExitStack() as stored:
+        docs = read_documents(spark, sf_dir)
+        for name, apply in cleaning:
+            # The copy of the corpus before this one is removed as soon as this one is written.
+            with stored.pop_all():
+                docs = stored.enter_context(staged(apply(spark, docs, sf_dir), name))
+        return stage(last(spark, docs, sf_dir), last_name)
