@@ -27,7 +27,8 @@ PATIENCE = 10
 
 # While it is fitted, a row of a 200-tree forest takes about 1 kB of cache.
 _MAX_ROWS_PER_TASK = 100_000
-_ROWS_OF_ONE_TASK = 5_000
+# A pass over fewer rows times trees than this takes less time than starting a second task.
+_WORK_OF_ONE_TASK = 1_000_000
 _FIRST_ROUNDS = 60
 
 
@@ -105,14 +106,15 @@ def _fit_boosting(estimator: GBTRegressor, examples: DataFrame) -> GBTRegression
     return _with_trees(model, range(best))
 
 
-def training_examples(rows: DataFrame, trial: Trial) -> DataFrame:
+def training_examples(rows: DataFrame, trial: Trial, trees_at_once: int = 1) -> DataFrame:
     """A trial's train rows as MLlib reads them, placed and ordered by nothing but their own number and values.
 
     Bootstrap draws follow the rows' order, so the same rows give the same model on any cluster, also where a
     partition is recomputed after an executor was lost. Rows of similar AQI tend to reach the same nodes, so that
     order suits the CPU cache too. Every task ships a histogram of every node, hence few tasks for a small fit.
     """
-    tasks = max(math.isqrt(trial.n_train // _ROWS_OF_ONE_TASK), trial.n_train // _MAX_ROWS_PER_TASK) + 1
+    work = trial.n_train * trees_at_once
+    tasks = max(math.isqrt(work // _WORK_OF_ONE_TASK), trial.n_train // _MAX_ROWS_PER_TASK) + 1
     train = rows.where(trial.is_train).repartition(tasks, "city_name", "slot")
     train = _vectors(train.sortWithinPartitions("aqi", "city_name", "slot"), trial)
     return train.selectExpr("features", f"{trial.label_value} AS label", "city_name", "slot")
@@ -120,10 +122,11 @@ def training_examples(rows: DataFrame, trial: Trial) -> DataFrame:
 
 def fit(estimator: Estimator, rows: DataFrame, trial: Trial) -> Transformer:
     """Fit an MLlib regressor on a trial's train rows."""
+    is_forest = isinstance(estimator, RandomForestRegressor)
     # MLlib scans its input several times before it starts on the trees.
-    examples = training_examples(rows, trial).persist()
+    examples = training_examples(rows, trial, estimator.getNumTrees() if is_forest else 1).persist()
     try:
-        if isinstance(estimator, RandomForestRegressor):
+        if is_forest:
             return _fit_forest(estimator, examples)
         if isinstance(estimator, GBTRegressor):
             return _fit_boosting(estimator, examples)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hazecast.functions.stats import regression_scores
 from hazecast.operators.features import DELTA, FEATURES, LEVEL, feature_rows, labelled, target_column
 from hazecast.operators.splits import Cut, pooled_cuts, with_split
+from hazecast.parallel import in_parallel
 from hazecast.sources.scratch import staged
 
 HELD_OUT = ("trial", "city_name", "timestamp", "aqi", LEVEL)
@@ -137,8 +138,8 @@ def stack_models(predictions: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def run_models(rows: DataFrame, trials: Sequence[Trial], models: Mapping[str, Model]) -> dict[str, DataFrame]:
-    """Each model's predictions for the trials."""
-    return {name: model(rows, trials) for name, model in models.items()}
+    """Each model's predictions for the trials. The models are fitted side by side."""
+    return dict(zip(models, in_parallel(rows.sparkSession, lambda model: model(rows, trials), [*models.values()])))
 
 
 def per_trial(records: Sequence[Mapping[str, object]], types: Mapping[str, str]) -> Column:
