@@ -1,6 +1,8 @@
 """Reading single rows out of the feature table, for many cities at once."""
 
 from collections.abc import Sequence
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +14,27 @@ from hazecast.schema import SERIES
 # Pairs of a series and a day are hashed to this many cells, which bounds their list at some tens of megabytes.
 SERIES_DAY_CELLS = 2**21
 
+_PUSHED_RANGES = 16
+
 
 def on_days_of(features: DataFrame, probes: DataFrame, at: str) -> DataFrame:
     """The stored rows of the UTC days that some probe's time ``at`` lies in.
 
     Probes mostly ask for recent hours, so this spares a join with them the shuffle of years of history.
-    The calendar bounds the list of days, however many probes there are, so it is safe to broadcast.
+    The calendar bounds the list of days, however many probes there are. They are also stated as a few
+    time ranges, which lets a Parquet scan skip the files and row groups of other days.
     """
-    days = probes.select(clock.utc_date(at).alias("_day")).distinct()
-    return features.join(F.broadcast(days), clock.utc_date("timestamp") == F.col("_day"), "left_semi")
+    days = sorted(day for (day,) in probes.select(clock.slot_of(at, 24)).distinct().collect() if day is not None)
+    if not days:
+        return features.limit(0)
+    widest_gaps = nlargest(_PUSHED_RANGES - 1, range(1, len(days)), key=lambda place: days[place] - days[place - 1])
+    midnight = f"timestamp_seconds({{}}L * {clock.SECONDS_PER_DAY})".format
+    ranges = [
+        f"timestamp >= {midnight(days[start])} AND timestamp < {midnight(days[end - 1] + 1)}"
+        for start, end in pairwise([0, *sorted(widest_gaps), len(days)])
+    ]
+    listed = f"floor(unix_seconds(timestamp) / {clock.SECONDS_PER_DAY}) IN ({', '.join(f'{day}L' for day in days)})"
+    return features.where(" OR ".join(ranges)).where(listed)
 
 
 def on_series_days_of(features: DataFrame, probes: DataFrame, at: str, keys: Sequence[str] = SERIES) -> DataFrame:

@@ -131,6 +131,10 @@ def test_scoring_forecasts_shuffles_only_the_days_of_issue_and_target(spark, his
     assert max(rows_shuffled(evaluation.align_forecasts(log, history))) == 20 * 2 * 24
 
 
+def test_the_days_of_a_lookup_reach_the_scan(spark, tiny_dir):
+    assert re.search(r"PushedFilters: .*LessThan\(timestamp", plan_of(series.point_lookup(spark, tiny_dir)))
+
+
 def test_an_old_poll_adds_only_its_own_day_of_the_archive(history, no_automatic_broadcast):
     readings = history.where("city_name = '0'").selectExpr("*", "1L AS fetch_id", "0 AS entry_no")
     polls = readings.where("aqi IN (1000, 47000)")
