@@ -185,3 +185,6 @@ def test_future_weather_trial(spark, awkward_dir):
     expected = {variant: ridge_scores(train, test, features=names)["r2"] for variant, names in variants.items()}
     actual = experiments.future_weather_trial(spark, awkward_dir).select("variant", "r2").collect()
     assert dict(actual) == pytest.approx(expected)
+    by_horizon = experiments.future_weather_by_horizon(spark, awkward_dir).collect()
+    assert sorted(row.horizon_hours for row in by_horizon) == [24, 24, 48, 48, 72, 72]
+    assert {row.variant: row.r2 for row in by_horizon if row.horizon_hours == 72} == pytest.approx(expected)
