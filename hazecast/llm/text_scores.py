@@ -18,6 +18,8 @@ from hazecast.sources.scratch import stage
 SEGMENTS_PER_PART = 8
 BROADCAST_FILTER_BYTES = 128 * 2**20
 BROADCAST_WORDS = 2_000_000
+# A rarer word is looked up too seldom to be worth a copy on every worker.
+MIN_BROADCAST_COUNT = 3
 
 _SCORES = "doc_id long, n_tokens long, score double, log_counts double, rare array<long>"
 
@@ -27,7 +29,8 @@ _Scorer = Callable[[pa.RecordBatch, Callable[[np.ndarray], np.ndarray]], pa.Reco
 def _broadcast_frequent_words(model: LanguageModel, max_words: int) -> Broadcast:
     """Sorted keys and exact counts of the tokens in the highest count levels, at most ``max_words`` of them."""
     lowest = int((np.cumsum(model.words_by_level[::-1]) > max_words).sum())
-    rows = model.vocabulary.where(F.col("level") >= lowest).select("key", "count").toArrow().sort_by("key")
+    frequent = model.vocabulary.where((F.col("level") >= lowest) & (F.col("count") >= MIN_BROADCAST_COUNT))
+    rows = frequent.select("key", "count").toArrow().sort_by("key")
     return model.vocabulary.sparkSession.sparkContext.broadcast((rows["key"].to_numpy(), rows["count"].to_numpy()))
 
 
