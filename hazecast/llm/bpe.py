@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hazecast.llm.arrays import SLICE_BYTES, binary_column, flat_bytes, is_space, offsets_of, slices
+from hazecast.llm.arrays import binary_column, flat_bytes, is_space, offsets_of, slices
 from hazecast.llm.frames import for_python, texts, unwrap
 from hazecast.llm.merges import GONE
 from hazecast.llm.vocabulary import Vocabulary
 
 ID_TYPE = np.dtype("<u4")
-CACHED_CHUNKS = 800_000
+CACHED_CHUNKS = 500_000
 
 
 def id_bytes(token_id: int) -> Column:
@@ -103,7 +103,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     cache = docs.sparkSession.sparkContext.broadcast({})
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 4 * SLICE_BYTES):
+        for batch in slices(batches, "text"):
             ids = encode_texts(vocabulary, batch["text"], cache.value)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids.cast(pa.binary())})
 
