@@ -21,6 +21,7 @@ from hazecast.llm.vocabulary import Vocabulary
 
 ID_TYPE = np.dtype("<u4")
 CACHED_CHUNKS = 500_000
+LONGEST_CACHED = 48
 
 
 def id_bytes(token_id: int) -> Column:
@@ -74,7 +75,7 @@ def encode_texts(vocabulary: Vocabulary, column: pa.Array, cache: dict[bytes, by
     ids = np.fromiter(map(cache.get, distinct), object, len(distinct))
     if len(new := np.flatnonzero(np.equal(ids, None))):
         ids[new] = _encode_chunks(vocabulary, distinct[new].tolist())
-        cache.update(zip(distinct[new], ids[new]))
+        cache.update(entry for entry in zip(distinct[new], ids[new]) if len(entry[0]) <= LONGEST_CACHED)
     # Frequent chunks are met early, so the latest entries are the least useful.
     while len(cache) > CACHED_CHUNKS:
         cache.popitem()
@@ -97,7 +98,8 @@ def decode_ids(vocabulary: Vocabulary, column: pa.Array) -> pa.Array:
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id``, ``ids`` and ``n_tokens`` for each row of ``docs``. A null or empty text has no ids.
 
-    Nothing is added, cut off or padded. A special token that is spelled out in a text becomes its id.
+    Nothing is added, cut off or padded, however long a text is. A special token that is spelled out in a text becomes
+    its id. Rows with null or repeated ids are encoded like any other, and further columns are left out.
     """
     # A worker keeps the value of a broadcast from task to task, so it fills this cache only once.
     cache = docs.sparkSession.sparkContext.broadcast({})
@@ -114,7 +116,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add or replace the column ``text``, decoded from ``ids``; null ids give the empty text.
 
-    A byte-level vocabulary restores the text. One without a decoder gives its tokens, joined by spaces.
+    A byte-level vocabulary restores the text. One without a decoder gives its tokens, joined by spaces. Other
+    columns are carried along.
     """
     wrapped = for_python(rows).select(F.struct("*").alias("row"), F.coalesce("ids", F.lit(b"")).alias("ids"))
 

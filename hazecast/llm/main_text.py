@@ -63,6 +63,7 @@ def extract_main_text(pages: DataFrame, model: TreeModel, threshold: float = 0.5
 
     Character references are decoded, white space becomes single spaces, and blocks are joined by a space in page
     order. A null or empty page, or one without an article, gives the empty text. Unclosed and stray tags are repaired.
+    Repeated rows are extracted one by one, and other columns are carried along.
     """
 
     @F.arrow_udf("string")

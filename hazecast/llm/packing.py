@@ -51,7 +51,7 @@ def place_pieces(pieces: DataFrame, window: int, depth: int = 3, n_sizes: int =
     wrapped = pieces.select(
         F.struct("*").alias("row"),
         F.col("length").cast("long").alias("length"),
-        unit_hash(F.lit(seed), F.struct("*")).alias("draw"),
+        unit_hash(F.lit(seed), F.to_json(F.struct("*"))).alias("draw"),
     )
     wrapped = stage(wrapped, "pieces")
     fitting = F.when(F.col("length").between(1, window), F.col("length")).otherwise(0)

@@ -268,8 +268,9 @@ def _cut(texts: pa.Array, passages: pa.Array) -> pa.Array:
 def cut_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Every row of ``docs`` with its repeated passages cut out of ``text``; the earliest document keeps them.
 
-    A text without such passages, a null one included, stays exactly as it is. Added or replaced are the columns
-    ``n_cut_words`` and ``passages``, a list that describes them as ``repeated_passages`` does.
+    A text without such passages, a null one included, stays exactly as it is, and repeated rows are cut alike. Other
+    columns are carried along. Added or replaced are ``n_cut_words`` and ``passages``, a list that describes them as
+    ``repeated_passages`` does.
     """
 
     @F.arrow_udf("text binary, n_cut_words long")

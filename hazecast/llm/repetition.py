@@ -132,7 +132,9 @@ def _verdict(rules: RepetitionRules) -> Column:
 
 
 def repetition_report(docs: DataFrame, rules: RepetitionRules = RepetitionRules()) -> DataFrame:
-    """One row of measures per row of ``docs``, without a shuffle. A text without words measures 0 throughout.
+    """One row of measures per row of ``docs``, repeated or not, without a shuffle. Further columns are ignored.
+
+    Texts are measured whole. A null text, or one without words, measures 0 throughout and fails for being too short.
 
     Returns:
         ``doc_id``, ``n_words``, and

@@ -146,6 +146,8 @@ def close_pairs(distinct: DataFrame, max_distance: int, filter_bytes: int = BROA
 def near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """The group of near copies that each row of ``docs`` belongs to: all it can reach through close fingerprints.
 
+    Null and empty texts share the fingerprint 0. A null id is the smallest, and further columns are ignored.
+
     Returns:
         The ``DOCUMENT`` columns, ``fingerprint``, ``component_id`` (the group's smallest id), ``component_size``
         and ``kept``, which is true for exactly one row with that id. Sharing an id does not link two rows.

@@ -132,7 +132,9 @@ def _score_by_shuffle(docs: DataFrame, model: LanguageModel, score: _Scorer) ->
 def score_texts(
     docs: DataFrame, model: LanguageModel, filter_bytes: int = BROADCAST_FILTER_BYTES, max_words: int = BROADCAST_WORDS
 ) -> DataFrame:
-    """One row of scores per row of ``docs``. A null or empty text is its end token alone.
+    """One row of scores per row of ``docs``, repeated or not. Further columns are ignored.
+
+    Texts are scored whole, and a null or empty one is its end token alone.
 
     Args:
         filter_bytes: The largest filter to broadcast. A larger one is probed through a shuffle, with the same scores.
