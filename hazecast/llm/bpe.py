@@ -95,11 +95,15 @@ def decode_ids(vocabulary: Vocabulary, column: pa.Array) -> pa.Array:
     return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) -> DataFrame:
     """``doc_id``, ``ids`` and ``n_tokens`` for each row of ``docs``. A null or empty text has no ids.
 
     Nothing is added, cut off or padded, however long a text is. A special token that is spelled out in a text becomes
     its id. Rows with null or repeated ids are encoded like any other, and further columns are left out.
+
+    Args:
+        round_trip: Also give the text ``decoded`` from the ids. Unlike a ``decode`` that follows, this does not need
+            a second Python worker for every task.
     """
     # A worker keeps the value of a broadcast from task to task, so it fills this cache only once.
     cache = docs.sparkSession.sparkContext.broadcast({})
@@ -107,9 +111,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             ids = encode_texts(vocabulary, batch["text"], cache.value)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids.cast(pa.binary())})
+            decoded = {"decoded": decode_ids(vocabulary, ids)} if round_trip else {}
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids.cast(pa.binary()), **decoded})
 
-    encoded = for_python(texts(docs)).mapInArrow(encode_batches, "doc_id long, ids binary")
+    schema = "doc_id long, ids binary" + (", decoded string" if round_trip else "")
+    encoded = for_python(texts(docs)).mapInArrow(encode_batches, schema)
     return encoded.withColumn("n_tokens", F.expr(f"length(ids) DIV {ID_TYPE.itemsize}"))
 
 

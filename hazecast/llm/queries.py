@@ -53,8 +53,8 @@ def texts_without_template_lines(spark: SparkSession, data_dir: str) -> DataFram
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text decoded from them."""
     vocabulary = Vocabulary(tokenizer_file(TOKENIZER))
-    return bpe.decode(bpe.encode(read_documents(spark, data_dir), vocabulary), vocabulary).select(
-        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    return bpe.encode(read_documents(spark, data_dir), vocabulary, round_trip=True).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
 
