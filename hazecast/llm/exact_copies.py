@@ -19,6 +19,8 @@ from hazecast.llm.frames import keep_winners, salt, text_of, texts
 from hazecast.sources.scratch import lookup_table, stage
 
 _CELL = ["digest", "salt"]
+# Neighbouring ids tend to be stored together. Giving them one salt lets their task combine their copies.
+_IDS_PER_SALT = 1024
 
 
 def sha256(text: Column) -> Column:
@@ -65,7 +67,9 @@ def _split_by_content(rows: DataFrame) -> DataFrame:
 
 
 def exact_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
-    """The group of identical texts that each row of ``docs`` belongs to. Null and empty texts are one group.
+    """The group of identical texts that each row of ``docs`` belongs to. Further columns are ignored.
+
+    Texts are compared whole and byte for byte. Null and empty texts are one group, and a null id is the smallest.
 
     Args:
         digest: Any function of the text. The groups do not depend on it: collisions only cost time.
@@ -74,7 +78,8 @@ def exact_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -
         ``doc_id``, ``keep_id`` (the group's largest id), ``group_size`` (its rows), ``kept`` and ``digest``.
         Exactly one row of a group is kept, even if several have that id.
     """
-    rows = texts(docs).withColumns({"digest": digest(F.col("text")), "salt": salt(docs, "doc_id")})
+    id_range = F.expr(f"doc_id DIV {_IDS_PER_SALT}")
+    rows = texts(docs).withColumns({"digest": digest(F.col("text")), "salt": salt(docs, id_range)})
     index = stage(rows.drop("text"), "digests")
     sizes = index.groupBy(*_CELL).count().withColumn("total", F.sum("count").over(Window.partitionBy("digest")))
     cells = lookup_table(sizes.where("total > 1").select(*_CELL), "repeated-digests")
