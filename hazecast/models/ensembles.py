@@ -45,7 +45,7 @@ def forest_estimator(**settings) -> RandomForestRegressor:
 def boosting_estimator(**settings) -> GBTRegressor:
     """Boosted trees, of which the first is the starting estimate; ``settings`` replace the defaults."""
     # MLlib fits each later tree to the gradient of the squared error, which is twice the residual.
-    boosting = GBTRegressor(maxIter=300, stepSize=LEARNING_RATE / 2, minInstancesPerNode=20, maxDepth=4, seed=SEED)
+    boosting = GBTRegressor(maxIter=300, stepSize=LEARNING_RATE / 2, minInstancesPerNode=20, maxDepth=3, seed=SEED)
     return boosting.setParams(**settings)
 
 

@@ -7,7 +7,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-PARALLEL_JOBS = 6
+PARALLEL_JOBS = 12
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")

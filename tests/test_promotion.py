@@ -36,6 +36,22 @@ def test_blended_forecast_adds_half_of_the_predicted_change(spark, awkward_dir):
     assert rows[~rows.is_fallback].predicted_delta.nunique() > 3
 
 
+def test_without_training_rows_the_serving_queries_repeat_the_current_aqi(spark, tmp_path):
+    rows = [*build.aqi_rows("A", dict.fromkeys(range(80), 160)), *build.aqi_rows("New", {0: 20})]
+    entries = [build.model_version(1, "aqi_winner_48h", 4)]
+    data_dir = build.write_folder(tmp_path, hourly_features=rows, model_versions=entries)
+    outlook = forecasts.serve_blend_alerts(spark, data_dir).select("aqi_72", "is_fallback", "alert_horizon", "headline")
+    assert sorted(outlook.collect()) == [
+        (20, True, None, None),
+        (160, True, 0, "Unhealthy air quality expected now (AQI 160)"),
+    ]
+    promoted = forecasts.promote_winners(spark, data_dir).where("horizon_hours = 48")
+    assert sorted(promoted.select("aqi", "model", "model_version", "rmse", "is_fallback").collect()) == [
+        (20, "Persistence", 5, None, True),
+        (160, "Persistence", 5, None, False),
+    ]
+
+
 def test_the_newest_saved_blend_is_served_with_its_weight_and_raises_alerts(spark, warehouse, monkeypatch):
     def publish(horizon, change, weight):
         leaf = {"tree_no": 0, "node_no": 0, "leaf_value": change, "cover": 1}
