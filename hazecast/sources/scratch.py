@@ -20,6 +20,8 @@ from hazecast.sources.folder import Folder
 BROADCAST_BYTES = 32 * 2**20
 HASH_ENTRY_BYTES = 48
 
+_MERGING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+
 
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -68,9 +70,20 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return write_through(rows, scratch_folder(rows.sparkSession, purpose) / "rows")
 
 
+def stage_narrow(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``stage``, for the result of a shuffle that is much smaller than the job's input.
+
+    Unless the session merges small shuffle partitions, each would become a tiny file. The rows are then dealt into
+    one file per core.
+    """
+    spark = rows.sparkSession
+    merges = all(spark.conf.get(name).lower() == "true" for name in _MERGING_SETTINGS)
+    return stage(rows if merges else rows.repartition(spark.sparkContext.defaultParallelism), purpose)
+
+
 def lookup_table(rows: DataFrame, purpose: str) -> DataFrame:
     """``rows`` computed once and measured: a join broadcasts them if they are small and shuffles otherwise."""
-    table = stage(rows, purpose)
+    table = stage_narrow(rows, purpose)
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + HASH_ENTRY_BYTES)).first()[0]
     return F.broadcast(table) if (size or 0) <= BROADCAST_BYTES else table
 

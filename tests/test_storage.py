@@ -161,6 +161,15 @@ def test_scratch_tables_live_in_the_checkpoint_folder_until_their_block_ends(spa
     assert not os.path.exists(path)
 
 
+def test_a_narrow_table_gets_few_files_where_partitions_are_not_merged(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 200)
+    counts = scratch.stage_narrow(session.range(1000).selectExpr("id % 500 AS key").groupBy("key").count(), "test")
+    assert counts.count() == 500
+    assert len(counts.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
 def test_a_cluster_without_a_shared_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
