@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.llm.frames import salted_join
-from hazecast.sources.scratch import stage
+from hazecast.sources.scratch import stage, stage_narrow
 
 LINKS_PER_TASK = 500_000
 
@@ -46,7 +46,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     Args:
         links: Two columns of long integers, in any order.
     """
-    links = stage(links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("node", "root"), "links")
+    ordered = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
+    links = stage_narrow(ordered, "links")
     n_links = links.count()
     while True:
         n_groups = n_links // links_per_task + 1

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.llm.frames import keep_winners, salt, text_of, texts
-from hazecast.sources.scratch import lookup_table, stage
+from hazecast.sources.scratch import lookup_table, stage, stage_narrow
 
 _CELL = ["digest", "salt"]
 # Neighbouring ids tend to be stored together. Giving them one salt lets their task combine their copies.
@@ -83,7 +83,7 @@ def exact_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -
     index = stage(rows.drop("text"), "digests")
     sizes = index.groupBy(*_CELL).count().withColumn("total", F.sum("count").over(Window.partitionBy("digest")))
     cells = lookup_table(sizes.where("total > 1").select(*_CELL), "repeated-digests")
-    groups = stage(_combine(rows, cells).join(cells, "digest"), "copy-groups")
+    groups = stage_narrow(_combine(rows, cells).join(cells, "digest"), "copy-groups")
 
     verdicts = _verdicts(index.join(groups, _CELL, "left").where("is_one_text IS NOT FALSE"), _CELL)
     collisions = groups.where("NOT is_one_text")

@@ -26,7 +26,7 @@ from hazecast.llm.arrays import (
 )
 from hazecast.llm.count_filter import ModelSettings, build_segment, segment_of
 from hazecast.llm.frames import ARROW_BATCH_BYTES, for_python, texts
-from hazecast.sources.scratch import stage
+from hazecast.sources.scratch import stage_narrow
 
 TEXT_BYTES_PER_SEGMENT = 4 * 2**20
 MIN_SEGMENTS = 256
@@ -145,8 +145,8 @@ def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings(
     docs = for_python(texts(docs))
     text_bytes = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     n_segments = max(MIN_SEGMENTS, text_bytes * max(settings.order - 1, 1) // TEXT_BYTES_PER_SEGMENT)
-    ngrams = stage(_count_ngrams(docs, n_segments, settings), "ngram-counts")
-    segments = stage(_build_filter(ngrams, n_segments, settings), "ngram-filter")
+    ngrams = stage_narrow(_count_ngrams(docs, n_segments, settings), "ngram-counts")
+    segments = stage_narrow(_build_filter(ngrams, n_segments, settings), "ngram-filter")
 
     vocabulary = ngrams.where("context IS NULL").select("key", "count", "level")
     words_by_level, train_tokens = np.zeros(len(settings.floors), np.int64), 0

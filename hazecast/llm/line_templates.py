@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.llm.frames import DOCUMENT, keyed_texts, salted_join, text_of, unwrap, with_notes
-from hazecast.sources.scratch import lookup_table, stage
+from hazecast.sources.scratch import lookup_table, stage, stage_narrow
 
 WILDCARD = "<*>"
 
@@ -52,7 +52,7 @@ def _crowded_shapes(docs: DataFrame, index: DataFrame, rules: TemplateRules) ->
     shapes = holders.groupBy("leaf", "shape").agg(
         F.count("*").alias("weight"), F.min(F.struct(*DOCUMENT, "line_no")).alias("example")
     )
-    shapes = stage(shapes.select("leaf", "weight", "example.*"), "line-shapes")
+    shapes = stage_narrow(shapes.select("leaf", "weight", "example.*"), "line-shapes")
     leaves = shapes.groupBy("leaf").agg(F.sum("weight").alias("total")).where(F.col("total") >= rules.min_documents)
     crowded = salted_join(shapes, leaves, "leaf", [*DOCUMENT, "line_no"])
     notes = crowded.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("line_no", "weight")).alias("note"))
@@ -106,12 +106,12 @@ def mine_templates(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> t
     docs = keyed_texts(docs)
     lines = docs.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     index = stage(_parse(lines.where(F.col("line").rlike(r"\S")), rules).drop("tokens"), "line-index")
-    shapes = stage(_crowded_shapes(docs, index, rules), "crowded-shapes")
-    templates = stage(_generalise(shapes, rules), "templates")
+    shapes = stage_narrow(_crowded_shapes(docs, index, rules), "crowded-shapes")
+    templates = stage_narrow(_generalise(shapes, rules), "templates")
 
     place = [*DOCUMENT, "line_no"]
     matched = salted_join(index, templates.drop("template"), "shape", place).select("template_id", *place)
-    matched = stage(matched, "template-lines")
+    matched = stage_narrow(matched, "template-lines")
     spread = matched.drop("line_no").distinct().groupBy("template_id").agg(F.count("*").alias("n_documents"))
     recurring = spread.where(F.col("n_documents") >= rules.min_documents)
     described = templates.select("template_id", "template").distinct().join(recurring, "template_id")

@@ -22,7 +22,7 @@ from hazecast.llm.alignment import PassageRules, matching_passages, unmatched_st
 from hazecast.llm.arrays import Words, binary_column, offsets_of, slices, steps_within, window_hashes
 from hazecast.llm.compact_windows import compact_windows
 from hazecast.llm.frames import DOCUMENT, for_python, keyed_texts, salt, salted_join, unit_hash, unwrap, with_notes
-from hazecast.sources.scratch import lookup_table, stage
+from hazecast.sources.scratch import lookup_table, stage, stage_narrow
 
 # Hot keys are picked from a sample of the documents. That decides only which keys are salted, never a result.
 HOT_KEY_SAMPLE = 0.01
@@ -61,10 +61,11 @@ def _link_to_earliest(rows: DataFrame, to_windows: Callable[[DataFrame], DataFra
     firsts = {link: F.first(name).over(cell) for name, link in zip(place, _LINK)}
     is_hot = F.col("salt").isNotNull()
     linked = cells.withColumns({**firsts, "count": F.count("*").over(cell)}).where(is_hot | (F.col("count") > 1))
-    linked = stage(linked.drop("count"), purpose)
+    linked = stage_narrow(linked.drop("count"), purpose)
 
-    overall = stage(linked.where(is_hot).groupBy("key").agg(F.min(F.struct(*_LINK)).alias("link")), "hot-sources")
-    merged = linked.join(F.broadcast(overall), "key", "left").withColumn("link", F.coalesce("link", F.struct(*_LINK)))
+    overall = linked.where(is_hot).groupBy("key").agg(F.min(F.struct(*_LINK)).alias("link"))
+    overall = F.broadcast(stage_narrow(overall, "hot-sources"))
+    merged = linked.join(overall, "key", "left").withColumn("link", F.coalesce("link", F.struct(*_LINK)))
     return merged.select(*DOCUMENT, "key", "start", "width", "link.*")
 
 
@@ -236,8 +237,8 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     docs = for_python(keyed_texts(docs))
     by_hash = _link_to_earliest(docs, lambda rows: _windows(rows, rules), "shared-windows")
     by_signature = _link_to_earliest(by_hash, lambda rows: _signatures(rows, rules), "shared-signatures")
-    candidates = stage(_candidates(by_hash, by_signature, rules), "passage-candidates")
-    verified = stage(_verify(docs, candidates, rules), "verified-passages")
+    candidates = stage_narrow(_candidates(by_hash, by_signature, rules), "passage-candidates")
+    verified = stage_narrow(_verify(docs, candidates, rules), "verified-passages")
     matched = verified.select(*DOCUMENT, "source_id", F.inline("matches")).select(*_PASSAGE)
     found = matched.union(_exact_repeats(verified, rules).select(*_PASSAGE))
     in_order = Window.partitionBy(*DOCUMENT).orderBy("start", F.desc("end"), "source_id", "source_start", "source_end")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.llm.frames import ranked, salted_join, unit_hash, unwrap
-from hazecast.sources.scratch import stage
+from hazecast.sources.scratch import stage, stage_narrow
 
 
 def assign_shards(
@@ -34,7 +34,7 @@ def assign_shards(
     )
     in_source = ranked(stage(drawn, "shard-draws"), ["source"], "draw", ["tie"])
     fraction = (F.col("rank") + unit_hash(F.lit(seed), "source")) / F.col("group_size")
-    spread = stage(in_source.select("row", "source", fraction.alias("fraction")), "shard-fractions")
+    spread = stage_narrow(in_source.select("row", "source", fraction.alias("fraction")), "shard-fractions")
     placed = ranked(spread, [], "fraction", ["source"])
     shard = F.expr(f"rank * {n_shards} DIV group_size").cast("int")
     slot = F.expr(f"rank - (shard * group_size + {n_shards - 1}) DIV {n_shards}")

@@ -24,7 +24,7 @@ from hazecast.llm import bloom
 from hazecast.llm.arrays import Words, is_space, mix, offsets_of, slices, steps_within
 from hazecast.llm.components import connected_components
 from hazecast.llm.frames import DOCUMENT, for_python, keep_winners, keyed_texts, salted_join
-from hazecast.sources.scratch import BROADCAST_BYTES, stage
+from hazecast.sources.scratch import BROADCAST_BYTES, stage, stage_narrow
 
 SEED = 42
 COVERING_RADIUS = 1
@@ -155,7 +155,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2)
     prints = stage(fingerprints(docs, shingle_words), "fingerprints")
     document = F.struct(*DOCUMENT)
     distinct = prints.groupBy("fingerprint").agg(F.min(document).alias("first"), F.count("*").alias("size"))
-    distinct = stage(distinct, "distinct-fingerprints")
+    distinct = stage_narrow(distinct, "distinct-fingerprints")
     roots = connected_components(close_pairs(distinct, max_distance)).toDF("fingerprint", "root")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     groups = rooted.groupBy("root").agg(F.min("first").alias("first"), F.sum("size").alias("component_size"))
