@@ -1,10 +1,10 @@
 """Random forests and gradient-boosted trees for all cities together, fitted by MLlib."""
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-import numpy as np
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
@@ -22,6 +22,7 @@ TreeEnsemble = RandomForestRegressionModel | GBTRegressionModel
 
 SEED = 42
 LEARNING_RATE = 0.05
+HELD_BACK_SHARE = 0.1
 # The held-back error of boosting has stopped falling once this many further rounds do not lower it.
 PATIENCE = 10
 
@@ -29,7 +30,9 @@ PATIENCE = 10
 _MAX_ROWS_PER_TASK = 100_000
 # A pass over fewer rows times trees than this takes less time than starting a second task.
 _WORK_OF_ONE_TASK = 1_000_000
-_FIRST_ROUNDS = 60
+_SHORT_FITS = (40, 90, 180)
+
+log = logging.getLogger(__name__)
 
 
 def forest_estimator(**settings) -> RandomForestRegressor:
@@ -79,31 +82,41 @@ def _fit_forest(estimator: RandomForestRegressor, examples: DataFrame) -> Random
 
 
 def hold_back(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows to grow boosted trees on, and those to validate them on: every tenth day of each city.
+    """The rows to grow boosted trees on, and the newest tenth, to validate them on.
 
-    Single hours are too like their neighbours to tell much. Neither side is ever empty: the days are counted so
-    that the first is grown on, and the last row is held back as well.
+    Days picked from among the others share their weather and labels with their neighbours, so their error would keep
+    falling while the trees learn those by heart. As in every split, rows whose label lies in the held-back period
+    are on neither side. The first hour is always grown on, so no side is ever empty.
     """
-    place, phase = F.struct("slot", "city_name"), F.expr("pmod(floor(slot / 24) + pmod(xxhash64(city_name), 10), 10)")
-    *ends, first_phase = examples.agg(F.min(place), F.max(place), F.min_by(phase, place)).first()
-    is_first, is_last = ((F.col("slot") == slot) & (F.col("city_name") == city) for slot, city in ends)
-    is_held_back = (phase == (first_phase + 5) % 10) | is_last
-    return examples.where(~is_held_back | is_first), examples.where(is_held_back)
+    newest = f"percentile_disc({1 - HELD_BACK_SHARE}) WITHIN GROUP (ORDER BY slot)"
+    first_slot, start = examples.selectExpr("min(slot)", f"CAST({newest} AS long)").first()
+    return examples.where(f"label_slot < {start} OR slot = {first_slot}"), examples.where(f"slot >= {start}")
+
+
+def rounds_to_keep(errors: Sequence[float]) -> int:
+    """The first round, from 1, whose error is the lowest so far and is not beaten in the next ``PATIENCE`` rounds."""
+    best = 0
+    for later, error in enumerate(errors):
+        if later - best <= PATIENCE and error < errors[best]:
+            best = later
+    return best + 1
 
 
 def _fit_boosting(estimator: GBTRegressor, examples: DataFrame) -> GBTRegressionModel:
-    """The trees up to the round with the lowest held-back error.
+    """The trees up to the round where the held-back error stops falling.
 
-    MLlib stops at the first round that gains nothing and cannot resume a fit. So a short fit comes first, and all
-    rounds are run if its error was still falling.
+    MLlib stops at the first round that gains nothing and cannot resume a fit. So short fits come first, and a longer
+    one follows as long as the error was still falling. Their lengths decide the time, never the model.
     """
     growing, held_back = hold_back(examples)
-    for rounds in sorted({min(_FIRST_ROUNDS, estimator.getMaxIter()), estimator.getMaxIter()}):
+    limit = estimator.getMaxIter()
+    for rounds in [*(short for short in _SHORT_FITS if short < limit), limit]:
         model = estimator.fit(growing, {estimator.maxIter: rounds})
-        best = int(np.argmin(list(model.evaluateEachIteration(held_back, "squared")))) + 1
-        if best + PATIENCE <= rounds:
+        kept = rounds_to_keep(list(model.evaluateEachIteration(held_back, "squared")))
+        if kept + PATIENCE <= rounds:
             break
-    return _with_trees(model, range(best))
+    log.info("Boosting keeps %d of %d rounds", kept, rounds)
+    return _with_trees(model, range(kept))
 
 
 def training_examples(rows: DataFrame, trial: Trial, trees_at_once: int = 1) -> DataFrame:
@@ -117,7 +130,8 @@ def training_examples(rows: DataFrame, trial: Trial, trees_at_once: int = 1) ->
     tasks = max(math.isqrt(work // _WORK_OF_ONE_TASK), trial.n_train // _MAX_ROWS_PER_TASK) + 1
     train = rows.where(trial.is_train).repartition(tasks, "city_name", "slot")
     train = _vectors(train.sortWithinPartitions("aqi", "city_name", "slot"), trial)
-    return train.selectExpr("features", f"{trial.label_value} AS label", "city_name", "slot")
+    label = [f"{trial.label_value} AS label", f"slot + {trial.horizon} AS label_slot"]
+    return train.selectExpr("features", "slot", *label)
 
 
 def fit(estimator: Estimator, rows: DataFrame, trial: Trial) -> Transformer:
