@@ -8,6 +8,9 @@ import numpy as np
 
 from hazecast.llm.arrays import offsets_of, positions_in, window_hashes
 
+# Keeps a passage that is right at the similarity threshold from being ruled out by floating-point error.
+_ROUNDING = 1e-6
+
 
 @dataclass(frozen=True)
 class PassageRules:
@@ -138,3 +141,49 @@ def matching_passages(target: np.ndarray, source: np.ndarray, rules: PassageRule
                 n_words = length + rules.min_words - 1
                 matches.append(Match(start, start + n_words, source_start, source_start + n_words, 1.0))
     return matches
+
+
+def covered(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """For each of ``length`` positions, whether one of the ranges holds it."""
+    opened, closed = (np.bincount(np.minimum(edges, length), minlength=length + 1) for edges in (starts, ends))
+    return np.cumsum(opened - closed)[:-1] > 0
+
+
+def open_spans(known: np.ndarray, is_cut: np.ndarray, rules: PassageRules) -> list[list[int]]:
+    """Disjoint ranges of shingles that hold every passage which could still cut a further word.
+
+    Args:
+        known: The ascending positions of the shingles that a source may have. No single source matches better than
+            one that has them all.
+        is_cut: By word, whether it is cut already.
+    """
+    spans, n_left = [], offsets_of(~is_cut)
+    for chain in np.split(known, np.flatnonzero(np.diff(known) > rules.max_gap + 1) + 1):
+        if len(chain) < rules.min_similarity * rules.min_shingles:
+            continue
+        surplus = np.arange(len(chain)) - rules.min_similarity * chain
+        best_ahead = np.maximum.accumulate(surplus[::-1])[::-1] + 1 - rules.min_similarity + _ROUNDING
+        ends = chain[np.searchsorted(-best_ahead, -surplus, "right") - 1] + 1
+        gains = (ends - chain >= rules.min_shingles) & (n_left[ends + rules.shingle_words - 1] > n_left[chain])
+        for start, end in zip(chain[gains].tolist(), ends[gains].tolist()):
+            if spans and start < spans[-1][1]:
+                spans[-1][1] = max(spans[-1][1], end)
+            else:
+                spans.append([start, end])
+    return spans
+
+
+def span_numbers(spans: list[list[int]], positions: np.ndarray) -> np.ndarray:
+    """Which of the ascending, disjoint ranges holds each position, or -1."""
+    edges = np.searchsorted(np.ravel(spans), positions, "right")
+    return np.where(edges % 2 == 1, edges // 2, -1)
+
+
+def choose_probes(known: np.ndarray, counts: np.ndarray, is_cut: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """Marks ``known`` shingles, from the lowest ``counts`` up, until a source without any could cut nothing more."""
+    is_probe, most = np.zeros(len(known), bool), 0
+    while spans := open_spans(known[~is_probe], is_cut, rules):
+        is_free = ~is_probe & (span_numbers(spans, known) >= 0)
+        most = max(2 * most, counts[is_free].min())
+        is_probe |= is_free & (counts <= most)
+    return is_probe

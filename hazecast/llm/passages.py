@@ -7,6 +7,9 @@
 4. Each such candidate is verified against the words of its source.
 5. The earliest holder of a signature may turn out to lack the passage that later ones share. What was linked by a
    signature but not verified is therefore compared once more, word for word, among all documents.
+6. The earliest holder of a min-hash may hide a later one that is more similar. So the words around windows that are
+   still open are compared with those around all holders of their min-hashes. The rarest shared shingles lead to every
+   holder that could cut more, and these are verified, earliest first, until nothing is open or no holder is left.
 
 Documents are ordered by id. Repeats inside one document are left to the repetition rules.
 """
@@ -18,15 +21,36 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hazecast.llm.alignment import PassageRules, matching_passages, unmatched_starts
+from hazecast.llm.alignment import (
+    PassageRules,
+    choose_probes,
+    covered,
+    matching_passages,
+    open_spans,
+    span_numbers,
+    unmatched_starts,
+)
 from hazecast.llm.arrays import Words, binary_column, offsets_of, slices, steps_within, window_hashes
 from hazecast.llm.compact_windows import compact_windows
-from hazecast.llm.frames import DOCUMENT, for_python, keyed_texts, salt, salted_join, unit_hash, unwrap, with_notes
+from hazecast.llm.frames import (
+    DOCUMENT,
+    for_python,
+    keyed_texts,
+    ranked,
+    salt,
+    salted_join,
+    unit_hash,
+    unwrap,
+    with_notes,
+)
 from hazecast.sources.scratch import lookup_table, stage, stage_narrow
 
 # Hot keys are picked from a sample of the documents. That decides only which keys are salted, never a result.
 HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 50_000
+# Further holders are tried in batches that grow by this factor. All of them get their turn.
+FIRST_HOLDERS = 8
+HOLDER_GROWTH = 32
 
 _SOURCE = ("source_id", "source_key")
 _LINK = (*_SOURCE, "source_start")
@@ -224,6 +248,132 @@ def _exact_repeats(verified: DataFrame, rules: PassageRules) -> DataFrame:
     )
 
 
+def _with_cuts(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """Add the ``cuts`` of each row's ``document``: the ranges of its passages among those ``found``."""
+    cuts = found.groupBy(F.struct(*DOCUMENT).alias("document"))
+    cuts = cuts.agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
+    return rows.join(cuts, "document", "left").withColumn("cuts", F.coalesce("cuts", F.array()))
+
+
+def _open_keys(by_hash: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+    """The min-hashes of windows that an earlier document shares, that may agree, and that no passage holds."""
+    windows = by_hash.where(_is_foreign()).select(F.struct(*DOCUMENT).alias("document"), "key", "start", "width")
+    start, end = F.col("start"), F.col("start") + F.col("width")
+    is_held = F.exists("cuts", lambda cut: (cut["start"] <= start) & (end + rules.min_words - 1 <= cut["end"]))
+    in_order = Window.partitionBy("document").orderBy("start", "width", "key")
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    may_agree = (reached > start) | (F.lead(start).over(in_order) < end) | F.lit(rules.min_agreeing == 1)
+    windows = _with_cuts(windows, found).where(~is_held).withColumn("may_agree", may_agree)
+    return windows.where("may_agree").select("key").distinct()
+
+
+def _shingles_around(docs: DataFrame, windows: DataFrame, rules: PassageRules) -> DataFrame:
+    """The shared shingles within ``min_words`` of the subsequences of ``windows``, each with its earliest place."""
+    notes = windows.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "width")).alias("note"))
+    holders = with_notes(docs, lookup_table(notes, "holder-windows"), "inner").select(*DOCUMENT, "row.text", "note")
+
+    def shingle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            words = Words(batch["text"])
+            owners = np.repeat(np.arange(batch.num_rows), batch["note"].value_lengths().to_numpy())
+            starts, widths = (column.to_numpy() for column in batch["note"].flatten().flatten())
+            edges = np.stack([starts - rules.min_words, starts + widths + rules.min_shingles + rules.min_words])
+            edges = words.bounds[owners] + np.clip(edges, 0, words.counts[owners] - rules.shingle_words + 1)
+            at = np.flatnonzero(covered(*edges, len(words.starts)))
+            owners, keys = words.owners()[at], window_hashes(words.hashes(), rules.shingle_words)[at].view(np.int64)
+            columns = [*batch.select(DOCUMENT).take(owners).columns, keys, at - words.bounds[owners]]
+            yield pa.record_batch(columns, [*DOCUMENT, "key", "start"])
+
+    def shingles(rows: DataFrame) -> DataFrame:
+        places = rows.mapInArrow(shingle_batches, "doc_id long, text_key long, key long, start long")
+        return places.withColumn("width", F.lit(1))
+
+    return _link_to_earliest(holders, shingles, "shared-shingles")
+
+
+def _probes(targets: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+    """The shingles whose holders are worth trying, each as ``key`` and ``at``, with the words to verify.
+
+    They are chosen by a target's ``first_cuts``, so they stay the same from one batch of holders to the next. A probe
+    is dropped once the passages ``found`` leave nothing to gain around it.
+    """
+
+    def probe_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            probes = [np.zeros((5, 0), np.int64)]
+            for row, (shingles, *cuts) in enumerate(zip(batch["known"], batch["first_cuts"], batch["cuts"])):
+                known, keys, counts = (column.to_numpy() for column in shingles.values.flatten())
+                n_words = known[-1] + rules.shingle_words
+                was_cut, is_cut = (covered(*map(np.asarray, ranges.values.flatten()), n_words) for ranges in cuts)
+                if spans := open_spans(known, is_cut, rules):
+                    numbers = span_numbers(spans, known)
+                    chosen = choose_probes(known, counts, was_cut, rules) & (numbers >= 0)
+                    starts, ends = (np.array(spans)[numbers[chosen]] + [0, rules.shingle_words - 1]).T
+                    probes.append(np.stack([np.full(len(starts), row), keys[chosen], known[chosen], starts, ends]))
+            owners, *columns = np.hstack(probes)
+            documents = batch.select(DOCUMENT).take(owners)
+            yield pa.record_batch([*documents.columns, *columns], [*DOCUMENT, "key", "at", "start", "end"])
+
+    targets = _with_cuts(targets, found).select("document.*", "known", "first_cuts", "cuts")
+    return targets.mapInArrow(probe_batches, "doc_id long, text_key long, key long, at long, start long, end long")
+
+
+def _ranked_holders(places: DataFrame) -> DataFrame:
+    """The places of each ``key`` as sources, with their ``rank`` from the earliest on. Equal texts count once."""
+    places = places.groupBy("key", "text_key", "start").agg(F.min(F.struct("doc_id"))["doc_id"].alias("doc_id"))
+    places = stage_narrow(places, "holders")
+    lowest, highest = (float(value or 0) for value in places.agg(F.min("doc_id"), F.max("doc_id")).first())
+    places = places.withColumn("fraction", F.zeroifnull((F.col("doc_id") - lowest) / (highest - lowest + 1)))
+    place = (*DOCUMENT, "start")
+    return ranked(places, ["key"], "fraction", place).select("key", "rank", *place).toDF("key", "rank", *_LINK)
+
+
+def _probed_candidates(probes: DataFrame, holders: DataFrame, rules: PassageRules) -> DataFrame:
+    """One candidate for each place where an earlier document may have the words around a probe."""
+    source = F.struct(*[F.col(name).alias(own) for name, own in zip(_SOURCE, DOCUMENT)])
+    links = probes.join(holders, "key").where(source < F.struct(*DOCUMENT))
+    shift = F.col("source_start") - F.col("at")
+    inserted = F.ceil((F.col("end") - F.col("start")) * (1 / max(rules.min_similarity, 1 / (rules.max_gap + 1)) - 1))
+    first = F.floor(F.greatest(F.col("start") + shift - inserted, F.lit(0)) / _block_words(rules))
+    last = F.floor((F.col("end") + shift + inserted) / _block_words(rules))
+    places = links.groupBy(*DOCUMENT, *_SOURCE, "start", "end", first.alias("stretch")).agg(F.max(last).alias("last"))
+    unsigned = dict.fromkeys(["whole_start", "whole_end"], F.lit(None).cast("long"))
+    return places.withColumns({**unsigned, "blocks": F.sequence("stretch", "last")}).drop("last")
+
+
+def _matched(verified: DataFrame) -> DataFrame:
+    return verified.select(*DOCUMENT, "source_id", F.inline("matches")).select(*_PASSAGE)
+
+
+def _try_further_holders(docs: DataFrame, by_hash: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+    """The passages ``found``, and those whose source lies behind the earliest holders of their min-hashes."""
+    open_keys = lookup_table(_open_keys(by_hash, found, rules), "open-keys")
+    shared = _shingles_around(docs, by_hash.join(open_keys, "key", "left_semi"), rules)
+    targets = (
+        shared.where(_is_foreign())
+        .join(lookup_table(shared.groupBy("key").count(), "shingle-counts"), "key")
+        .groupBy(F.struct(*DOCUMENT).alias("document"))
+        .agg(F.sort_array(F.collect_set(F.struct("start", "key", "count"))).alias("known"))
+        .where(F.size("known") >= rules.min_similarity * rules.min_shingles)
+    )
+    targets = stage_narrow(_with_cuts(targets, found).withColumnRenamed("cuts", "first_cuts"), "open-documents")
+    probes = stage_narrow(_probes(targets, found, rules), "probes")
+    if probes.isEmpty():
+        return found
+    probed = shared.join(lookup_table(probes.select("key").distinct(), "probe-keys"), "key", "left_semi")
+    holders = stage_narrow(_ranked_holders(probed), "ranked-holders")
+
+    tried, limit = 0, FIRST_HOLDERS
+    while True:
+        batch = holders.where(F.col("rank").between(tried, limit - 1))
+        candidates = stage_narrow(_probed_candidates(probes, batch, rules), "further-candidates")
+        if candidates.isEmpty():
+            return found
+        found = found.union(stage_narrow(_matched(_verify(docs, candidates, rules)), "further-passages"))
+        probes = _probes(targets, found, rules)
+        tried, limit = limit, limit * HOLDER_GROWTH
+
+
 def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Every passage that repeats one in an earlier document. Passages may overlap, but none lies inside another.
 
@@ -239,8 +389,8 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     by_signature = _link_to_earliest(by_hash, lambda rows: _signatures(rows, rules), "shared-signatures")
     candidates = stage_narrow(_candidates(by_hash, by_signature, rules), "passage-candidates")
     verified = stage_narrow(_verify(docs, candidates, rules), "verified-passages")
-    matched = verified.select(*DOCUMENT, "source_id", F.inline("matches")).select(*_PASSAGE)
-    found = matched.union(_exact_repeats(verified, rules).select(*_PASSAGE))
+    exact = stage_narrow(_exact_repeats(verified, rules).select(*_PASSAGE), "exact-repeats")
+    found = _try_further_holders(docs, by_hash, _matched(verified).union(exact), rules)
     in_order = Window.partitionBy(*DOCUMENT).orderBy("start", F.desc("end"), "source_id", "source_start", "source_end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return found.withColumn("reached", F.zeroifnull(reached)).where("end > reached").drop("reached")

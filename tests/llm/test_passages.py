@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hazecast.llm import passages
-from hazecast.llm.alignment import PassageRules, matching_passages
+from hazecast.llm.alignment import PassageRules, choose_probes, covered, matching_passages
 from hazecast.llm.arrays import Words, mix, offsets_of
 from hazecast.llm.compact_windows import compact_windows, wide_nodes
 from hazecast.llm.passages import cut_repeated_passages
@@ -127,6 +127,39 @@ def test_neither_salting_nor_partitioning_changes_the_result(spark, results, mon
     assert bag(again, "doc_id", "text") == Counter((row.doc_id, row.text) for row in results)
 
 
+@pytest.mark.parametrize("n_variants", [1, 12])
+def test_an_edited_copy_is_found_behind_earlier_documents_that_hold_its_min_hashes(spark, n_variants):
+    rows, expected = [], {}
+    for first in range(0, 1000, 100):
+        passage = prose(100, ("behind", first))
+        # Made up: overlapping fragments in reverse order have every shingle of the passage, but are not similar to it.
+        fragments = [" ".join(passage.split()[start : start + 30]) for start in range(75, -1, -25)]
+        for doc_id in range(first, first + n_variants):
+            rows.append((doc_id, " ".join(f"{part} {prose(40, (doc_id, part))}" for part in fragments * 3)))
+        rows += [around(first + 50, passage), around(first + 51, edited(passage, range(33, 90, 33)))]
+        expected[first + 51] = [(30, 130, first + 50, 30, 130, 86 / 106)]
+    cut = cut_repeated_passages(documents(spark, rows)).where("n_cut_words > 0").collect()
+    assert {row.doc_id: list(map(tuple, row.passages)) for row in cut} == expected
+
+
+@settings(deadline=None)
+@given(*[st.lists(st.integers(1, 3), min_size=2, max_size=60)] * 2, st.integers(0, 60), st.integers(0, 30))
+def test_every_source_that_cuts_a_further_word_holds_a_probe(target, source, cut_start, n_cut):
+    rules, held = PassageRules(min_words=6, shingle_words=2), shingles(source, 2)
+    is_cut = covered(np.array([cut_start]), np.array([cut_start + n_cut]), len(target))
+    known = np.array([at for at in range(len(target) - 1) if tuple(target[at : at + 2]) in held or at % 3 == 0])
+    probes = known[choose_probes(known, known * 7 % 11 + 2, is_cut, rules)]
+    for match in matching_passages(mix(np.array(target, np.uint64)), mix(np.array(source, np.uint64)), rules):
+        inside = [at for at in probes if match.start <= at < match.end - 1 and tuple(target[at : at + 2]) in held]
+        assert inside or is_cut[match.start : match.end].all()
+
+
+def test_a_common_line_too_short_for_a_passage_is_not_probed():
+    known, is_cut = np.arange(120), np.arange(124) < 104
+    assert not choose_probes(known[100:], np.full(20, 9999), is_cut, PassageRules()).any()
+    assert not choose_probes(known, np.where(known < 100, 2, 9999), is_cut, PassageRules())[100:].any()
+
+
 def test_an_empty_table(spark):
     assert cut_repeated_passages(documents(spark, [])).count() == 0
 
