@@ -160,6 +160,18 @@ def test_a_common_line_too_short_for_a_passage_is_not_probed():
     assert not choose_probes(known, np.where(known < 100, 2, 9999), is_cut, PassageRules())[100:].any()
 
 
+def test_a_repeat_is_found_behind_a_variant_in_its_own_source(spark):
+    rows, expected = [], {}
+    for first in range(0, 40, 2):
+        passage = prose(50, ("twice", first))
+        # Made up: with another first word the variant is too short to match, but mostly keeps all six min-hashes.
+        variant = edited(passage, range(1))
+        rows += [(first, f"{variant} {prose(400, ('between', first))} {passage}"), (first + 1, passage)]
+        expected[first + 1] = [(0, 50, first, 450, 500, 1)]
+    cut = cut_repeated_passages(documents(spark, rows)).where("n_cut_words > 0").collect()
+    assert {row.doc_id: list(map(tuple, row.passages)) for row in cut} == expected
+
+
 def test_an_empty_table(spark):
     assert cut_repeated_passages(documents(spark, [])).count() == 0
 
