@@ -12,6 +12,7 @@ from hazecast.llm.arrays import GOLDEN, Words, mix, run_starts, slices
 from hazecast.llm.frames import doc_id, for_python, text_of
 
 SYMBOLS = b"#*$%&|<>"
+SENTENCE_ENDS = b".!?"
 REPEAT_WINDOW = 3
 
 # The largest share of characters inside duplicated n-grams, by n, from Rae et al. (2021), table A1.
@@ -23,8 +24,8 @@ class RepetitionRules:
     """A text is kept unless it is too short or exceeds a share; a value right at a limit passes.
 
     Attributes:
-        free_chars: A share that amounts to no more characters than this always passes. Good prose may say its
-            title or a sentence twice, which is already a large share of a short text.
+        free_chars: Good prose may say its title or a sentence twice, which is already a large share of a short text.
+            So the shares pass if all that a text repeats is one line or sentence, once, and no longer than this.
     """
 
     min_words: int = 50
@@ -83,6 +84,24 @@ def _duplicate_lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return first_words[is_duplicate & (n_words > 0)], np.flatnonzero(np.repeat(is_duplicate, n_words))
 
 
+def _repeats_one_sentence(words: Words, is_repeat: np.ndarray) -> np.ndarray:
+    """For each text, whether its repeated words form a single run that is one whole line or sentence.
+
+    The run may be longer by fewer than ``REPEAT_WINDOW`` words, as those next to it can agree by chance.
+    """
+    owners, n_repeats = words.owners(), words.per_text(is_repeat)
+    opens_text = np.diff(owners, prepend=-1) > 0
+    lines = np.searchsorted(np.flatnonzero(words.data == ord("\n")), words.starts)
+    opens_line = opens_text | (np.diff(lines, prepend=-1) > 0)
+    opens_sentence = opens_line | np.roll(np.isin(words.data[words.ends - 1], list(SENTENCE_ENDS)), 1)
+    fits = np.zeros(len(words.counts), bool)
+    for firsts in map(np.flatnonzero, (opens_line, opens_sentence)):
+        sizes = np.diff(firsts, append=len(owners))
+        is_all = np.logical_and.reduceat(is_repeat, firsts) & (n_repeats[owners[firsts]] - sizes < REPEAT_WINDOW)
+        fits[owners[firsts[is_all]]] = True
+    return fits & (words.per_text(is_repeat & (opens_text | ~np.roll(is_repeat, 1))) == 1)
+
+
 def _measure(texts: pa.Array, rules: RepetitionRules) -> dict[str, np.ndarray]:
     words = Words(texts)
     continuations = np.searchsorted(words.ends, np.flatnonzero(words.data & 0xC0 == 0x80), "right")
@@ -104,16 +123,21 @@ def _measure(texts: pa.Array, rules: RepetitionRules) -> dict[str, np.ndarray]:
         "n_dup_lines": total(line_starts),
         "dup_line_share": share(line_words),
     }
+    is_repeat = np.zeros(len(chars), bool)
+    is_repeat[line_words] = True
     for n, repeated, later in _repeated_ngrams(words, max([REPEAT_WINDOW, *rules.max_ngram_shares])):
         if n == REPEAT_WINDOW:
             found["n_repeat_words"] = total(_covered(repeated, n, len(chars)))
         if n in rules.max_ngram_shares:
-            found[f"dup_{n}gram_share"] = share(_covered(later, n, len(chars)))
+            ngram_words = _covered(later, n, len(chars))
+            is_repeat[ngram_words] = True
+            found[f"dup_{n}gram_share"] = share(ngram_words)
     too_repetitive = 100 * found["n_repeat_words"] > rules.max_repeat_word_percent * words.counts
     base_failed = (words.counts < rules.min_words) | too_repetitive
-    free_share = rules.free_chars / np.maximum(word_chars, 1)
-    passes = [found[name] <= np.maximum(limit, free_share) for name, limit in rules.share_limits().items()]
-    return {**found, "base_failed": base_failed, "kept": ~base_failed & np.logical_and.reduce(passes)}
+    passes = np.logical_and.reduce([found[name] <= limit for name, limit in rules.share_limits().items()])
+    is_slight = (words.per_text(chars * is_repeat) <= rules.free_chars) & (found["n_dup_lines"] <= 1)
+    is_excused = is_slight & _repeats_one_sentence(words, is_repeat)
+    return {**found, "base_failed": base_failed, "kept": ~base_failed & (passes | is_excused)}
 
 
 def _verdict(rules: RepetitionRules) -> Column:

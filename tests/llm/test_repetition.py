@@ -46,9 +46,9 @@ def test_verdicts_take_effect_and_leave_the_columns_alone(spark):
     kept = {
         1: prose(50, "just long enough"),
         2: f"{sentence}\n{prose(50, 2)}\n{sentence}",
-        3: f"{prose(25, 3)} {prose(50, 'half repeats')} {prose(25, 3)}",
     }
     dropped = {
+        3: f"{prose(25, 3)} {prose(50, 'half repeats')} {prose(25, 3)}",
         4: prose(49, "too short"),
         5: f"{paragraph} {prose(200, 5)} {paragraph}",
         6: "\n".join(f"{prose(4, line)}\nadvertisement" for line in range(40)),
@@ -57,9 +57,31 @@ def test_verdicts_take_effect_and_leave_the_columns_alone(spark):
     }
     docs = documents(spark, [*kept.items(), *dropped.items(), (None, kept[1]), (1, kept[1])])
     remaining = drop_repetitive(docs)
-    assert bag(remaining, "doc_id", "kept") == {(1, "extra"): 2, (2, "extra"): 1, (3, "extra"): 1, (None, "extra"): 1}
+    assert bag(remaining, "doc_id", "kept") == {(1, "extra"): 2, (2, "extra"): 1, (None, "extra"): 1}
     assert remaining.columns == docs.columns
-    assert bag(repetition_report(docs).where("NOT kept AND NOT base_failed"), "doc_id") == {(5,): 1, (6,): 1}
+    assert bag(repetition_report(docs).where("NOT kept AND NOT base_failed"), "doc_id") == {(3,): 1, (5,): 1, (6,): 1}
+
+
+def test_a_short_text_may_repeat_one_title_or_sentence_and_no_more(spark):
+    title, long_line = prose(9, "title"), prose(30, "long line")
+    first, second = f"{prose(9, 'first')}.", f"{prose(7, 'second')}?"
+    body, rest = f"{prose(30, 'body')}.", f"{prose(30, 'rest')}."
+    kept = [
+        f"{title}\n{body}\n{title}\n{rest}",
+        f"{first} {body} {first} {rest}",
+        f"{first} The {body} {first} The {rest}",
+    ]
+    dropped = [
+        f"{title}\n{body}\n{title}\n{rest}\n{title}",
+        f"{title}\n{title}\n{title}\n{body} {rest}",
+        f"{first} {second} {body} {first} {second} {rest}",
+        f"{first} {body} {first} {second} {rest} {second}",
+        f"{long_line}\n{body} {rest}\n{long_line}",
+    ]
+    report = repetition_report(documents(spark, enumerate([*kept, *dropped]))).orderBy("doc_id").collect()
+    assert not any(row.base_failed for row in report)
+    assert all(any(row[f"dup_{n}gram_share"] > limit for n, limit in NGRAM_SHARES.items()) for row in report)
+    assert [row.kept for row in report] == [True] * len(kept) + [False] * len(dropped)
 
 
 def test_an_empty_table(spark):
