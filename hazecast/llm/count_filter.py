@@ -30,14 +30,15 @@ class ModelSettings:
 
     Attributes:
         order: The longest n-gram. Each further order shuffles about as many bytes as the text has.
-        min_count: Longer n-grams that are rarer than this leave their probability to the shorter ones.
+        min_count: Longer n-grams that are rarer than this leave their probability to the shorter ones. By default
+            none is left out.
         growth: The ratio between consecutive count levels.
         discount: What is taken from each count for the continuations that were not stored.
         bits_per_entry: The size of the filter; 12 bits give about 1% false positives per probe.
     """
 
     order: int = 2
-    min_count: int = 2
+    min_count: int = 1
     growth: float = 1.5
     discount: float = 0.75
     bits_per_entry: int = 12

@@ -12,7 +12,7 @@ from hazecast.llm.count_filter import FilterPart, ModelSettings, build_segment
 from hazecast.llm.language_model import fit_language_model
 from hazecast.llm.queries import language_model_scores
 from hazecast.llm.text_scores import score_texts
-from tests.llm.corpus import ODD_ROWS, babble, bag, documents, lower_ascii, words_of
+from tests.llm.corpus import ODD_ROWS, babble, bag, documents, lower_ascii, prose, words_of
 
 END = ""
 
@@ -105,6 +105,14 @@ def test_word_order_matters_to_the_model_alone(spark):
     assert fluent.score > fluent.base_score > jumbled.score
 
 
+def test_word_pairs_seen_once_count_by_default(spark):
+    words = prose(40, "seen once").split()
+    model = fit_language_model(documents(spark, [(0, " ".join(words))]))
+    probes = documents(spark, enumerate([" ".join(words), " ".join(reversed(words))]))
+    seen, unseen = score_texts(probes, model).orderBy("doc_id").collect()
+    assert seen.score - unseen.score > len(words) / 2
+
+
 def test_empty_tables(spark):
     model = fit_language_model(documents(spark, []))
     assert bag(score_texts(documents(spark, [(1, "a b")]), model), "*") == {(1, 3, 0, 0, 0, 0): 1}
