@@ -3,14 +3,25 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.models.changes import ModelSettings
+from hazecast.models.ensembles import TreeSettings
 from hazecast.models.trials import supervised_set
 from hazecast.operators.features import DELTA, LEVEL
-from hazecast.plans import backtests, forecasting, ingest, promotion, reports, system, training
+from hazecast.plans import (
+    backtests,
+    forecasting,
+    ingest,
+    promotion,
+    reports,
+    system,
+    training,
+    tree_exports,
+    window_tuning,
+)
 from hazecast.schema import DEFAULT_HORIZON, HORIZONS
 from hazecast.sources.feature_store import CURRENT_VERSION, DEFAULT_PERIOD, PERIOD_WIDTH, REPAIRED_VERSION
 from hazecast.sources.inputs import read_table, table_path
@@ -41,8 +52,12 @@ class Run:
     def features(self) -> DataFrame:
         return self.warehouse.features(REPAIRED_VERSION if self.options.repaired else CURRENT_VERSION).read()
 
-    def tree_settings(self) -> dict[str, int]:
-        return {} if self.options.depth is None else {"maxDepth": self.options.depth}
+    def with_depth(self, settings: TreeSettings) -> TreeSettings:
+        return settings if self.options.depth is None else replace(settings, depth=self.options.depth)
+
+    def model_settings(self) -> ModelSettings:
+        usual = ModelSettings()
+        return replace(usual, forest=self.with_depth(usual.forest), boosting=self.with_depth(usual.boosting))
 
     def polls(self) -> DataFrame:
         return read_poll_stream(self.warehouse.spark, table_path(self.options.data, "live_polls"))
@@ -127,9 +142,29 @@ def experiment(run: Run) -> None:
         run.warehouse.table(f"reports/{name}").write(EXPERIMENTS[name](data, model)).show()
 
 
+def tune_window(run: Run) -> None:
+    """Choose each horizon's model and months of history on validation rows, and test that choice."""
+    output = run.warehouse.table("reports/window_tuning")
+    window_tuning.run_window_tuning(run.features(), output, run.options.horizons, settings=run.model_settings()).show()
+
+
+def export_trees(run: Run) -> None:
+    """Write the boosted trees of the change in AQI as a table."""
+    output = run.warehouse.table(f"models/boosted_trees_{run.options.horizon}h")
+    settings = run.with_depth(tree_exports.FULL_BOOSTING)
+    tree_exports.run_boosted_export(run.features(), output, run.options.horizon, settings=settings)
+
+
+def grow_forest(run: Run) -> None:
+    """Save a forest without a depth limit, and write how its error falls with every tree."""
+    outputs = [run.warehouse.table(f"{kind}/full_forest_{run.options.horizon}h") for kind in ("models", "reports")]
+    settings = run.with_depth(tree_exports.FULL_FOREST)
+    tree_exports.run_full_forest(run.features(), *outputs, run.options.horizon, settings)
+
+
 def retrain(run: Run) -> None:
     """Publish a new forest for each horizon."""
-    training.run_retraining(run.features(), run.warehouse.registry, run.options.horizons, **run.tree_settings())
+    training.run_retraining(run.features(), run.warehouse.registry, run.options.horizons, run.model_settings().forest)
 
 
 def audit(run: Run) -> None:
@@ -158,15 +193,13 @@ def dashboard(run: Run) -> None:
 
 def blend(run: Run) -> None:
     """Publish a boosted change model for each horizon, to be blended with persistence."""
-    settings = ModelSettings(boosting=run.tree_settings())
-    promotion.run_blend_training(run.features(), run.warehouse.registry, run.options.horizons, settings)
+    promotion.run_blend_training(run.features(), run.warehouse.registry, run.options.horizons, run.model_settings())
 
 
 def promote(run: Run) -> None:
     """Backtest all models and publish each horizon's winner."""
-    settings = ModelSettings(forest=run.tree_settings(), boosting=run.tree_settings())
     outputs = run.warehouse.registry, run.warehouse.table("reports/bakeoff")
-    promotion.run_promotion(run.features(), *outputs, run.options.horizons, settings, run.options.folds)
+    promotion.run_promotion(run.features(), *outputs, run.options.horizons, run.model_settings(), run.options.folds)
 
 
 def serve(run: Run) -> None:
@@ -223,6 +256,9 @@ JOBS: dict[Callable[[Run], None], tuple[str, ...]] = {
     compare: ("--repaired", "--horizon"),
     backtest: ("--repaired", "--horizons", "--model", "--folds"),
     experiment: ("name", "--repaired", "--horizons", "--model"),
+    tune_window: ("--repaired", "--horizons", "--depth"),
+    export_trees: ("--repaired", "--horizon", "--depth"),
+    grow_forest: ("--repaired", "--horizon", "--depth"),
     retrain: ("--repaired", "--horizons", "--depth"),
     audit: ("--repaired", "--horizons"),
     explain: ("--repaired", "--horizon"),

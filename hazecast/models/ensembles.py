@@ -1,162 +1,59 @@
-"""Random forests and gradient-boosted trees for all cities together, fitted by MLlib."""
+"""Forests, boosted trees and MLlib regressors as models for the experiments, fitted over all cities together."""
 
-import logging
-import math
 from collections.abc import Callable, Sequence
-from functools import reduce
 
-from pyspark.ml import Estimator, Transformer
+from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazecast.models.trials import HELD_OUT, Model, Trial, persistence
-from hazecast.operators.features import LEVEL, target_column
+from hazecast.models.boosting import BoostingSettings, fit_boosting
+from hazecast.models.forest import ForestSettings, fit_forests
+from hazecast.models.serving import Forests
+from hazecast.models.trials import HELD_OUT, Model, Trial, features_of, held_out, persistence
 from hazecast.parallel import in_parallel
 from hazecast.schema import TREE_NODE
 from hazecast.sources.scratch import scratch_folder
-from hazecast.sources.tables import empty_frame
-
-TreeEnsemble = RandomForestRegressionModel | GBTRegressionModel
-
-SEED = 42
-LEARNING_RATE = 0.05
-HELD_BACK_SHARE = 0.1
-# The held-back error of boosting has stopped falling once this many further rounds do not lower it.
-PATIENCE = 10
-
-# While it is fitted, a row of a 200-tree forest takes about 1 kB of cache.
-_MAX_ROWS_PER_TASK = 100_000
-# A pass over fewer rows times trees than this takes less time than starting a second task.
-_WORK_OF_ONE_TASK = 1_000_000
-_SHORT_FITS = (40, 90, 180)
-
-log = logging.getLogger(__name__)
-
-
-def forest_estimator(**settings) -> RandomForestRegressor:
-    """The forest that is published and served; ``settings`` are MLlib parameters that replace the defaults.
-
-    A small ``maxMemoryInMB`` makes MLlib split few nodes per pass, whose histograms then stay in the CPU cache.
-    Raise it on a large cluster, where every pass is also a barrier.
-    """
-    forest = RandomForestRegressor(numTrees=200, featureSubsetStrategy="all", minInstancesPerNode=2, seed=SEED)
-    return forest.setParams(**{"maxDepth": 5, "maxBins": 16, "maxMemoryInMB": 4, **settings})
-
-
-def boosting_estimator(**settings) -> GBTRegressor:
-    """Boosted trees, of which the first is the starting estimate; ``settings`` replace the defaults."""
-    # MLlib fits each later tree to the gradient of the squared error, which is twice the residual.
-    boosting = GBTRegressor(maxIter=300, stepSize=LEARNING_RATE / 2, minInstancesPerNode=20, maxDepth=3, seed=SEED)
-    return boosting.setParams(**settings)
-
-
-def _vectors(rows: DataFrame, trial: Trial) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.array(*trial.features)))
-
-
-def _with_trees(model: TreeEnsemble, numbers: Sequence[int]) -> TreeEnsemble:
-    """The model made of some of another's trees. MLlib offers these constructors only in the JVM."""
-    context, fitted = SparkSession.active().sparkContext, model._java_obj
-    classes, every_tree = context._jvm.org.apache.spark.ml.regression, fitted.trees()
-    trees = context._gateway.new_array(classes.DecisionTreeRegressionModel, len(numbers))
-    trees[:] = [every_tree[number] for number in numbers]
-    if isinstance(model, RandomForestRegressionModel):
-        forest = classes.RandomForestRegressionModel(model.uid, trees, model.numFeatures)
-        return RandomForestRegressionModel(forest.set(forest.numTrees(), len(numbers)))
-    weights, every_weight = context._gateway.new_array(context._jvm.double, len(numbers)), fitted.treeWeights()
-    weights[:] = [every_weight[number] for number in numbers]
-    return GBTRegressionModel(classes.GBTRegressionModel(model.uid, trees, weights, model.numFeatures))
-
-
-def _fit_forest(estimator: RandomForestRegressor, examples: DataFrame) -> RandomForestRegressionModel:
-    """MLlib draws each row's count on its own, so a sample can be empty. Spare trees replace those of such samples."""
-    wanted = grown = estimator.getNumTrees()
-    while True:
-        model = estimator.fit(examples, {estimator.numTrees: grown})
-        sampled = [n for n, tree in enumerate(model._java_obj.trees()) if tree.rootNode().impurityStats().rawCount()]
-        if len(sampled) >= wanted:
-            return model if grown == wanted else _with_trees(model, sampled[:wanted])
-        grown *= 2
-
-
-def hold_back(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows to grow boosted trees on, and the newest tenth, to validate them on.
-
-    Days picked from among the others share their weather and labels with their neighbours, so their error would keep
-    falling while the trees learn those by heart. As in every split, rows whose label lies in the held-back period
-    are on neither side. The first hour is always grown on, so no side is ever empty.
-    """
-    newest = f"percentile_disc({1 - HELD_BACK_SHARE}) WITHIN GROUP (ORDER BY slot)"
-    first_slot, start = examples.selectExpr("min(slot)", f"CAST({newest} AS long)").first()
-    return examples.where(f"label_slot < {start} OR slot = {first_slot}"), examples.where(f"slot >= {start}")
-
-
-def rounds_to_keep(errors: Sequence[float]) -> int:
-    """The first round, from 1, whose error is the lowest so far and is not beaten in the next ``PATIENCE`` rounds."""
-    best = 0
-    for later, error in enumerate(errors):
-        if later - best <= PATIENCE and error < errors[best]:
-            best = later
-    return best + 1
-
-
-def _fit_boosting(estimator: GBTRegressor, examples: DataFrame) -> GBTRegressionModel:
-    """The trees up to the round where the held-back error stops falling.
-
-    MLlib stops at the first round that gains nothing and cannot resume a fit. So short fits come first, and a longer
-    one follows as long as the error was still falling. Their lengths decide the time, never the model.
-    """
-    growing, held_back = hold_back(examples)
-    limit = estimator.getMaxIter()
-    for rounds in [*(short for short in _SHORT_FITS if short < limit), limit]:
-        model = estimator.fit(growing, {estimator.maxIter: rounds})
-        kept = rounds_to_keep(list(model.evaluateEachIteration(held_back, "squared")))
-        if kept + PATIENCE <= rounds:
-            break
-    log.info("Boosting keeps %d of %d rounds", kept, rounds)
-    return _with_trees(model, range(kept))
-
-
-def training_examples(rows: DataFrame, trial: Trial, trees_at_once: int = 1) -> DataFrame:
-    """A trial's train rows as MLlib reads them, placed and ordered by nothing but their own number and values.
-
-    Bootstrap draws follow the rows' order, so the same rows give the same model on any cluster, also where a
-    partition is recomputed after an executor was lost. Rows of similar AQI tend to reach the same nodes, so that
-    order suits the CPU cache too. Every task ships a histogram of every node, hence few tasks for a small fit.
-    """
-    work = trial.n_train * trees_at_once
-    tasks = max(math.isqrt(work // _WORK_OF_ONE_TASK), trial.n_train // _MAX_ROWS_PER_TASK) + 1
-    train = rows.where(trial.is_train).repartition(tasks, "city_name", "slot")
-    train = _vectors(train.sortWithinPartitions("aqi", "city_name", "slot"), trial)
-    label = [f"{trial.label_value} AS label", f"slot + {trial.horizon} AS label_slot"]
-    return train.selectExpr("features", "slot", *label)
-
-
-def fit(estimator: Estimator, rows: DataFrame, trial: Trial) -> Transformer:
-    """Fit an MLlib regressor on a trial's train rows."""
-    is_forest = isinstance(estimator, RandomForestRegressor)
-    # MLlib scans its input several times before it starts on the trees.
-    examples = training_examples(rows, trial, estimator.getNumTrees() if is_forest else 1).persist()
-    try:
-        if is_forest:
-            return _fit_forest(estimator, examples)
-        if isinstance(estimator, GBTRegressor):
-            return _fit_boosting(estimator, examples)
-        return estimator.fit(examples)
-    finally:
-        examples.unpersist()
-
-
-def predict(model: Transformer, rows: DataFrame, trial: Trial, number: int = 0) -> DataFrame:
-    """A fitted model's predictions for the test rows of the trial with the given number."""
-    test = rows.where(trial.is_test).selectExpr("*", f"{number} AS trial", f"{target_column(trial.horizon)} AS {LEVEL}")
-    return model.transform(_vectors(test, trial)).selectExpr(*HELD_OUT, f"{trial.anchor} + prediction AS predicted_aqi")
+
+TreeSettings = ForestSettings | BoostingSettings
+
+
+def as_mean_of_trees(boosted: DataFrame, by: str = "trial") -> DataFrame:
+    """Boosted models with their leaves rescaled, so that each is the mean of its trees as a forest is."""
+    n_trees = F.max("tree_no").over(Window.partitionBy(by)) + 1
+    rescaled = boosted.withColumn("leaf_value", F.col("base_value") + n_trees * F.col("leaf_value"))
+    return rescaled.select(by, *TREE_NODE.names)
+
+
+def fit(settings: TreeSettings, rows: DataFrame, trials: Sequence[Trial]) -> DataFrame:
+    """One model per ``trial`` in the registry's node format. All trials share each pass over the rows."""
+    if isinstance(settings, BoostingSettings):
+        return as_mean_of_trees(fit_boosting(rows, trials, settings))
+    return fit_forests(rows, trials, settings).select("trial", *TREE_NODE.names)
+
+
+def predict(nodes: DataFrame, rows: DataFrame, trials: Sequence[Trial]) -> DataFrame:
+    """The predictions of fitted models for the test rows of their trials."""
+    if not trials:
+        return persistence(rows, trials)
+    values = Forests(nodes, by="trial", features=features_of(trials)).predict(held_out(rows, trials), HELD_OUT)
+    anchor = f"get(array({', '.join(trial.anchor for trial in trials)}), trial)"
+    return values.selectExpr(*HELD_OUT, f"{anchor} + predicted_aqi AS predicted_aqi")
+
+
+def tree_model(settings: TreeSettings) -> Model:
+    def model(rows: DataFrame, trials: Sequence[Trial]) -> DataFrame:
+        return predict(fit(settings, rows, trials), rows, trials)
+
+    return model
+
+
+random_forest = tree_model(ForestSettings())
+gradient_boosting = tree_model(BoostingSettings())
 
 
 def mllib_model(make_estimator: Callable[[], Estimator]) -> Model:
-    """Any MLlib regressor as a model for the experiments."""
+    """Any MLlib regressor as a model for the experiments. Each trial is a fit of its own."""
 
     def model(rows: DataFrame, trials: Sequence[Trial]) -> DataFrame:
         nothing = persistence(rows, [])
@@ -167,52 +64,14 @@ def mllib_model(make_estimator: Callable[[], Estimator]) -> Model:
         # Predictions are written fit by fit, so that no later task has to carry all the fitted models.
         def run(number: int) -> str:
             trial, path = trials[number], (folder / str(number)).path
-            predict(fit(make_estimator(), rows, trial), rows, trial, number).write.parquet(path)
+            examples = rows.withColumn("features", array_to_vector(F.array(*trial.features)))
+            train = examples.where(trial.is_train).selectExpr("features", f"{trial.label_value} AS label")
+            predicted = make_estimator().fit(train).transform(held_out(examples, [trial]))
+            numbered = predicted.withColumn("trial", F.lit(number))
+            numbered.selectExpr(*HELD_OUT, f"{trial.anchor} + prediction AS predicted_aqi").write.parquet(path)
             return path
 
-        paths = in_parallel(rows.sparkSession, run, sorted(range(len(trials)), key=lambda n: -trials[n].n_train))
+        paths = in_parallel(rows.sparkSession, run, range(len(trials)))
         return rows.sparkSession.read.schema(nothing.schema).parquet(*paths)
 
     return model
-
-
-random_forest = mllib_model(forest_estimator)
-gradient_boosting = mllib_model(boosting_estimator)
-
-
-def node_table(spark: SparkSession, model: Transformer, features: Sequence[str]) -> DataFrame:
-    """A fitted forest or boosted model in the registry's node format, read from MLlib's saved form.
-
-    A stored model predicts the mean of its trees, so boosted leaves are scaled to give their weighted sum.
-    """
-    saved = scratch_folder(spark, "model") / "trees"
-    model.save(saved.path)
-    value = "nodeData.prediction"
-    if isinstance(model, GBTRegressionModel):
-        weights = model.treeWeights
-        value += f" * array({', '.join(f'{weight!r}D' for weight in weights)})[treeID] * {len(weights)}"
-    at_splits = {
-        "feature": f"get(array({', '.join(map(repr, features))}), nodeData.split.featureIndex)",
-        "threshold": "get(nodeData.split.leftCategoriesOrThreshold, 0)",
-        "left_no": "nodeData.leftChild",
-        "right_no": "nodeData.rightChild",
-    }
-    return spark.read.parquet((saved / "data").path).selectExpr(
-        "treeID AS tree_no",
-        "nodeData.id AS node_no",
-        *[f"IF(nodeData.leftChild < 0, NULL, {source}) AS {name}" for name, source in at_splits.items()],
-        f"IF(nodeData.leftChild < 0, {value}, NULL) AS leaf_value",
-        "nodeData.rawCount AS cover",
-    )
-
-
-def fit_node_tables(make_estimator: Callable[[], Estimator], rows: DataFrame, trials: Sequence[Trial]) -> DataFrame:
-    """Fit one model per trial and return their nodes, told apart by the trials' ``horizon_hours``."""
-    spark = rows.sparkSession
-
-    def nodes_of(trial: Trial) -> DataFrame:
-        nodes = node_table(spark, fit(make_estimator(), rows, trial), trial.features)
-        return nodes.withColumn("horizon_hours", F.lit(trial.horizon))
-
-    none = empty_frame(spark, TREE_NODE).withColumn("horizon_hours", F.lit(0))
-    return reduce(lambda above, below: above.unionByName(below), in_parallel(spark, nodes_of, trials), none)

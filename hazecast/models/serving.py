@@ -31,8 +31,14 @@ class Forests:
     into slices of about that size, which meet the rows in a shuffle.
     """
 
-    def __init__(self, nodes: DataFrame, node_limit: int = BROADCAST_NODES, by: str = "horizon_hours"):
-        self._nodes, self._by = nodes, by
+    def __init__(
+        self,
+        nodes: DataFrame,
+        node_limit: int = BROADCAST_NODES,
+        by: str = "horizon_hours",
+        features: Sequence[str] = FEATURES,
+    ):
+        self._nodes, self._by, self._features = nodes, by, features
         self._slices = -(-nodes.count() // node_limit)
         self._shared = nodes.sparkSession.sparkContext.broadcast(nodes.toArrow()) if self._slices <= 1 else None
 
@@ -42,20 +48,21 @@ class Forests:
 
     def explain(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """For rows that have a forest: ``base_value``, ``predicted_aqi`` and ``shap_<feature>``."""
-        explained = self._apply(rows, keep, shapley_sums, ["base_value", "predicted_aqi", *ATTRIBUTIONS])
+        attributions = [f"shap_{name}" for name in self._features]
+        explained = self._apply(rows, keep, shapley_sums, ["base_value", "predicted_aqi", *attributions])
         return explained.where("base_value IS NOT NULL")
 
     def _apply(self, rows: DataFrame, keep: Sequence[str], kernel: _Kernel, outputs: Sequence[str]) -> DataFrame:
-        sums, by = ["n_trees", *outputs], self._by
-        inputs = rows.select(*dict.fromkeys([*keep, by, *FEATURES]))
+        sums, by, features = ["n_trees", *outputs], self._by, self._features
+        inputs = rows.select(*dict.fromkeys([*keep, by, *features]))
         schema = StructType([*[inputs.schema[name] for name in keep], *[StructField(s, DoubleType()) for s in sums]])
         arrow_schema = to_arrow_schema(schema)
 
         def evaluate(batch: pa.Table, nodes: pa.Table) -> pa.Table:
-            columns, forests = column_matrix(batch, FEATURES), batch[by].to_numpy()
+            columns, forests = column_matrix(batch, features), batch[by].to_numpy()
             totals = np.zeros((len(sums), batch.num_rows))
             for forest in np.unique(forests):
-                trees = link_trees(nodes.filter(pc.equal(nodes[by], forest)), FEATURES)
+                trees = link_trees(nodes.filter(pc.equal(nodes[by], forest)), features)
                 chosen = forests == forest
                 totals[0, chosen] = len(trees.roots)
                 totals[1:, chosen] = kernel(trees, columns.compress(chosen, axis=1))

@@ -13,8 +13,9 @@ import pyarrow.compute as pc
 
 
 class Trees(NamedTuple):
-    """Nodes as parallel arrays; children are array positions and a leaf has feature -1."""
+    """Nodes as parallel arrays, in the order of their ``keys``. Children are positions and a leaf has feature -1."""
 
+    keys: np.ndarray
     roots: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
@@ -30,6 +31,7 @@ def link_trees(nodes: pa.Table, features: Sequence[str]) -> Trees:
     tree = nodes["tree_no"].to_numpy().astype(np.int64) << 32
     own, left, right = (tree + nodes[name].fill_null(0).to_numpy() for name in ("node_no", "left_no", "right_no"))
     return Trees(
+        keys=own,
         roots=np.flatnonzero(own == tree),
         feature=pc.index_in(nodes["feature"], pa.array(features)).fill_null(-1).to_numpy(),
         threshold=nodes["threshold"].to_numpy(),
@@ -40,6 +42,16 @@ def link_trees(nodes: pa.Table, features: Sequence[str]) -> Trees:
     )
 
 
+def descend(trees: Trees, columns: np.ndarray, nodes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The leaf that each of ``rows`` reaches from its node. Going level by level suits trees with few rows per leaf."""
+    nodes, moving = nodes.copy(), np.arange(len(nodes))
+    while len(moving := moving[trees.feature[nodes[moving]] >= 0]):
+        at = nodes[moving]
+        goes_left = columns[trees.feature[at], rows[moving]] <= trees.threshold[at]
+        nodes[moving] = np.where(goes_left, trees.left[at], trees.right[at])
+    return nodes
+
+
 def leaf_sums(trees: Trees, columns: np.ndarray) -> np.ndarray:
     """One result row: the values of the leaves that each row reaches."""
     total = np.zeros(columns.shape[1])

@@ -116,6 +116,11 @@ def supervised_set(
         yield SupervisedSet(stored, horizons)
 
 
+def features_of(trials: Sequence[Trial]) -> tuple[str, ...]:
+    """The features that any of the trials uses."""
+    return tuple(dict.fromkeys(name for trial in trials for name in trial.features))
+
+
 def held_out(rows: DataFrame, trials: Sequence[Trial]) -> DataFrame:
     """Each row once per trial that scores it, with that ``trial``'s number and its ``aqi_target``."""
     targets = ", ".join(f"IF({trial.test}, {target_column(trial.horizon)}, NULL)" for trial in trials)

@@ -151,16 +151,18 @@ def horizon_bakeoff(data: SupervisedSet, models: Mapping[str, Model] = ALL_MODEL
     )
 
 
+def window_trial(cut: Cut, months: int) -> Trial:
+    """The trial that learns the change from only the last ``months`` before a cut's test period; 0 means all."""
+    since = _slot_of(_time_of(cut.test_slot) - pd.DateOffset(months=months))
+    train = f"{cut.train} AND slot >= {since}" if months else cut.train
+    return Trial.of(cut, train=train, label=DELTA, tags={"window_months": months})
+
+
 def trailing_window_sweep(
     data: SupervisedSet, model: Model = ridge, windows: Sequence[int] = TRAILING_MONTHS
 ) -> DataFrame:
     """Scores when only the last ``window_months`` before the test period are trained on; 0 means all history."""
-    trials = data.holdouts(label=DELTA, tags={"window_months": 0})
-    for cut in data.cuts:
-        for months in windows:
-            since = _slot_of(_time_of(cut.test_slot) - pd.DateOffset(months=months))
-            train = f"{cut.train} AND slot >= {since}"
-            trials.append(Trial.of(cut, train=train, label=DELTA, tags={"window_months": months}))
+    trials = [window_trial(cut, months) for cut in data.cuts for months in (0, *windows)]
     return _score(data.rows, data.sized(trials), model, window_months="int")
 
 

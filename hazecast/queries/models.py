@@ -10,7 +10,7 @@ from hazecast.models.trials import Model, supervised_set
 from hazecast.operators.features import LEVEL, training_frame
 from hazecast.operators.grid import continuous_series
 from hazecast.operators.splits import purged_split
-from hazecast.plans import city_trials, reports, training
+from hazecast.plans import city_trials, reports, training, tree_exports
 from hazecast.queries.common import stored_features, without_dust
 from hazecast.schema import DEFAULT_HORIZON, HORIZONS, KEY
 from hazecast.sources import registry
@@ -58,6 +58,19 @@ def gradient_boosting_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pooled_predictions(spark, data_dir, ensembles.gradient_boosting)
 
 
+def export_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the export job: the nodes of 300 regularised boosted trees for the 72-hour change in AQI."""
+    output = Warehouse.scratch(spark).table("models/boosted_trees")
+    return tree_exports.run_boosted_export(stored_features(spark, data_dir), output)
+
+
+def grow_full_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the 72-hour forest without a depth limit; each tree's size, and the error as trees are added."""
+    warehouse = Warehouse.scratch(spark)
+    outputs = warehouse.table("models/full_forest"), warehouse.table("reports/full_forest")
+    return tree_exports.run_full_forest(stored_features(spark, data_dir), *outputs)
+
+
 def city_ridge_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out 72-hour predictions of a ridge regression per city."""
     return per_city.city_ridge(_city_splits(spark, data_dir)).select(*_PREDICTION, "is_fallback")

@@ -9,9 +9,11 @@ Every scratch folder is new, has a random name and is removed by the run that ma
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import Self
 
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from hazecast.sources.folder import Folder
 BROADCAST_BYTES = 32 * 2**20
 HASH_ENTRY_BYTES = 48
 
+_UPDATES_PER_CHECKPOINT = 10
 _MERGING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 
 
@@ -32,7 +35,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="hazecast-")
         system, path = Folder(spark, root).hadoop()
         system.deleteOnExit(path)
-    # MLlib cuts the lineage of a long boosting run only if the context knows the folder too.
+    # Lineage can be cut only if the context knows the folder too.
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root
@@ -93,3 +96,48 @@ def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Compute ``rows`` once; the copy can be read until the block ends."""
     with temporary_folder(rows.sparkSession, purpose) as folder:
         yield write_through(rows, folder / "rows")
+
+
+class EvolvingRows:
+    """An RDD that an iterative job replaces again and again, for use in a ``with`` block.
+
+    The ``current`` version is cached. Every so often one is also checkpointed, so that a lost executor costs only the
+    updates since. A job must run on each version before the next update.
+    """
+
+    def __init__(self, spark: SparkSession, rows: RDD):
+        _checkpoint_root(spark)
+        self._spark, self._n_updates = spark, 0
+        self._cached: list[RDD] = []
+        self._checkpointed: list[RDD] = []
+        self._keep(rows)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._release(0)
+
+    @property
+    def current(self) -> RDD:
+        return self._cached[-1]
+
+    def update(self, change: Callable) -> None:
+        """Apply ``change`` to every element."""
+        self._release(1)
+        self._n_updates += 1
+        self._keep(self.current.map(change))
+
+    def _keep(self, rows: RDD) -> None:
+        self._cached.append(rows.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+        if self._n_updates % _UPDATES_PER_CHECKPOINT == 0:
+            rows.checkpoint()
+            self._checkpointed.append(rows)
+
+    def _release(self, n_kept: int) -> None:
+        while len(self._cached) > n_kept:
+            self._cached.pop(0).unpersist()
+        while len(self._checkpointed) > n_kept:
+            if own_checkpoint := self._checkpointed.pop(0).getCheckpointFile():
+                system, path = Folder(self._spark, own_checkpoint).hadoop()
+                system.delete(path, True)
