@@ -11,7 +11,7 @@ from hazecast.queries import models
 from hazecast.schema import KEY
 from tests import builders as build
 from tests.brute_force import sides, split_frames
-from tests.compare import assert_frames_match, assert_same_table, to_pandas
+from tests.compare import assert_frames_match, assert_same_table, sql_result, to_pandas
 
 
 def simulate_arima(coefficients, shocks):
@@ -22,6 +22,17 @@ def simulate_arima(coefficients, shocks):
     return 100 + np.cumsum(changes[1:])
 
 
+def dense_gaussian(changes, coefficients, sigma2, steps=0):
+    """The log-density of the changes and the expected next ones, from their whole covariance matrix."""
+    ar1, ar2, ma1, ma2 = coefficients
+    moves, shock, n = np.array([[ar1, 1, 0], [ar2, 0, 1], [0, 0, 0]]), np.array([1, ma1, ma2]), len(changes)
+    state = np.linalg.solve(np.eye(9) - np.kron(moves, moves), sigma2 * np.outer(shock, shock).ravel()).reshape(3, 3)
+    lags = np.array([(np.linalg.matrix_power(moves, lag) @ state)[0, 0] for lag in range(n + steps)])
+    covariance = lags[np.abs(np.subtract.outer(np.arange(n + steps), np.arange(n)))]
+    weights = np.linalg.solve(covariance[:n], changes)
+    return -(np.linalg.slogdet(2 * np.pi * covariance[:n])[1] + changes @ weights) / 2, covariance[n:] @ weights
+
+
 PLANTED = np.array([0.9, -0.5, -0.2, 0.4])
 
 
@@ -30,6 +41,39 @@ def test_arima_recovers_planted_coefficients():
     assert arima.fit_arima(series) == pytest.approx(PLANTED, abs=0.05)
 
 
+@pytest.mark.parametrize("n", [1, 2, 3, 60])
+@pytest.mark.parametrize("coefficients", [PLANTED, [0] * 4, [0.5, 0.49, -1, 0], [-1.2, -0.9, 0.3, 1], [0, 0, -2, 1]])
+def test_the_arima_likelihood_and_forecast_are_those_of_a_dense_gaussian(n, coefficients):
+    series, coefficients = np.random.default_rng(n).normal(90, 9, n + 1), np.array(coefficients, float)
+    fit = arima.smooth(np.diff(series), coefficients)
+    density, expected = dense_gaussian(np.diff(series), coefficients, fit.sigma2, steps=8)
+    assert fit.log_likelihood == pytest.approx(density)
+    assert arima.forecast_path(series, coefficients, 8) == pytest.approx(series[-1] + expected.cumsum())
+
+
+def test_the_arima_report_gives_a_local_maximum_of_each_likelihood(spark, tiny_dir):
+    hours = to_pandas(sql_result("continuous_series", tiny_dir)).dropna().sort_values("timestamp")
+    origins = sides(split_frames(tiny_dir, "city_splits")[72])[0].groupby("city_name").timestamp.max()
+    report = to_pandas(models.arima_fit_report(spark, tiny_dir))
+    assert dict(zip(report.city_name, report.origin_at)) == dict(origins) and not report.is_fallback.any()
+    for fit in report.itertuples():
+        series = hours[(hours.city_name == fit.city_name) & (hours.timestamp <= fit.origin_at)].aqi.to_numpy()
+        changes, found = np.diff(series), np.array([fit.ar1, fit.ar2, fit.ma1, fit.ma2])
+        density, ahead = dense_gaussian(changes, found, fit.sigma2, steps=72)
+        assert (fit.n, fit.log_likelihood) == (len(changes), pytest.approx(density))
+        assert fit.predicted_aqi == pytest.approx(series[-1] + ahead.sum())
+        for moved in [np.zeros(4), *(found + 1e-3 * np.vstack([np.eye(4), -np.eye(4)]))]:
+            if max(*np.abs(np.roots([1, *-moved[:2]])), *np.abs(np.roots([1, *moved[2:]]))) < 1:
+                assert dense_gaussian(changes, moved, fit.sigma2)[0] < density + 0.01
+        assert max(dense_gaussian(changes, found, fit.sigma2 * scale)[0] for scale in (0.99, 1.01)) < density
+
+
+def test_a_series_with_equal_changes_has_nothing_to_estimate(spark, tmp_path):
+    stored = build.aqi_rows("Flat", dict.fromkeys(range(244), 7)) + build.aqi_rows("Line", {h: h for h in range(244)})
+    report = models.arima_fit_report(spark, build.write_folder(tmp_path, hourly_features=stored)).drop("origin_at")
+    assert sorted(report.collect()) == [("Flat", 79, *[None] * 6, 7, True), ("Line", 79, *[None] * 6, 79, True)]
+
+
 def test_an_arima_forecast_is_the_series_continued_without_new_shocks():
     series = simulate_arima(PLANTED, [*np.random.default_rng(2).normal(size=300), *np.zeros(50)])
     assert arima.forecast_path(series[:-50], PLANTED, 50) == pytest.approx(series[-50:])
