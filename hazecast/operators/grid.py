@@ -19,6 +19,7 @@ from hazecast.schema import READINGS, SERIES
 FILL_LIMIT_HOURS = 6
 
 _PIECE_HOURS = 10_000
+_IS_GROUPED = "is_grouped"
 
 
 def over_series(keys: Sequence[str], frame: str = "", direction: str = "ASC") -> str:
@@ -26,6 +27,11 @@ def over_series(keys: Sequence[str], frame: str = "", direction: str = "ASC") ->
     return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY slot {direction} {frame})"
 
 
+def as_grouped_by_series(features: DataFrame) -> DataFrame:
+    """Mark a table whose partitions already hold whole series, so that no shuffle is asked for on top of that."""
+    return features.withMetadata(*SERIES, {_IS_GROUPED: True})
+
+
 def on_hour_rows(features: DataFrame) -> DataFrame:
     """The rows that lie exactly on the hour, each with its ``slot``."""
     return features.where(clock.is_on_hour()).withColumn("slot", clock.slot_of("timestamp"))
@@ -92,6 +98,7 @@ def fill_gaps(
     max_gap: int | None = None,
     longest_gap: int | None = None,
     keys: Sequence[str] = SERIES,
+    unfilled: Sequence[str] = (),
 ) -> DataFrame:
     """The hourly grid with each of ``columns`` interpolated linearly, as doubles.
 
@@ -103,6 +110,7 @@ def fill_gaps(
         max_gap: Leave gaps of more hours than this wholly unfilled.
         longest_gap: Give a run of unobserved hours at most this many rows. For callers that never
             look further into a gap, so that an outage of years costs no more than one of days.
+        unfilled: Further columns, which stay as they are and are null at unobserved hours.
 
     Returns:
         The keys, ``timestamp``, ``slot`` and ``columns``; ``is_imputed`` at unobserved hours;
@@ -137,18 +145,18 @@ def fill_gaps(
 
     is_complete = " AND ".join(in_reach)
     is_stale = " OR ".join(f"{name}_t0 < slot" for name in columns)
-    stored = (
-        on_hour_rows(features)
-        .selectExpr(*keys, "slot", *[f"nanvl(double({name}), NULL) AS {name}" for name in columns])
-        .repartition(*keys)
-    )
+    numbers = [f"nanvl(double({name}), NULL) AS {name}" for name in columns]
+    stored = on_hour_rows(features).selectExpr(*keys, "slot", *numbers, *unfilled)
+    if not any(features.schema[key].metadata.get(_IS_GROUPED) for key in keys):
+        stored = stored.repartition(*keys)
     grid = (
-        _spread_over_gaps(stored.selectExpr(*keys, "slot", *later), longest_gap)
+        _spread_over_gaps(stored.selectExpr(*keys, "slot", *later, *unfilled), longest_gap)
         .selectExpr("*", *earlier)
         .selectExpr(
             *keys,
             "slot",
             *filled,
+            *[f"IF(is_observed, {name}, NULL) AS {name}" for name in unfilled],
             "NOT is_observed AS is_imputed",
             f"{is_complete} AS is_complete",
             f"{is_complete} AND ({is_stale}) AS is_filled",

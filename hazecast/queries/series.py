@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from hazecast.functions import clock
 from hazecast.operators import features, grid, history, lookup, ordering, splits
 from hazecast.operators.features import FEATURES, LEVEL
-from hazecast.plans import training
-from hazecast.queries.common import stored_features, without_dust
+from hazecast.plans import refresh, training
+from hazecast.queries.common import stored_features, warehouse_with_features, without_dust
 from hazecast.schema import KEY, READINGS
 from hazecast.sources.inputs import read_table
+from hazecast.sources.training_set import TRAINING_SET
 from hazecast.sources.warehouse import Warehouse
 
 
@@ -67,6 +68,19 @@ def training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_dust(training.run_training_frame(stored_features(spark, data_dir), output))
 
 
+def bucketed_training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same set, built without a shuffle from a copy of the feature table that is bucketed by city."""
+    bucketed = Warehouse.scratch(spark).series.write(stored_features(spark, data_dir))
+    return without_dust(features.training_frame(bucketed).select(*TRAINING_SET.names))
+
+
+def refresh_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the refresh job: the stored supervised set after the pending writes, and how each row changed."""
+    warehouse, pending = warehouse_with_features(spark, data_dir), read_table(spark, data_dir, "feature_writes")
+    changes = refresh.run_refresh(pending, warehouse.features(), warehouse.training_set(), warehouse.quarantine)
+    return without_dust(refresh.with_changes(warehouse.training_set().read(), changes))
+
+
 def future_weather_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supervised rows with the weather at their target hour, standing in for a weather forecast."""
     frame = features.training_frame(stored_features(spark, data_dir), future_weather=True)

@@ -62,6 +62,13 @@ class FeatureTable:
             rows = rows.where(F.col("timestamp") <= until)
         return rows
 
+    def read_periods_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows, with their ``poll_id``, of the periods that hold a ``timestamp`` of ``rows``."""
+        return self.table.read_parts_of(rows)
+
+    def has_rows(self) -> bool:
+        return bool(stored_parts(self.table.spark, self.table.folder.path))
+
     def aqi_at(self, city_name: str, time: datetime.datetime) -> int | None:
         """The AQI stored for exactly this city and time, if any."""
         row = self.read(time, time).where(F.col("city_name") == city_name).select("aqi").first()

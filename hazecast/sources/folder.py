@@ -21,6 +21,11 @@ class Folder:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The path with its file system, which means the same from any working folder."""
+        system, path = self.hadoop()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         system, path = self.hadoop()
         return system.exists(path)

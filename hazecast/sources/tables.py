@@ -40,7 +40,7 @@ def _mark(rows: DataFrame, written: bool) -> DataFrame:
     return rows.withColumn("_written", F.lit(written))
 
 
-class _Revisions:
+class Revisions:
     """The numbered folders of one table, as they are at one moment."""
 
     def __init__(self, folder: Folder):
@@ -65,7 +65,7 @@ class _Revisions:
         revision = self[number]
         yield revision
         revision.write_text(_PARTS, json.dumps(self.parts | dict.fromkeys(self.parts_in(number), number)))
-        if _Revisions(self.folder).current != self.current:
+        if Revisions(self.folder).current != self.current:
             raise RuntimeError(f"Another job has written to {self.folder.path} in the meantime; run this one again")
         revision.touch(_MARKER)
 
@@ -88,12 +88,12 @@ class Table:
         self.folder = Folder(spark, path)
 
     def read(self) -> DataFrame:
-        revisions = _Revisions(self.folder)
+        revisions = Revisions(self.folder)
         return self.folder.spark.read.parquet(revisions[revisions.newest].path)
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace the table's content and return it as stored."""
-        with _Revisions(self.folder).add() as revision:
+        with Revisions(self.folder).add() as revision:
             return write_through(rows, revision)
 
 
@@ -112,11 +112,11 @@ class KeyedTable:
         self.part = part.cast("string")
 
     def exists(self) -> bool:
-        return bool(_Revisions(self.folder).current)
+        return bool(Revisions(self.folder).current)
 
     def read(self, wanted: Callable[[str], bool] = lambda part: True) -> DataFrame:
         """The current rows of the wanted parts; the files of other parts are not even listed."""
-        return self._read(_Revisions(self.folder), wanted)
+        return self._read(Revisions(self.folder), wanted)
 
     def read_parts_of(self, rows: DataFrame) -> DataFrame:
         """The current rows of the parts that the keys in ``rows`` belong to."""
@@ -125,14 +125,14 @@ class KeyedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Start the table from rows with distinct keys."""
-        revisions = _Revisions(self.folder)
+        revisions = Revisions(self.folder)
         if revisions.current:
             raise FileExistsError(f"There already is a table at {self.folder.path}")
         self._write(revisions, self._by_part(_mark(self._conform(rows), True)))
 
     def create_if_absent(self) -> None:
         """Start an empty table, so that readers find one before the first rows arrive."""
-        revisions = _Revisions(self.folder)
+        revisions = Revisions(self.folder)
         if not revisions.current:
             with revisions.add() as revision:
                 revision.create()
@@ -148,7 +148,7 @@ class KeyedTable:
         Returns:
             The stored rows of the keys that were written.
         """
-        revisions, rows = _Revisions(self.folder), _mark(self._conform(rows), True)
+        revisions, rows = Revisions(self.folder), _mark(self._conform(rows), True)
         if revisions.parts:
             with staged(rows, "upsert") as changes:
                 revision = self._write(revisions, self._merge(revisions, changes, resolve))
@@ -163,13 +163,13 @@ class KeyedTable:
             raise TypeError(f"Rows lack {sorted(locked - given)} and must not have {sorted(given - locked)}")
         return rows.select(*self.schema.names)
 
-    def _read(self, revisions: _Revisions, wanted: Callable[[str], bool]) -> DataFrame:
+    def _read(self, revisions: Revisions, wanted: Callable[[str], bool]) -> DataFrame:
         if not revisions.current:
             raise FileNotFoundError(f"There is no table at {self.folder.path}")
         paths = [revisions.part(number, part).path for part, number in revisions.parts.items() if wanted(part)]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(self.spark, self.schema)
 
-    def _merge(self, revisions: _Revisions, changes: DataFrame, resolve: Resolve | None) -> DataFrame:
+    def _merge(self, revisions: Revisions, changes: DataFrame, resolve: Resolve | None) -> DataFrame:
         """The new content of the parts that ``changes`` touch."""
         key_bytes = F.sum(F.octet_length(F.concat_ws("", *self.key)) + HASH_ENTRY_BYTES)
         touched = dict(changes.groupBy(self.part).agg(key_bytes).collect())
@@ -189,7 +189,7 @@ class KeyedTable:
         """Rebalancing cuts a large part into many tasks and gathers a small one into a single file."""
         return rows.withColumn("part", self.part).hint("rebalance", "part")
 
-    def _write(self, revisions: _Revisions, parts: DataFrame) -> Folder:
+    def _write(self, revisions: Revisions, parts: DataFrame) -> Folder:
         with revisions.add() as revision:
             parts.sortWithinPartitions("part", *self.key).write.partitionBy("part").parquet(revision.path)
         return revision
@@ -197,12 +197,12 @@ class KeyedTable:
 
 def stored_parts(spark: SparkSession, path: str) -> list[str]:
     """Names of the parts that the keyed table at ``path`` holds, if there is one."""
-    return sorted(_Revisions(Folder(spark, path)).parts)
+    return sorted(Revisions(Folder(spark, path)).parts)
 
 
 def superseded(spark: SparkSession, path: str) -> list[str]:
     """The folders of a table that no new reader needs. They are left for a retention job to remove."""
-    revisions = _Revisions(Folder(spark, path))
+    revisions = Revisions(Folder(spark, path))
     in_use = sorted(set(revisions.parts.values()))
     whole = [revisions[number] for number in revisions.numbers if number < revisions.newest and number not in in_use]
     single = [revisions.part(n, part) for n in in_use for part in revisions.parts_in(n) if revisions.parts[part] != n]

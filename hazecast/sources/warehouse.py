@@ -7,10 +7,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from hazecast.schema import DEFAULT_HORIZON
 from hazecast.sources.feature_store import CURRENT_VERSION, DEFAULT_PERIOD, FeatureTable
+from hazecast.sources.folder import Folder
 from hazecast.sources.registry import ModelRegistry
 from hazecast.sources.scratch import scratch_folder
+from hazecast.sources.series_table import SeriesTable
 from hazecast.sources.tables import Quarantine, Table
+from hazecast.sources.training_set import TrainingSet
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +46,17 @@ class Warehouse:
     def table(self, name: str) -> Table:
         return Table(self.spark, self.path(name))
 
+    def training_set(self, horizon: int = DEFAULT_HORIZON) -> TrainingSet:
+        return TrainingSet(self.spark, self.path("training_sets"), horizon, self.period)
+
+    @property
+    def series(self) -> SeriesTable:
+        return SeriesTable(self.spark, self.path("series"))
+
+    @property
+    def forecasters(self) -> Folder:
+        return Folder(self.spark, self.path("models/forecasters"))
+
     @property
     def registry(self) -> ModelRegistry:
         return ModelRegistry(self.spark, self.path("registry"))
