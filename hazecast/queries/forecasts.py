@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.operators import alerts, evaluation
-from hazecast.plans import forecasting, promotion, system
+from hazecast.plans import bulk_scoring, forecasting, promotion, system
 from hazecast.queries.common import stored_features, warehouse_with_features
 from hazecast.sources.inputs import read_responses, read_table
 from hazecast.sources.scratch import stage
@@ -35,6 +35,13 @@ def forecast_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.run_dashboard(stored_features(spark, data_dir), entries, output)
 
 
+def score_stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the newest forests with their feature steps, load them, and forecast from every stored hour."""
+    features, warehouse = stored_features(spark, data_dir), Warehouse.scratch(spark)
+    bulk_scoring.save_forecasters(read_table(spark, data_dir, "model_versions"), warehouse.forecasters)
+    return bulk_scoring.run_bulk_scoring(features, warehouse.forecasters, warehouse.table("hourly_forecasts"))
+
+
 def _serve(features: DataFrame, warehouse: Warehouse, name_format: str) -> DataFrame:
     outputs = warehouse.table("forecasts"), warehouse.table("alerts")
     return promotion.run_serving(features, warehouse.registry.entries(), name_format, *outputs)
