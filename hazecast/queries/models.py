@@ -10,7 +10,8 @@ from hazecast.models.trials import Model, supervised_set
 from hazecast.operators.features import LEVEL, training_frame
 from hazecast.operators.grid import continuous_series
 from hazecast.operators.splits import purged_split
-from hazecast.plans import city_trials, reports, training, tree_exports
+from hazecast.plans import city_trials, reports, training, tree_exports, user_models
+from hazecast.queries import learners
 from hazecast.queries.common import stored_features, without_dust
 from hazecast.schema import DEFAULT_HORIZON, HORIZONS, KEY
 from hazecast.sources import registry
@@ -88,6 +89,11 @@ def arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select(*_PREDICTION, "origin_at", "steps_ahead", "is_fallback")
 
 
+def arima_fit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's ARIMA(2,1,2) by exact likelihood: its coefficients, its likelihood and its 72-hour forecast."""
+    return per_city.arima_report(_city_splits(spark, data_dir), continuous_series(stored_features(spark, data_dir)))
+
+
 def custom_candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-city scores of two plain functions plugged in as candidates."""
     return city_trials.candidate_scores(_city_splits(spark, data_dir), _CANDIDATES)
@@ -115,6 +121,15 @@ def multi_horizon_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return _retrain(spark, data_dir, HORIZONS)
 
 
+def publish_user_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score two user learners over all cities, and publish the better one in a copy of the registry."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.registry.add(read_table(spark, data_dir, "model_versions"))
+    outputs = warehouse.registry, warehouse.table("reports/user_models")
+    own = {"short_ridge": learners.short_ridge, "weekly_change": learners.weekly_change}
+    return user_models.run_user_models(stored_features(spark, data_dir), *outputs, own)
+
+
 def latest_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every registered model."""
     latest = registry.latest_versions(read_table(spark, data_dir, "model_versions").drop("nodes"))

@@ -2,10 +2,13 @@
 
 A row holds the model's trees beside its scores, and publishing appends that one row. So no version
 can exist without its model, and earlier versions are never rewritten. There is one writer at a time.
+A model of any other kind is saved as a Spark ML pipeline in the registry's folder, before the row that names it.
 """
 
+import uuid
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
@@ -25,6 +28,7 @@ _CHANGE_MODEL = [
     *[StructField(name, DoubleType()) for name in ("intercept", "blend_weight", "rmse_persistence")],
 ]
 REGISTRY = StructType([*MODEL_VERSIONS, *[StructField(name, LongType()) for name in ROW_COUNTS], *_CHANGE_MODEL])
+REGISTRY = REGISTRY.add("artifact", StringType())
 
 
 def forest_name(horizon: int) -> str:
@@ -67,6 +71,26 @@ class ModelRegistry:
         self.add(entry.withColumns({**columns, "registered_at": F.current_timestamp()}))
         return version
 
+    def publish_transformer(
+        self, name: str, model: Transformer, features: Sequence[str], details: Mapping[str, object]
+    ) -> int:
+        """Like ``publish``, for any Spark ML transformer that can be saved."""
+        # The underscore hides the folder from readers of the table.
+        artifact = f"_artifacts/{uuid.uuid4().hex}"
+        pipeline = model if isinstance(model, PipelineModel) else PipelineModel([model])
+        pipeline.save((self.folder / artifact).path)
+        return self.publish(name, empty_frame(self.spark, TREE_NODE), features, {**details, "artifact": artifact})
+
+    def load_transformer(self, name: str, version: int | None = None) -> PipelineModel:
+        """A model of ``publish_transformer``; by default its highest version."""
+        saved = self.entries().where(F.col("name") == name).dropna(subset="artifact")
+        if version is not None:
+            saved = saved.where(F.col("version") == version)
+        [artifact] = saved.agg(F.max_by("artifact", "version")).first()
+        if artifact is None:
+            raise LookupError(f"The registry has no such version of a transformer named {name!r}")
+        return PipelineModel.load((self.folder / artifact).path)
+
 
 def latest_versions(entries: DataFrame) -> DataFrame:
     """The entry with the highest version of every name, and ``n_versions``, the number of its entries."""
