@@ -16,6 +16,7 @@ def spark():
         .config(map=TUNING)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Half an hour off UTC and with daylight saving: nothing may depend on the session's zone.

@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from hazecast.models import ensembles
+from hazecast.models.boosting import BoostingSettings
 from hazecast.models.changes import ModelSettings
+from hazecast.models.forest import ForestSettings
 from hazecast.operators.features import DELTA, FEATURES, LEVEL
 from hazecast.plans import promotion
 from hazecast.queries import forecasts, models
@@ -16,7 +18,7 @@ from tests import builders as build
 from tests.brute_force import forest_worth, ridge_predictions, scores, split_frames
 from tests.compare import assert_frames_match, assert_same_table, sql_result, to_pandas
 
-SMALL_TREES = ModelSettings(forest={"numTrees": 3, "maxDepth": 1}, boosting={"maxIter": 3, "maxDepth": 1})
+SMALL_TREES = ModelSettings(forest=ForestSettings(trees=3, depth=1), boosting=BoostingSettings(rounds=3, depth=1))
 
 
 def serve(features, warehouse, name_format, **options):
