@@ -24,7 +24,11 @@ def on_days_of(features: DataFrame, probes: DataFrame, at: str) -> DataFrame:
     The calendar bounds the list of days, however many probes there are. They are also stated as a few
     time ranges, which lets a Parquet scan skip the files and row groups of other days.
     """
-    days = sorted(day for (day,) in probes.select(clock.slot_of(at, 24)).distinct().collect() if day is not None)
+    return _on_days(features, [day for (day,) in probes.select(clock.slot_of(at, 24)).distinct().dropna().collect()])
+
+
+def _on_days(features: DataFrame, days: Sequence[int]) -> DataFrame:
+    days = sorted(days)
     if not days:
         return features.limit(0)
     widest_gaps = nlargest(_PUSHED_RANGES - 1, range(1, len(days)), key=lambda place: days[place] - days[place - 1])
@@ -43,8 +47,10 @@ def on_series_days_of(features: DataFrame, probes: DataFrame, at: str, keys: Seq
     Some rows that no probe asks for pass by sharing a cell, so this prepares a join and does not replace it.
     """
     cell, probed = (F.pmod(F.xxhash64(*keys, clock.utc_date(time)), SERIES_DAY_CELLS) for time in ("timestamp", at))
-    cells = probes.select(probed.alias("_cell")).distinct()
-    return on_days_of(features, probes, at).join(F.broadcast(cells), cell == F.col("_cell"), "left_semi")
+    places = probes.dropna(subset=at).select(clock.slot_of(at, 24).alias("day"), probed.alias("_cell"))
+    wanted = places.selectExpr("stack(2, day, NULL, NULL, _cell) AS (day, _cell)").distinct().toArrow()
+    cells = F.broadcast(features.sparkSession.createDataFrame(wanted.select(["_cell"]).drop_null()))
+    return _on_days(features, wanted["day"].drop_null().to_pylist()).join(cells, cell == F.col("_cell"), "left_semi")
 
 
 def point_lookup(probes: DataFrame, features: DataFrame, at: str, name: str = "aqi") -> DataFrame:

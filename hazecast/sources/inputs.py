@@ -1,9 +1,9 @@
 """The input tables of a data folder, each read with its declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazecast import schema
-from hazecast.sources.scratch import lookup_table
 
 SCHEMAS = {
     "hourly_features": schema.HOURLY_FEATURES,
@@ -17,6 +17,8 @@ SCHEMAS = {
     "model_versions": schema.MODEL_VERSIONS,
 }
 
+_BROADCAST_IDS = 100_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -29,17 +31,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def without_redeliveries(responses: DataFrame) -> DataFrame:
     """Each archive response once. Rows with the same ``fetch_id`` are copies, so only those need to be shuffled."""
-    repeated = lookup_table(responses.groupBy("fetch_id").count().where("count > 1").drop("count"), "repeated-fetches")
+    repeated = responses.groupBy("fetch_id").count().where("count > 1").drop("count")
+    if len(few := repeated.limit(_BROADCAST_IDS + 1).toArrow()) <= _BROADCAST_IDS:
+        repeated = F.broadcast(responses.sparkSession.createDataFrame(few))
     copies = responses.join(repeated, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
     return responses.join(repeated, "fetch_id", "left_anti").unionByName(copies)
 
 
-def read_responses(spark: SparkSession, data_dir: str, name: str, distinct: bool = False) -> DataFrame:
-    """A table of provider responses, ready to be parsed; ``distinct`` drops archive rows that were delivered again.
+def spread_for_parsing(responses: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Provider responses in enough partitions, judged by the ``stored`` table that they come from.
 
     JSON compresses so well that a file too small to split can still take long to parse. A table
     with fewer splits than there are cores is therefore spread out first; a larger one stays in place.
     """
-    stored, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    responses = without_redeliveries(stored) if distinct else stored
-    return responses.repartition(cores) if stored.rdd.getNumPartitions() < cores else responses
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    splits = (responses if stored is None else stored).rdd.getNumPartitions()
+    return responses.repartition(cores) if splits < cores else responses
+
+
+def read_responses(spark: SparkSession, data_dir: str, name: str, distinct: bool = False) -> DataFrame:
+    """A table of provider responses, ready to be parsed; ``distinct`` drops archive rows that were delivered again."""
+    stored = read_table(spark, data_dir, name)
+    return spread_for_parsing(without_redeliveries(stored) if distinct else stored, stored)
