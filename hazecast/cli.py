@@ -13,9 +13,11 @@ from hazecast.models.trials import supervised_set
 from hazecast.operators.features import DELTA, LEVEL
 from hazecast.plans import (
     backtests,
+    bulk_scoring,
     forecasting,
     ingest,
     promotion,
+    refresh,
     reports,
     system,
     training,
@@ -50,6 +52,8 @@ class Run:
         return [read_table(self.warehouse.spark, self.options.data, name) for name in names]
 
     def features(self) -> DataFrame:
+        if vars(self.options).get("bucketed"):
+            return self.warehouse.series.read()
         return self.warehouse.features(REPAIRED_VERSION if self.options.repaired else CURRENT_VERSION).read()
 
     def with_depth(self, settings: TreeSettings) -> TreeSettings:
@@ -85,9 +89,9 @@ def backfill(run: Run) -> None:
 
 
 def hourly(run: Run) -> None:
-    """Score and store the polls that landed since the last run."""
-    job = live_jobs.ingest(run.polls(), run.previous_hours(), run.warehouse.features(), run.warehouse.quarantine)
-    drain(job, run.warehouse.path("checkpoints/ingest"))
+    """Store the polls that landed since the last run, and correct the hours whose archive response came late."""
+    landings = [table_path(run.options.data, name) for name in ("live_polls", "pollution_archive")]
+    live_jobs.run_recurring_ingest(run.warehouse, *landings)
 
 
 def apply_writes(run: Run) -> None:
@@ -96,6 +100,17 @@ def apply_writes(run: Run) -> None:
     ingest.run_pending_writes(*run.inputs("feature_writes"), table, quarantine, run.options.strict)
 
 
+def refresh_set(run: Run) -> None:
+    """Store the rows that other writers sent, and bring the stored supervised set up to date with them."""
+    tables = run.warehouse.features(), run.warehouse.training_set(run.options.horizon), run.warehouse.quarantine
+    refresh.run_refresh(*run.inputs("feature_writes"), *tables)
+
+
+def bucket(run: Run) -> None:
+    """Copy the feature table into buckets by city, from which features are built without a shuffle."""
+    run.warehouse.series.write(run.features(), run.options.buckets)
+
+
 def repair(run: Run) -> None:
     """Write the repaired version of the feature table, with every row on its hour."""
     ingest.run_repair(run.warehouse.features().read(), run.warehouse.features(REPAIRED_VERSION))
@@ -186,6 +201,16 @@ def forecast(run: Run) -> None:
     forecasting.run_alerts(forecasts, warehouse.table("alerts"))
 
 
+def save_forecasters(run: Run) -> None:
+    """Save each horizon's newest forest with its feature steps, as a Spark ML pipeline."""
+    bulk_scoring.save_forecasters(run.warehouse.registry.entries(), run.warehouse.forecasters, run.options.horizons)
+
+
+def score_history(run: Run) -> None:
+    """Forecast from every stored hour with the saved forecasters."""
+    bulk_scoring.run_bulk_scoring(run.features(), run.warehouse.forecasters, run.warehouse.table("hourly_forecasts"))
+
+
 def dashboard(run: Run) -> None:
     """Replace the table of forecasts with the details that a display shows."""
     forecasting.run_dashboard(run.features(), run.warehouse.registry.entries(), run.warehouse.table("dashboard"))
@@ -235,6 +260,8 @@ OPTIONS = {
     "--label": {"choices": (LEVEL, DELTA), "default": LEVEL, "help": "learn the level or the change"},
     "--strict": {"action": "store_true", "help": "fail on a rejected row"},
     "--repaired": {"action": "store_true", "help": "read the repaired version of the feature table"},
+    "--bucketed": {"action": "store_true", "help": "read the copy of the feature table that the bucket job made"},
+    "--buckets": {"type": int, "help": "number of buckets; by default that of the shuffle partitions"},
     "--model": {"choices": backtests.ALL_MODELS, "default": "Ridge", "help": "the model to test"},
     "--folds": {"type": int, "default": backtests.FOLDS, "help": "months to backtest"},
     "--depth": {"type": int, "help": "depth limit of the trees"},
@@ -248,25 +275,29 @@ JOBS: dict[Callable[[Run], None], tuple[str, ...]] = {
     backfill: ("--data",),
     hourly: ("--data",),
     apply_writes: ("--data", "--strict"),
+    refresh_set: ("--data", "--horizon"),
+    bucket: ("--repaired", "--buckets"),
     repair: (),
     profile: ("--repaired",),
     monitor: ("--data", "--repaired"),
     evaluate: ("--data", "--repaired"),
-    training_frame: ("--repaired", "--horizon", "--label"),
-    compare: ("--repaired", "--horizon"),
-    backtest: ("--repaired", "--horizons", "--model", "--folds"),
-    experiment: ("name", "--repaired", "--horizons", "--model"),
-    tune_window: ("--repaired", "--horizons", "--depth"),
-    export_trees: ("--repaired", "--horizon", "--depth"),
-    grow_forest: ("--repaired", "--horizon", "--depth"),
-    retrain: ("--repaired", "--horizons", "--depth"),
-    audit: ("--repaired", "--horizons"),
-    explain: ("--repaired", "--horizon"),
+    training_frame: ("--repaired", "--bucketed", "--horizon", "--label"),
+    compare: ("--repaired", "--bucketed", "--horizon"),
+    backtest: ("--repaired", "--bucketed", "--horizons", "--model", "--folds"),
+    experiment: ("name", "--repaired", "--bucketed", "--horizons", "--model"),
+    tune_window: ("--repaired", "--bucketed", "--horizons", "--depth"),
+    export_trees: ("--repaired", "--bucketed", "--horizon", "--depth"),
+    grow_forest: ("--repaired", "--bucketed", "--horizon", "--depth"),
+    retrain: ("--repaired", "--bucketed", "--horizons", "--depth"),
+    audit: ("--repaired", "--bucketed", "--horizons"),
+    explain: ("--repaired", "--bucketed", "--horizon"),
     forecast: ("--repaired",),
+    save_forecasters: ("--horizons",),
+    score_history: ("--repaired", "--bucketed"),
     dashboard: ("--repaired",),
-    blend: ("--repaired", "--horizons", "--depth"),
-    promote: ("--repaired", "--horizons", "--depth", "--folds"),
-    serve: ("serving", "--repaired", "--horizons"),
+    blend: ("--repaired", "--bucketed", "--horizons", "--depth"),
+    promote: ("--repaired", "--bucketed", "--horizons", "--depth", "--folds"),
+    serve: ("serving", "--repaired", "--bucketed", "--horizons"),
     stream: ("--data",),
     everything: ("--data",),
 }

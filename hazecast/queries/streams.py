@@ -6,9 +6,12 @@ from hazecast.plans.forecasting import Forecaster
 from hazecast.queries.common import warehouse_with_features
 from hazecast.sources.inputs import read_table, table_path
 from hazecast.sources.warehouse import Warehouse
-from hazecast.streaming import features, hours
+from hazecast.streaming import day_state, features, hours, replay
 from hazecast.streaming.polls import drain, read_poll_stream
 
+# The two inputs of the recurring ingest job, and the ids that tell their order of arrival.
+_FEEDS = {"live_polls": "poll_id", "pollution_archive": "fetch_id"}
+
 
 def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_poll_stream(spark, table_path(data_dir, "live_polls"))
@@ -17,12 +20,26 @@ def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table that the streamed polls build from nothing."""
     warehouse = Warehouse.scratch(spark)
-    index = features.update_previous_hours(warehouse, table_path(data_dir, "pollution_archive"))
-    job = features.ingest(_polls(spark, data_dir), index, warehouse.features(), warehouse.quarantine)
-    drain(job, warehouse.path("checkpoints/ingest"))
+    features.run_recurring_ingest(warehouse, *[table_path(data_dir, name) for name in _FEEDS])
     return warehouse.features().read()
 
 
+def stream_polls_and_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table after three runs of the recurring job, with the poll and the reading behind each row.
+
+    The polls land oldest first and the archive newest first. So the early polls are stored before their readings
+    arrive, and readings in use are displaced by ones that were fetched before them.
+    """
+    warehouse = Warehouse.scratch(spark)
+    landings = [warehouse.path(f"landing/{name}") for name in _FEEDS]
+    polls, responses = (replay.deliveries(read_table(spark, data_dir, name), by, 3) for name, by in _FEEDS.items())
+    for delivery in zip(polls, reversed(responses)):
+        for rows, landing in zip(delivery, landings):
+            replay.land(rows, landing)
+        features.run_recurring_ingest(warehouse, *landings)
+    return features.polled_hours(warehouse)
+
+
 def stream_hourly_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current reading per city and hour."""
     warehouse = Warehouse.scratch(spark)
@@ -39,6 +56,14 @@ def stream_change_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop("poll_id")
 
 
+def stateful_change_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same changes from state that is kept per city and day, without reading any table."""
+    warehouse = Warehouse.scratch(spark)
+    table = hours.changes_table(spark, warehouse.path("hourly_changes"))
+    drain(day_state.stateful_changes(_polls(spark, data_dir), table), warehouse.path("checkpoints/hourly_changes"))
+    return table.read().drop("poll_id")
+
+
 def stream_forecast_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast and alert of every polled city, once its polls have reached a copy of the feature table."""
     warehouse = warehouse_with_features(spark, data_dir)

@@ -4,4 +4,5 @@ A poll may arrive any time after its hour and must still count, so no watermark
 state. The jobs therefore keep none in the executors: each micro-batch is merged into a stored table
 by rules in which the highest ``poll_id`` wins. Such merges can be repeated and reordered freely, so the
 result does not depend on batch boundaries, on their order, or on a batch being replayed after a stop.
+``day_state`` and ``hours.recent_readings`` are the alternatives with state in the executors.
 """

@@ -13,14 +13,16 @@ from hazecast.operators.alerts import with_alert_flag
 from hazecast.operators.backfill import ARRIVAL
 from hazecast.operators.dedupe import keep_first
 from hazecast.operators.features import INFLUENCE_HOURS
+from hazecast.parallel import side_by_side
 from hazecast.plans.forecasting import Forecaster
-from hazecast.plans.ingest import screen_readings
+from hazecast.plans.ingest import screen_polls, screen_readings
 from hazecast.schema import ARCHIVE, KEY, SERIES
 from hazecast.sources.feature_store import DEFAULT_PERIOD, FeatureTable, period_of, stored_period
+from hazecast.sources.inputs import spread_for_parsing
 from hazecast.sources.scratch import staged, temporary_folder
 from hazecast.sources.tables import KeyedTable, Quarantine
 from hazecast.sources.warehouse import Warehouse
-from hazecast.streaming.polls import drain, for_valid_polls, read_file_stream
+from hazecast.streaming.polls import drain, for_valid_polls, read_file_stream, read_poll_stream
 
 _PREVIOUS_HOURS = "city_name string, timestamp timestamp, fetch_id bigint, entry_no int, previous_aqi bigint"
 _FORECASTS = """city_name string, issued_at timestamp, horizon_hours int, aqi bigint, category string, severity string,
@@ -38,28 +40,42 @@ def forecasts_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, StructType.fromDDL(_FORECASTS), [*SERIES, "horizon_hours"], part)
 
 
-def index_archive(responses: DataFrame, previous_hours: KeyedTable, quarantine: Quarantine) -> DataStreamWriter:
-    """Keep a ``previous_hours_table`` up to date with a stream of pollution responses, parsing each of them once."""
+def previous_hours_of(warehouse: Warehouse) -> KeyedTable:
+    return previous_hours_table(warehouse.spark, warehouse.path("previous_hours"), warehouse.period)
+
+
+def _take_in(readings: DataFrame, previous_hours: KeyedTable, table: FeatureTable) -> None:
+    """Merge archive readings into the previous hours, and correct the polled hours that were stored without them."""
+    entries = previous_hours.upsert(live.previous_hour_index(readings), lambda rivals: keep_first(rivals, KEY, ARRIVAL))
+    if table.has_rows():
+        with staged(live.corrected_rows(table.read_periods_of(entries), entries), "corrections") as corrected:
+            if not corrected.isEmpty():
+                table.upsert_polled(corrected)
+
+
+def _store(valid: DataFrame, previous_hours: KeyedTable, table: FeatureTable) -> DataFrame:
+    return table.upsert_polled(live.hourly_rows(valid, previous_hours.read_parts_of(valid)))
+
+
+def index_archive(
+    responses: DataFrame, previous_hours: KeyedTable, table: FeatureTable, quarantine: Quarantine
+) -> DataStreamWriter:
+    """Keep a ``previous_hours_table``, and the change rates in ``table``, up to date with a stream of responses."""
     previous_hours.create_if_absent()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with temporary_folder(responses.sparkSession, f"responses-{batch_id}") as workspace:
-            index = live.previous_hour_index(screen_readings(batch, quarantine, workspace))
-            previous_hours.upsert(index, lambda rivals: keep_first(rivals, KEY, ARRIVAL))
+            _take_in(screen_readings(spread_for_parsing(batch), quarantine, workspace), previous_hours, table)
 
     return responses.writeStream.foreachBatch(merge)
 
 
 def update_previous_hours(warehouse: Warehouse, archive_path: str) -> KeyedTable:
     """The warehouse's table of previous hours, after taking in the responses that have landed since the last call."""
-    table = previous_hours_table(warehouse.spark, warehouse.path("previous_hours"), warehouse.period)
-    responses = read_file_stream(warehouse.spark, archive_path, ARCHIVE)
-    drain(index_archive(responses, table, warehouse.quarantine), warehouse.path("checkpoints/previous_hours"))
-    return table
-
-
-def _store(valid: DataFrame, previous_hours: KeyedTable, table: FeatureTable) -> DataFrame:
-    return table.upsert_polled(live.hourly_rows(valid, previous_hours.read_parts_of(valid)))
+    previous_hours, responses = previous_hours_of(warehouse), read_file_stream(warehouse.spark, archive_path, ARCHIVE)
+    job = index_archive(responses, previous_hours, warehouse.features(), warehouse.quarantine)
+    drain(job, warehouse.path("checkpoints/previous_hours"))
+    return previous_hours
 
 
 def ingest(
@@ -70,6 +86,48 @@ def ingest(
     return for_valid_polls(polls, lambda valid: _store(valid, previous_hours, table), quarantine)
 
 
+def ingest_with_archive(
+    polls: DataFrame, responses: DataFrame, previous_hours: KeyedTable, table: FeatureTable, quarantine: Quarantine
+) -> DataStreamWriter:
+    """Join the streams of polls and of archive responses, either of which may run ahead by any amount.
+
+    Each side is stored and looked up by the other. A poll is stored at once, with a change rate of 0 while its previous
+    hour is unknown, and a response corrects the hours that were stored before it came. Both streams feed one query,
+    as a table has one writer at a time.
+    """
+    spark = polls.sparkSession
+    table.create_if_absent()
+    previous_hours.create_if_absent()
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        batch = spread_for_parsing(batch)
+        polled, fetched = (batch.dropna(subset=side).select(f"{side}.*") for side in ("poll", "response"))
+        with temporary_folder(spark, f"batch-{batch_id}") as workspace:
+            valid, _ = side_by_side(
+                spark,
+                lambda: screen_polls(polled, quarantine, workspace),
+                lambda: _take_in(screen_readings(fetched, quarantine, workspace), previous_hours, table),
+            )
+            _store(valid, previous_hours, table)
+
+    arrivals = polls.selectExpr("struct(*) AS poll").unionByName(responses.selectExpr("struct(*) AS response"), True)
+    return arrivals.writeStream.foreachBatch(merge)
+
+
+def run_recurring_ingest(warehouse: Warehouse, polls_path: str, archive_path: str) -> None:
+    """Bring the warehouse's feature table up to date with all that has landed in the two folders since the last run."""
+    polls = read_poll_stream(warehouse.spark, polls_path)
+    responses = read_file_stream(warehouse.spark, archive_path, ARCHIVE)
+    tables = previous_hours_of(warehouse), warehouse.features(), warehouse.quarantine
+    drain(ingest_with_archive(polls, responses, *tables), warehouse.path("checkpoints/polls_and_archive"))
+
+
+def polled_hours(warehouse: Warehouse) -> DataFrame:
+    """The stored rows that came from polls, each with its ``poll_id`` and the reading behind its change rate."""
+    polled = warehouse.features().table.read().dropna(subset="poll_id")
+    return polled.join(previous_hours_of(warehouse).read_parts_of(polled).drop("entry_no"), list(KEY), "left")
+
+
 def ingest_and_forecast(
     polls: DataFrame,
     previous_hours: KeyedTable,

@@ -1,6 +1,7 @@
 """Streams end where the batch jobs do, however the polls are cut up, ordered, replayed or interrupted."""
 
 import os
+import shutil
 import time
 
 import numpy as np
@@ -11,9 +12,11 @@ from pyspark.errors import StreamingQueryException
 from hazecast.operators.alerts import with_alert_flag
 from hazecast.plans.forecasting import Forecaster
 from hazecast.queries import streams
+from hazecast.sources.feature_store import FeatureTable
 from hazecast.sources.folder import Folder
 from hazecast.sources.inputs import read_table, table_path
-from hazecast.streaming import hours
+from hazecast.sources.warehouse import Warehouse
+from hazecast.streaming import day_state, features, hours
 from hazecast.streaming.features import forecasts_table, ingest, ingest_and_forecast, update_previous_hours
 from hazecast.streaming.polls import drain, read_poll_stream
 from tests import builders as build
@@ -57,6 +60,48 @@ def test_ingest(spark, warehouse, awkward_dir, deliver):
     assert warehouse.quarantine.read("polls").count() == n_rejected
 
 
+@pytest.mark.parametrize("order", [("live_polls", "pollution_archive"), ("pollution_archive", "live_polls")])
+def test_polls_and_archive_give_the_same_table_in_either_order(spark, tmp_path, awkward_dir, order):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), "month")
+    landings = [tmp_path / name for name in sorted(order)]
+    for landing in landings:
+        landing.mkdir()
+    for name in order:
+        shutil.copy(table_path(awkward_dir, name), tmp_path / name)
+        features.run_recurring_ingest(warehouse, *map(str, landings))
+    assert_same_table(features.polled_hours(warehouse), sql_result("stream_polls_and_archive", awkward_dir))
+
+
+def test_a_late_reading_corrects_a_stored_hour_also_after_a_stop(spark, warehouse, tmp_path, monkeypatch):
+    polls, archive = tmp_path / "polls", tmp_path / "archive"
+    for landing in (polls, archive):
+        landing.mkdir()
+
+    def land_reading(fetch_id, components):
+        response = build.fetch(fetch_id, None, "A", build.pollution_json(*[(hour, components) for hour in (4, 6, 30)]))
+        pq.write_table(build.arrow_table("pollution_archive", [response]), archive / f"{fetch_id}.parquet")
+
+    def rates():
+        return [row.aqi_change_rate for row in warehouse.features().read().orderBy("timestamp").collect()]
+
+    def ingest_all():
+        features.run_recurring_ingest(warehouse, str(polls), str(archive))
+        return rates()
+
+    backfilled = build.feature_row("A", 7, 80, aqi_change_rate=3.0)
+    warehouse.features().create(build.frame(spark, "hourly_features", [backfilled]))
+    pq.write_table(build.arrow_table("live_polls", [build.poll(1, "A", 5, pm2_5=35.4)]), polls / "1.parquet")
+    assert ingest_all() == [0, 3]
+    land_reading(9, {"pm10": 54})
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(FeatureTable, "upsert_polled")
+        ingest_all()
+    assert ingest_all() == [50, 3]
+    land_reading(2, {"nh3": 1})
+    update_previous_hours(warehouse, str(archive))
+    assert rates() == [0, 3]
+
+
 def test_a_second_run_parses_only_new_responses_and_reads_only_the_polled_days(spark, warehouse, tmp_path):
     archive = tmp_path / "archive"
     archive.mkdir()
@@ -88,6 +133,31 @@ def test_hourly_changes(spark, warehouse, awkward_dir, deliver):
     assert_same_table(table.read().drop("poll_id"), sql_result("stream_change_rate", awkward_dir))
 
 
+def test_stateful_changes(spark, warehouse, awkward_dir, deliver):
+    table = hours.changes_table(spark, warehouse.path("changes"))
+    deliver(lambda polls: day_state.stateful_changes(polls, table))
+    assert_same_table(table.read().drop("poll_id"), sql_result("stream_change_rate", awkward_dir))
+
+
+@pytest.mark.parametrize(("lateness", "corrected"), [(None, [(2, 100, 100), (4, 0, 0)]), ("2 days", [])])
+def test_a_late_poll_corrects_the_hour_after_midnight_unless_its_day_was_let_go(spark, tmp_path, lateness, corrected):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+
+    def updates_after(*polls):
+        updates = []
+        pq.write_table(build.arrow_table("live_polls", polls), landing / f"{polls[0]['poll_id']}.parquet")
+        writer = day_state.change_updates(read_poll_stream(spark, str(landing)), lateness).writeStream
+        writer = writer.outputMode("update").foreachBatch(lambda batch, _: updates.extend(batch.collect()))
+        drain(writer, str(tmp_path / "checkpoint"))
+        return sorted((row.poll_id, row.aqi, row.aqi_change_rate) for row in updates)
+
+    first = build.poll(1, "A", 23, pm2_5=9.0)
+    assert updates_after(first, build.poll(2, "A", 24, pm2_5=35.4)) == [(1, 50, 0), (2, 100, 50)]
+    assert updates_after(build.poll(3, "A", 500, pm2_5=0), first) == [(3, 0, 0)]
+    assert updates_after(build.poll(4, "A", 23.5, pm2_5=0)) == corrected
+
+
 def test_forecasts_of_polled_cities(spark, warehouse, awkward_dir, deliver):
     table, forecasts = warehouse.features(), forecasts_table(spark, warehouse.path("forecasts"))
     table.create(read_table(spark, awkward_dir, "hourly_features"))
