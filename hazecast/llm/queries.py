@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hazecast.llm import bpe
 from hazecast.llm.exact_copies import exact_copies
 from hazecast.llm.frames import text_of
+from hazecast.llm.language_id import fit_language_classifier, identify_languages
 from hazecast.llm.language_model import fit_language_model
 from hazecast.llm.line_templates import drop_template_lines
 from hazecast.llm.main_text import extract_main_text, fit_content_model
@@ -24,6 +25,7 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 N_SHARDS = 40
 N_FOLDS, HELD_OUT_FOLD = 7, 2
+N_LANGUAGE_FOLDS = 5
 
 EXACT_COPY_GROUPS_SQL = """
 SELECT doc_id,
@@ -113,3 +115,11 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measures of repetition, and whether the rules keep it."""
     return repetition_report(read_documents(spark, data_dir))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language by a classifier that never sees a fifth of them; one without an id is not held out."""
+    docs = read_documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % N_LANGUAGE_FOLDS).eqNullSafe(0)
+    predictions = identify_languages(docs, fit_language_classifier(docs.where(~held_out)))
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
