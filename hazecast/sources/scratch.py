@@ -23,6 +23,9 @@ BROADCAST_BYTES = 32 * 2**20
 HASH_ENTRY_BYTES = 48
 
 _UPDATES_PER_CHECKPOINT = 10
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A reader holds a whole row group of large rows in memory, and by default its size is checked only every 100 rows.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
 _MERGING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 
 
@@ -98,6 +101,34 @@ def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         yield write_through(rows, folder / "rows")
 
 
+@contextmanager
+def bucketed(rows: DataFrame, key: str, buckets: int, purpose: str) -> Iterator[DataFrame]:
+    """Like ``staged``, for large rows that are joined on ``key`` again and again, and are never shuffled for that.
+
+    The copy is a table in the session's catalog until the block ends. A task writes one file for each bucket that it
+    has rows for.
+    """
+    name = f"hazecast_scratch_{uuid.uuid4().hex}"
+    with temporary_folder(rows.sparkSession, purpose) as folder:
+        writer = rows.write.format("parquet").options(**_SMALL_ROW_GROUPS).bucketBy(buckets, key)
+        writer.saveAsTable(name, path=(folder / "rows").uri())
+        try:
+            yield rows.sparkSession.table(name)
+        finally:
+            rows.sparkSession.sql(f"DROP TABLE {name}")
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops a query's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 class EvolvingRows:
     """An RDD that an iterative job replaces again and again, for use in a ``with`` block.
 
