@@ -76,6 +76,16 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return write_through(rows, scratch_folder(rows.sparkSession, purpose) / "rows")
 
 
+def _merges_partitions(spark: SparkSession) -> bool:
+    return all(spark.conf.get(name).lower() == "true" for name in _MERGING_SETTINGS)
+
+
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """A narrow result in one partition per core, unless the session merges small ones itself. Its order is kept."""
+    spark = rows.sparkSession
+    return rows if _merges_partitions(spark) else rows.coalesce(spark.sparkContext.defaultParallelism)
+
+
 def stage_narrow(rows: DataFrame, purpose: str) -> DataFrame:
     """Like ``stage``, for the result of a shuffle that is much smaller than the job's input.
 
@@ -83,7 +93,7 @@ def stage_narrow(rows: DataFrame, purpose: str) -> DataFrame:
     one file per core.
     """
     spark = rows.sparkSession
-    merges = all(spark.conf.get(name).lower() == "true" for name in _MERGING_SETTINGS)
+    merges = _merges_partitions(spark)
     return stage(rows if merges else rows.repartition(spark.sparkContext.defaultParallelism), purpose)
 
 
