@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from hazecast.operators.correlation import correlation_matrix
-from hazecast.queries import forecasts, index, ingest, models, profiling
+from hazecast.queries import forecasts, index, ingest, models, profiling, series
 from tests import builders as build
 
 
@@ -207,3 +207,70 @@ def test_the_dashboard_shows_the_pollutant_of_the_hour_of_issue_and_the_serving_
         (48, "+48h", 160, "o3", 20, False, True),
         (72, "+72h", 120, "o3", None, True, False),
     ]
+
+
+def test_a_stuck_stretch_has_six_equal_hours_in_a_row(run):
+    values = dict.fromkeys([*range(6), *range(7, 12), *range(13, 20)], 500) | {2.5: 9, 12: None, 20: 499}
+    rows = build.aqi_rows("A", values)
+    stretches = run(profiling.stuck_stretches, "unix_seconds(start_at) n_hours", hourly_features=rows)
+    assert stretches == [(build.epoch(0), 6), (build.epoch(13), 7)]
+
+
+def test_a_years_level_is_set_against_the_citys_first_year(run):
+    rows = build.aqi_rows("A", {0: 100, 0.5: 140, 1: None, 9000: 60}) + build.aqi_rows("B", {0: 0, 9000: 5})
+    assert run(profiling.regime_shift, "*", hourly_features=rows) == close(
+        ("A", 2024, 2, 120, math.sqrt(800), 0),
+        ("A", 2025, 1, 60, None, -0.5),
+        ("B", 2024, 1, 0, None, None),
+        ("B", 2025, 1, 5, None, None),
+    )
+
+
+def test_the_test_period_is_set_against_the_train_period(run):
+    # Hours 72 to 171 have features and a label: 72 to 79 are train rows, and 152 on are test rows.
+    rows = build.aqi_rows("A", {hour: hour for hour in range(244)})
+    expected = ("A", 8, 20, 75.5, math.sqrt(6), 161.5, math.sqrt(35), 161.5 / 75.5 - 1)
+    assert run(profiling.split_shift, "*", hourly_features=rows) == close(expected)
+
+
+def test_an_off_hour_row_gets_a_label_only_from_the_same_minute(run):
+    rows = build.aqi_rows("A", {0: None, 24: 1, 48: None, 72: 1, 0.25: 1, 24.5: 1, 48.25: 1})
+    audit = run(profiling.alignment_audit, "*", hourly_features=rows)
+    assert audit == [("A", False, 3, 0, 1, 0), ("A", True, 4, 2, 1, 1)]
+
+
+def test_freshness_counts_rejected_polls_and_hours_that_were_never_stored(run):
+    polls = [build.poll(poll_id, "A", hours) for poll_id, hours in ((1, 3.2), (1, 3.2), (2, 3.7), (3, 8))]
+    polls += [build.poll(4, "A", 9, weather_json=None), build.poll(5, "B", 9, weather_json=None)]
+    columns, stored = "n_polls n_rejected polled_hours unstored_hours lag_hours", build.aqi_rows("A", {3: 1, 8.5: 1})
+    report = run(profiling.ingest_freshness, columns, live_polls=polls, hourly_features=stored)
+    assert report == [(1, 1, 0, 0, None), (4, 1, 2, 1, 5)]
+
+
+def test_dominant_pollutants_are_ranked_by_count_and_then_by_name(run):
+    names = ["so2", "so2", "pm10", "o3", None]
+    rows = [build.feature_row("A", hour / 2, 1, dominant_pollutant=name) for hour, name in enumerate(names)]
+    ranking = run(profiling.dominant_counts, "frequency_rank dominant_pollutant n share", hourly_features=rows)
+    assert ranking == [(1, "so2", 2, 0.5), (2, "o3", 1, 0.25), (3, "pm10", 1, 0.25)]
+
+
+def test_a_time_delivered_twice_is_a_conflict_only_if_its_values_differ(run):
+    first = build.fetch(1, None, "A", build.pollution_json((0, {"co": 1}), (1, {"co": 1}), (2, {"co": 1})))
+    second = build.fetch(2, 7, "A", build.pollution_json((0, {"co": 1}), (1, {"co": 1, "no": 0})))
+    assert run(profiling.duplicate_timestamps, "*", pollution_archive=[first, first, second]) == [("A", 5, 3, 2, 1)]
+
+
+def test_the_ends_of_the_scale_are_not_out_of_range(run):
+    response = build.fetch(1, None, "A", build.pollution_json(*[(0, {"pm10": value}) for value in (-1, 0, 604, 605)]))
+    assert run(index.out_of_range_readings, "*", pollution_archive=[response]) == [("A", "pm10", 4, 1, 1, -1, 605)]
+
+
+def test_the_latest_row_is_not_filled_from_older_ones(run):
+    rows = build.aqi_rows("A", {5: 80, 5.5: None, 1: 90}) + build.aqi_rows("a", {0: 7})
+    assert run(series.latest_row, "city_name hour aqi", hourly_features=rows) == [("A", 5, None), ("a", 0, 7)]
+
+
+def test_the_latest_version_is_the_highest_number_whatever_its_scores(run):
+    entries = [build.model_version(1, "m", 10), build.model_version(2, "m", 9, rmse=1), build.model_version(3, "M", 1)]
+    latest = run(models.latest_model_version, "name model_id version n_versions rmse", model_versions=entries)
+    assert latest == [("M", 3, 1, 1, None), ("m", 1, 10, 2, None)]
