@@ -17,6 +17,7 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta param sour
 _RAW_TAGS = frozenset("script style title textarea iframe noscript noembed noframes".split())
 _UNREAD_TAGS = frozenset("template svg button select datalist object canvas audio video".split())
 _CONTROL_TAGS = frozenset("input button select textarea".split())
+_RUNNING_TEXT_TAGS = frozenset("p pre h1 h2 h3 h4 h5 h6 dt th caption figcaption summary legend".split())
 _DOCUMENT_TAGS = frozenset("html head body".split())
 # The open elements that a start tag closes, innermost first. Every block also closes a paragraph.
 _IMPLIED_ENDS = {
@@ -30,19 +31,24 @@ _IMPLIED_ENDS = {
 
 # Words in tag names, classes, ids and roles that hint at an article or at what surrounds one.
 ARTICLE_WORDS = "article main content post entry story body text prose".split()
-FURNITURE_WORDS = """
-    nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar header masthead banner footer
-    contentinfo copyright legal aside sidebar side rail complementary widget related recommended trending popular tags
-    share sharing social cookie cookies consent gdpr notice alert dialog modal popup overlay disclaimer ad ads advert
-    adverts advertisement advertising sponsor sponsored promo form searchbox login signup subscribe newsletter comment
-    comments reply replies respond responses discussion byline meta
+_LAYOUT_WORDS = """
+    nav navbar breadcrumb breadcrumbs pagination pager toolbar topbar header masthead banner footer contentinfo aside
+    sidebar complementary widget modal popup overlay ad ads advert adverts advertisement sponsored promo searchbox login
+    signup subscribe newsletter comment comments reply replies respond byline
 """.split()
-NO_HINT, ARTICLE_HINT, FURNITURE_HINT = 0, 1, 2
+# These name furniture too, but an article can be about them, and sections take their ids from their headings.
+TOPIC_WORDS = """
+    navigation menu copyright legal side rail related recommended trending popular tags share sharing social cookie
+    cookies consent gdpr notice alert dialog disclaimer advertising sponsor form responses discussion meta
+""".split()
+FURNITURE_WORDS = _LAYOUT_WORDS + TOPIC_WORDS
+NO_HINT, ARTICLE_HINT, FURNITURE_HINT, TOPIC_HINT = 0, 1, 2, 4
 
 TEXT, OTHER_TAG = len(BLOCK_TAGS) + 1, len(BLOCK_TAGS)
 TAG_NUMBERS = {tag: number for number, tag in enumerate(BLOCK_TAGS)}
 
 _HINTS = dict.fromkeys(ARTICLE_WORDS, ARTICLE_HINT) | dict.fromkeys(FURNITURE_WORDS, FURNITURE_HINT)
+_ID_HINTS = _HINTS | dict.fromkeys(TOPIC_WORDS, TOPIC_HINT)
 # A long word also counts where it is run together with another, as in "commentlist".
 _HINT_WORD = re.compile("|".join(word if len(word) > 5 else rf"\b{word}\b" for word in sorted(_HINTS, reverse=True)))
 _MARKUP = re.compile(
@@ -70,12 +76,18 @@ def _tokens(html: str) -> Iterator[tuple[str, str, bool, str]]:
     yield html[at:], "", False, ""
 
 
+def _hint_words(names: str) -> list[str]:
+    return _HINT_WORD.findall(" ".join(_NAME_WORD.findall(names)).lower())
+
+
 def _read_attributes(text: str) -> tuple[int, bool]:
     """The hints in an element's attributes, as bits, and whether they hide it."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(text)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    hints = sum({_HINTS[word] for word in _HINT_WORD.findall(" ".join(_NAME_WORD.findall(names)).lower())})
-    return hints, "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+    names = " ".join(values.get(name, "") for name in ("class", "role", "itemprop"))
+    hints = {_HINTS[word] for word in _hint_words(names)}
+    hints |= {_ID_HINTS[word] for word in _hint_words(values.get("id", ""))}
+    hints -= {TOPIC_HINT} if FURNITURE_HINT in hints else set()
+    return sum(hints), "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
 
 
 class _PageReader:
@@ -88,6 +100,7 @@ class _PageReader:
         self.pieces: list[str] = []
         self.link_chars = 0
         self.link_depth: int | None = None
+        self.is_mid_line = False
 
     def read(self, html: str) -> None:
         self._open("body", self._add(TAG_NUMBERS["body"]))
@@ -95,6 +108,7 @@ class _PageReader:
             if text and self.stack[-1][1] is not None:
                 self.pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
                 self.link_chars += len(self.pieces[-1].strip()) if self.link_depth else 0
+                self.is_mid_line |= not text.isspace()
             if tag and tag not in _DOCUMENT_TAGS:
                 self._end(tag) if is_end else self._start(tag, attributes)
         self._close("body")
@@ -109,7 +123,7 @@ class _PageReader:
     def _end_block(self) -> None:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
             self._add(TEXT, text=text)
-        self.pieces, self.link_chars = [], 0
+        self.pieces, self.link_chars, self.is_mid_line = [], 0, False
 
     def _open(self, tag: str, node: int | None) -> None:
         self.stack.append((tag, node))
@@ -147,11 +161,14 @@ class _PageReader:
         if tag in _VOID_TAGS or (attributes.endswith("/") and not is_block and tag != "a"):
             if tag in ("br", "hr"):
                 self.pieces.append(" ")
+                self.is_mid_line = False
             return
         hints, is_hidden = _read_attributes(attributes) if attributes else (NO_HINT, False)
+        # An inline element can be furniture only where it stands on its own. Inside running text it is part of that.
+        stands_alone = not self.is_mid_line and self.stack[-1][0] not in _RUNNING_TEXT_TAGS
         if parent is None or is_hidden or tag in _UNREAD_TAGS:
             self._open(tag, None)
-        elif is_block or hints & FURNITURE_HINT or self.open_tags[tag]:
+        elif is_block or (hints >= FURNITURE_HINT and stands_alone) or self.open_tags[tag]:
             self._end_block()
             self._open(tag, self._add(TAG_NUMBERS.get(tag, OTHER_TAG), hints | _HINTS.get(tag, NO_HINT)))
         if tag == "a" and "href" in attributes.lower():
@@ -164,7 +181,7 @@ class Forest:
     Attributes:
         ends: The node after the last one below each node.
         kinds: An element's place in ``BLOCK_TAGS``, ``OTHER_TAG`` or ``TEXT``.
-        hints: ``ARTICLE_HINT`` and ``FURNITURE_HINT`` as bits.
+        hints: ``ARTICLE_HINT``, and either ``FURNITURE_HINT`` or ``TOPIC_HINT``, as bits.
         controls: The form controls directly inside an element.
         texts, chars, link_chars: A block's text, its length and how much of it is inside links.
         roots, pages: The first node of each page, and the page of each node.

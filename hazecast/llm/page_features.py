@@ -3,10 +3,10 @@
 import numpy as np
 
 from hazecast.llm.arrays import offsets_of
-from hazecast.llm.dom import ARTICLE_HINT, FURNITURE_HINT, TAG_NUMBERS, TEXT, Forest
+from hazecast.llm.dom import ARTICLE_HINT, FURNITURE_HINT, TAG_NUMBERS, TEXT, TOPIC_HINT, Forest
 from hazecast.llm.tree_model import Trees
 
-_N_HINTS = 4
+_N_HINTS = 6
 _N_RELATIONS = 7
 _N_SETTINGS = 6
 _LENGTH_STEPS = [1, 8, 16, 32, 64, 128, 256, 512, 1024]
@@ -22,6 +22,8 @@ _SIZES = {
     "share": _N_SHARES,
     "setting": _N_SETTINGS,
     "controls": 2,
+    "outline": 3,
+    "topic": 3,
     "to_title": _N_RELATIONS,
     "to_lead": _N_RELATIONS,
     "to_body": _N_RELATIONS,
@@ -35,6 +37,8 @@ _FEATURES = [
     ("hints", "share"),
     ("hints", "to_body"),
     ("hints", "to_title"),
+    ("hints", "setting"),
+    ("hints", "outline", "links"),
     ("length", "links"),
     ("setting", "to_body"),
     ("setting", "to_story"),
@@ -83,6 +87,11 @@ def _properties(forest: Forest) -> dict[str, np.ndarray]:
     # Names like "with-sidebar" also occur on wrappers, which hold the heading and much of the text.
     is_wrapper = (share > 0.9999) | ((forest.below(is_tag("h1", "main")) > 0) & (share > 0.3))
     in_furniture = forest.above((forest.hints & FURNITURE_HINT > 0) & ~is_wrapper) > 0
+    # Within an article it is left to the model whether an id names a topic or furniture.
+    is_topic = (forest.hints & TOPIC_HINT > 0) & ~is_wrapper
+    is_outside = forest.above(forest.hints == ARTICLE_HINT) == 0
+    in_furniture |= forest.above(is_topic & is_outside) > 0
+    is_headed = np.bincount(parent, is_tag("h2", "h3", "h4"), len(nodes)) > 0
     is_named_article = (forest.hints == ARTICLE_HINT) & ~in_furniture
     in_named_article = forest.above(is_named_article) > 0
     weight = plain * np.where(in_furniture, 0.001, np.where(in_named_article, 4, 1))
@@ -107,6 +116,8 @@ def _properties(forest: Forest) -> dict[str, np.ndarray]:
         "share": np.digitize(share, _SHARE_STEPS),
         "setting": 3 * in_furniture + in_named_article + (forest.below(is_named_article)[root] > 0),
         "controls": forest.below(forest.controls)[element] > 0,
+        "outline": (is_headed * (1 + (np.bincount(parent, is_headed, len(nodes))[parent] > 1)))[element],
+        "topic": np.sign(forest.above(is_topic)) + np.sign(forest.above(is_topic & (2 * forest.below(plain) < chars))),
         "to_title": _relation(forest, title),
         "to_lead": _relation(forest, lead),
         "to_body": _relation(forest, body),

@@ -10,7 +10,7 @@ from string import ascii_lowercase
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.llm.dom import ARTICLE_WORDS, FURNITURE_WORDS
+from hazecast.llm.dom import ARTICLE_WORDS, FURNITURE_WORDS, TOPIC_WORDS
 
 _PLAIN_NAMES = ["", "", "row", "col", "box", "inner", "x7"]
 _WRAPPER_NAMES = [*_PLAIN_NAMES, "page", "site-content", "main", "with-sidebar", "content-sidebar-wrap"]
@@ -40,7 +40,7 @@ class _Layout:
         return "".join(part() for _ in range(self.random.randint(fewest, most)))
 
     def box(self, inner: str, names: list[str] = _PLAIN_NAMES, tag: str = "div") -> str:
-        return f'<{tag} class="{self.random.choice(names)}">{inner}</{tag}>'
+        return f'<{tag} {"id" if self.chance(0.25) else "class"}="{self.random.choice(names)}">{inner}</{tag}>'
 
     def furniture(self, inner: str, tag: str | None = None) -> str:
         if self.style == "plain" or self.chance(0.1):
@@ -93,7 +93,10 @@ class _Layout:
             return self.box(self.note(), tag=self.random.choice(["aside", "footer", "form", "nav"]))
         if self.chance(0.3):
             return self.box(self.words(1, 25), FURNITURE_WORDS, self.random.choice(["p", "span"]))
-        return self.box(self.heading() + self.note(), FURNITURE_WORDS + ["post-meta", "entry-footer"])
+        if self.chance(0.3):
+            return f'<div id="{self.random.choice(TOPIC_WORDS)}">{self.heading()}{self.links()}</div>'
+        name = self.random.choice(FURNITURE_WORDS + ["post-meta", "entry-footer"])
+        return f'<div class="{name}">{self.heading()}{self.note()}</div>'
 
     def content(self, tag: str, most: int) -> str:
         parts = [self.words(1, most)]
@@ -119,6 +122,16 @@ class _Layout:
             return self.inset()
         return self.content(self.paragraph_tag, self.longest) if kind == "paragraph" else self.content(kind, 10)
 
+    def section(self, tag: str) -> str:
+        """A heading and its text. Either may have an id that is made from the heading, whatever words that has."""
+        anchor = f' id="{self.random.choice(TOPIC_WORDS)}-{self.words(1, 1)}"' * self.chance(0.5)
+        anchor *= self.style != "plain"
+        heading = self.content("h2", 6) if tag != "section" or self.chance(0.8) else ""
+        text = self.content(self.paragraph_tag, self.longest) + self.some(self.passage, 0, 3)
+        if self.chance(0.25):
+            heading, anchor = heading.replace("<h2", f"<h2{anchor}"), ""
+        return f"<{tag}{anchor}>{heading}{text}</{tag}>" if tag else heading + text
+
     def article(self, comments: str) -> str:
         title = self.content(self.random.choice(["h1"] * 5 + ["h2"]), 12) if self.has_title else ""
         if self.style != "plain" and self.chance(0.25):
@@ -126,9 +139,9 @@ class _Layout:
         if self.style != "plain" and self.chance(0.2):
             title = self.box(title, ["", "entry-header"], "header")
         body = self.content(self.paragraph_tag, self.longest)
-        if self.chance(0.15):
-            tag = self.random.choice(["section", "div"])
-            body += self.some(lambda: self.box(self.content("h2", 6) + self.some(self.passage, 1, 4), tag=tag), 1, 4)
+        if self.chance(0.25):
+            tag = self.random.choice(["section", "section", "div", ""])
+            body += self.some(lambda: self.section(tag), 1, 4)
         else:
             body += self.some(self.passage, 2 * (not self.has_title), self.random.choice([2, 6, 14]))
         names = _PLAIN_NAMES if self.style == "plain" else ARTICLE_WORDS

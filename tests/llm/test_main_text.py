@@ -112,6 +112,27 @@ def test_the_article_is_found_in_layouts_written_by_hand(spark, model):
     assert dict(zip(LAYOUTS, extracted(spark, model, [*LAYOUTS.values()]))) == dict.fromkeys(LAYOUTS, STORY_TEXT)
 
 
+def test_names_of_furniture_do_not_cost_an_article_its_sections_or_words(spark, model):
+    def page(article: str) -> str:
+        thread = f"<div id=discussion><h2>Readers</h2><div><b>Reader</b><p>{CHATTER}</p></div></div>"
+        return f"<nav>{MENU}</nav><article><h1>{TITLE}</h1>{article}</article>{thread}<div id=legal>{NOTICE}</div>"
+
+    def section(name: str, heading: str = "Part") -> str:
+        return f'<section id="{name}">{f"<h2>{heading}</h2> " * bool(heading)}<p>{prose(40, name)}</p></section> '
+
+    topics = ["intro", "discussion", "related-work", "side-effects", "conclusion"]
+    articles = [
+        "".join(map(section, topics)),
+        "".join(section(name, heading="") for name in topics),
+        f"<p>{FIRST}</p> {section('discussion')} <h2 id=legal-issues>Law</h2> <p>{SECOND}</p>",
+        f'<p>The price of a <a class="popup" href="/x">barrel</a> rose. {FIRST}</p> <p><b class=alert>So</b> on.</p>',
+        f'<p>{FIRST}</p> <pre><code><span class="hljs-comment"># add</span> x += 1</code></pre> <p>{SECOND}</p>',
+    ]
+    expected = [" ".join([TITLE, *re.sub("<[^>]*>", "", article).split()]) for article in articles]
+    links = f"<div id=related><h3>More</h3>{MENU}</div>"
+    assert extracted(spark, model, [page(article + links) for article in articles]) == expected
+
+
 def test_accuracy_on_held_out_pages(spark, model):
     pages = extract_main_text(starter_pages(spark, 500, seed=1), model).collect()
     found, wanted = (Counter(word for page in pages for word in page[name].split()) for name in ("text", "main_text"))
