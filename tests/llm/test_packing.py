@@ -56,6 +56,16 @@ def test_a_plan_places_every_piece_once_and_overfills_nothing(counts, depth, n_s
     assert max(fills.values(), default=0) <= len(counts)
 
 
+@settings(deadline=None, derandomize=True)
+@given(st.lists(st.integers(1, 20), min_size=1, max_size=8))
+def test_a_plan_needs_at_most_one_sequence_more_than_the_best_of_all_packings(lengths):
+    fills = {()}
+    for length in lengths:
+        grown = ((*own[:at], sum(own[at : at + 1]) + length, *own[at + 1 :]) for own in fills for at in range(9))
+        fills = {tuple(sorted(own)) for own in grown if max(own) <= 20}
+    assert n_sequences(packing_plan(np.bincount(lengths, minlength=21), 3, 20)) - min(map(len, fills)) in (0, 1)
+
+
 def test_least_squares_find_a_perfect_packing_that_greed_misses():
     histogram = np.bincount([8] * 600 + [6] * 1200, minlength=21)
     assert n_sequences(packing_plan(histogram, 3, 20)) == 600

@@ -41,6 +41,16 @@ def test_measures_equal_a_direct_count(spark):
         assert (str(row.doc_id), {name: row[name] for name in wanted}) == (doc_id, pytest.approx(wanted))
 
 
+def test_verdicts_follow_directly_from_the_measures(spark):
+    # A block is repeated inside a line, so none of these texts is excused for saying one sentence twice.
+    rows = [(n, f"{prose(60, n)} {prose(n, 'block')} {prose(40, -n)} {prose(n, 'block')} end") for n in range(1, 60)]
+    limits = {"dup_line_share": 0.2, **{f"dup_{n}gram_share": limit for n, limit in NGRAM_SHARES.items()}}
+    found = [(doc_id, measures(text)) for doc_id, text in rows]
+    expected = {n: not own["base_failed"] and all(own[key] <= limits[key] for key in limits) for n, own in found}
+    assert 5 < sum(expected.values()) < 30
+    assert dict(repetition_report(documents(spark, rows)).select("doc_id", "kept").collect()) == expected
+
+
 def test_verdicts_take_effect_and_leave_the_columns_alone(spark):
     sentence, paragraph = prose(12, "sentence"), prose(60, "paragraph")
     kept = {

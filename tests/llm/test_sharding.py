@@ -2,7 +2,9 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from hazecast.llm.frames import unit_hash
 from hazecast.llm.queries import mixed_shards
 from hazecast.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import ODD_ROWS, bag, documents
@@ -15,6 +17,17 @@ def mixture(spark):
     return spark.range(3003).selectExpr("id AS doc_id", f"{source} AS source")
 
 
+def test_shards_are_those_of_a_direct_sort_by_fractional_rank(mixture):
+    hashes = {"draw": unit_hash(F.lit(42), "doc_id"), "phase": unit_hash(F.lit(42), "source")}
+    rows = mixture.withColumns(hashes).toPandas().fillna({"source": ""})
+    draws = rows.groupby("source").draw
+    rows["fraction"] = (draws.rank() - 1 + rows.phase) / draws.transform("size")
+    rows = rows.sort_values(["fraction", "source"], ignore_index=True)
+    rows["shard"] = rows.index * 7 // len(rows)
+    expected = Counter(zip(rows.doc_id, rows.shard, rows.groupby("shard").cumcount()))
+    assert bag(assign_shards(mixture, 7), "doc_id", "shard", "slot") == expected
+
+
 def test_every_shard_and_every_stretch_of_it_has_the_mixture(mixture):
     rows = assign_shards(mixture, 10).toPandas()
     assert sorted(rows.doc_id) == list(range(3003))
