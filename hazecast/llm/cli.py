@@ -6,12 +6,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.llm import bpe
+from hazecast.llm.conversation_repair import repair_conversations
 from hazecast.llm.exact_copies import drop_exact_copies
+from hazecast.llm.language_id import fit_language_classifier, identify_languages
 from hazecast.llm.language_model import fit_language_model
 from hazecast.llm.line_templates import drop_template_lines
 from hazecast.llm.main_text import extract_main_text, fit_content_model
 from hazecast.llm.packing import build_sequences, cut_pieces, place_pieces
 from hazecast.llm.passages import cut_repeated_passages
+from hazecast.llm.prefix_trie import build_prefix_trie
 from hazecast.llm.repetition import drop_repetitive
 from hazecast.llm.sharding import write_shards
 from hazecast.llm.simhash import drop_near_copies
@@ -46,6 +49,24 @@ def score(docs: DataFrame, options: argparse.Namespace) -> None:
     score_texts(docs, fit_language_model(docs.sparkSession.read.parquet(options.train))).write.parquet(options.output)
 
 
+def identify(docs: DataFrame, options: argparse.Namespace) -> None:
+    """Identify the language of documents with a classifier learned from the lang column of other documents."""
+    model = fit_language_classifier(docs.sparkSession.read.parquet(options.train))
+    identify_languages(docs, model).write.parquet(options.output)
+
+
+def repair(turns: DataFrame, options: argparse.Namespace) -> None:
+    """Audit and repair the structure of conversations; writes the folders report and stretches."""
+    for name, table in repair_conversations(turns)._asdict().items():
+        table.write.parquet(f"{options.output}/{name}")
+
+
+def prefixes(turns: DataFrame, options: argparse.Namespace) -> None:
+    """Build the trie of the turns that conversations begin with; writes the folders nodes and endings."""
+    for name, table in build_prefix_trie(turns)._asdict().items():
+        table.write.parquet(f"{options.output}/{name}")
+
+
 def pack(docs: DataFrame, options: argparse.Namespace) -> None:
     """Encode documents and pack their ids into sequences, padded with the end id."""
     pieces = cut_pieces(bpe.encode(docs, Vocabulary(options.tokenizer)), options.window, options.end_id)
@@ -75,6 +96,9 @@ JOBS: dict[Callable[[DataFrame, argparse.Namespace], None], tuple[str, ...]] = {
     extract: ("--labelled",),
     clean: ("--of",),
     score: ("--train",),
+    identify: ("--train",),
+    repair: (),
+    prefixes: (),
     pack: ("--tokenizer", "--end-id", "--window"),
     shard: ("--shards", "--source", "--seed"),
 }
