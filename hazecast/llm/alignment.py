@@ -1,16 +1,15 @@
 """Verifying that two stretches of text hold the same passage, and finding its ends."""
 
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from hazecast.llm.arrays import offsets_of, positions_in, window_hashes
 
-# Keeps a passage that is right at the similarity threshold from being ruled out by floating-point error.
-_ROUNDING = 1e-6
-
 
 @dataclass(frozen=True)
 class PassageRules:
@@ -30,13 +29,18 @@ class PassageRules:
     min_agreeing: int = 2
 
     def __post_init__(self):
-        if not (1 <= self.shingle_words <= self.min_words and 1 <= self.min_agreeing <= self.n_hashes):
-            raise ValueError("A passage must hold a shingle, and from one to all of the hashes must agree")
+        if not (1 <= self.shingle_words < self.min_words < 2**15 and 1 <= self.min_agreeing <= self.n_hashes):
+            raise ValueError("A passage needs two shingles and under 32,768 words, and one to all hashes must agree")
 
     @property
     def min_shingles(self) -> int:
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def similarity_ratio(self) -> tuple[int, int]:
+        """The least similarity in thousandths, so that sums over long texts compare exactly."""
+        return round(self.min_similarity * 1000), 1000
+
     @property
     def max_gap(self) -> int:
         """The most shingles in a row that may differ inside a passage; a longer stretch is text of its own."""
@@ -53,6 +57,10 @@ class Match(NamedTuple):
     similarity: float
 
 
+# Shingles that a text and its source have in a row: where they start in each, and how many they are.
+_Run = Sequence[int]
+
+
 def _common_length(left: np.ndarray, right: np.ndarray) -> int:
     """The length of the common prefix, in time proportional to it."""
     limit, length = min(len(left), len(right)), 0
@@ -65,8 +73,8 @@ def _common_length(left: np.ndarray, right: np.ndarray) -> int:
     return length
 
 
-def _equal_runs(target: np.ndarray, source: np.ndarray) -> np.ndarray:
-    """Three rows: the starts, source starts and lengths of runs that cover all of ``target`` found in ``source``.
+def _equal_runs(target: np.ndarray, source: np.ndarray) -> list[_Run]:
+    """Runs that cover all of ``target`` that is found in ``source``.
 
     Where a value occurs more than once in the source, a run goes on from the first place after the previous run.
     """
@@ -82,108 +90,91 @@ def _equal_runs(target: np.ndarray, source: np.ndarray) -> np.ndarray:
         length = _common_length(target[start:], source[source_start:])
         runs.append((start, source_start, length))
         done, source_end = done + length, source_start + length
-    return np.array(runs, np.int64).reshape(-1, 3).T
-
-
-def _jaccard(left: np.ndarray, right: np.ndarray) -> float:
-    left, right = set(left.tolist()), set(right.tolist())
-    return len(left & right) / len(left | right)
-
-
-def _similar_spans(target: np.ndarray, source: np.ndarray, chain: np.ndarray, rules: PassageRules) -> Iterator[Match]:
-    """The longest similar passage from each run of a chain, unless an earlier one holds it."""
-    starts, source_starts, lengths = chain
-    ends, source_ends, matched = starts + lengths, source_starts + lengths, offsets_of(lengths)
-    done, tail = 0, rules.shingle_words - 1
-    for first in range(len(starts)):
-        lasts = np.arange(max(first, done), len(starts))
-        size, source_size = ends[lasts] - starts[first], source_ends[lasts] - source_starts[first]
-        common = matched[lasts + 1] - matched[first]
-        is_alike = (size >= rules.min_shingles) & (common / (size + source_size - common) >= rules.min_similarity)
-        for last in lasts[is_alike][-1:]:
-            span, source_span = slice(starts[first], ends[last]), slice(source_starts[first], source_ends[last])
-            similarity = 1.0 if first == last else _jaccard(target[span], source[source_span])
-            if similarity >= rules.min_similarity:
-                yield Match(span.start, span.stop + tail, source_span.start, source_span.stop + tail, similarity)
-                done = last + 1
-        if done == len(starts):
-            return
-
-
-def unmatched_starts(matches: list[Match], n_words: int, min_words: int) -> np.ndarray:
-    """For each subsequence of ``min_words``, whether no match holds all of it."""
-    is_open = np.ones(max(n_words - min_words + 1, 0), bool)
-    for match in matches:
-        is_open[match.start : match.end - min_words + 1] = False
-    return is_open
+    return np.array(runs).tolist()
 
 
-def matching_passages(target: np.ndarray, source: np.ndarray, rules: PassageRules) -> list[Match]:
-    """The passages of ``target`` that repeat ``source``, both given as hashes of words. They may overlap.
+def _plain_runs(target: np.ndarray, sources: Sequence[np.ndarray]) -> Iterator[list[_Run] | None]:
+    """Like ``_equal_runs`` for many sources at once; ``None`` where a common shingle occurs twice in either text."""
+    bounds, order = offsets_of([len(source) for source in (*sources, target)]), np.argsort(target, kind="stable")
+    found = np.append(order, -2)[positions_in(target[order], np.concatenate([*sources, target]))]
+    is_edge = np.ones(len(found) + 1, bool)
+    is_edge[1:-1] = (found[1:] != found[:-1] + 1) & (np.maximum(found[1:], found[:-1]) >= 0)
+    is_edge[bounds] = True
+    edges = np.flatnonzero(is_edge)
+    runs = list(zip(found[edges[:-1]].tolist(), edges.tolist(), np.diff(edges).tolist()))
 
-    Runs of equal shingles that follow each other closely in both texts form a chain, and a passage reaches from one
-    of its runs to another. Every word-for-word repeat of ``min_words`` lies inside some passage.
+    own_firsts = found[bounds[-2] :]
+    repeated = sorted(own_firsts[own_firsts != np.arange(len(target))].tolist())
+    for origin, (first, last) in zip(bounds[:-2].tolist(), pairwise(edges.searchsorted(bounds).tolist())):
+        own = sorted((start, at - origin, length) for start, at, length in runs[first:last] if start >= 0)
+        in_source = any(start + length > after[0] for (start, _, length), after in pairwise(own))
+        in_target = repeated and any(bisect_left(repeated, at) < bisect_left(repeated, at + n) for at, _, n in own)
+        yield None if in_source or in_target else own
+
+
+def _chains(runs: list[_Run], max_gap: int) -> Iterator[list[_Run]]:
+    """The runs in groups that follow each other closely in both texts."""
+    first = 0
+    for number, ((start, source_start, length), after) in enumerate(pairwise(runs), 1):
+        if not (after[0] - start - length <= max_gap and 0 <= after[1] - source_start - length <= max_gap):
+            yield runs[first:number]
+            first = number
+    yield runs[first:]
+
+
+def _similar_spans(runs: list[_Run], rules: PassageRules, measure: Callable | None = None) -> Iterator[Match]:
+    """The longest similar passage from each run, unless an earlier one holds it.
+
+    Args:
+        measure: Gives the similarity of two slices, where counting the shingles in runs does not.
     """
-    shingles, source_shingles = (window_hashes(words, rules.shingle_words) for words in (target, source))
-    runs = _equal_runs(shingles, source_shingles)
-    if runs[2].sum() < rules.min_similarity * rules.min_shingles:
-        return []
-    gaps = runs[:2, 1:] - (runs[:2] + runs[2])[:, :-1]
-    breaks = np.flatnonzero(((gaps < 0) | (gaps > rules.max_gap)).any(axis=0)) + 1
-    chains = np.split(runs, breaks, axis=1)
-    matches = [match for chain in chains for match in _similar_spans(shingles, source_shingles, chain, rules)]
-    if runs.shape[1] > 1:
+    (needed, parts), shortest, tail = rules.similarity_ratio, rules.min_shingles, rules.shingle_words - 1
+    for chain in _chains(runs, rules.max_gap):
+        # Runs make a similar passage if this deficit is no larger after the last of them than before the first.
+        matched, done = list(accumulate((length for _, _, length in chain), initial=0)), 0
+        before = [needed * (start + other) - (needed + parts) * n for (start, other, _), n in zip(chain, matched)]
+        after = [deficit - (parts - needed) * length for (_, _, length), deficit in zip(chain, before)]
+        least_ahead = list(accumulate(reversed(after), min))[::-1]
+        for first, (start, source_start, _) in enumerate(chain):
+            last = bisect_right(least_ahead, before[first]) - 1
+            end, source_end = chain[last][0] + chain[last][2], chain[last][1] + chain[last][2]
+            if last >= done and end - start >= shortest:
+                common = matched[last + 1] - matched[first]
+                similarity = common / (end - start + source_end - source_start - common)
+                if measure and first < last:
+                    similarity = measure(slice(start, end), slice(source_start, source_end))
+                if similarity >= rules.min_similarity:
+                    yield Match(start, end + tail, source_start, source_end + tail, similarity)
+                    done = last + 1
+
+
+def _among_repeats(target: np.ndarray, source: np.ndarray, rules: PassageRules) -> list[Match]:
+    """The passages of two texts that can be aligned in more than one way."""
+
+    def jaccard(span: slice, source_span: slice) -> float:
+        own, other = set(target[span].tolist()), set(source[source_span].tolist())
+        return len(own & other) / len(own | other)
+
+    runs = _equal_runs(target, source)
+    matches = list(_similar_spans(runs, rules, jaccard))
+    is_open = np.ones(max(len(target) - rules.min_shingles + 1, 0), bool)
+    for match in matches:
+        is_open[match.start : match.end - rules.min_words + 1] = False
+    if len(runs) > 1 and is_open.any() and sum(length for _, _, length in runs) >= rules.min_shingles:
         # A run may have followed the wrong occurrence of a shingle, which whole subsequences cannot do.
-        is_open = unmatched_starts(matches, len(target), rules.min_words)
-        exact = _equal_runs(*(window_hashes(words, rules.min_words) for words in (target, source)))
-        for start, source_start, length in exact.T:
+        subsequences = (window_hashes(shingles, rules.min_shingles) for shingles in (target, source))
+        for start, source_start, length in _equal_runs(*subsequences):
             if is_open[start : start + length].any():
                 n_words = length + rules.min_words - 1
                 matches.append(Match(start, start + n_words, source_start, source_start + n_words, 1.0))
     return matches
 
 
-def covered(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
-    """For each of ``length`` positions, whether one of the ranges holds it."""
-    opened, closed = (np.bincount(np.minimum(edges, length), minlength=length + 1) for edges in (starts, ends))
-    return np.cumsum(opened - closed)[:-1] > 0
+def matching_passages(target: np.ndarray, sources: Sequence[np.ndarray], rules: PassageRules) -> Iterator[list[Match]]:
+    """For each source, the passages of ``target`` that repeat it, which may overlap. All are hashes of shingles.
 
-
-def open_spans(known: np.ndarray, is_cut: np.ndarray, rules: PassageRules) -> list[list[int]]:
-    """Disjoint ranges of shingles that hold every passage which could still cut a further word.
-
-    Args:
-        known: The ascending positions of the shingles that a source may have. No single source matches better than
-            one that has them all.
-        is_cut: By word, whether it is cut already.
+    Runs of equal shingles that follow each other closely in both texts form a chain, and a passage reaches from one
+    of its runs to another. Every word-for-word repeat of ``min_words`` lies inside some passage.
     """
-    spans, n_left = [], offsets_of(~is_cut)
-    for chain in np.split(known, np.flatnonzero(np.diff(known) > rules.max_gap + 1) + 1):
-        if len(chain) < rules.min_similarity * rules.min_shingles:
-            continue
-        surplus = np.arange(len(chain)) - rules.min_similarity * chain
-        best_ahead = np.maximum.accumulate(surplus[::-1])[::-1] + 1 - rules.min_similarity + _ROUNDING
-        ends = chain[np.searchsorted(-best_ahead, -surplus, "right") - 1] + 1
-        gains = (ends - chain >= rules.min_shingles) & (n_left[ends + rules.shingle_words - 1] > n_left[chain])
-        for start, end in zip(chain[gains].tolist(), ends[gains].tolist()):
-            if spans and start < spans[-1][1]:
-                spans[-1][1] = max(spans[-1][1], end)
-            else:
-                spans.append([start, end])
-    return spans
-
-
-def span_numbers(spans: list[list[int]], positions: np.ndarray) -> np.ndarray:
-    """Which of the ascending, disjoint ranges holds each position, or -1."""
-    edges = np.searchsorted(np.ravel(spans), positions, "right")
-    return np.where(edges % 2 == 1, edges // 2, -1)
-
-
-def choose_probes(known: np.ndarray, counts: np.ndarray, is_cut: np.ndarray, rules: PassageRules) -> np.ndarray:
-    """Marks ``known`` shingles, from the lowest ``counts`` up, until a source without any could cut nothing more."""
-    is_probe, most = np.zeros(len(known), bool), 0
-    while spans := open_spans(known[~is_probe], is_cut, rules):
-        is_free = ~is_probe & (span_numbers(spans, known) >= 0)
-        most = max(2 * most, counts[is_free].min())
-        is_probe |= is_free & (counts <= most)
-    return is_probe
+    for source, runs in zip(sources, _plain_runs(target, sources)):
+        yield _among_repeats(target, source, rules) if runs is None else list(_similar_spans(runs, rules))

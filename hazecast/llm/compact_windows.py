@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from hazecast.llm.arrays import Words, mix, steps_within, window_hashes
+from hazecast.llm.arrays import mix, steps_within
 
 _LOW_HALF = np.uint64(2**32 - 1)
 # Equal hashes are ordered by scrambled position, which keeps the tree of a monotonous text shallow.
@@ -43,16 +43,18 @@ def wide_nodes(hashes: np.ndarray, bounds: np.ndarray, lengths: np.ndarray, min_
     return np.hstack(levels)
 
 
-def compact_windows(words: Words, shingle_words: int, min_shingles: int, n_hashes: int) -> Iterator[np.ndarray]:
-    """For each hash function, four rows: the windows' texts, min-hashes, starts and widths.
+def compact_windows(
+    shingles: np.ndarray, bounds: np.ndarray, lengths: np.ndarray, min_shingles: int, n_hashes: int
+) -> Iterator[np.ndarray]:
+    """For each hash function, four rows: the windows' min-hashes, the positions of those, their starts and widths.
 
     A longer passage is a run of shortest ones, so a window is given as the interval in which its subsequences of
-    exactly ``min_shingles`` start. The intervals of one hash function tile the text.
+    exactly ``min_shingles`` start. The intervals of one hash function tile each text.
     """
-    shingles = window_hashes(words.hashes(), shingle_words)
     for multiplier in mix(np.arange(1, n_hashes + 1, dtype=np.uint64)) | 1:
         hashes = shingles * multiplier
-        owners, lefts, pivots, rights = wide_nodes(hashes, words.bounds, words.counts - shingle_words + 1, min_shingles)
+        owners, *within = wide_nodes(hashes, bounds, lengths, min_shingles)
+        lefts, pivots, rights = bounds[owners] + within
         starts = np.maximum(lefts, pivots - min_shingles + 1)
         widths = np.minimum(pivots, rights - min_shingles) + 1 - starts
-        yield np.stack([owners, hashes[words.bounds[owners] + pivots].view(np.int64), starts, widths])
+        yield np.stack([hashes[pivots].view(np.int64), pivots, starts, widths])

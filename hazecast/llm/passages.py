@@ -1,377 +1,140 @@
 """Substring deduplication: cutting passages that repeat an earlier document, word for word or nearly.
 
 1. Every text becomes compact windows, each an interval of subsequences that share a min-hash.
-2. A window is linked to the earliest window with its min-hash, and so is each stretch with one whole signature of
-   min-hashes. A passage in a million documents thus makes a million links rather than all pairs.
-3. An interval join finds where enough links to the same document overlap.
+2. A window is linked to the earliest place of its min-hash. A passage in a million documents thus makes a million
+   links rather than all pairs.
+3. An interval join finds where enough links to the same part of a document overlap.
 4. Each such candidate is verified against the words of its source.
-5. The earliest holder of a signature may turn out to lack the passage that later ones share. What was linked by a
-   signature but not verified is therefore compared once more, word for word, among all documents.
-6. The earliest holder of a min-hash may hide a later one that is more similar. So the words around windows that are
-   still open are compared with those around all holders of their min-hashes. The rarest shared shingles lead to every
+5. The earliest holder of a min-hash may hide a later one that is more similar. So the words around windows that are
+   still open are compared with those around all holders of their min-hashes. A few rare probes lead to every
    holder that could cut more, and these are verified, earliest first, until nothing is open or no holder is left.
 
 Documents are ordered by id. Repeats inside one document are left to the repetition rules.
 """
 
-from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from hazecast.llm import passage_search as search
+from hazecast.llm.alignment import PassageRules
+from hazecast.llm.arrays import Words, binary_column, offsets_of, slices, steps_within
+from hazecast.llm.frames import DOCUMENT, salted_join, unwrap, with_notes
+from hazecast.llm.shared_keys import map_shared
+from hazecast.llm.sheets import OFFSET_BITS, Sheet, excerpts, map_sheets, stored_sheets, with_words
+from hazecast.llm.verification import FOUND, PASSAGE, passages_of_lot
+from hazecast.sources.scratch import in_few_files, prompt_shuffle_cleanup, stage, staged
+from hazecast.sources.tables import empty_frame
 
-from hazecast.llm.alignment import (
-    PassageRules,
-    choose_probes,
-    covered,
-    matching_passages,
-    open_spans,
-    span_numbers,
-    unmatched_starts,
-)
-from hazecast.llm.arrays import Words, binary_column, offsets_of, slices, steps_within, window_hashes
-from hazecast.llm.compact_windows import compact_windows
-from hazecast.llm.frames import (
-    DOCUMENT,
-    for_python,
-    keyed_texts,
-    ranked,
-    salt,
-    salted_join,
-    unit_hash,
-    unwrap,
-    with_notes,
-)
-from hazecast.sources.scratch import lookup_table, stage, stage_narrow
-
-# Hot keys are picked from a sample of the documents. That decides only which keys are salted, never a result.
-HOT_KEY_SAMPLE = 0.01
-MAX_HOT_KEYS = 50_000
 # Further holders are tried in batches that grow by this factor. All of them get their turn.
 FIRST_HOLDERS = 8
-HOLDER_GROWTH = 32
+HOLDER_GROWTH = 128
 
-_SOURCE = ("source_id", "source_key")
-_LINK = (*_SOURCE, "source_start")
-_SPAN = ("start", "end", "source_start", "source_end")
-_PASSAGE = (*DOCUMENT, "start", "end", "source_id", "source_start", "source_end", "similarity")
-_MATCHES = pa.list_(pa.struct([*[(name, pa.int64()) for name in _SPAN], ("similarity", pa.float64())]))
-_UNMATCHED = pa.list_(pa.struct([("start", pa.int64()), ("key", pa.int64())]))
+_LOT_BITS = 11
+_PART_WORDS = 512
 
 
-def _windows(docs: DataFrame, rules: PassageRules) -> DataFrame:
-    def window_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            words = Words(batch["text"])
-            windows = np.hstack([*compact_windows(words, rules.shingle_words, rules.min_shingles, rules.n_hashes)])
-            owners, *columns = windows[:, np.argsort(windows[0], kind="stable")]
-            documents = batch.select(DOCUMENT).take(owners)
-            yield pa.record_batch([*documents.columns, *columns], [*DOCUMENT, "key", "start", "width"])
+def _numbers(*names: str) -> str:
+    return ", ".join(f"`{name}` long" for name in names)
 
-    return docs.mapInArrow(window_batches, "doc_id long, text_key long, key long, start long, width long")
 
+def _per_sheet(*arrays: str) -> str:
+    return ", ".join(["sheet long", *[f"{name} binary" for name in ("bounds", *arrays)]])
 
-def _link_to_earliest(rows: DataFrame, to_windows: Callable[[DataFrame], DataFrame], purpose: str) -> DataFrame:
-    """The windows of ``rows`` whose ``key`` other documents may share, each with the key's earliest place."""
-    sampled = to_windows(rows.where(unit_hash(*DOCUMENT) < HOT_KEY_SAMPLE)).groupBy("key").count().where("count > 1")
-    hot_keys = F.broadcast(stage(sampled.orderBy(F.desc("count")).limit(MAX_HOT_KEYS), "hot-keys"))
-    cells = to_windows(rows).join(hot_keys, "key", "left")
-    cells = cells.withColumn("salt", F.when(F.col("count").isNotNull(), salt(rows, *DOCUMENT, "start")))
 
-    place = (*DOCUMENT, "start")
-    cell = Window.partitionBy("key", "salt").orderBy(*place)
-    cell = cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    firsts = {link: F.first(name).over(cell) for name, link in zip(place, _LINK)}
-    is_hot = F.col("salt").isNotNull()
-    linked = cells.withColumns({**firsts, "count": F.count("*").over(cell)}).where(is_hot | (F.col("count") > 1))
-    linked = stage_narrow(linked.drop("count"), purpose)
+def _cuts(found: DataFrame) -> DataFrame:
+    """Each passage as its ``sheet`` and its ``cut``: two places, and whether it is a word-for-word repeat."""
+    cut = "array(place, place + end - start, bigint(similarity = 1)) AS cut"
+    return found.selectExpr(f"shiftright(place, {OFFSET_BITS}) AS sheet", cut)
 
-    overall = linked.where(is_hot).groupBy("key").agg(F.min(F.struct(*_LINK)).alias("link"))
-    overall = F.broadcast(stage_narrow(overall, "hot-sources"))
-    merged = linked.join(overall, "key", "left").withColumn("link", F.coalesce("link", F.struct(*_LINK)))
-    return merged.select(*DOCUMENT, "key", "start", "width", "link.*")
 
+def _with_cuts(rows: DataFrame, found: DataFrame) -> DataFrame:
+    cuts = _cuts(found).groupBy("sheet").agg(F.collect_set("cut").alias("cuts"))
+    return in_few_files(rows.join(cuts.hint("shuffle_hash"), "sheet", "left"))
 
-def _is_foreign() -> Column:
-    return ~(F.col("doc_id").eqNullSafe(F.col("source_id")) & (F.col("text_key") == F.col("source_key")))
 
+def _verify(sheets: DataFrame, candidates: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+    """The passages ``found``, and those that the candidates add to them.
 
-def _edges(windows: DataFrame, weight: str) -> DataFrame:
-    """Two rows per window: ``step`` adds its weight ``at`` its start and takes it away at its end."""
-    return windows.selectExpr("*", f"stack(2, start, {weight}, start + width, -{weight}) AS (at, step)")
+    Neighbouring candidates are verified as one lot, to which words that several of them need are sent once.
+    """
 
+    def verify_lot(own_candidates: pa.Table, own_excerpts: pa.Table) -> pa.Table:
+        return passages_of_lot(own_candidates, own_excerpts, rules)
 
-def _so_far(sweep: WindowSpec) -> WindowSpec:
-    return sweep.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lot = F.shiftright(F.monotonically_increasing_id(), _LOT_BITS)
+    with staged(in_few_files(candidates).withColumn("lot", lot), "lots") as lots:
+        sides = lots.selectExpr("lot", f"stack(2, {', '.join(search.CANDIDATE)}) AS (anchor, start, end)")
+        ranges = sides.groupBy("lot", "anchor").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        paired = lots.groupBy("lot").cogroup(excerpts(sheets, ranges, _cuts(found)).groupBy("lot"))
+        return found.union(stage(in_few_files(paired.applyInArrow(verify_lot, found.schema)), "passages"))
 
 
-def _signatures(shared: DataFrame, rules: PassageRules) -> DataFrame:
-    """The intervals in which shared windows of all hash functions overlap, as windows keyed by all their keys."""
-    windows = shared.select(*DOCUMENT, "key", "start", "width").repartition(*DOCUMENT).distinct()
-    sweep = Window.partitionBy(*DOCUMENT).orderBy("at", "step")
-    stretches = _edges(windows, "1").select(
-        *DOCUMENT,
-        F.bit_xor("key").over(_so_far(sweep)).alias("key"),
-        F.col("at").alias("start"),
-        (F.lead("at").over(sweep) - F.col("at")).alias("width"),
-        F.sum("step").over(_so_far(sweep)).alias("depth"),
-    )
-    return stretches.where(F.col("depth") == rules.n_hashes).drop("depth")
-
-
-def _block_words(rules: PassageRules) -> int:
-    """Sources are fetched in blocks so long that three of them hold all that a linked window can match."""
-    return 2 * rules.min_words
-
-
-def _candidates(by_hash: DataFrame, by_signature: DataFrame, rules: PassageRules) -> DataFrame:
-    """The interval join: stretches where enough links to one source overlap, and the blocks that they lead to."""
-    links = by_hash.withColumn("is_whole", F.lit(False)).unionByName(by_signature.withColumn("is_whole", F.lit(True)))
-    pair = [*DOCUMENT, *_SOURCE]
-    links = links.where(_is_foreign()).drop("key").repartition(*pair)
-    sweep = Window.partitionBy(*pair).orderBy("at", "step", "source_start")
-    depth = F.sum("step").over(_so_far(sweep)) - F.least("step", F.lit(0))
-    agreeing = _edges(links, f"IF(is_whole, {rules.n_hashes}, 1)").withColumn("depth", depth)
-    agreeing = agreeing.where(F.col("depth") >= rules.min_agreeing)
-
-    is_apart = F.col("at") - F.lag("at").over(sweep) > rules.min_shingles
-    stretches = agreeing.withColumn("stretch", F.count_if(is_apart).over(_so_far(sweep)))
-    middles = F.collect_set(F.expr(f"(source_start + {rules.min_words}) DIV {_block_words(rules)}"))
-    whole_at = F.when(F.col("is_whole"), F.col("at"))
-    return stretches.groupBy(*pair, "stretch").agg(
-        F.greatest(F.min("at") - rules.min_words, F.lit(0)).alias("start"),
-        (F.max("at") + 2 * rules.min_words).alias("end"),
-        F.min(whole_at).alias("whole_start"),
-        F.max(whole_at).alias("whole_end"),
-        F.array_distinct(F.flatten(F.transform(middles, lambda n: F.sequence(n - 1, n + 1)))).alias("blocks"),
-    )
+def _agreeing_windows(sheets: DataFrame, rules: PassageRules) -> DataFrame:
+    steps = partial(search.min_hashes, rules), search.WINDOW, partial(search.agreeing_windows, rules)
+    return map_shared(sheets.drop(*DOCUMENT), *steps, _per_sheet("windows", "earliest"))
 
 
-def _source_blocks(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """32-bit ``hashes`` of the words in each ``wanted`` block; a block beyond the ends of its text is empty."""
-    notes = wanted.select("block.*").groupBy(*_SOURCE).agg(F.collect_set("number")).toDF(*DOCUMENT, "note")
-    sources = with_notes(docs, lookup_table(notes, "source-blocks"), "inner").select(*DOCUMENT, "row.text", "note")
-
-    def block_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            words, numbers = Words(batch["text"]), batch["note"].flatten().to_numpy()
-            owners = np.repeat(np.arange(batch.num_rows), batch["note"].value_lengths().to_numpy())
-            starts, ends = (np.clip(n * size, 0, words.counts[owners]) for n in (numbers, numbers + 1))
-            at = np.repeat(words.bounds[owners] + starts, ends - starts) + steps_within(ends - starts)
-            hashes = binary_column(words.hashes()[at].astype(np.uint32), offsets_of(ends - starts)).cast(pa.binary())
-            documents = batch.select(DOCUMENT).take(owners)
-            yield pa.record_batch([*documents.columns, numbers, hashes], [*_SOURCE, "number", "hashes"])
-
-    blocks = sources.mapInArrow(block_batches, "source_id long, source_key long, number long, hashes binary")
-    return blocks.select(F.struct(*_SOURCE, "number").alias("block"), "hashes")
-
-
-def _verify_candidate(text: np.ndarray, candidate: dict, rules: PassageRules) -> tuple[list[tuple], list[tuple]]:
-    """A candidate's passages, and the hashes of its subsequences that had a whole signature but found no match."""
-    parts, places = [], []
-    for before, block in zip([None, *candidate["blocks"]], candidate["blocks"]):
-        if before and before["number"] + 1 < block["number"]:
-            # No word has this hash, and no passage can bridge so many of them.
-            parts.append(np.full(rules.min_words, 2**32, np.uint64))
-            places.append(np.full(rules.min_words, -1))
-        parts.append(np.frombuffer(block["hashes"], np.uint32).astype(np.uint64))
-        places.append(block["number"] * _block_words(rules) + np.arange(len(parts[-1])))
-    origin, places = candidate["start"], np.concatenate(places)
-    target = text[origin : candidate["end"]].astype(np.uint64)
-    matches = matching_passages(target, np.concatenate(parts), rules)
-    passages = [
-        (origin + start, origin + end, places[source_start], places[source_end - 1] + 1, similarity)
-        for start, end, source_start, source_end, similarity in matches
-    ]
-    if candidate["whole_start"] is None:
-        return passages, []
-    starts = origin + np.flatnonzero(unmatched_starts(matches, len(target), rules.min_words))
-    starts = starts[(starts >= candidate["whole_start"]) & (starts < candidate["whole_end"])]
-    keys = window_hashes(target, rules.min_words)[starts - origin].view(np.int64)
-    return passages, list(zip(starts.tolist(), keys.tolist()))
-
-
-def _verify(docs: DataFrame, candidates: DataFrame, rules: PassageRules) -> DataFrame:
-    """One row per candidate, with its ``matches`` and its ``unmatched`` subsequences."""
-    wanted = candidates.withColumn("number", F.explode("blocks")).drop("blocks")
-    wanted = wanted.withColumn("block", F.struct(*_SOURCE, "number"))
-    fetched = salted_join(wanted, _source_blocks(docs, wanted, _block_words(rules)), "block", DOCUMENT)
-    document = F.struct(*DOCUMENT).alias("document")
-    candidate = [*_SOURCE, "stretch", "start", "end", "whole_start", "whole_end"]
-    per_document = (
-        fetched.select(document, *candidate, "number", "hashes")
-        .repartition("document")
-        .groupBy("document", *candidate)
-        .agg(F.sort_array(F.collect_set(F.struct("number", "hashes"))).alias("blocks"))
-        .groupBy("document")
-        .agg(F.collect_list(F.struct(*candidate, "blocks")).alias("candidates"))
-    )
-    suspects = lookup_table(candidates.select(document).distinct(), "suspects")
-    targets = docs.select(document, "text").join(suspects, "document", "left_semi").join(per_document, "document")
-
-    def verify_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            words = Words(batch["text"])
-            texts = np.split(words.hashes().astype(np.uint32), words.bounds[1:-1])
-            owners = np.repeat(np.arange(batch.num_rows), batch["candidates"].value_lengths().to_numpy())
-            cases = batch["candidates"].flatten()
-            found = [_verify_candidate(texts[owner], case, rules) for owner, case in zip(owners, cases.to_pylist())]
-            results = [pa.array(values, kind) for values, kind in zip(zip(*found), (_MATCHES, _UNMATCHED))]
-            columns = [*batch.select(DOCUMENT).take(owners).columns, cases.field("source_id"), *results]
-            yield pa.record_batch(columns, [*DOCUMENT, "source_id", "matches", "unmatched"])
-
-    return targets.select("document.*", "text", "candidates").mapInArrow(
-        verify_batches,
-        "doc_id long, text_key long, source_id long, "
-        "matches array<struct<start long, end long, source_start long, source_end long, similarity double>>, "
-        "unmatched array<struct<start long, key long>>",
-    )
-
+def _open_holders(windows: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+    """Per sheet, the ``offsets`` of the min-hashes that have an open window anywhere."""
 
-def _exact_repeats(verified: DataFrame, rules: PassageRules) -> DataFrame:
-    """Passages made of the unmatched subsequences that also occur, word for word, in an earlier document."""
+    def offsets(sheet: Sheet, shared: np.ndarray) -> dict:
+        return sheet.row(offsets=np.unique(shared["detail"]["at"]))
 
-    def subsequences(rows: DataFrame) -> DataFrame:
-        return rows.select(*DOCUMENT, F.inline("unmatched"), F.lit(1).alias("width"))
+    steps = partial(search.open_windows, rules), search.POSITION, offsets
+    return map_shared(_with_cuts(windows, found), *steps, _per_sheet("offsets"), on_request=True)
 
-    links = _link_to_earliest(verified, subsequences, "unmatched").where(_is_foreign())
-    diagonal = [*DOCUMENT, *_SOURCE, "shift"]
-    run = F.col("start") - F.dense_rank().over(Window.partitionBy(*diagonal).orderBy("start"))
-    runs = links.withColumn("shift", F.col("start") - F.col("source_start")).withColumn("run", run)
-    return runs.groupBy(*diagonal, "run").agg(
-        F.min("start").alias("start"),
-        (F.max("start") + rules.min_words).alias("end"),
-        F.min("source_start").alias("source_start"),
-        (F.max("source_start") + rules.min_words).alias("source_end"),
-        F.lit(1.0).alias("similarity"),
-    )
 
+def _dense_surroundings(sheets: DataFrame, holders: DataFrame, rules: PassageRules) -> DataFrame:
+    """Per sheet, the shingles around the ``holders`` that could be part of a further passage."""
+    steps = partial(search.surrounding_shingles, rules), search.POSITION, partial(search.dense_shingles, rules)
+    return map_shared(with_words(sheets.drop(*DOCUMENT), holders), *steps, _per_sheet("steps"))
 
-def _with_cuts(rows: DataFrame, found: DataFrame) -> DataFrame:
-    """Add the ``cuts`` of each row's ``document``: the ranges of its passages among those ``found``."""
-    cuts = found.groupBy(F.struct(*DOCUMENT).alias("document"))
-    cuts = cuts.agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
-    return rows.join(cuts, "document", "left").withColumn("cuts", F.coalesce("cuts", F.array()))
-
-
-def _open_keys(by_hash: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
-    """The min-hashes of windows that an earlier document shares, that may agree, and that no passage holds."""
-    windows = by_hash.where(_is_foreign()).select(F.struct(*DOCUMENT).alias("document"), "key", "start", "width")
-    start, end = F.col("start"), F.col("start") + F.col("width")
-    is_held = F.exists("cuts", lambda cut: (cut["start"] <= start) & (end + rules.min_words - 1 <= cut["end"]))
-    in_order = Window.partitionBy("document").orderBy("start", "width", "key")
-    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    may_agree = (reached > start) | (F.lead(start).over(in_order) < end) | F.lit(rules.min_agreeing == 1)
-    windows = _with_cuts(windows, found).where(~is_held).withColumn("may_agree", may_agree)
-    return windows.where("may_agree").select("key").distinct()
-
-
-def _shingles_around(docs: DataFrame, windows: DataFrame, rules: PassageRules) -> DataFrame:
-    """The shared shingles within ``min_words`` of the subsequences of ``windows``, each with its earliest place."""
-    notes = windows.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "width")).alias("note"))
-    holders = with_notes(docs, lookup_table(notes, "holder-windows"), "inner").select(*DOCUMENT, "row.text", "note")
-
-    def shingle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            words = Words(batch["text"])
-            owners = np.repeat(np.arange(batch.num_rows), batch["note"].value_lengths().to_numpy())
-            starts, widths = (column.to_numpy() for column in batch["note"].flatten().flatten())
-            edges = np.stack([starts - rules.min_words, starts + widths + rules.min_shingles + rules.min_words])
-            edges = words.bounds[owners] + np.clip(edges, 0, words.counts[owners] - rules.shingle_words + 1)
-            at = np.flatnonzero(covered(*edges, len(words.starts)))
-            owners, keys = words.owners()[at], window_hashes(words.hashes(), rules.shingle_words)[at].view(np.int64)
-            columns = [*batch.select(DOCUMENT).take(owners).columns, keys, at - words.bounds[owners]]
-            yield pa.record_batch(columns, [*DOCUMENT, "key", "start"])
-
-    def shingles(rows: DataFrame) -> DataFrame:
-        places = rows.mapInArrow(shingle_batches, "doc_id long, text_key long, key long, start long")
-        return places.withColumn("width", F.lit(1))
-
-    return _link_to_earliest(holders, shingles, "shared-shingles")
-
-
-def _probes(targets: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
-    """The shingles whose holders are worth trying, each as ``key`` and ``at``, with the words to verify.
-
-    They are chosen by a target's ``first_cuts``, so they stay the same from one batch of holders to the next. A probe
-    is dropped once the passages ``found`` leave nothing to gain around it.
-    """
 
-    def probe_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            probes = [np.zeros((5, 0), np.int64)]
-            for row, (shingles, *cuts) in enumerate(zip(batch["known"], batch["first_cuts"], batch["cuts"])):
-                known, keys, counts = (column.to_numpy() for column in shingles.values.flatten())
-                n_words = known[-1] + rules.shingle_words
-                was_cut, is_cut = (covered(*map(np.asarray, ranges.values.flatten()), n_words) for ranges in cuts)
-                if spans := open_spans(known, is_cut, rules):
-                    numbers = span_numbers(spans, known)
-                    chosen = choose_probes(known, counts, was_cut, rules) & (numbers >= 0)
-                    starts, ends = (np.array(spans)[numbers[chosen]] + [0, rules.shingle_words - 1]).T
-                    probes.append(np.stack([np.full(len(starts), row), keys[chosen], known[chosen], starts, ends]))
-            owners, *columns = np.hstack(probes)
-            documents = batch.select(DOCUMENT).take(owners)
-            yield pa.record_batch([*documents.columns, *columns], [*DOCUMENT, "key", "at", "start", "end"])
-
-    targets = _with_cuts(targets, found).select("document.*", "known", "first_cuts", "cuts")
-    return targets.mapInArrow(probe_batches, "doc_id long, text_key long, key long, at long, start long, end long")
-
-
-def _ranked_holders(places: DataFrame) -> DataFrame:
-    """The places of each ``key`` as sources, with their ``rank`` from the earliest on. Equal texts count once."""
-    places = places.groupBy("key", "text_key", "start").agg(F.min(F.struct("doc_id"))["doc_id"].alias("doc_id"))
-    places = stage_narrow(places, "holders")
-    lowest, highest = (float(value or 0) for value in places.agg(F.min("doc_id"), F.max("doc_id")).first())
-    places = places.withColumn("fraction", F.zeroifnull((F.col("doc_id") - lowest) / (highest - lowest + 1)))
-    place = (*DOCUMENT, "start")
-    return ranked(places, ["key"], "fraction", place).select("key", "rank", *place).toDF("key", "rank", *_LINK)
+def _probed_links(surroundings: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+    """Per sheet, the links among those shingles that occur elsewhere too, and its ``probes``."""
+    steps = partial(search.links, rules), search.LINK, search.shared_links
+    shared = _with_cuts(map_shared(surroundings, *steps, _per_sheet("keys", "links", "ranks", "earliest")), found)
+    return map_sheets(shared, partial(search.with_probes, rules), _per_sheet("keys", "offsets", "probes"))
 
 
-def _probed_candidates(probes: DataFrame, holders: DataFrame, rules: PassageRules) -> DataFrame:
-    """One candidate for each place where an earlier document may have the words around a probe."""
-    source = F.struct(*[F.col(name).alias(own) for name, own in zip(_SOURCE, DOCUMENT)])
-    links = probes.join(holders, "key").where(source < F.struct(*DOCUMENT))
-    shift = F.col("source_start") - F.col("at")
-    inserted = F.ceil((F.col("end") - F.col("start")) * (1 / max(rules.min_similarity, 1 / (rules.max_gap + 1)) - 1))
-    first = F.floor(F.greatest(F.col("start") + shift - inserted, F.lit(0)) / _block_words(rules))
-    last = F.floor((F.col("end") + shift + inserted) / _block_words(rules))
-    places = links.groupBy(*DOCUMENT, *_SOURCE, "start", "end", first.alias("stretch")).agg(F.max(last).alias("last"))
-    unsigned = dict.fromkeys(["whole_start", "whole_end"], F.lit(None).cast("long"))
-    return places.withColumns({**unsigned, "blocks": F.sequence("stretch", "last")}).drop("last")
+def _ranked_holders(links: DataFrame) -> DataFrame:
+    """The places of each probed ``key``, as ``source_anchor``, with their ``rank`` from the earliest on."""
+    steps = search.probed_links, search.POSITION, search.holders
+    return stage(map_shared(links, *steps, _numbers(*search.HOLDER), on_request=True), "holders")
 
 
-def _matched(verified: DataFrame) -> DataFrame:
-    return verified.select(*DOCUMENT, "source_id", F.inline("matches")).select(*_PASSAGE)
+def _probed_candidates(probes: DataFrame, holders: DataFrame, rules: PassageRules) -> DataFrame:
+    """One candidate for each part of an earlier document that may have the words around a probe."""
+    links = salted_join(probes, holders, "key", ["start"]).where("source_anchor < `limit`")
+    part = F.expr(f"source_anchor - (source_anchor - source_document) % {_PART_WORDS} AS source_anchor")
+    shift = F.col("source_anchor") - F.col("anchor")
+    places = links.groupBy("start", "end", part).agg(
+        F.max("family").alias("family"), F.min(shift).alias("least"), F.max(shift).alias("most")
+    )
+    most_inserted = 1 / max(rules.min_similarity, 1 / (rules.max_gap + 1)) - 1
+    slack = f"(ceil((end - start) * {most_inserted}D) + {rules.max_gap})"
+    source = ("source_anchor", f"start + least - {slack}", f"end + most + {slack}")
+    # Near copies of one text are each other's candidates, so in this order a lot needs the words of only a few.
+    order = ("family", "source_anchor", "start")
+    places = places.repartitionByRange(*order).sortWithinPartitions(*order)
+    return places.selectExpr("start", "start", "end", *source).toDF(*search.CANDIDATE)
 
 
-def _try_further_holders(docs: DataFrame, by_hash: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+def _try_all_holders(sheets: DataFrame, links: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
     """The passages ``found``, and those whose source lies behind the earliest holders of their min-hashes."""
-    open_keys = lookup_table(_open_keys(by_hash, found, rules), "open-keys")
-    shared = _shingles_around(docs, by_hash.join(open_keys, "key", "left_semi"), rules)
-    targets = (
-        shared.where(_is_foreign())
-        .join(lookup_table(shared.groupBy("key").count(), "shingle-counts"), "key")
-        .groupBy(F.struct(*DOCUMENT).alias("document"))
-        .agg(F.sort_array(F.collect_set(F.struct("start", "key", "count"))).alias("known"))
-        .where(F.size("known") >= rules.min_similarity * rules.min_shingles)
-    )
-    targets = stage_narrow(_with_cuts(targets, found).withColumnRenamed("cuts", "first_cuts"), "open-documents")
-    probes = stage_narrow(_probes(targets, found, rules), "probes")
-    if probes.isEmpty():
-        return found
-    probed = shared.join(lookup_table(probes.select("key").distinct(), "probe-keys"), "key", "left_semi")
-    holders = stage_narrow(_ranked_holders(probed), "ranked-holders")
-
-    tried, limit = 0, FIRST_HOLDERS
+    holders, tried, limit = _ranked_holders(links), 0, FIRST_HOLDERS
     while True:
-        batch = holders.where(F.col("rank").between(tried, limit - 1))
-        candidates = stage_narrow(_probed_candidates(probes, batch, rules), "further-candidates")
-        if candidates.isEmpty():
+        noted = _with_cuts(links.select("sheet", "bounds", "probes"), found)
+        probes = map_sheets(noted, search.open_probes, _numbers(*search.PROBE)).where(F.col("n_earlier") > tried)
+        if (probes := stage(probes, "probes")).isEmpty():
             return found
-        found = found.union(stage_narrow(_matched(_verify(docs, candidates, rules)), "further-passages"))
-        probes = _probes(targets, found, rules)
-        tried, limit = limit, limit * HOLDER_GROWTH
+        candidates = _probed_candidates(probes, holders.where(F.col("rank").between(tried, limit - 1)), rules)
+        found, tried, limit = _verify(sheets, candidates, found, rules), limit, limit * HOLDER_GROWTH
 
 
 def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -384,16 +147,20 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
         The ``DOCUMENT`` columns; ``start`` and ``end``, which count words from 0, the end excluded; ``source_id``,
         ``source_start`` and ``source_end`` likewise; and the ``similarity`` of the two.
     """
-    docs = for_python(keyed_texts(docs))
-    by_hash = _link_to_earliest(docs, lambda rows: _windows(rows, rules), "shared-windows")
-    by_signature = _link_to_earliest(by_hash, lambda rows: _signatures(rows, rules), "shared-signatures")
-    candidates = stage_narrow(_candidates(by_hash, by_signature, rules), "passage-candidates")
-    verified = stage_narrow(_verify(docs, candidates, rules), "verified-passages")
-    exact = stage_narrow(_exact_repeats(verified, rules).select(*_PASSAGE), "exact-repeats")
-    found = _try_further_holders(docs, by_hash, _matched(verified).union(exact), rules)
+    nothing = empty_frame(docs.sparkSession, from_arrow_schema(FOUND))
+    with prompt_shuffle_cleanup(docs.sparkSession), stored_sheets(docs, rules.max_gap + 1) as sheets:
+        with staged(_agreeing_windows(sheets, rules), "agreeing-windows") as windows:
+            candidates = map_sheets(windows, partial(search.first_candidates, rules), _numbers(*search.CANDIDATE))
+            found = _verify(sheets, candidates, nothing, rules)
+            holders = stage(_open_holders(windows, found, rules), "open-holders")
+        with (
+            staged(_dense_surroundings(sheets, holders, rules), "surroundings") as surroundings,
+            staged(_probed_links(surroundings, found, rules), "links") as links,
+        ):
+            found = _try_all_holders(sheets, links, found, rules)
     in_order = Window.partitionBy(*DOCUMENT).orderBy("start", F.desc("end"), "source_id", "source_start", "source_end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return found.withColumn("reached", F.zeroifnull(reached)).where("end > reached").drop("reached")
+    return found.withColumn("reached", F.zeroifnull(reached)).where("end > reached").select(*PASSAGE)
 
 
 def _cut(texts: pa.Array, passages: pa.Array) -> pa.Array:
@@ -429,11 +196,11 @@ def cut_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules())
         parts = slices([pa.record_batch({"text": texts, "passages": passages})], "text")
         return pa.concat_arrays([_cut(part["text"], part["passages"]) for part in parts])
 
-    in_order = F.sort_array(F.collect_list(F.struct(*_PASSAGE[len(DOCUMENT) :])))
+    in_order = F.sort_array(F.collect_list(F.struct(*PASSAGE[len(DOCUMENT) :])))
     notes = repeated_passages(docs, rules).groupBy(*DOCUMENT).agg(in_order.alias("note"))
     is_touched, passages = F.col("note").isNotNull(), F.coalesce("note", F.array())
     cut = cut_passages(F.when(is_touched, F.col("row.text")).otherwise(""), passages)
-    results = with_notes(docs, lookup_table(notes, "passages")).withColumn("cut", cut).select(
+    results = with_notes(docs, notes.hint("shuffle_hash")).withColumn("cut", cut).select(
         "row",
         F.when(is_touched, F.col("cut.text").cast("string")).otherwise(F.col("row.text")).alias("text"),
         "cut.n_cut_words",

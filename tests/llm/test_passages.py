@@ -1,4 +1,6 @@
 from collections import Counter, defaultdict
+from itertools import combinations, pairwise
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -7,11 +9,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hazecast.llm import passages
-from hazecast.llm.alignment import PassageRules, choose_probes, covered, matching_passages
-from hazecast.llm.arrays import Words, mix, offsets_of
+from hazecast.llm import sheets
+from hazecast.llm.alignment import PassageRules, matching_passages
+from hazecast.llm.arrays import Words, mix, offsets_of, window_hashes
 from hazecast.llm.compact_windows import compact_windows, wide_nodes
-from hazecast.llm.passages import cut_repeated_passages
+from hazecast.llm.passage_search import agreeing
+from hazecast.llm.passages import cut_repeated_passages, repeated_passages
+from hazecast.llm.probes import choose_probes, covered, links_between
 from hazecast.llm.queries import texts_without_repeated_passages
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, words_of
 
@@ -30,6 +34,10 @@ def shingles(words: list, width: int = 5) -> set[tuple]:
     return {tuple(words[at : at + width]) for at in range(len(words) - width + 1)}
 
 
+def pair_hashes(words: list[int]) -> np.ndarray:
+    return window_hashes(mix(np.array(words, np.uint64)), 2)
+
+
 def jaccard(left: set, right: set) -> float:
     return len(left & right) / len(left | right)
 
@@ -79,17 +87,24 @@ def test_wide_nodes_are_those_of_the_cartesian_tree(sequences, min_width):
 
 def test_few_windows_tile_all_subsequences():
     words = Words(pa.array([prose(5000, 0), prose(49, 1), "same " * 5000]))
-    for owners, _, starts, widths in compact_windows(words, 5, 46, 3):
-        covered = Counter((o, start + step) for o, start, width in zip(owners, starts, widths) for step in range(width))
-        assert covered == Counter((owner, start) for owner in (0, 2) for start in range(4951))
-        assert len(owners) < 500
+    for *_, starts, widths in compact_windows(window_hashes(words.hashes(), 5), words.bounds, words.counts - 4, 46, 3):
+        covered = Counter(start + step for start, width in zip(starts, widths) for step in range(width))
+        assert covered == Counter(words.bounds[owner] + start for owner in (0, 2) for start in range(4951))
+        assert len(starts) < 500
+
+
+@given(st.lists(st.tuples(st.integers(0, 30), st.integers(1, 6))), st.integers(1, 3))
+def test_the_interval_join_finds_the_intervals_that_overlap_enough_others(windows, least):
+    ranges = [range(start, start + width) for start, width in windows]
+    expected = [any(sum(point in other for other in ranges) >= least for point in own) for own in ranges]
+    assert list(agreeing(np.array([(own.start, own.stop) for own in ranges], int).reshape(-1, 2).T, least)) == expected
 
 
 @settings(deadline=None)
 @given(*[st.lists(st.integers(1, 3), max_size=60)] * 2)
 def test_verified_passages_are_similar_and_hold_every_exact_repeat(target, source):
     rules = PassageRules(min_words=6, shingle_words=2)
-    matches = matching_passages(mix(np.array(target, np.uint64)), mix(np.array(source, np.uint64)), rules)
+    [matches] = matching_passages(pair_hashes(target), [pair_hashes(source)], rules)
     for start, end, source_start, source_end, similarity in matches:
         own, other = target[start:end], source[source_start:source_end]
         assert len(own) >= 6 and 0.8 <= similarity == jaccard(shingles(own, 2), shingles(other, 2))
@@ -121,7 +136,7 @@ def test_passages_name_their_earliest_source(results):
 
 
 def test_neither_salting_nor_partitioning_changes_the_result(spark, results, monkeypatch, fixed_partitions):
-    monkeypatch.setattr(passages, "HOT_KEY_SAMPLE", 1)
+    monkeypatch.setattr(sheets, "WORDS_PER_COPY", 5000)
     monkeypatch.setattr("hazecast.sources.scratch.BROADCAST_BYTES", -1)
     again = cut_repeated_passages(documents(spark, ROWS[::-1], partitions=5))
     assert bag(again, "doc_id", "text") == Counter((row.doc_id, row.text) for row in results)
@@ -143,21 +158,44 @@ def test_an_edited_copy_is_found_behind_earlier_documents_that_hold_its_min_hash
 
 
 @settings(deadline=None)
-@given(*[st.lists(st.integers(1, 3), min_size=2, max_size=60)] * 2, st.integers(0, 60), st.integers(0, 30))
-def test_every_source_that_cuts_a_further_word_holds_a_probe(target, source, cut_start, n_cut):
-    rules, held = PassageRules(min_words=6, shingle_words=2), shingles(source, 2)
+@given(*[st.lists(st.integers(1, 3), min_size=2, max_size=60)] * 3, st.integers(0, 60), st.integers(0, 30))
+def test_every_source_that_cuts_a_further_word_holds_a_probe(target, source, other, cut_start, n_cut):
+    rules = PassageRules(min_words=6, shingle_words=2)
+    texts = [pair_hashes(words) for words in (other, source, target)]
+    earliest = {shingle: place for place, shingle in reversed(list(enumerate(np.concatenate(texts))))}
+    links = [links_between(np.arange(len(own)), np.array([earliest[s] for s in own]), rules) for own in texts]
+    (other_keys, _), (source_keys, _), (keys, runs) = links
+    is_known = np.isin(keys, np.append(other_keys, source_keys))
     is_cut = covered(np.array([cut_start]), np.array([cut_start + n_cut]), len(target))
-    known = np.array([at for at in range(len(target) - 1) if tuple(target[at : at + 2]) in held or at % 3 == 0])
-    probes = known[choose_probes(known, known * 7 % 11 + 2, is_cut, rules)]
-    for match in matching_passages(mix(np.array(target, np.uint64)), mix(np.array(source, np.uint64)), rules):
-        inside = [at for at in probes if match.start <= at < match.end - 1 and tuple(target[at : at + 2]) in held]
-        assert inside or is_cut[match.start : match.end].all()
+    chosen, spans = choose_probes(runs[:, is_known], keys[is_known] % 11 + 2.0, is_cut, rules)
+    held = spans[np.isin(keys[is_known][chosen], source_keys)]
+    for match in next(matching_passages(texts[2], [texts[1]], rules)):
+        is_probed = any(start <= match.start and match.end - 1 <= end for start, end in held)
+        assert is_probed or is_cut[match.start : match.end].all()
 
 
-def test_a_common_line_too_short_for_a_passage_is_not_probed():
-    known, is_cut = np.arange(120), np.arange(124) < 104
-    assert not choose_probes(known[100:], np.full(20, 9999), is_cut, PassageRules()).any()
-    assert not choose_probes(known, np.where(known < 100, 2, 9999), is_cut, PassageRules())[100:].any()
+@settings(deadline=None)
+@given(st.lists(st.dictionaries(st.integers(0, 29), st.lists(st.integers(1, 3), max_size=1)), min_size=2, max_size=4))
+def test_edited_copies_yield_every_word_of_a_similar_range(edits):
+    rules = PassageRules(min_words=14, shingle_words=2)
+    own, *sources = [[(old, new) for old in range(30) for new in of.get(old, [0])] for of in edits]
+    hashed = [pair_hashes([1 + old + 30 * new for old, new in words]) for words in (own, *sources)]
+    for source, matches in zip(sources, matching_passages(hashed[0], hashed[1:], rules)):
+        pairs = list(pairwise(source))
+        common = [(at, pairs.index(pair)) for at, pair in enumerate(pairwise(own)) if pair in pairs]
+        ranges = [(slice(a, b + 2), slice(c, d + 2)) for (a, c), (b, d) in combinations(common, 2) if b + 2 - a >= 14]
+        similar = [own[a] for a, b in ranges if jaccard(shingles(own[a], 2), shingles(source[b], 2)) >= 0.8]
+        assert {word for match in matches for word in own[match.start : match.end]} == set().union(*similar)
+
+
+def test_two_common_lines_are_probed_only_where_they_meet():
+    _, runs = links_between(np.arange(60), np.r_[0:30, 2300:2330], PassageRules())
+    joins_the_lines = (runs[0] < 30) & (runs[2] >= 30)
+    counts = np.where(joins_the_lines, 2, 9999)
+    chosen, _ = choose_probes(runs, counts, np.zeros(64, bool), PassageRules())
+    assert list(chosen) == list(np.flatnonzero(joins_the_lines))
+    assert not choose_probes(runs, counts, np.ones(64, bool), PassageRules())[0].size
+    assert not choose_probes(runs[:, counts > 2], counts[counts > 2], np.zeros(64, bool), PassageRules())[0].size
 
 
 def test_a_repeat_is_found_behind_a_variant_in_its_own_source(spark):
@@ -172,6 +210,28 @@ def test_a_repeat_is_found_behind_a_variant_in_its_own_source(spark):
     assert {row.doc_id: list(map(tuple, row.passages)) for row in cut} == expected
 
 
+def test_nearly_all_that_a_comparison_of_all_pairs_would_cut_is_cut(spark):
+    random, texts = Random(0), []
+    # Made up: each text is a random earlier one of its family with words replaced or added, so that many are
+    # barely similar enough, and often not to the first.
+    for family in range(30):
+        variants = [prose(random.randrange(52, 130), ("family", family)).split()]
+        for number in range(9):
+            words = list(random.choice(variants))
+            for at in random.sample(range(len(words)), len(words) // 40):
+                words[at : at + random.randrange(2)] = [prose(1, (family, number, at))] * random.randrange(1, 3)
+            variants.append(words)
+        texts += [" ".join(words) for words in variants]
+    rows, expected = [around(doc_id, text) for doc_id, text in enumerate(texts)], set()
+    hashes = [window_hashes(Words(pa.array([text])).hashes(), 5) for _, text in rows]
+    for later, own in enumerate(hashes):
+        for matches in matching_passages(own, hashes[:later], PassageRules()):
+            expected |= {(later, at) for match in matches for at in range(match.start, match.end)}
+    found = repeated_passages(documents(spark, rows)).collect()
+    cut = {(row.doc_id, at) for row in found for at in range(row.start, row.end)}
+    assert cut <= expected and len(cut) >= 0.995 * len(expected) > 15_000
+
+
 def test_an_empty_table(spark):
     assert cut_repeated_passages(documents(spark, [])).count() == 0
 
