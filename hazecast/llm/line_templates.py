@@ -1,8 +1,9 @@
 """Line deduplication by templates, so that boilerplate is caught even where a name or a date in it changes.
 
 Lines are parsed as log messages are (He et al., 2017). Tokens with a digit become wildcards at once. A tree of fixed
-depth then sorts the lines by their number of tokens and by their leading tokens. Inside a leaf, the positions where
-lines differ become wildcards as well, and lines whose template recurs across documents are dropped.
+depth then sorts the lines by their number of tokens and by their leading tokens. Rare leading tokens, such as a name,
+share a wildcard child, below which the next tokens sort the lines. Inside a leaf, the positions where lines differ
+become wildcards as well, and lines whose template recurs across documents are dropped.
 
 A log parser compares each line with the templates it has seen so far. Here the lines of a leaf vote on each position
 instead. That needs only sums, so a leaf may be of any size and the templates do not depend on the order of the rows.
@@ -26,41 +27,53 @@ class TemplateRules:
     """How lines are parsed, and which templates count as boilerplate.
 
     Attributes:
-        min_documents: A template is dropped if it occurs in at least this many documents.
+        min_documents: A template is dropped if it occurs in at least this many documents with different texts.
         leading_tokens: The levels of the tree below the token count.
         min_similarity: The least share of a line's other tokens that it must have in common with its template.
+        min_constants: No word of a line becomes a wildcard unless this many tokens stay. Short sentences that differ in
+            one word are common in any prose.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
     min_similarity: float = 0.5
+    min_constants: int = 5
 
 
 def _parse(lines: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Replace ``line`` by its ``tokens``, its ``leaf`` in the tree and its ``shape``, a 96-bit hash of the tokens."""
+    """Replace ``line`` by its ``tokens``, their 96-bit hash ``shape``, its ``leaf`` and its ``wildcard_leaf``."""
     line, tokens = F.col("line"), F.col("tokens")
     masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, _TOKEN_WITH_DIGIT, WILDCARD)).otherwise(line)
     leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, rules.leading_tokens))
+    wildcard_leaf = F.xxhash64(-F.size(tokens), F.slice(tokens, rules.leading_tokens + 1, rules.leading_tokens))
     shape = F.struct(F.xxhash64(tokens).alias("high"), F.hash(tokens).alias("low"))
     parsed = lines.withColumn("tokens", F.regexp_extract_all(masked, F.lit(r"\S+"), 0))
-    return parsed.withColumns({"leaf": leaf, "shape": shape}).drop("line")
+    return parsed.withColumns({"leaf": leaf, "wildcard_leaf": wildcard_leaf, "shape": shape}).drop("line")
 
 
 def _crowded_shapes(docs: DataFrame, index: DataFrame, rules: TemplateRules) -> DataFrame:
     """One parsed line, and its ``weight`` in documents, for each shape in a leaf that enough documents reach."""
-    holders = index.groupBy("leaf", "shape", *DOCUMENT).agg(F.min("line_no").alias("line_no"))
-    shapes = holders.groupBy("leaf", "shape").agg(
-        F.count("*").alias("weight"), F.min(F.struct(*DOCUMENT, "line_no")).alias("example")
+    shape, place = ["leaf", "wildcard_leaf", "shape"], [*DOCUMENT, "line_no"]
+    holders = index.groupBy(*shape, "text_key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
+    shapes = holders.groupBy(*shape).agg(
+        F.count("*").alias("weight"), F.min(F.struct("first.doc_id", "text_key", "first.line_no")).alias("example")
     )
-    shapes = stage_narrow(shapes.select("leaf", "weight", "example.*"), "line-shapes")
-    leaves = shapes.groupBy("leaf").agg(F.sum("weight").alias("total")).where(F.col("total") >= rules.min_documents)
-    crowded = salted_join(shapes, leaves, "leaf", [*DOCUMENT, "line_no"])
-    notes = crowded.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("line_no", "weight")).alias("note"))
+    shapes = stage_narrow(shapes.select("leaf", "wildcard_leaf", "weight", "example.*"), "line-shapes")
+
+    def in_crowded_leaves(rows: DataFrame, how: str) -> DataFrame:
+        leaves = rows.groupBy("leaf").agg(F.sum("weight").alias("total")).where(F.col("total") >= rules.min_documents)
+        return salted_join(rows, leaves, "leaf", place, how)
+
+    routed = stage_narrow(in_crowded_leaves(shapes, "left"), "routed-shapes")
+    rare = routed.where("total IS NULL").select(F.col("wildcard_leaf").alias("leaf"), "weight", *place)
+    crowded = routed.where("total IS NOT NULL").drop("wildcard_leaf").unionByName(in_crowded_leaves(rare, "inner"))
+    notes = crowded.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("line_no", "weight", "leaf")).alias("note"))
     examples = with_notes(docs, lookup_table(notes, "example-lines"), "inner")
     examples = examples.select(F.split("row.text", "\n").alias("lines"), "note")
     # Looking at the lines twice keeps the optimiser from moving their split into the loop.
-    picked = "IF(size(lines) > 0, transform(note, n -> struct(lines[n.line_no] AS line, n.weight AS weight)), NULL)"
-    return _parse(examples.select(F.inline(F.expr(picked))), rules).dropDuplicates(["shape"])
+    example = "struct(lines[n.line_no] AS line, n.weight AS weight, n.leaf AS reached)"
+    picked = examples.select(F.inline(F.expr(f"IF(size(lines) > 0, transform(note, n -> {example}), NULL)")))
+    return _parse(picked, rules).selectExpr("reached AS leaf", "shape", "tokens", "weight").dropDuplicates(["shape"])
 
 
 def _generalise(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -72,6 +85,7 @@ def _generalise(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
     """
     size, leading = F.size("tokens"), F.least(F.size("tokens"), F.lit(rules.leading_tokens))
     needed = leading + F.ceil((size - leading) * rules.min_similarity)
+    needed = F.least(size, F.greatest(needed, F.lit(rules.min_constants)))
     cells = shapes.withColumns({"size": size, "needed": needed}).select(
         "leaf", "shape", "weight", "size", "needed", F.posexplode("tokens").alias("position", "token")
     )
@@ -97,8 +111,8 @@ def _generalise(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
 def mine_templates(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> tuple[DataFrame, DataFrame]:
     """The recurring templates of a corpus, and the lines that follow them.
 
-    Lines end at a line feed, and those without a token have no template. Rows with the same id and text count as one
-    document, and so does a document that repeats a line.
+    Lines end at a line feed, and those without a token have no template. Rows with the same text count as one document,
+    so copies alone make no template, and so does a document that repeats a line.
 
     Returns:
         ``template_id``, ``template`` and ``n_documents``; and ``template_id``, ``DOCUMENT`` and ``line_no``, from 0.
@@ -112,7 +126,7 @@ def mine_templates(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> t
     place = [*DOCUMENT, "line_no"]
     matched = salted_join(index, templates.drop("template"), "shape", place).select("template_id", *place)
     matched = stage_narrow(matched, "template-lines")
-    spread = matched.drop("line_no").distinct().groupBy("template_id").agg(F.count("*").alias("n_documents"))
+    spread = matched.groupBy("template_id").agg(F.count_distinct("text_key").alias("n_documents"))
     recurring = spread.where(F.col("n_documents") >= rules.min_documents)
     described = templates.select("template_id", "template").distinct().join(recurring, "template_id")
     return described, salted_join(matched, recurring.select("template_id"), "template_id", place)
@@ -121,7 +135,7 @@ def mine_templates(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> t
 def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """Every row of ``docs``, with the lines of recurring templates dropped from its ``text``, in all documents.
 
-    A text that has enough copies consists of such lines, so drop copies first. Other lines, blank ones included, stay
+    Near copies share their lines as pages of one site do, so drop those first. Other lines, blank ones included, stay
     as they are, and a null text stays null. The column ``n_dropped_lines`` is added or replaced.
     """
     notes = mine_templates(docs, rules)[1].groupBy(*DOCUMENT).agg(F.collect_set("line_no").alias("note"))

@@ -53,13 +53,21 @@ def test_only_lines_of_recurring_templates_are_dropped(spark, monkeypatch, broad
     assert bag(cleaned, "doc_id", "text", "n_dropped_lines") == expected
 
 
+def test_copies_and_short_sentences_stay_while_lines_that_open_with_a_name_go(spark):
+    copies = [(n, f"{prose(20, 'copied')}\n{prose(8, 'copied too')}") for n in range(9)]
+    sentences = [(10 + n, f"{prose(9, n)}\nIt was a {prose(1, ('verdict', n))}.") for n in range(9)]
+    shares = [(20 + n, f"{prose(1, ('name', n))} shared this article with all friends on the site") for n in range(8)]
+    expected = Counter([*copies, *sentences, *[(doc_id, "") for doc_id, _ in shares]])
+    assert bag(drop_template_lines(documents(spark, copies + sentences + shares)), "doc_id", "text") == expected
+
+
 def test_an_empty_table(spark):
     assert drop_template_lines(documents(spark, [])).count() == 0
 
 
 def test_the_query_drops_the_lines_that_five_documents_share_and_hardly_any_other(spark, small_dir):
     def spread(texts) -> Counter:
-        return Counter(line for text in texts for line in set(text.split("\n")) if line.strip())
+        return Counter(line for text in set(texts) for line in set(text.split("\n")) if line.strip())
 
     before = spread(pq.read_table(f"{small_dir}/documents.parquet")["text"].to_pylist())
     after = spread(row.text for row in texts_without_template_lines(spark, small_dir).collect())
