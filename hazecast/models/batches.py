@@ -1,11 +1,21 @@
-"""Arrow batches as NumPy matrices, inside tasks."""
+"""Helpers for the work inside tasks."""
 
+import gc
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 
+# The interpreter itself starts with fewer frozen objects than this.
+_FROZEN_AT_START = 10_000
+
 
 def column_matrix(batch: pa.RecordBatch | pa.Table, names: Sequence[str]) -> np.ndarray:
     """One matrix row per named column; nulls become NaN."""
     return np.stack([batch[name].to_numpy(zero_copy_only=False) for name in names])
+
+
+def spare_libraries_from_collection() -> None:
+    """A Python worker collects all garbage after each task, and walking its libraries takes longer than a short one."""
+    if gc.get_freeze_count() < _FROZEN_AT_START:
+        gc.freeze()

@@ -3,11 +3,11 @@
 These functions are sent along with every one of thousands of short tasks, so they use plain tuples and little else.
 """
 
-import gc
 from collections.abc import Iterable, Mapping
 
 import numpy as np
 
+from hazecast.models.batches import spare_libraries_from_collection
 from hazecast.models.binning import shares
 from hazecast.models.histograms import histograms, on_grid
 
@@ -18,14 +18,6 @@ Held = list[tuple[int, bool, np.ndarray, np.ndarray]]
 # By trial and side: the histograms of the train rows, and the squared error of the held-back rows.
 Sums = dict[tuple[int, bool], np.ndarray]
 
-_FROZEN_AT_START = 10_000
-
-
-def _spare_libraries_from_collection() -> None:
-    """A Python worker collects all garbage after each task, and walking its libraries takes longer than a pass."""
-    if gc.get_freeze_count() < _FROZEN_AT_START:
-        gc.freeze()
-
 
 def _rows_at(bins: np.ndarray, path: Path) -> np.ndarray:
     reaches = np.ones(bins.shape[1], bool)
@@ -54,7 +46,7 @@ def add_sums(sums: Sums, more: Sums) -> Sums:
 
 def sum_up(wanted: Mapping[int, tuple[list[Path], int, float]], n_bins: int, held: Held) -> Sums:
     """A task's part of a pass. ``wanted`` has, by trial, the nodes to sum, and bounds on its rows and residuals."""
-    _spare_libraries_from_collection()
+    spare_libraries_from_collection()
     sums: Sums = {}
     for trial, is_held_back, bins, residuals in (share for share in held if share[0] in wanted):
         paths, n_rows, largest = wanted[trial]
