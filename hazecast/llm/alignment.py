@@ -95,18 +95,20 @@ def _equal_runs(target: np.ndarray, source: np.ndarray) -> list[_Run]:
 
 def _plain_runs(target: np.ndarray, sources: Sequence[np.ndarray]) -> Iterator[list[_Run] | None]:
     """Like ``_equal_runs`` for many sources at once; ``None`` where a common shingle occurs twice in either text."""
-    bounds, order = offsets_of([len(source) for source in (*sources, target)]), np.argsort(target, kind="stable")
-    found = np.append(order, -2)[positions_in(target[order], np.concatenate([*sources, target]))]
+    bounds, order = offsets_of([len(source) for source in sources]), np.argsort(target)
+    ordered = target[order]
+    found = np.append(order, -2)[positions_in(ordered, np.concatenate([*sources, target[:0]]))]
     is_edge = np.ones(len(found) + 1, bool)
-    is_edge[1:-1] = (found[1:] != found[:-1] + 1) & (np.maximum(found[1:], found[:-1]) >= 0)
+    is_edge[1:-1] = found[1:] != found[:-1] + 1
     is_edge[bounds] = True
-    edges = np.flatnonzero(is_edge)
-    runs = list(zip(found[edges[:-1]].tolist(), edges.tolist(), np.diff(edges).tolist()))
-
-    own_firsts = found[bounds[-2] :]
-    repeated = sorted(own_firsts[own_firsts != np.arange(len(target))].tolist())
-    for origin, (first, last) in zip(bounds[:-2].tolist(), pairwise(edges.searchsorted(bounds).tolist())):
-        own = sorted((start, at - origin, length) for start, at, length in runs[first:last] if start >= 0)
+    firsts, lasts = (np.flatnonzero(side & (found >= 0)) for side in (is_edge[:-1], is_edge[1:]))
+    numbers = firsts.searchsorted(bounds)
+    source_starts = firsts - np.repeat(bounds[:-1], numbers[1:] - numbers[:-1])
+    runs = list(zip(found[firsts].tolist(), source_starts.tolist(), (lasts + 1 - firsts).tolist()))
+
+    repeated = sorted(order[:-1][ordered[:-1] == ordered[1:]].tolist())
+    for first, last in pairwise(numbers.tolist()):
+        own = sorted(runs[first:last])
         in_source = any(start + length > after[0] for (start, _, length), after in pairwise(own))
         in_target = repeated and any(bisect_left(repeated, at) < bisect_left(repeated, at + n) for at, _, n in own)
         yield None if in_source or in_target else own
@@ -119,7 +121,8 @@ def _chains(runs: list[_Run], max_gap: int) -> Iterator[list[_Run]]:
         if not (after[0] - start - length <= max_gap and 0 <= after[1] - source_start - length <= max_gap):
             yield runs[first:number]
             first = number
-    yield runs[first:]
+    if runs:
+        yield runs[first:]
 
 
 def _similar_spans(runs: list[_Run], rules: PassageRules, measure: Callable | None = None) -> Iterator[Match]:
@@ -130,12 +133,16 @@ def _similar_spans(runs: list[_Run], rules: PassageRules, measure: Callable | No
     """
     (needed, parts), shortest, tail = rules.similarity_ratio, rules.min_shingles, rules.shingle_words - 1
     for chain in _chains(runs, rules.max_gap):
+        if chain[-1][0] + chain[-1][2] - chain[0][0] < shortest:
+            continue
         # Runs make a similar passage if this deficit is no larger after the last of them than before the first.
         matched, done = list(accumulate((length for _, _, length in chain), initial=0)), 0
         before = [needed * (start + other) - (needed + parts) * n for (start, other, _), n in zip(chain, matched)]
         after = [deficit - (parts - needed) * length for (_, _, length), deficit in zip(chain, before)]
         least_ahead = list(accumulate(reversed(after), min))[::-1]
         for first, (start, source_start, _) in enumerate(chain):
+            if done == len(chain):
+                break
             last = bisect_right(least_ahead, before[first]) - 1
             end, source_end = chain[last][0] + chain[last][2], chain[last][1] + chain[last][2]
             if last >= done and end - start >= shortest:

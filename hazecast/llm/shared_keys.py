@@ -70,8 +70,9 @@ def _requests(sheet: Sheet, found: Occurrences, n_buckets: int) -> dict:
 
 def _totals_before(groups: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """For each element, the sum of the ``sizes`` of the earlier ones in its group. Groups are small numbers."""
-    ordered, order = np.divmod(np.sort(groups << 32 | np.arange(len(groups))), 2**32)
-    before, starts = offsets_of(sizes[order])[:-1], run_starts(ordered)
+    ordered = np.sort(groups << 32 | np.arange(len(groups)))
+    order = ordered & 2**32 - 1
+    before, starts = offsets_of(sizes[order])[:-1], run_starts(ordered >> 32)
     totals = np.empty_like(before)
     totals[order] = before - np.repeat(before[starts], np.diff(starts, append=len(order)))
     return totals

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from hazecast.llm.arrays import Words, binary_column, offsets_of, slices, steps_within
 from hazecast.llm.frames import DOCUMENT, for_python, keyed_texts
 from hazecast.llm.probes import covered
+from hazecast.models.batches import spare_libraries_from_collection
 from hazecast.sources.scratch import bucketed, lookup_table
 
 OFFSET_BITS = 32
@@ -32,6 +33,17 @@ _SHEET = "sheet long, bounds binary, words binary, doc_id array<long>, text_key
 _EXCERPT = "lot long, anchor long, doc_id long, text_key long, first long, place long, words binary, is_cut binary"
 
 
+def _matrix(lists: pa.Array | None, width: int) -> np.ndarray:
+    return (np.zeros(0, np.int64) if lists is None else lists.flatten().to_numpy()).reshape(-1, width)
+
+
+def _value(scalar: pa.Scalar) -> pa.Array | pa.Buffer | int | None:
+    """A list as an Arrow array and bytes as a buffer, so that neither is copied."""
+    if isinstance(scalar, pa.ListScalar):
+        return scalar.values
+    return scalar.as_buffer() if isinstance(scalar, pa.BinaryScalar) else scalar.as_py()
+
+
 class Sheet(NamedTuple):
     """A sheet's number, and in two rows the offsets at which its documents start and end."""
 
@@ -59,7 +71,8 @@ class Sheet(NamedTuple):
 
     def cuts(self, row: dict) -> np.ndarray:
         """A row's ``cuts`` in three rows: where each starts and ends, and whether it is a word-for-word repeat."""
-        return (np.array(sorted(row["cuts"] or []), np.int64).reshape(-1, 3) - [self.origin, self.origin, 0]).T
+        cuts = _matrix(row["cuts"], 3) - [self.origin, self.origin, 0]
+        return cuts[np.argsort(cuts[:, 0])].T
 
     def is_cut(self, row: dict) -> np.ndarray:
         return covered(*self.cuts(row)[:2], self.length)
@@ -74,7 +87,9 @@ def map_sheets(rows: DataFrame, work: Callable[[Sheet, dict], dict], schema: str
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def result_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        spare_libraries_from_collection()
+        for names, scalars in ((batch.column_names, own) for batch in batches for own in zip(*batch.columns)):
+            row = dict(zip(names, map(_value, scalars)))
             yield pa.RecordBatch.from_pydict(work(Sheet.of(row), row), arrow_schema)
 
     return rows.mapInArrow(result_batches, schema)
@@ -130,11 +145,11 @@ def with_words(sheets: DataFrame, notes: DataFrame) -> DataFrame:
 
 
 def _cut_out(sheet: Sheet, row: dict) -> dict:
-    lots, anchors, *edges = np.array(row["ranges"]).T
+    lots, anchors, *edges = _matrix(row["ranges"], len(_RANGE)).T
     owners, around = sheet.owners(anchors - sheet.origin), sheet.around(anchors - sheet.origin)
     starts, ends = np.clip(np.array(edges) - sheet.origin, *around)
     offsets, bounds = np.repeat(starts, ends - starts) + steps_within(ends - starts), offsets_of(ends - starts)
-    return {name: pa.array(row[name], pa.int64()).take(owners) for name in DOCUMENT} | {
+    return {name: row[name].take(owners) for name in DOCUMENT} | {
         "lot": lots,
         "anchor": anchors,
         "first": starts - around[0],
