@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.llm.frames import DOCUMENT, keyed_texts, salted_join, text_of, unwrap, with_notes
-from hazecast.sources.scratch import lookup_table, stage, stage_narrow
+from hazecast.sources.scratch import in_few_files, lookup_table, stage, stage_narrow, staged
 
 WILDCARD = "<*>"
 
@@ -54,21 +54,21 @@ def _parse(lines: DataFrame, rules: TemplateRules) -> DataFrame:
 def _crowded_shapes(docs: DataFrame, index: DataFrame, rules: TemplateRules) -> DataFrame:
     """One parsed line, and its ``weight`` in documents, for each shape in a leaf that enough documents reach."""
     shape, place = ["leaf", "wildcard_leaf", "shape"], [*DOCUMENT, "line_no"]
-    holders = index.groupBy(*shape, "text_key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
-    shapes = holders.groupBy(*shape).agg(
-        F.count("*").alias("weight"), F.min(F.struct("first.doc_id", "text_key", "first.line_no")).alias("example")
-    )
-    shapes = stage_narrow(shapes.select("leaf", "wildcard_leaf", "weight", "example.*"), "line-shapes")
+    holders = index.groupBy(*shape, "text_key").agg(*[F.min(name).alias(name) for name in ("doc_id", "line_no")])
+    counted = holders.groupBy(*shape).agg(F.count("*").alias("weight"), F.min(F.struct(*place)).alias("example"))
 
     def in_crowded_leaves(rows: DataFrame, how: str) -> DataFrame:
         leaves = rows.groupBy("leaf").agg(F.sum("weight").alias("total")).where(F.col("total") >= rules.min_documents)
         return salted_join(rows, leaves, "leaf", place, how)
 
-    routed = stage_narrow(in_crowded_leaves(shapes, "left"), "routed-shapes")
-    rare = routed.where("total IS NULL").select(F.col("wildcard_leaf").alias("leaf"), "weight", *place)
-    crowded = routed.where("total IS NOT NULL").drop("wildcard_leaf").unionByName(in_crowded_leaves(rare, "inner"))
-    notes = crowded.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("line_no", "weight", "leaf")).alias("note"))
-    examples = with_notes(docs, lookup_table(notes, "example-lines"), "inner")
+    with (
+        staged(in_few_files(counted.select("leaf", "wildcard_leaf", "weight", "example.*")), "line-shapes") as shapes,
+        staged(in_few_files(in_crowded_leaves(shapes, "left")), "routed-shapes") as routed,
+    ):
+        rare = routed.where("total IS NULL").select(F.col("wildcard_leaf").alias("leaf"), "weight", *place)
+        crowded = routed.where("total IS NOT NULL").drop("wildcard_leaf").unionByName(in_crowded_leaves(rare, "inner"))
+        notes = crowded.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("line_no", "weight", "leaf")).alias("note"))
+        examples = with_notes(docs, lookup_table(notes, "example-lines"), "inner")
     examples = examples.select(F.split("row.text", "\n").alias("lines"), "note")
     # Looking at the lines twice keeps the optimiser from moving their split into the loop.
     example = "struct(lines[n.line_no] AS line, n.weight AS weight, n.leaf AS reached)"
