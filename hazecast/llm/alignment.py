@@ -1,14 +1,14 @@
 """Verifying that two stretches of text hold the same passage, and finding its ends."""
 
-from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from hazecast.llm.arrays import offsets_of, positions_in, window_hashes
+from hazecast.llm.arrays import offsets_of, window_hashes
+from hazecast.llm.runs import Runs, equal_runs
 
 
 @dataclass(frozen=True)
@@ -57,131 +57,100 @@ class Match(NamedTuple):
     similarity: float
 
 
-# Shingles that a text and its source have in a row: where they start in each, and how many they are.
-_Run = Sequence[int]
+def _furthest_similar(runs: Runs, rules: PassageRules) -> np.ndarray:
+    """For each run, the last one of its chain up to which enough of the shingles of both texts lie in runs."""
+    needed, parts = rules.similarity_ratio
+    gaps, source_gaps = runs.start[1:] - runs.end[:-1], runs.source_start[1:] - runs.source_end[:-1]
+    is_chained = (np.diff(runs.pair) == 0) & (np.maximum(gaps, source_gaps) <= rules.max_gap) & (source_gaps >= 0)
+    # Runs make a similar passage if this deficit is no larger after the last of them than before the first.
+    # The end of a chain costs more than all runs could make up for.
+    gains = (parts - needed) * runs.length
+    costs = np.where(is_chained, needed * (gaps + source_gaps), gains.sum() + 1)
+    deficits = offsets_of(costs) - np.cumsum(gains)
+    least_ahead = np.minimum.accumulate(deficits[::-1])[::-1]
+    return np.searchsorted(least_ahead, deficits + gains, "right") - 1
 
 
-def _common_length(left: np.ndarray, right: np.ndarray) -> int:
-    """The length of the common prefix, in time proportional to it."""
-    limit, length = min(len(left), len(right)), 0
-    while length < limit:
-        stop = min(limit, 4 * length + 256)
-        differs = left[length:stop] != right[length:stop]
-        if differs.any():
-            return length + int(differs.argmax())
-        length = stop
-    return length
-
-
-def _equal_runs(target: np.ndarray, source: np.ndarray) -> list[_Run]:
-    """Runs that cover all of ``target`` that is found in ``source``.
-
-    Where a value occurs more than once in the source, a run goes on from the first place after the previous run.
-    """
-    order = np.argsort(source, kind="stable")
-    ordered = source[order]
-    firsts = positions_in(ordered, target)
-    shared = np.flatnonzero(firsts >= 0)
-    runs, done, source_end = [], 0, 0
-    while done < len(shared):
-        start = shared[done]
-        places = order[firsts[start] : np.searchsorted(ordered, target[start], "right")]
-        source_start = places[np.searchsorted(places, source_end) % len(places)]
-        length = _common_length(target[start:], source[source_start:])
-        runs.append((start, source_start, length))
-        done, source_end = done + length, source_start + length
-    return np.array(runs).tolist()
-
-
-def _plain_runs(target: np.ndarray, sources: Sequence[np.ndarray]) -> Iterator[list[_Run] | None]:
-    """Like ``_equal_runs`` for many sources at once; ``None`` where a common shingle occurs twice in either text."""
-    bounds, order = offsets_of([len(source) for source in sources]), np.argsort(target)
-    ordered = target[order]
-    found = np.append(order, -2)[positions_in(ordered, np.concatenate([*sources, target[:0]]))]
-    is_edge = np.ones(len(found) + 1, bool)
-    is_edge[1:-1] = found[1:] != found[:-1] + 1
-    is_edge[bounds] = True
-    firsts, lasts = (np.flatnonzero(side & (found >= 0)) for side in (is_edge[:-1], is_edge[1:]))
-    numbers = firsts.searchsorted(bounds)
-    source_starts = firsts - np.repeat(bounds[:-1], numbers[1:] - numbers[:-1])
-    runs = list(zip(found[firsts].tolist(), source_starts.tolist(), (lasts + 1 - firsts).tolist()))
-
-    repeated = sorted(order[:-1][ordered[:-1] == ordered[1:]].tolist())
-    for first, last in pairwise(numbers.tolist()):
-        own = sorted(runs[first:last])
-        in_source = any(start + length > after[0] for (start, _, length), after in pairwise(own))
-        in_target = repeated and any(bisect_left(repeated, at) < bisect_left(repeated, at + n) for at, _, n in own)
-        yield None if in_source or in_target else own
-
-
-def _chains(runs: list[_Run], max_gap: int) -> Iterator[list[_Run]]:
-    """The runs in groups that follow each other closely in both texts."""
-    first = 0
-    for number, ((start, source_start, length), after) in enumerate(pairwise(runs), 1):
-        if not (after[0] - start - length <= max_gap and 0 <= after[1] - source_start - length <= max_gap):
-            yield runs[first:number]
-            first = number
-    if runs:
-        yield runs[first:]
-
-
-def _similar_spans(runs: list[_Run], rules: PassageRules, measure: Callable | None = None) -> Iterator[Match]:
-    """The longest similar passage from each run, unless an earlier one holds it.
+def _similar_spans(
+    shingles: np.ndarray, runs: Runs, n_left: np.ndarray, rules: PassageRules
+) -> Iterator[tuple[int, Match]]:
+    """The longest similar passage from each run, with its pair, unless an earlier one holds it or it is all cut.
 
     Args:
-        measure: Gives the similarity of two slices, where counting the shingles in runs does not.
+        n_left: How many words before each position are not cut yet.
     """
-    (needed, parts), shortest, tail = rules.similarity_ratio, rules.min_shingles, rules.shingle_words - 1
-    for chain in _chains(runs, rules.max_gap):
-        if chain[-1][0] + chain[-1][2] - chain[0][0] < shortest:
+    lasts, matched, tail = _furthest_similar(runs, rules), offsets_of(runs.length), rules.shingle_words - 1
+    ends, source_ends, common = runs.end[lasts], runs.source_end[lasts], matched[lasts + 1] - matched[:-1]
+    similarities = common / (ends - runs.start + source_ends - runs.source_start - common)
+    # Counting the shingles in runs gives the similarity of their sets only where none is counted twice.
+    needs_sets = runs.among_repeats & (common > runs.length)
+    is_useful = (ends - runs.start >= rules.min_shingles) & (n_left[ends + tail] > n_left[runs.start])
+    columns, done = (runs.pair, lasts, needs_sets, runs.start, ends, runs.source_start, source_ends, similarities), 0
+    for row in zip(*(column[is_useful].tolist() for column in columns)):
+        pair, last, by_sets, start, end, source_start, source_end, similarity = row
+        if last < done:
             continue
-        # Runs make a similar passage if this deficit is no larger after the last of them than before the first.
-        matched, done = list(accumulate((length for _, _, length in chain), initial=0)), 0
-        before = [needed * (start + other) - (needed + parts) * n for (start, other, _), n in zip(chain, matched)]
-        after = [deficit - (parts - needed) * length for (_, _, length), deficit in zip(chain, before)]
-        least_ahead = list(accumulate(reversed(after), min))[::-1]
-        for first, (start, source_start, _) in enumerate(chain):
-            if done == len(chain):
-                break
-            last = bisect_right(least_ahead, before[first]) - 1
-            end, source_end = chain[last][0] + chain[last][2], chain[last][1] + chain[last][2]
-            if last >= done and end - start >= shortest:
-                common = matched[last + 1] - matched[first]
-                similarity = common / (end - start + source_end - source_start - common)
-                if measure and first < last:
-                    similarity = measure(slice(start, end), slice(source_start, source_end))
-                if similarity >= rules.min_similarity:
-                    yield Match(start, end + tail, source_start, source_end + tail, similarity)
-                    done = last + 1
-
-
-def _among_repeats(target: np.ndarray, source: np.ndarray, rules: PassageRules) -> list[Match]:
-    """The passages of two texts that can be aligned in more than one way."""
-
-    def jaccard(span: slice, source_span: slice) -> float:
-        own, other = set(target[span].tolist()), set(source[source_span].tolist())
-        return len(own & other) / len(own | other)
-
-    runs = _equal_runs(target, source)
-    matches = list(_similar_spans(runs, rules, jaccard))
-    is_open = np.ones(max(len(target) - rules.min_shingles + 1, 0), bool)
+        if by_sets:
+            own, other = set(shingles[start:end].tolist()), set(shingles[source_start:source_end].tolist())
+            n_common = len(own & other)
+            similarity = n_common / (len(own) + len(other) - n_common)
+        if similarity >= rules.min_similarity:
+            yield pair, Match(start, end + tail, source_start, source_end + tail, similarity)
+            done = last + 1
+
+
+def _doubtful_pairs(runs: Runs, matches: dict[int, list[Match]], n_left: np.ndarray, rules: PassageRules) -> set[int]:
+    """The pairs among repeats in which runs cover enough shingles without a gap, and no passage holds those."""
+    firsts = np.flatnonzero(np.append(True, (np.diff(runs.pair) > 0) | (runs.start[1:] > runs.end[:-1])))
+    starts, ends = runs.start[firsts], np.maximum.reduceat(runs.end, firsts) + rules.shingle_words - 1
+    is_doubtful = runs.among_repeats[firsts] & (ends - starts >= rules.min_words) & (n_left[ends] > n_left[starts])
+    return {
+        pair
+        for pair, start, end in np.column_stack([runs.pair[firsts], starts, ends])[is_doubtful].tolist()
+        if not any(match.start <= start and end <= match.end for match in matches.get(pair, ()))
+    }
+
+
+def _missed_repeats(
+    shingles: np.ndarray, pair: np.ndarray, matches: list[Match], n_left: np.ndarray, rules: PassageRules
+) -> list[Match]:
+    """The word-for-word repeats of one pair that its ``matches`` do not hold.
+
+    A run may have followed the wrong occurrence of a shingle, which whole subsequences cannot do.
+    """
+    first, end, source_first, source_end = pair.tolist()
+    own = window_hashes(shingles[first:end], rules.min_shingles)
+    both = np.append(own, window_hashes(shingles[source_first:source_end], rules.min_shingles))
+    starts = first + np.arange(len(own))
+    is_open, missed = n_left[starts + rules.min_words] > n_left[starts], []
     for match in matches:
-        is_open[match.start : match.end - rules.min_words + 1] = False
-    if len(runs) > 1 and is_open.any() and sum(length for _, _, length in runs) >= rules.min_shingles:
-        # A run may have followed the wrong occurrence of a shingle, which whole subsequences cannot do.
-        subsequences = (window_hashes(shingles, rules.min_shingles) for shingles in (target, source))
-        for start, source_start, length in _equal_runs(*subsequences):
-            if is_open[start : start + length].any():
-                n_words = length + rules.min_words - 1
-                matches.append(Match(start, start + n_words, source_start, source_start + n_words, 1.0))
-    return matches
+        is_open[match.start - first : match.end - first - rules.min_words + 1] = False
+    for runs in equal_runs(both, np.array([[0, len(own), len(own), len(both)]])):
+        for at, source_at, length in np.column_stack([runs.start, runs.source_start - len(own), runs.length]).tolist():
+            if is_open[at : at + length].any():
+                start, source_start, n_words = first + at, source_first + source_at, length + rules.min_words - 1
+                missed.append(Match(start, start + n_words, source_start, source_start + n_words, 1.0))
+    return missed
 
 
-def matching_passages(target: np.ndarray, sources: Sequence[np.ndarray], rules: PassageRules) -> Iterator[list[Match]]:
-    """For each source, the passages of ``target`` that repeat it, which may overlap. All are hashes of shingles.
+def matching_passages(
+    shingles: np.ndarray, pairs: np.ndarray, is_cut: np.ndarray, rules: PassageRules
+) -> dict[int, list[Match]]:
+    """By the number of a pair, the passages of its text that repeat its source and cut a further word.
 
     Runs of equal shingles that follow each other closely in both texts form a chain, and a passage reaches from one
-    of its runs to another. Every word-for-word repeat of ``min_words`` lies inside some passage.
+    of its runs to another. Passages may overlap. Every word-for-word repeat of ``min_words`` that is not all cut lies
+    inside one of them.
+
+    Args:
+        shingles: The hashes of all texts and sources, one after the other. All positions refer to this array.
+        pairs: As for ``equal_runs``.
+        is_cut: Whether each word is part of a known passage.
     """
-    for source, runs in zip(sources, _plain_runs(target, sources)):
-        yield _among_repeats(target, source, rules) if runs is None else list(_similar_spans(runs, rules))
+    matches, n_left = defaultdict(list), offsets_of(~is_cut)
+    for runs in equal_runs(shingles, pairs):
+        for pair, match in _similar_spans(shingles, runs, n_left, rules):
+            matches[pair].append(match)
+        for pair in _doubtful_pairs(runs, matches, n_left, rules):
+            matches[pair] += _missed_repeats(shingles, pairs[pair], matches[pair], n_left, rules)
+    return matches

@@ -1,8 +1,5 @@
 """Verifying a lot of candidates against the words of their sources, inside tasks."""
 
-from itertools import groupby
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 
@@ -15,43 +12,25 @@ PASSAGE = (*DOCUMENT, "start", "end", "source_id", "source_start", "source_end",
 FOUND = pa.schema([(name, pa.float64() if name == "similarity" else pa.int64()) for name in (*PASSAGE, "place")])
 
 
-class _Stretch(NamedTuple):
-    """Words of one document. The first of them is its word number ``first``, and lies at ``place``."""
-
-    doc_id: int | None
-    text_key: int
-    first: int
-    place: int
-    shingles: np.ndarray
-    is_cut: bytes
-
-
-class _Excerpts:
-    def __init__(self, excerpts: pa.Table, shingle_words: int):
-        (words, _), (is_cut, bounds) = (flat_bytes(excerpts[name].combine_chunks()) for name in ("words", "is_cut"))
-        self._shingles = window_hashes(words.view(np.uint32).astype(np.uint64), shingle_words)
-        self._is_cut, self._tail = is_cut.tobytes(), shingle_words - 1
-        anchors, *columns = excerpts.select(["anchor", *_Stretch._fields[:4]]).to_pydict().values()
-        self._by_anchor = dict(zip(anchors, zip(*columns, bounds.tolist(), np.diff(bounds).tolist())))
-
-    def stretch(self, anchor: int, start: int, end: int) -> _Stretch:
-        doc_id, text_key, first, place, offset, length = self._by_anchor[anchor]
-        skipped = max(start - place, 0)
-        start, end = offset + skipped, offset + min(end - place, length)
-        shingles = self._shingles[start : max(start, end - self._tail)]
-        return _Stretch(doc_id, text_key, first + skipped, place + skipped, shingles, self._is_cut[start:end])
-
-
 def passages_of_lot(candidates: pa.Table, excerpts: pa.Table, rules: PassageRules) -> pa.Table:
     """The passages in some candidates that cut a further word, each with the ``place`` of its first word."""
-    texts, passages = _Excerpts(excerpts, rules.shingle_words), []
-    pairs = sorted(zip(*candidates.select(CANDIDATE).to_pydict().values()))
-    for target, group in groupby(pairs, lambda pair: pair[:3]):
-        own, sources = texts.stretch(*target), [texts.stretch(*pair[3:]) for pair in group]
-        for source, matches in zip(sources, matching_passages(own.shingles, [s.shingles for s in sources], rules)):
-            for match in matches:
-                if 0 in own.is_cut[match.start : match.end]:
-                    passage = own.doc_id, own.text_key, own.first + match.start, own.first + match.end
-                    repeats = source.doc_id, source.first + match.source_start, source.first + match.source_end
-                    passages.append((*passage, *repeats, match.similarity, own.place + match.start))
-    return pa.Table.from_pylist([dict(zip(FOUND.names, passage)) for passage in passages], FOUND)
+    (words, _), (is_cut, bounds) = (flat_bytes(excerpts[name].combine_chunks()) for name in ("words", "is_cut"))
+    shingles = window_hashes(words.view(np.uint32).astype(np.uint64), rules.shingle_words)
+    anchors, firsts, places = (excerpts[name].to_numpy() for name in ("anchor", "first", "place"))
+
+    # Each of these has a row per candidate, and a column each for its text and its source.
+    asked = np.column_stack([candidates[name].to_numpy() for name in CANDIDATE])
+    by_anchor = np.argsort(anchors)
+    owners = by_anchor[np.searchsorted(anchors[by_anchor], asked[:, ::3])]
+    starts, ends = (np.clip(asked[:, edge::3] - places[owners], 0, np.diff(bounds)[owners]) for edge in (1, 2))
+    ends = np.maximum(starts, ends - rules.shingle_words + 1)
+    pairs = np.dstack([bounds[owners] + starts, bounds[owners] + ends]).reshape(-1, 4)
+
+    matches = matching_passages(shingles, pairs, is_cut.view(bool), rules)
+    if not (rows := [(pair, *match) for pair, own in matches.items() for match in own]):
+        return FOUND.empty_table()
+    pair, start, end, source_start, source_end, similarity = map(np.array, zip(*rows))
+    (own, source), to_words = owners[pair].T, firsts - bounds[:-1]
+    passage = *(excerpts[name].take(own) for name in DOCUMENT), start + to_words[own], end + to_words[own]
+    repeats = excerpts["doc_id"].take(source), source_start + to_words[source], source_end + to_words[source]
+    return pa.table([*passage, *repeats, similarity, start - bounds[own] + places[own]], FOUND)

@@ -1,6 +1,8 @@
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from os.path import commonprefix
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ from hazecast.llm.passage_search import agreeing
 from hazecast.llm.passages import cut_repeated_passages, repeated_passages
 from hazecast.llm.probes import choose_probes, covered, links_between
 from hazecast.llm.queries import texts_without_repeated_passages
+from hazecast.llm.runs import equal_runs
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, words_of
 
 FIFTY, HUNDRED, COMMON, HIDDEN = prose(50, "fifty"), prose(100, "hundred"), prose(60, "common"), prose(52, "hidden")
@@ -42,6 +45,16 @@ def jaccard(left: set, right: set) -> float:
     return len(left & right) / len(left | right)
 
 
+def matches_by_source(target: np.ndarray, sources: list[np.ndarray], rules: PassageRules, cut: range = range(0)):
+    """For each source, its passages in ``target``, counted from the start of both."""
+    bounds = offsets_of([len(text) for text in (target, *sources)])
+    pairs = np.array([(0, len(target), *source) for source in pairwise(bounds[1:])], int).reshape(-1, 4)
+    is_cut = np.isin(np.arange(bounds[-1] + rules.shingle_words), cut)
+    found = matching_passages(np.concatenate([target, *sources]), pairs, is_cut, rules)
+    for number, first in enumerate(bounds[1:-1]):
+        yield [m._replace(source_start=m.source_start - first, source_end=m.source_end - first) for m in found[number]]
+
+
 ROWS = [
     *ODD_ROWS,
     around(1, FIFTY),
@@ -104,7 +117,7 @@ def test_the_interval_join_finds_the_intervals_that_overlap_enough_others(window
 @given(*[st.lists(st.integers(1, 3), max_size=60)] * 2)
 def test_verified_passages_are_similar_and_hold_every_exact_repeat(target, source):
     rules = PassageRules(min_words=6, shingle_words=2)
-    [matches] = matching_passages(pair_hashes(target), [pair_hashes(source)], rules)
+    [matches] = matches_by_source(pair_hashes(target), [pair_hashes(source)], rules)
     for start, end, source_start, source_end, similarity in matches:
         own, other = target[start:end], source[source_start:source_end]
         assert len(own) >= 6 and 0.8 <= similarity == jaccard(shingles(own, 2), shingles(other, 2))
@@ -113,6 +126,45 @@ def test_verified_passages_are_similar_and_hold_every_exact_repeat(target, sourc
             assert any(match.start <= start and start + 6 <= match.end for match in matches)
 
 
+def direct_runs(text: list[int], source: list[int]) -> list[tuple[int, int, int]]:
+    found, at, source_end = [], 0, 0
+    while at < len(text):
+        places, length = [place for place, value in enumerate(source) if value == text[at]], 1
+        if places:
+            place = next((place for place in places if place >= source_end), places[0])
+            length = len(commonprefix([text[at:], source[place:]]))
+            found.append((at, place, length))
+            source_end = place + length
+        at += length
+    return found
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 6), max_size=20), min_size=1, max_size=4), st.integers(1, 200))
+def test_runs_are_those_of_a_direct_walk_however_pairs_are_batched(texts, batch):
+    ranges = list(pairwise(offsets_of(list(map(len, texts))).tolist()))
+    values, pairs = sum(texts, []), [(*own, *other) for own in ranges for other in ranges]
+    with patch("hazecast.llm.runs.BATCH_SHINGLES", batch):
+        found = [run[:4] for runs in equal_runs(np.array(values, np.uint64), np.array(pairs)) for run in zip(*runs)]
+    assert found == [
+        (number, start + at, source_start + place, length)
+        for number, (start, end, source_start, source_end) in enumerate(pairs)
+        for at, place, length in direct_runs(values[start:end], values[source_start:source_end])
+    ]
+
+
+@settings(deadline=None)
+@given(*[st.lists(st.integers(1, 3), max_size=60)] * 2, st.integers(0, 40), st.integers(0, 40))
+def test_known_cuts_spare_only_passages_that_cut_no_further_word(target, source, cut_start, n_cut):
+    rules, cut = PassageRules(min_words=6, shingle_words=2), range(cut_start, cut_start + n_cut)
+    texts = pair_hashes(target), [pair_hashes(source)]
+    every, further = (
+        [set(range(match.start, match.end)) - set(cut) for match in next(matches_by_source(*texts, rules, known))]
+        for known in (range(0), cut)
+    )
+    assert all(further) and set().union(*further) == set().union(*every)
+
+
 def test_exactly_the_planted_passages_are_cut(results):
     expected = {2: 50, 5: 100, 7: 150, 11: 30_000, 31: 52, 600: 55, 2**63 - 1: 60, **dict.fromkeys(range(101, 500), 60)}
     found = Counter((row.doc_id, row.n_cut_words) for row in results)
@@ -169,7 +221,7 @@ def test_every_source_that_cuts_a_further_word_holds_a_probe(target, source, oth
     is_cut = covered(np.array([cut_start]), np.array([cut_start + n_cut]), len(target))
     chosen, spans = choose_probes(runs[:, is_known], keys[is_known] % 11 + 2.0, is_cut, rules)
     held = spans[np.isin(keys[is_known][chosen], source_keys)]
-    for match in next(matching_passages(texts[2], [texts[1]], rules)):
+    for match in next(matches_by_source(texts[2], [texts[1]], rules)):
         is_probed = any(start <= match.start and match.end - 1 <= end for start, end in held)
         assert is_probed or is_cut[match.start : match.end].all()
 
@@ -180,7 +232,7 @@ def test_edited_copies_yield_every_word_of_a_similar_range(edits):
     rules = PassageRules(min_words=14, shingle_words=2)
     own, *sources = [[(old, new) for old in range(30) for new in of.get(old, [0])] for of in edits]
     hashed = [pair_hashes([1 + old + 30 * new for old, new in words]) for words in (own, *sources)]
-    for source, matches in zip(sources, matching_passages(hashed[0], hashed[1:], rules)):
+    for source, matches in zip(sources, matches_by_source(hashed[0], hashed[1:], rules)):
         pairs = list(pairwise(source))
         common = [(at, pairs.index(pair)) for at, pair in enumerate(pairwise(own)) if pair in pairs]
         ranges = [(slice(a, b + 2), slice(c, d + 2)) for (a, c), (b, d) in combinations(common, 2) if b + 2 - a >= 14]
@@ -225,7 +277,7 @@ def test_nearly_all_that_a_comparison_of_all_pairs_would_cut_is_cut(spark):
     rows, expected = [around(doc_id, text) for doc_id, text in enumerate(texts)], set()
     hashes = [window_hashes(Words(pa.array([text])).hashes(), 5) for _, text in rows]
     for later, own in enumerate(hashes):
-        for matches in matching_passages(own, hashes[:later], PassageRules()):
+        for matches in matches_by_source(own, hashes[:later], PassageRules()):
             expected |= {(later, at) for match in matches for at in range(match.start, match.end)}
     found = repeated_passages(documents(spark, rows)).collect()
     cut = {(row.doc_id, at) for row in found for at in range(row.start, row.end)}
