@@ -70,7 +70,7 @@ def _verify(sheets: DataFrame, candidates: DataFrame, found: DataFrame, rules: P
     with staged(in_few_files(candidates).withColumn("lot", lot), "lots") as lots:
         sides = lots.selectExpr("lot", f"stack(2, {', '.join(search.CANDIDATE)}) AS (anchor, start, end)")
         ranges = sides.groupBy("lot", "anchor").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        paired = lots.groupBy("lot").cogroup(excerpts(sheets, ranges, _cuts(found)).groupBy("lot"))
+        paired = lots.groupBy("lot").cogroup(excerpts(sheets, in_few_files(ranges), _cuts(found)).groupBy("lot"))
         return found.union(stage(in_few_files(paired.applyInArrow(verify_lot, found.schema)), "passages"))
 
 
@@ -110,7 +110,7 @@ def _ranked_holders(links: DataFrame) -> DataFrame:
 
 def _probed_candidates(probes: DataFrame, holders: DataFrame, rules: PassageRules) -> DataFrame:
     """One candidate for each part of an earlier document that may have the words around a probe."""
-    links = salted_join(probes, holders, "key", ["start"]).where("source_anchor < `limit`")
+    links = in_few_files(salted_join(probes, holders, "key", ["start"]).where("source_anchor < `limit`"))
     part = F.expr(f"source_anchor - (source_anchor - source_document) % {_PART_WORDS} AS source_anchor")
     shift = F.col("source_anchor") - F.col("anchor")
     places = links.groupBy("start", "end", part).agg(
@@ -121,7 +121,7 @@ def _probed_candidates(probes: DataFrame, holders: DataFrame, rules: PassageRule
     source = ("source_anchor", f"start + least - {slack}", f"end + most + {slack}")
     # Near copies of one text are each other's candidates, so in this order a lot needs the words of only a few.
     order = ("family", "source_anchor", "start")
-    places = places.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = in_few_files(places).repartitionByRange(*order).sortWithinPartitions(*order)
     return places.selectExpr("start", "start", "end", *source).toDF(*search.CANDIDATE)
 
 

@@ -21,7 +21,7 @@ from hazecast.llm.arrays import Words, binary_column, offsets_of, slices, steps_
 from hazecast.llm.frames import DOCUMENT, for_python, keyed_texts
 from hazecast.llm.probes import covered
 from hazecast.models.batches import spare_libraries_from_collection
-from hazecast.sources.scratch import bucketed, lookup_table
+from hazecast.sources.scratch import bucketed, in_few_files, lookup_table
 
 OFFSET_BITS = 32
 # A sheet that is asked for more words than this is copied, and its requests are dealt out among the copies.
@@ -168,9 +168,9 @@ def excerpts(sheets: DataFrame, ranges: DataFrame, cuts: DataFrame) -> DataFrame
     ranges = ranges.withColumns({"sheet": F.shiftright("anchor", OFFSET_BITS), "range": F.array(*_RANGE)})
     loads = ranges.groupBy("sheet").agg(F.expr(f"ceil(sum(end - start) / {WORDS_PER_COPY}) AS copies"))
     lists = F.collect_list("range").alias("ranges"), F.collect_set("cut").alias("cuts")
-    if (busy := loads.where("copies > 1")).isEmpty():
+    if (busy := in_few_files(loads.where("copies > 1"))).isEmpty():
         wanted = ranges.unionByName(cuts, allowMissingColumns=True).groupBy("sheet").agg(*lists)
-        return map_sheets(with_words(sheets, wanted.where("size(ranges) > 0")), _cut_out, _EXCERPT)
+        return map_sheets(with_words(sheets, in_few_files(wanted.where("size(ranges) > 0"))), _cut_out, _EXCERPT)
 
     busy = lookup_table(busy, "busy-sheets")
     dealt = ranges.join(busy, "sheet", "left").withColumn("copy", F.zeroifnull(F.pmod(F.xxhash64("range"), "copies")))
