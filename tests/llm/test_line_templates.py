@@ -1,11 +1,13 @@
-from collections import Counter
+import math
+import re
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
-from hazecast.llm.line_templates import drop_template_lines, mine_templates
+from hazecast.llm.line_templates import WILDCARD, drop_template_lines, mine_templates
 from hazecast.llm.queries import texts_without_template_lines
-from tests.llm.corpus import ODD_ROWS, bag, documents, prose
+from tests.llm.corpus import ODD_ROWS, bag, documents, prose, words_of
 
 LONG_LINE = prose(20_000, "long line")
 
@@ -73,3 +75,42 @@ def test_the_query_drops_the_lines_that_five_documents_share_and_hardly_any_othe
     after = spread(row.text for row in texts_without_template_lines(spark, small_dir).collect())
     assert max(after.values()) < 5 <= max(before.values())
     assert set(after) <= set(before) and len(after) > 0.99 * len(before)
+
+
+def shape_of(line: str) -> tuple[str, ...]:
+    return tuple(WILDCARD if re.search("[0-9]", token) else token for token in words_of(line))
+
+
+def direct_boilerplate(texts: list[str]) -> set[tuple[str, ...]]:
+    """The shapes of the lines that the default rules drop, found in one place."""
+    holders, support, members = defaultdict(set), Counter(), defaultdict(list)
+    for text in texts:
+        for shape in filter(None, map(shape_of, text.split("\n"))):
+            holders[shape].add(text)
+
+    def crowded(routes: dict) -> dict:
+        totals = Counter(leaf for shape, leaf in routes.items() for _ in holders[shape])
+        return {shape: leaf for shape, leaf in routes.items() if totals[leaf] >= 5}
+
+    leaves = crowded({shape: (len(shape), shape[:2]) for shape in holders})
+    leaves |= crowded({shape: (len(shape), WILDCARD, shape[2:4]) for shape in holders if shape not in leaves})
+    for shape, leaf in leaves.items():
+        support.update({(leaf, field): len(holders[shape]) for field in enumerate(shape)})
+    for shape, leaf in leaves.items():
+        votes = [support[leaf, field] for field in enumerate(shape)]
+        weakest = sorted(votes)[-min(len(shape), max(2 + math.ceil((len(shape) - 2) / 2), 5))]
+        template = tuple(token if n >= 5 and 2 * n > weakest else WILDCARD for token, n in zip(shape, votes))
+        if weakest >= 5 and set(template) != {WILDCARD}:
+            members[template].append(shape)
+    return {shape for own in members.values() if len(set().union(*map(holders.get, own))) >= 5 for shape in own}
+
+
+def test_the_query_equals_a_direct_version(spark, small_dir, tmp_path):
+    stored = pq.read_table(f"{small_dir}/documents.parquet")["text"].to_pylist()
+    shares = [f"{prose(1, ('name', n))} shared this article with all friends on the site" for n in range(8)]
+    texts = [*stored, *shares, *[text for _, text in ROWS]]
+    documents(spark, enumerate(texts)).select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    dropped = direct_boilerplate(texts)
+    expected = ["\n".join(line for line in text.split("\n") if shape_of(line) not in dropped) for text in texts]
+    assert expected != texts
+    assert bag(texts_without_template_lines(spark, str(tmp_path)), "doc_id", "text") == Counter(enumerate(expected))
