@@ -6,6 +6,7 @@ import pytest
 from hazecast.models import boosting
 from hazecast.models.binning import binned_rows
 from hazecast.models.boosting import BoostingSettings, fit_boosting, hold_back, rounds_to_keep
+from hazecast.models.residuals import hold, sum_up
 from hazecast.operators.features import DELTA, training_frame
 from hazecast.plans import tree_exports
 from hazecast.schema import KEY
@@ -134,3 +135,29 @@ def test_exported_trees_state_their_rows_and_residuals_and_predict_when_loaded(s
 
     loaded = tree_exports.apply_boosted_export(output.read(), training_frame(features))
     assert_frames_match(to_pandas(loaded), rows[list(KEY)].assign(prediction=rows[DELTA].mean() + values.sum(axis=0)))
+
+
+def test_residuals_are_stored_only_every_few_rounds_and_the_trees_stay_right(spark, monkeypatch):
+    updates, update = [], EvolvingRows.update
+    monkeypatch.setattr(EvolvingRows, "update", lambda rows, change: updates.append(change) or update(rows, change))
+    rows, settings = noisy_rows(600), BoostingSettings(rounds=13, depth=2, held_back_share=0)
+    [nodes] = fitted(spark, rows, [trial_on(600)], settings)
+    assert 1 <= len(updates) <= 2 and len(tree_values(nodes, rows)) == 13
+    residuals = rows.target_24.to_numpy() - rows.target_24.mean()
+    for values in tree_values(nodes, rows):
+        assert values == pytest.approx(direct_tree(rows, residuals, settings), abs=1e-9)
+        residuals -= values
+
+
+def test_a_task_holds_its_rows_in_small_pieces_and_sums_them_all():
+    random, n_rows = np.random.default_rng(0), 160_000
+    bins, labels = random.integers(9, size=(2, n_rows), dtype=np.uint8), random.integers(50, size=n_rows).astype(float)
+    block = {"trial": 0, "is_test": False, "task": 0, "shard": 0, "n": n_rows}
+    pieces = list(hold([block | {"bins": bins.tobytes(), "labels": labels.tobytes()}]))
+    assert len(pieces) == 4
+
+    stump, path = ([(0, 1, 2)], [1.0, 7.0]), ((0, 4, True),)
+    [sums] = sum_up({0: ([path], [stump], n_rows, 100.0)}, 9, [*pieces, None])
+    left, residuals = bins[0] <= 4, labels - np.where(bins[1] <= 2, 1, 7)
+    for histogram, column in zip(sums[0, False][0], bins[:, left], strict=True):
+        assert list(histogram) == list(np.bincount(column, None, 9) + 1j * np.bincount(column, residuals[left], 9))
