@@ -1,31 +1,34 @@
 """Random forests of any depth, for many fits at once (Panda, Herbach, Basu and Bayardo, 2009).
 
 The top of every tree, its crown, grows from histograms. One pass over the binned rows serves a level of all trees of
-all fits; a shuffle merges each node's histogram, and only its best split comes back. Further down a node's rows take
-less room than its histograms would. So each small node's rows are sent to one task, which grows that branch to its
-leaves. Both ways find the same splits.
+all fits; a shuffle merges each node's histogram, and only its best split comes back. Only the smaller child of a split
+is summed, as the other's histogram is what it leaves of their parent's. Further down a node's rows take less room than
+its histograms would. So each small node's rows are sent to one task, which grows that branch to its leaves. Both ways
+find the same splits.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hazecast.models import growth
 from hazecast.models.binning import Layout, Share, binned_rows, shares
 from hazecast.models.growth import Draws, Summary
-from hazecast.models.histograms import ROWS, SPLIT, on_grid
+from hazecast.models.histograms import ROWS, SPLIT, PairedBins, on_grid
 from hazecast.models.serving import BROADCAST_NODES
 from hazecast.models.trials import Trial
 from hazecast.schema import TREE_NODE
-from hazecast.sources.scratch import stage
+from hazecast.sources.scratch import stage, temporary_folder, write_through
 from hazecast.sources.tables import empty_frame
 
 SEED = 42
@@ -40,6 +43,7 @@ _MIN_BRANCH_ROWS, _MAX_BRANCH_ROWS = 4_096, 1_000_000
 _BUNDLE_ROWS = 50_000
 _PART_ROWS = 500_000
 _BUNDLE = "bundle long, bins binary, labels binary, draws binary"
+_PARTIAL = "parent long, node long, sums binary, lowest double, highest double"
 
 
 @dataclass(frozen=True)
@@ -81,6 +85,12 @@ class _Handover(NamedTuple):
     bundles: np.ndarray
 
 
+def _shares_on_grid(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[Share]:
+    for share in shares(block for batch in batches for block in batch.to_pylist()):
+        largest = max(abs(layout.lowest[share.trial]), abs(layout.highest[share.trial]))
+        yield share._replace(labels=on_grid(share.labels, layout.shard_rows[share.trial].sum() * largest))
+
+
 def _routed_draws(
     batches: Iterator[pa.RecordBatch], crowns: np.ndarray, wanted: np.ndarray, layout: Layout, seed: int
 ) -> Iterator[tuple[Share, Iterator[Draws]]]:
@@ -96,45 +106,63 @@ def _routed_draws(
             if len(chosen := np.flatnonzero(wanted[draws.nodes])):
                 yield draws.take(chosen)
 
-    for share in shares(block for batch in batches for block in batch.to_pylist()):
-        largest = max(abs(layout.lowest[share.trial]), abs(layout.highest[share.trial]))
-        labels = on_grid(share.labels, layout.shard_rows[share.trial].sum() * largest)
-        yield share._replace(labels=labels), of_trees(share)
+    for share in _shares_on_grid(batches, layout):
+        yield share, of_trees(share)
+
 
+def _crown_level(
+    blocks: DataFrame,
+    above: DataFrame | None,
+    crowns: np.ndarray,
+    is_open: np.ndarray,
+    layout: Layout,
+    settings: ForestSettings,
+) -> DataFrame:
+    """The best ``split`` of every open ``node``, and its ``sums`` if its children can be split in turn.
 
-def _crown_splits(
-    blocks: DataFrame, crowns: np.ndarray, slots: np.ndarray, layout: Layout, settings: ForestSettings
-) -> np.ndarray:
-    """The best split of every open node, from one pass over the blocks."""
-    shape = (1, 3, len(layout.features), settings.bins)
+    This takes one pass over the blocks, and the same table for the level ``above``.
+    """
+    shape, parents = (1, 3, len(layout.features), settings.bins), growth.parents_of(crowns)
+    is_summed, lefts = is_open & (parents < 0), crowns["left"][parents[is_open & (parents >= 0)]]
+    is_summed[lefts + (crowns["sums"][lefts + 1, ROWS] < crowns["sums"][lefts, ROWS])] = True
+    schema = to_arrow_schema(StructType.fromDDL(_PARTIAL))
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for share, trees in _routed_draws(batches, crowns, slots >= 0, layout, settings.seed):
-            for draws in trees:
-                draws = draws._replace(nodes=slots[draws.nodes])
-                first, last = draws.nodes.min(), draws.nodes.max()
-                for found in growth.summaries(share.bins, share.labels, draws, range(first, last + 1), settings.bins):
-                    reached = np.flatnonzero(found.lowest <= found.highest)
-                    sums = pa.array([found.sums[node].tobytes() for node in reached], pa.binary())
-                    columns = [first + reached, sums, found.lowest[reached], found.highest[reached]]
-                    yield pa.record_batch(columns, ["slot", *Summary._fields])
-                    first += len(found.sums)
+        for share in _shares_on_grid(batches, layout):
+            paired, shard_rows = PairedBins(share.bins, settings.bins), layout.shard_rows[share.trial]
+            for root in np.unique(crowns["root"][is_open & (crowns["trial"] == share.trial)]):
+                weights, found = growth.times_drawn(share, shard_rows, settings.seed, crowns["tree"][root]), []
+                for node, reaches in growth.leaf_masks(crowns, root, share.bins, weights > 0):
+                    if (is_open[node] or is_summed[node]) and reaches.any():
+                        lowest, highest = growth.two_labels(share.labels, reaches)
+                        found.append({"parent": parents[node], "node": node, "lowest": lowest, "highest": highest})
+                        if is_summed[node]:
+                            found[-1]["sums"] = growth.node_sums(paired, share.labels, weights, reaches).tobytes()
+                yield pa.RecordBatch.from_pylist(found, schema)
+
+    def splits_below(parent: int, partials: Iterator[dict]) -> Iterator[dict]:
+        sums, labels = defaultdict(float), defaultdict(list)
+        for partial in partials:
+            if partial["sums"]:
+                sums[partial["node"]] += np.frombuffer(partial["sums"])
+            if is_open[partial["node"]]:
+                labels[partial["node"]] += partial["lowest"], partial["highest"]
+        for node, seen in labels.items():
+            own = sums[node] if is_summed[node] else sums[parent] - sums[2 * crowns["left"][parent] + 1 - node]
+            summary = Summary(own.reshape(shape), np.array([min(seen)]), np.array([max(seen)]))
+            kept = b"" if crowns["depth"][node] + 1 == settings.depth else own.tobytes()
+            yield {"node": node, "split": growth.splits_of(summary, settings.min_leaf_rows).tobytes(), "sums": kept}
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splits = []
-        for slot, partials in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("slot")):
-            sums, lowest, highest = 0, np.inf, -np.inf
-            for partial in partials:
-                sums = sums + np.frombuffer(partial["sums"])
-                lowest, highest = min(lowest, partial["lowest"]), max(highest, partial["highest"])
-            summary = Summary(sums.reshape(shape), np.array([lowest]), np.array([highest]))
-            splits.append({"slot": slot, "split": growth.splits_of(summary, settings.min_leaf_rows).tobytes()})
-        if splits:
+        families = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("parent"))
+        for splits in batched((split for family in families for split in splits_below(*family)), 64):
             yield pa.RecordBatch.from_pylist(splits)
 
-    partials = blocks.mapInArrow(sum_up, "slot long, sums binary, lowest double, highest double")
-    chosen = partials.repartition("slot").sortWithinPartitions("slot").mapInArrow(choose, "slot long, split binary")
-    return np.frombuffer(b"".join(chosen.toArrow().sort_by("slot")["split"].to_pylist()), SPLIT)
+    partials = blocks.mapInArrow(sum_up, _PARTIAL)
+    if above is not None:
+        partials = partials.unionByName(above.selectExpr("node AS parent", "node", "sums"), allowMissingColumns=True)
+    families = partials.repartition("parent").sortWithinPartitions("parent")
+    return families.mapInArrow(choose, "node long, split binary, sums binary")
 
 
 def _plan_handover(crowns: np.ndarray, is_branch: np.ndarray, settings: ForestSettings) -> _Handover:
@@ -230,10 +258,15 @@ def _grow_trees(blocks: DataFrame, roots: np.ndarray, layout: Layout, settings:
     def find_splits(crowns: np.ndarray, slots: np.ndarray) -> np.ndarray:
         if len(crowns) + 2 * (slots.max() + 1) > BROADCAST_NODES:
             raise CrownTooLarge(f"A tree has over {BROADCAST_NODES} large nodes; raise branch_rows or limit the depth")
-        return _crown_splits(blocks, crowns, slots, layout, settings)
+        level = _crown_level(blocks, levels[-1], crowns, slots >= 0, layout, settings)
+        levels.append(write_through(level, folder / str(len(levels))))
+        chosen = levels[-1].select("node", "split").toArrow().sort_by("node")
+        return np.frombuffer(b"".join(chosen["split"].to_pylist()), SPLIT)
 
+    levels: list[DataFrame | None] = [None]
     try:
-        crowns = growth.grow(growth.as_roots(roots), is_open, find_splits)
+        with temporary_folder(blocks.sparkSession, "crown-levels") as folder:
+            crowns = growth.grow(growth.as_roots(roots), is_open, find_splits)
     except CrownTooLarge:
         if len(roots) == 1:
             raise

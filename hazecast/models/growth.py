@@ -7,13 +7,14 @@ import numpy as np
 import pyarrow as pa
 
 from hazecast.models.binning import MAX_BINS, Layout, Share
-from hazecast.models.histograms import ROWS, TOTAL, WEIGHT, best_splits, histograms
+from hazecast.models.histograms import ROWS, TOTAL, WEIGHT, PairedBins, best_splits, histograms
 
 # A leaf is its own ``left`` child and has a ``cut`` that every row passes.
 _LINKS = ("trial", "tree", "root", "depth", "feature", "cut", "left")
 NODE = np.dtype([*[(name, "i4") for name in _LINKS], ("sums", "f8", 3)])
 
 _NODES_AT_ONCE = 32
+_FIRST_ROWS = 4_096
 # Each row adds this to its weight, so that one sum counts both. A task holds far fewer rows than would add up to 1.
 _ROW_MARK = 2.0**-26
 
@@ -47,8 +48,8 @@ def is_leaf(nodes: np.ndarray) -> np.ndarray:
     return nodes["cut"] == MAX_BINS
 
 
-def draw(share: Share, shard_rows: np.ndarray, seed: int, tree: int, root: int) -> Draws:
-    """A share's part of a tree's sample of as many rows as the trial has, drawn with replacement.
+def times_drawn(share: Share, shard_rows: np.ndarray, seed: int, tree: int) -> np.ndarray:
+    """How often each row of a share is in a tree's sample of as many rows as the trial has, drawn with replacement.
 
     Every task finds the same number of draws for each shard, and then places those of its own shards.
     """
@@ -56,12 +57,63 @@ def draw(share: Share, shard_rows: np.ndarray, seed: int, tree: int, root: int)
     counts = []
     for shard in share.shards:
         drawn = np.random.default_rng([seed, tree, 1 + shard]).integers(shard_rows[shard], size=per_shard[shard])
-        counts.append(np.bincount(drawn, minlength=shard_rows[shard]))
-    weights = np.concatenate(counts)
+        counts.append(np.bincount(drawn, minlength=shard_rows[shard]).astype(np.int16))
+    return np.concatenate(counts)
+
+
+def draw(share: Share, shard_rows: np.ndarray, seed: int, tree: int, root: int) -> Draws:
+    """A share's part of a tree's sample, at the tree's ``root``."""
+    weights = times_drawn(share, shard_rows, seed, tree)
     rows = np.flatnonzero(weights > 0)
     return Draws(rows, weights[rows], np.full(len(rows), root))
 
 
+def parents_of(nodes: np.ndarray) -> np.ndarray:
+    """Each node's parent. A root has a negative number of its own."""
+    parents, splits = ~np.arange(len(nodes)), np.flatnonzero(~is_leaf(nodes))
+    parents[nodes["left"][splits]] = parents[nodes["left"][splits] + 1] = splits
+    return parents
+
+
+def leaf_masks(nodes: np.ndarray, top: int, bins: np.ndarray, reaches: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each leaf from ``top`` down, and whether each row ``reaches`` that node and then the leaf."""
+    pending = [(top, reaches)]
+    while pending:
+        node, reaches = pending.pop()
+        feature, cut, left = (int(nodes[name][node]) for name in ("feature", "cut", "left"))
+        if cut == MAX_BINS:
+            yield node, reaches
+        else:
+            goes_left = reaches & (bins[feature] <= cut)
+            pending += [(left, goes_left), (left + 1, reaches ^ goes_left)]
+
+
+def _packed(weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    packed = np.empty(len(weights), complex)
+    packed.real, packed.imag = weights + _ROW_MARK, weights * labels
+    return packed
+
+
+def _unpacked(packed: np.ndarray) -> np.ndarray:
+    weight = np.floor(packed.real)
+    return np.stack([(packed.real - weight) / _ROW_MARK, weight, packed.imag], axis=-3)
+
+
+def node_sums(bins: PairedBins, labels: np.ndarray, weights: np.ndarray, reaches: np.ndarray) -> np.ndarray:
+    """The histogram of one large node as ``best_splits`` reads it."""
+    return _unpacked(bins.histogram(np.flatnonzero(reaches), lambda run: _packed(weights.take(run), labels.take(run))))
+
+
+def two_labels(labels: np.ndarray, reaches: np.ndarray) -> tuple[float, float]:
+    """A lower and a higher label of a node, unless all are equal. Its first few rows nearly always settle that."""
+    for end in (_FIRST_ROWS, None):
+        own = labels[:end][reaches[:end]]
+        lowest, highest = own.min(initial=np.inf), own.max(initial=-np.inf)
+        if lowest < highest:
+            break
+    return lowest, highest
+
+
 def step_down(nodes: np.ndarray, bins: np.ndarray, draws: Draws) -> Draws:
     """Move every row to the child of its node; one that is at a leaf stays."""
     values = bins.take(nodes["feature"][draws.nodes] * bins.shape[1] + draws.rows)
@@ -74,12 +126,10 @@ def summaries(bins: np.ndarray, labels: np.ndarray, draws: Draws, slots: range,
         size = min(_NODES_AT_ONCE, slots.stop - first)
         rows, weights, nodes = draws.take(np.flatnonzero((draws.nodes >= first) & (draws.nodes < first + size)))
         nodes, values = nodes - first, labels[rows]
-        packed = histograms(bins, rows, nodes, weights + _ROW_MARK + 1j * (weights * values), size, n_bins)
-        weight = np.floor(packed.real)
         lowest, highest = np.full(size, np.inf), np.full(size, -np.inf)
         np.minimum.at(lowest, nodes, values)
         np.maximum.at(highest, nodes, values)
-        yield Summary(np.stack([(packed.real - weight) / _ROW_MARK, weight, packed.imag], axis=1), lowest, highest)
+        yield Summary(_unpacked(histograms(bins, rows, nodes, _packed(weights, values), size, n_bins)), lowest, highest)
 
 
 def splits_of(summary: Summary, min_rows: int) -> np.ndarray:

@@ -5,6 +5,7 @@ and the weighted sum of their labels.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 
@@ -13,6 +14,9 @@ ROWS, WEIGHT, TOTAL = range(3)
 # A row goes left if its bin of ``feature`` is at most ``cut``. ``sides`` sums up the left and the right child.
 SPLIT = np.dtype([("score", "f8"), ("feature", "i4"), ("cut", "i4"), ("sides", "f8", (2, 3))])
 
+_MOST_PAIRED_BINS = 64
+_ROWS_AT_ONCE = 8_192
+
 
 def on_grid(values: np.ndarray, bound: float) -> np.ndarray:
     """``values`` rounded just so much that every sum of them below ``bound`` is exact (Demmel and Nguyen, 2013).
@@ -33,6 +37,28 @@ def histograms(
     return sums.reshape(len(bins), n_slots, n_bins).swapaxes(0, 1)
 
 
+class PairedBins:
+    """Bins that are summed many times over. Two features share one cell, which halves the additions."""
+
+    def __init__(self, bins: np.ndarray, n_bins: int):
+        self._n_features, n_pairs = len(bins), len(bins) // 2 if n_bins <= _MOST_PAIRED_BINS else 0
+        self._shape = len(bins) - n_pairs, n_bins, n_bins if n_pairs else 1
+        self._codes = bins[: self._shape[0]].T.astype(np.uint16, order="C")
+        self._codes *= self._shape[2]
+        self._codes[:, :n_pairs] += bins[self._shape[0] :].T
+
+    def histogram(self, rows: np.ndarray, values_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The sums of the complex values of ``rows`` by feature and bin, taken in runs that fit the CPU's cache."""
+        sums = np.zeros(self._shape, complex)
+        for first in range(0, len(rows), _ROWS_AT_ONCE):
+            run = rows[first : first + _ROWS_AT_ONCE]
+            values, codes = values_of(run), self._codes.take(run, axis=0).T.astype(np.intp, order="C")
+            for cells, column in zip(sums.reshape(len(sums), -1), codes):
+                np.add.at(cells, column, values)
+        seconds = sums[: self._n_features - len(sums)].sum(axis=1)
+        return np.concatenate([sums.sum(axis=2), seconds.reshape(-1, self._shape[1])])
+
+
 def best_splits(sums: np.ndarray, min_rows: int, l2: float = 0.0) -> np.ndarray:
     """Each node's ``SPLIT`` with the highest score, which is ``TOTAL ** 2 / (WEIGHT + l2)`` over both children.
 

@@ -6,6 +6,7 @@ import pytest
 from hazecast.models import deep_forest, forest, growth
 from hazecast.models.binning import Share
 from hazecast.models.forest import ForestSettings, fit_forests
+from hazecast.models.histograms import PairedBins
 from hazecast.operators.features import LEVEL, training_frame
 from hazecast.plans.tree_exports import run_full_forest
 from hazecast.schema import KEY
@@ -85,3 +86,19 @@ def test_the_saved_full_forest_is_described_and_predicts_when_loaded(spark, ware
     monkeypatch.setattr(deep_forest, "ROWS_PER_TASK", 5000)
     predicted = to_pandas(deep_forest.predict(saved.read(), training_frame(features), KEY))
     assert_frames_match(predicted, rows[list(KEY)].assign(predicted_aqi=tree_values(nodes, rows).mean(axis=0)))
+
+
+@pytest.mark.parametrize(("n_features", "n_bins"), [(1, 32), (4, 2), (5, 32), (3, 255)])
+def test_paired_features_give_each_its_own_histogram(n_features, n_bins):
+    random = np.random.default_rng(0)
+    bins, values = random.integers(n_bins, size=(n_features, 30_000), dtype=np.uint8), random.integers(9, size=30_000)
+    rows = np.flatnonzero(values)
+    found = PairedBins(bins, n_bins).histogram(rows, lambda run: 1 + 1j * values[run])
+    assert np.array_equal(found.real, [np.bincount(column[rows], None, n_bins) for column in bins])
+    assert np.array_equal(found.imag, [np.bincount(column, values, n_bins) for column in bins])
+
+
+def test_one_late_label_that_differs_keeps_a_node_open():
+    labels, everything = np.append(np.full(9000, 5.0), 6), np.ones(9001, bool)
+    assert growth.two_labels(labels, everything) == (5, 6)
+    assert growth.two_labels(labels, labels == 5) == (5, 5)
