@@ -102,3 +102,13 @@ def test_one_late_label_that_differs_keeps_a_node_open():
     labels, everything = np.append(np.full(9000, 5.0), 6), np.ones(9001, bool)
     assert growth.two_labels(labels, everything) == (5, 6)
     assert growth.two_labels(labels, labels == 5) == (5, 5)
+
+
+def test_a_shallow_forest_sends_no_rows_to_branches_and_has_the_same_trees(spark):
+    rows, settings = noisy_rows(9000, levels=1000), ForestSettings(trees=3)
+    rows.loc[rows.a < 500, "target_24"] = 70.0
+    spread = grown(spark, rows, [trial_on(9000)], settings)
+    in_one_task = grown(spark, rows, [trial_on(9000)], replace(settings, branch_rows=9000))
+    assert all(node["in_crown"] for node in spread)
+    assert len(spread) == len(in_one_task) < 3 * 63
+    assert (tree_values(spread, rows) == tree_values(in_one_task, rows)).all()
