@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazecast.functions import stats
 from hazecast.models import per_city
 from hazecast.operators.features import LEVEL, feature_rows, target_column
-from hazecast.operators.splits import series_split
+from hazecast.operators.splits import series_split, split_column
 from hazecast.schema import HORIZONS, SERIES
 
 _CITY_HORIZON = (*SERIES, "horizon_hours")
@@ -35,8 +35,12 @@ def delta_target_trial(features: DataFrame, horizons: Sequence[int] = HORIZONS)
     """Per city and horizon, the error of learning the level, of learning the change, and of persistence."""
     ways = {"level": "predicted_aqi", "delta": "predicted_via_delta", "persistence": "aqi"}
     errors = [stats.rmse(LEVEL, prediction).alias(f"rmse_{way}") for way, prediction in ways.items()]
+    labels = {horizon: target_column(horizon) for horizon in horizons}
+    splits = [f"nvl2({label}, {series_split(label, h)}, NULL) AS {split_column(h)}" for h, label in labels.items()]
+    # The rows are already grouped by city. A copy per horizon would have to be sorted again, features and all.
+    rows = feature_rows(features, horizons).where("is_complete").selectExpr("*", *splits)
     return (
-        per_city.city_ridge(_city_splits(features, horizons), keys=_CITY_HORIZON)
+        per_city.city_ridge(rows, horizons=list(labels))
         .where("n_train > 0")
         .groupBy(*_CITY_HORIZON, "n_train")
         .agg(F.count("*").alias("n_test"), *errors)

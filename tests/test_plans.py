@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazecast.operators import evaluation, features, live, ordering
-from hazecast.queries import forecasts, index, ingest, models, profiling, series
+from hazecast.queries import experiments, forecasts, index, ingest, models, profiling, series
 from hazecast.schema import READINGS
 from hazecast.sources.inputs import read_table, without_redeliveries
 from hazecast.sources.scratch import stage
@@ -71,6 +71,12 @@ def test_a_city_model_needs_one_shuffle_from_the_stored_rows_to_its_predictions(
     assert shuffle_keys(models.city_ridge_forecast(spark, tiny_dir)) == ["city_name"]
 
 
+def test_city_models_of_several_horizons_share_one_copy_of_the_features(spark, tiny_dir):
+    plan = plan_of(experiments.delta_target_trial(spark, tiny_dir))
+    sorted_or_copied = re.findall(r"\) (?:Sort|Generate)\nInput .*", plan)
+    assert sorted_or_copied and "aqi_lag_24" not in "".join(sorted_or_copied)
+
+
 def test_off_hour_rows_are_dropped_before_the_shuffle_by_city(stored):
     plan = plan_of(features.training_frame(stored))
     assert plan.index("% 3600000000") < plan.index("hashpartitioning")
