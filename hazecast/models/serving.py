@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from hazecast.models.batches import column_matrix
+from hazecast.models.batches import column_matrix, in_tables
 from hazecast.models.trees import Trees, leaf_sums, link_trees, shapley_sums
 from hazecast.operators.features import FEATURES
 
@@ -79,8 +79,8 @@ class Forests:
         shared = self._shared
 
         def evaluate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from evaluate(pa.Table.from_batches([batch]), shared.value).to_batches()
+            for table in in_tables(batches):
+                yield from evaluate(table, shared.value).to_batches()
 
         return rows.mapInArrow(evaluate_batches, schema)
 

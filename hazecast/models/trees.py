@@ -4,6 +4,7 @@
 parts of a forest can simply be added.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -73,31 +74,41 @@ def shapley_sums(trees: Trees, columns: np.ndarray) -> np.ndarray:
     This is the path-dependent game of Lundberg, Erion and Lee (2018), taken leaf by leaf. All that a
     leaf needs to know of a row is on which of its path's features the row strays from the path. That
     is one bit per feature, so a leaf is solved once per bit pattern and rows look their pattern up.
+    Trees that begin with the same splits are walked together, and their leaves on one path share that lookup.
     """
     n_rows = columns.shape[1]
     base, credit = 0.0, np.zeros(columns.shape)
     rules: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-    pending = [(root, {}, np.zeros(1, dtype=np.int64)) for root in trees.roots]
+    pending = [([(root, {}) for root in trees.roots], np.zeros(1, dtype=np.uint8))]
     while pending:
-        node, shares, strays = pending.pop()
-        feature = trees.feature[node]
-        if feature >= 0:
-            bit = 1 << [*shares, feature].index(feature)
-            goes_left = (columns[feature] <= trees.threshold[node]) * bit
-            for child, leaves_path in ((trees.left[node], goes_left ^ bit), (trees.right[node], goes_left)):
-                share = shares.get(feature, 1.0) * trees.cover[child] / trees.cover[node]
-                pending.append((child, {**shares, feature: share}, strays | leaves_path))
+        alike, strays = pending.pop()
+        leaves, splits = [], defaultdict(list)
+        for node, shares in alike:
+            feature = trees.feature[node]
+            (splits[feature, trees.threshold[node]] if feature >= 0 else leaves).append((node, shares))
+        for (feature, threshold), parents in splits.items():
+            bit = 1 << [*parents[0][1], feature].index(feature)
+            goes_left = (columns[feature] <= threshold) * np.min_scalar_type(bit).type(bit)
+            for side, leaves_path in ((trees.left, goes_left ^ bit), (trees.right, goes_left)):
+                children = []
+                for node, shares in parents:
+                    share = shares.get(feature, 1.0) * trees.cover[side[node]] / trees.cover[node]
+                    children.append((side[node], {**shares, feature: share}))
+                pending.append((children, strays | leaves_path))
+        if not leaves:
             continue
-        path_shares = np.array(list(shares.values()))
-        base += trees.value[node] * path_shares.prod()
-        if len(shares) not in rules:
-            rules[len(shares)] = np.polynomial.legendre.leggauss(len(shares) // 2 + 1)
-        if 2 ** len(shares) <= min(n_rows, 1024):
-            patterns = np.arange(2 ** len(shares))
+        path, table = list(leaves[0][1]), 0.0
+        if len(path) not in rules:
+            rules[len(path)] = np.polynomial.legendre.leggauss(len(path) // 2 + 1)
+        if 2 ** len(path) <= min(n_rows, 1024):
+            patterns, strays = np.arange(2 ** len(path)), strays.astype(np.intp)
         else:
-            patterns, strays = np.unique(strays, return_inverse=True)
-        table = trees.value[node] * _unit_leaf_credit(path_shares, patterns, *rules[len(shares)])
-        for feature, by_pattern in zip(shares, table):
+            patterns, strays = np.unique(strays.astype(np.int64), return_inverse=True)
+        for node, shares in leaves:
+            path_shares = np.array(list(shares.values()))
+            base += trees.value[node] * path_shares.prod()
+            table += trees.value[node] * _unit_leaf_credit(path_shares, patterns, *rules[len(path)])
+        for feature, by_pattern in zip(path, table):
             credit[feature] += by_pattern.take(strays)
     return np.vstack([np.full(n_rows, base), leaf_sums(trees, columns), credit])
 
