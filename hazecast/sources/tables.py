@@ -12,7 +12,7 @@ Each revision also notes which revision holds each part, so only the newest one
 """
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazecast.sources.folder import Folder
-from hazecast.sources.scratch import HASH_ENTRY_BYTES, staged, write_through
+from hazecast.sources.scratch import HASH_ENTRY_BYTES, temporary_folder, write_through
 
 Resolve = Callable[[DataFrame], DataFrame]
 
@@ -40,6 +40,18 @@ def _mark(rows: DataFrame, written: bool) -> DataFrame:
     return rows.withColumn("_written", F.lit(written))
 
 
+def _broadcast_groups(key_bytes: Mapping[str, int]) -> list[set[str]]:
+    """Neighbouring parts in groups whose keys can be broadcast. Parts with too many by themselves form a last one."""
+    large = {part for part, size in key_bytes.items() if size > BROADCAST_KEY_BYTES}
+    groups, room = [], 0
+    for part in sorted(key_bytes.keys() - large, key=str):
+        if key_bytes[part] > room:
+            groups, room = [*groups, set()], BROADCAST_KEY_BYTES
+        groups[-1].add(part)
+        room -= key_bytes[part]
+    return [*groups, large] if large or not groups else groups
+
+
 class Revisions:
     """The numbered folders of one table, as they are at one moment."""
 
@@ -150,8 +162,8 @@ class KeyedTable:
         """
         revisions, rows = Revisions(self.folder), _mark(self._conform(rows), True)
         if revisions.parts:
-            with staged(rows, "upsert") as changes:
-                revision = self._write(revisions, self._merge(revisions, changes, resolve))
+            with temporary_folder(self.spark, "upsert") as workspace:
+                revision = self._write(revisions, *self._merges(revisions, rows, resolve, workspace))
         else:
             revision = self._write(revisions, self._by_part(rows))
         return self.spark.read.schema(rows.schema).parquet(revision.path).where("_written").select(*self.schema.names)
@@ -169,13 +181,32 @@ class KeyedTable:
         paths = [revisions.part(number, part).path for part, number in revisions.parts.items() if wanted(part)]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(self.spark, self.schema)
 
-    def _merge(self, revisions: Revisions, changes: DataFrame, resolve: Resolve | None) -> DataFrame:
-        """The new content of the parts that ``changes`` touch."""
+    def _merges(
+        self, revisions: Revisions, rows: DataFrame, resolve: Resolve | None, workspace: Folder
+    ) -> Iterator[DataFrame]:
+        """The new content of the parts that ``rows`` touch, in groups of parts whose new keys fit a broadcast.
+
+        So however large an upsert is, stored rows are shuffled only in a part that has too many new keys by itself.
+        """
+        changes = write_through(rows, workspace / "rows")
         key_bytes = F.sum(F.octet_length(F.concat_ws("", *self.key)) + HASH_ENTRY_BYTES)
-        touched = dict(changes.groupBy(self.part).agg(key_bytes).collect())
-        is_small = sum(touched.values()) <= BROADCAST_KEY_BYTES
+        sizes = dict(changes.groupBy(self.part).agg(key_bytes).collect())
+        groups, folder = _broadcast_groups(sizes), workspace / "groups"
+        if len(groups) > 1:
+            numbers = [(part, number) for number, parts in enumerate(groups) for part in parts]
+            numbers = F.broadcast(self.spark.createDataFrame(numbers, "_part string, _group int"))
+            grouped = changes.join(numbers, self.part.eqNullSafe(F.col("_part"))).drop("_part")
+            grouped.write.partitionBy("_group").parquet(folder.path)
+        for number, parts in enumerate(groups):
+            if len(groups) > 1:
+                changes = self.spark.read.schema(rows.schema).parquet((folder / f"_group={number}").path)
+            is_small = sum(map(sizes.get, parts)) <= BROADCAST_KEY_BYTES
+            yield self._merge(revisions, changes, parts, is_small, resolve)
+
+    def _merge(
+        self, revisions: Revisions, changes: DataFrame, touched: set[str], is_small: bool, resolve: Resolve | None
+    ) -> DataFrame:
         keys = F.broadcast(changes.select(*self.key)) if is_small else changes.select(*self.key)
-
         stored = _mark(self._read(revisions, lambda part: part in touched), False)
         if resolve:
             changes = _mark(resolve(changes.unionByName(stored.join(keys, self.key, "left_semi"))), True)
@@ -189,9 +220,11 @@ class KeyedTable:
         """Rebalancing cuts a large part into many tasks and gathers a small one into a single file."""
         return rows.withColumn("part", self.part).hint("rebalance", "part")
 
-    def _write(self, revisions: Revisions, parts: DataFrame) -> Folder:
+    def _write(self, revisions: Revisions, *groups: DataFrame) -> Folder:
         with revisions.add() as revision:
-            parts.sortWithinPartitions("part", *self.key).write.partitionBy("part").parquet(revision.path)
+            for number, parts in enumerate(groups):
+                writer = parts.sortWithinPartitions("part", *self.key).write.partitionBy("part")
+                writer.parquet(revision.path, mode="append" if number else "error")
         return revision
 
 

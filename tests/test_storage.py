@@ -11,7 +11,7 @@ from hazecast.operators.lookup import point_lookup
 from hazecast.sources import scratch
 from hazecast.sources.feature_store import FeatureTable
 from hazecast.sources.folder import Folder
-from hazecast.sources.tables import superseded
+from hazecast.sources.tables import KeyedTable, superseded
 from tests.builders import aqi_rows, at, frame
 
 MARCH, APRIL = 300, 1100
@@ -35,6 +35,26 @@ def test_an_upsert_replaces_adds_and_keeps(spark, warehouse, monkeypatch, broadc
         assert aqi_of(table.read()) == [10, None, 30, 40]
 
 
+def test_a_large_upsert_shuffles_only_the_stored_days_whose_own_keys_are_too_many(spark, warehouse, monkeypatch):
+    table, joins, write = warehouse.features(), [], KeyedTable._write
+
+    def note_joins(keyed, revisions, *groups):
+        joins.extend("BroadcastHashJoin" in group._jdf.queryExecution().executedPlan().toString() for group in groups)
+        return write(keyed, revisions, *groups)
+
+    stored, changes = dict.fromkeys(range(0, 120, 6), 1), dict.fromkeys([0, 25, 48, 72, 73, 74, 78, APRIL], 2)
+    table.create(rows(spark, stored))
+    monkeypatch.setattr("hazecast.sources.tables.BROADCAST_KEY_BYTES", 150)
+    monkeypatch.setattr(KeyedTable, "_write", note_joins)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert aqi_of(table.upsert(rows(spark, changes))) == [2] * len(changes)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert joins == [True, True, False]
+    assert aqi_of(table.read()) == [aqi for _, aqi in sorted((stored | changes).items())]
+
+
 def test_an_upsert_rewrites_only_the_days_it_touches_and_disturbs_no_reader(spark, warehouse):
     table = warehouse.features()
     table.create(rows(spark, {0: 10, 24: 30}))
