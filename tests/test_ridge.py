@@ -5,7 +5,7 @@ import pytest
 
 from hazecast.models import ridge
 from hazecast.models.trials import Trial, supervised_set
-from hazecast.operators.features import DELTA, FEATURES, FUTURE_WEATHER, LEVEL
+from hazecast.operators.features import DELTA, FEATURES, FUTURE_WEATHER, LEVEL, feature_rows
 from hazecast.queries import experiments, models
 from hazecast.schema import POLLUTANTS, WEATHER
 from hazecast.sources.inputs import read_table
@@ -188,3 +188,11 @@ def test_future_weather_trial(spark, awkward_dir):
     by_horizon = experiments.future_weather_by_horizon(spark, awkward_dir).collect()
     assert sorted(row.horizon_hours for row in by_horizon) == [24, 24, 48, 48, 72, 72]
     assert {row.variant: row.r2 for row in by_horizon if row.horizon_hours == 72} == pytest.approx(expected)
+
+
+def test_the_weather_trials_of_all_horizons_share_one_set_of_features(spark, awkward_dir, monkeypatch):
+    builds = []
+    monkeypatch.setattr("hazecast.models.trials.feature_rows", lambda *given: builds.append(1) or feature_rows(*given))
+    together = experiments.future_weather_by_horizon(spark, awkward_dir)
+    assert len(builds) == 1
+    check(together.where("horizon_hours = 24"), [to_pandas(experiments.future_weather_trial(spark, awkward_dir, 24))])
