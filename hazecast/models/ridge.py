@@ -5,6 +5,7 @@ for every trial in the same scan and Spark merges them, so a backtest with dozen
 data once to fit and once to predict.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from hazecast.models.batches import column_matrix
 from hazecast.models.trials import HELD_OUT, Trial, held_out, per_trial, persistence
-from hazecast.operators.features import DELTA
+from hazecast.operators.features import DELTA, target_column
 from hazecast.operators.splits import CONSTANT_BELOW
 
 PENALTY = 10.0
@@ -80,12 +81,24 @@ def _merge_group(group: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([_pack(group["trial"][0].as_py(), group["part"][0].as_py(), _merge_table(group))])
 
 
+def _train_bits(trials: Sequence[Trial]) -> str:
+    """SQL for one bit per trial that trains on a row.
+
+    Each condition stands in it once, since the JVM does not compile a generated method that gets too long.
+    """
+    periods, labels = Counter(), Counter()
+    for number, trial in enumerate(trials):
+        periods[trial.train] |= 1 << number
+        labels[f"{target_column(trial.horizon)} IS NOT NULL"] |= 1 << number
+    sides = [" | ".join(f"IF({test}, {bits}L, 0L)" for test, bits in side.items()) for side in (periods, labels)]
+    return f"({sides[0]}) & ({sides[1]})"
+
+
 def _train_moments(rows: DataFrame, trials: Sequence[Trial], values: Sequence[str]) -> list[Moments]:
     """The moments of the SQL expressions ``values`` over each trial's train rows."""
     names = [f"value_{index}" for index in range(len(values))]
     # Which trials train on a row is sent as one bit per trial.
-    bits = [f"IF({trial.is_train}, {1 << number % _BITS}L, 0L)" for number, trial in enumerate(trials)]
-    words = {f"trials_{first}": " | ".join(bits[first : first + _BITS]) for first in range(0, len(bits), _BITS)}
+    words = {f"trials_{first}": _train_bits(trials[first : first + _BITS]) for first in range(0, len(trials), _BITS)}
     word_names, numbers = list(words), range(len(trials))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +106,7 @@ def _train_moments(rows: DataFrame, trials: Sequence[Trial], values: Sequence[st
         for batch in batches:
             columns, member = column_matrix(batch, names), column_matrix(batch, word_names)
             # Rows that belong to the same trials are summarised once for all of them.
-            remaining = np.ones(batch.num_rows, dtype=bool)
+            remaining = member.any(axis=0)
             while remaining.any():
                 shared = member[:, remaining.argmax()]
                 alike = (member == shared[:, None]).all(axis=0)
@@ -106,10 +119,10 @@ def _train_moments(rows: DataFrame, trials: Sequence[Trial], values: Sequence[st
             yield pa.RecordBatch.from_pylist([_pack(trial, part, moments) for trial, moments in totals.items()])
 
     # A label is null only in rows outside the trials that use it.
-    train = rows.selectExpr(
+    train = rows.where(" OR ".join(dict.fromkeys(f"({trial.train})" for trial in trials))).selectExpr(
         *[f"coalesce({value}, 0D) AS {name}" for value, name in zip(values, names)],
         *[f"{word} AS {name}" for name, word in words.items()],
-    ).where(f"({' | '.join(words)}) != 0")
+    )
     partials, parts = train.mapInArrow(summarise, _PARTIALS), rows.rdd.getNumPartitions()
     while parts > _FAN_IN:
         parts = -(-parts // _FAN_IN)

@@ -38,7 +38,7 @@ from hazecast.operators.ordering import number_rows
 from hazecast.operators.splits import Cut, hourly_census
 from hazecast.parallel import in_parallel
 from hazecast.schema import POLLUTANTS, SERIES, WEATHER
-from hazecast.sources.scratch import stage, staged
+from hazecast.sources.scratch import lookup_table, stage, staged
 
 FOLDS = 12
 TRAILING_MONTHS = (3, 6, 12, 24, 48)
@@ -131,8 +131,10 @@ def walk_forward_blends(data: SupervisedSet, model: Model = ridge, folds: int =
     If the fixed blend does about as well as the adaptive one, the gain does not come from tuning the weight.
     """
     trials = monthly_folds(data, folds)
+    # The predictions are read twice, to learn the weights and to apply them.
+    predictions = stage(model(data.rows, trials).drop(*SERIES), "predictions")
     scored = (
-        describe_trials(model(data.rows, trials), trials)
+        describe_trials(predictions, trials)
         .withColumnsRenamed({"timestamp": "issued_at", "aqi": "current_aqi", LEVEL: "actual_aqi"})
         .withColumns({"model_name": F.lit("model"), "target_at": clock.add_hours("issued_at", F.col("horizon_hours"))})
     )
@@ -144,7 +146,7 @@ def walk_forward_blends(data: SupervisedSet, model: Model = ridge, folds: int =
     }
     pairs = ", ".join(f"'{name}', {forecast}" for name, forecast in methods.items())
     return (
-        evaluation.blend_adaptive(scored, stage(evaluation.monthly_weights(scored), "weights"))
+        evaluation.blend_adaptive(scored, lookup_table(evaluation.monthly_weights(scored), "weights"))
         .selectExpr("horizon_hours", "actual_aqi", f"stack({len(methods)}, {pairs}) AS (method, forecast)")
         .groupBy("horizon_hours", "method")
         .agg(F.count("*").alias("n_test"), *stats.regression_scores("actual_aqi", "forecast"))

@@ -6,6 +6,7 @@ import pytest
 from hazecast.models import ridge
 from hazecast.models.trials import Trial, supervised_set
 from hazecast.operators.features import DELTA, FEATURES, FUTURE_WEATHER, LEVEL, feature_rows
+from hazecast.plans import backtests
 from hazecast.queries import experiments, models
 from hazecast.schema import POLLUTANTS, WEATHER
 from hazecast.sources.inputs import read_table
@@ -176,6 +177,23 @@ def test_walk_forward_blends(spark, small_dir):
     check(experiments.walk_forward_blends(spark, small_dir), expected)
 
 
+def test_blends_compute_each_prediction_once(spark, awkward_dir):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    def counted_ridge(rows, trials):
+        predictions = ridge.ridge(rows, trials)
+        return predictions.mapInArrow(count, predictions.schema)
+
+    with supervised_set(read_table(spark, awkward_dir, "hourly_features"), [24]) as data:
+        blends = backtests.walk_forward_blends(data, counted_ridge).collect()
+    assert [row.n_test for row in blends] == [computed.value] * 4
+
+
 def test_future_weather_trial(spark, awkward_dir):
     weather = to_pandas(sql_result("future_weather_features", awkward_dir)).drop(columns=["aqi", LEVEL]).dropna()
     rows = split_frames(awkward_dir)[72].merge(weather).sort_values("timestamp")
