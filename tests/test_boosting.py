@@ -161,3 +161,17 @@ def test_a_task_holds_its_rows_in_small_pieces_and_sums_them_all():
     left, residuals = bins[0] <= 4, labels - np.where(bins[1] <= 2, 1, 7)
     for histogram, column in zip(sums[0, False][0], bins[:, left], strict=True):
         assert list(histogram) == list(np.bincount(column, None, 9) + 1j * np.bincount(column, residuals[left], 9))
+
+
+def test_the_rows_of_the_root_are_counted_only_once(spark, monkeypatch):
+    counted, one_pass = [], boosting._one_pass
+
+    def note_counts(residuals, wanted, *others, **options):
+        sums = one_pass(residuals, wanted, *others, **options)
+        counted.append(sums[0, False].real[0, 0].sum())
+        return sums
+
+    monkeypatch.setattr(boosting, "_one_pass", note_counts)
+    [nodes] = fitted(spark, noisy_rows(600), [trial_on(600)], BoostingSettings(rounds=2, depth=1, held_back_share=0))
+    assert counted == [600, 0, 0, 0]
+    assert [node["cover"] for node in nodes if node["node_no"] == 0] == [600, 600]
