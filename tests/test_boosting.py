@@ -6,7 +6,7 @@ import pytest
 from hazecast.models import boosting
 from hazecast.models.binning import binned_rows
 from hazecast.models.boosting import BoostingSettings, fit_boosting, hold_back, rounds_to_keep
-from hazecast.models.residuals import hold, sum_up
+from hazecast.models.residuals import count_rows, hold, sum_up
 from hazecast.operators.features import DELTA, training_frame
 from hazecast.plans import tree_exports
 from hazecast.schema import KEY
@@ -175,3 +175,24 @@ def test_the_rows_of_the_root_are_counted_only_once(spark, monkeypatch):
     [nodes] = fitted(spark, noisy_rows(600), [trial_on(600)], BoostingSettings(rounds=2, depth=1, held_back_share=0))
     assert counted == [600, 0, 0, 0]
     assert [node["cover"] for node in nodes if node["node_no"] == 0] == [600, 600]
+
+
+def test_a_fit_takes_over_the_cores_of_those_that_are_done_and_stays_the_same(spark, monkeypatch):
+    rows, settings = noisy_rows(4000).assign(target_48=7.0), BoostingSettings(rounds=7, depth=1, patience=1)
+    [alone] = fitted(spark, rows, [trial_on(4000)], settings)
+    loads, grow_trees = [], boosting._grow_trees
+
+    def small_pieces(blocks):
+        for trial, side, bins, labels in hold(blocks):
+            for first in range(0, len(labels), 20):
+                yield trial, side, bins[:, first : first + 20], labels[first : first + 20]
+
+    def note_loads(residuals, *others):
+        loads.append(residuals.mapPartitions(count_rows).collect())
+        grow_trees(residuals, *others)
+
+    for name, value in {"hold": small_pieces, "PIECE_ROWS": 20, "_grow_trees": note_loads}.items():
+        monkeypatch.setattr(boosting, name, value)
+    _, together = fitted(spark, rows, [replace(trial_on(4000), horizon=48), trial_on(4000)], settings)
+    assert together == alone
+    assert max(loads[-1]) <= sum(loads[-1]) / spark.sparkContext.defaultParallelism + 20
