@@ -7,7 +7,7 @@ from hazecast.models import deep_forest, forest, growth
 from hazecast.models.binning import Share
 from hazecast.models.forest import ForestSettings, fit_forests
 from hazecast.models.histograms import PairedBins
-from hazecast.operators.features import LEVEL, training_frame
+from hazecast.operators.features import FEATURES, LEVEL, training_frame
 from hazecast.plans.tree_exports import run_full_forest
 from hazecast.schema import KEY
 from hazecast.sources.inputs import read_table
@@ -112,3 +112,35 @@ def test_a_shallow_forest_sends_no_rows_to_branches_and_has_the_same_trees(spark
     assert all(node["in_crown"] for node in spread)
     assert len(spread) == len(in_one_task) < 3 * 63
     assert (tree_values(spread, rows) == tree_values(in_one_task, rows)).all()
+
+
+@pytest.mark.parametrize("min_rows", [1, 2, 5])
+def test_small_nodes_get_the_splits_of_their_histograms_without_them(min_rows, monkeypatch):
+    random, sizes = np.random.default_rng(0), np.tile(np.arange(1, 41), 30)
+    nodes = random.permutation(np.repeat(np.arange(len(sizes)), sizes))
+    bins = random.integers(1 + nodes % 7, size=(4, len(nodes))).astype(np.uint8)
+    labels = random.integers(1 + nodes % 3) / 4
+    draws = growth.Draws(np.arange(len(nodes)), random.integers(1, 4, len(nodes)), nodes)
+    summed, summaries = [], growth.summaries
+    expected = [growth.splits_of(summary, min_rows) for summary in summaries(bins, labels, draws, range(len(sizes)), 8)]
+    monkeypatch.setattr(growth, "summaries", lambda *given: summed.extend(given[3]) or summaries(*given))
+    found, expected = growth.local_splits(bins, labels, draws, 8, min_rows), np.concatenate(expected)
+    is_split = expected["score"] > -np.inf
+    assert 0 < is_split.sum() < len(sizes) and np.array_equal(found[is_split], expected[is_split])
+    assert np.array_equal(found["score"], expected["score"])
+    assert np.array_equal(found["sides"].sum(axis=1), expected["sides"].sum(axis=1))
+    assert len(summed) == ((sizes < 2 * min_rows) | (sizes > 32)).sum()
+
+
+def test_rows_reach_a_deep_forest_in_blocks_and_each_gets_its_own_values(spark, monkeypatch):
+    random, routes, route = np.random.default_rng(0), [], deep_forest._route
+    rows = noisy_rows(600).assign(**{name: random.normal(size=600) for name in FEATURES})
+    nodes = fit_forests(spark.createDataFrame(rows), [trial_on(600, features=FEATURES)], UNLIMITED)
+    listed = nodes.toArrow().to_pylist()
+    root = next(node for node in listed if node["node_no"] == 0)
+    rows.loc[:3, root["feature"]] = [root["threshold"], np.nan, np.inf, -np.inf]
+    monkeypatch.setattr(deep_forest, "_route", lambda *given: routes.append(route(*given)) or routes[-1])
+    valued = deep_forest.tree_values(nodes, spark.createDataFrame(rows).repartition(2), ["slot"])
+    assert np.array_equal([values for _, values in sorted(valued.collect())], tree_values(listed, rows).T)
+    assert [routed.count() for routed in routes] == [2]
+    assert deep_forest.predict(nodes.limit(0), spark.createDataFrame(rows), ["slot"]).collect() == []
