@@ -24,7 +24,7 @@ from hazecast.llm import passage_search as search
 from hazecast.llm.alignment import PassageRules
 from hazecast.llm.arrays import Words, binary_column, offsets_of, slices, steps_within
 from hazecast.llm.frames import DOCUMENT, salted_join, unwrap, with_notes
-from hazecast.llm.shared_keys import map_shared
+from hazecast.llm.shared_keys import bucket_count, map_shared
 from hazecast.llm.sheets import OFFSET_BITS, Sheet, excerpts, map_sheets, stored_sheets, with_words
 from hazecast.llm.verification import FOUND, PASSAGE, passages_of_lot
 from hazecast.sources.scratch import in_few_files, prompt_shuffle_cleanup, stage, staged
@@ -36,6 +36,7 @@ HOLDER_GROWTH = 128
 
 _LOT_BITS = 11
 _PART_WORDS = 512
+_PROBES_PER_COPY = 256
 
 
 def _numbers(*names: str) -> str:
@@ -74,43 +75,54 @@ def _verify(sheets: DataFrame, candidates: DataFrame, found: DataFrame, rules: P
         return found.union(stage(in_few_files(paired.applyInArrow(verify_lot, found.schema)), "passages"))
 
 
-def _agreeing_windows(sheets: DataFrame, rules: PassageRules) -> DataFrame:
+def _agreeing_windows(sheets: DataFrame, n_buckets: int, rules: PassageRules) -> DataFrame:
     steps = partial(search.min_hashes, rules), search.WINDOW, partial(search.agreeing_windows, rules)
-    return map_shared(sheets.drop(*DOCUMENT), *steps, _per_sheet("windows", "earliest"))
+    return map_shared(sheets.drop(*DOCUMENT), n_buckets, *steps, _per_sheet("windows", "earliest"))
 
 
-def _open_holders(windows: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+def _open_holders(windows: DataFrame, found: DataFrame, n_buckets: int, rules: PassageRules) -> DataFrame:
     """Per sheet, the ``offsets`` of the min-hashes that have an open window anywhere."""
 
     def offsets(sheet: Sheet, shared: np.ndarray) -> dict:
         return sheet.row(offsets=np.unique(shared["detail"]["at"]))
 
     steps = partial(search.open_windows, rules), search.POSITION, offsets
-    return map_shared(_with_cuts(windows, found), *steps, _per_sheet("offsets"), on_request=True)
+    return map_shared(_with_cuts(windows, found), n_buckets, *steps, _per_sheet("offsets"), on_request=True)
 
 
-def _dense_surroundings(sheets: DataFrame, holders: DataFrame, rules: PassageRules) -> DataFrame:
+def _dense_surroundings(sheets: DataFrame, holders: DataFrame, n_buckets: int, rules: PassageRules) -> DataFrame:
     """Per sheet, the shingles around the ``holders`` that could be part of a further passage."""
     steps = partial(search.surrounding_shingles, rules), search.POSITION, partial(search.dense_shingles, rules)
-    return map_shared(with_words(sheets.drop(*DOCUMENT), holders), *steps, _per_sheet("steps"))
+    return map_shared(with_words(sheets.drop(*DOCUMENT), holders), n_buckets, *steps, _per_sheet("steps"))
 
 
-def _probed_links(surroundings: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+def _probed_links(surroundings: DataFrame, found: DataFrame, n_buckets: int, rules: PassageRules) -> DataFrame:
     """Per sheet, the links among those shingles that occur elsewhere too, and its ``probes``."""
     steps = partial(search.links, rules), search.LINK, search.shared_links
-    shared = _with_cuts(map_shared(surroundings, *steps, _per_sheet("keys", "links", "ranks", "earliest")), found)
-    return map_sheets(shared, partial(search.with_probes, rules), _per_sheet("keys", "offsets", "probes"))
+    shared = map_shared(surroundings, n_buckets, *steps, _per_sheet("keys", "links", "ranks", "earliest"))
+    noted = _with_cuts(shared, found)
+    return map_sheets(noted, partial(search.with_probes, rules), _per_sheet("keys", "offsets", "probes"))
 
 
-def _ranked_holders(links: DataFrame) -> DataFrame:
+def _ranked_holders(links: DataFrame, n_buckets: int) -> DataFrame:
     """The places of each probed ``key``, as ``source_anchor``, with their ``rank`` from the earliest on."""
     steps = search.probed_links, search.POSITION, search.holders
-    return stage(map_shared(links, *steps, _numbers(*search.HOLDER), on_request=True), "holders")
+    return stage(map_shared(links, n_buckets, *steps, _numbers(*search.HOLDER), on_request=True), "holders")
+
+
+def _earlier_holders(probes: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each probe with the holders of its key in earlier documents.
+
+    Probes at neighbouring places of a key share one copy of its holders. With a salt of its own for each, all their
+    pairs would be shuffled before the join.
+    """
+    probes = probes.withColumn("cohort", F.expr(f"n_earlier DIV {_PROBES_PER_COPY}"))
+    return salted_join(probes, holders, "key", ["cohort"]).where("source_anchor < `limit`")
 
 
 def _probed_candidates(probes: DataFrame, holders: DataFrame, rules: PassageRules) -> DataFrame:
     """One candidate for each part of an earlier document that may have the words around a probe."""
-    links = in_few_files(salted_join(probes, holders, "key", ["start"]).where("source_anchor < `limit`"))
+    links = in_few_files(_earlier_holders(probes, holders))
     part = F.expr(f"source_anchor - (source_anchor - source_document) % {_PART_WORDS} AS source_anchor")
     shift = F.col("source_anchor") - F.col("anchor")
     places = links.groupBy("start", "end", part).agg(
@@ -125,9 +137,11 @@ def _probed_candidates(probes: DataFrame, holders: DataFrame, rules: PassageRule
     return places.selectExpr("start", "start", "end", *source).toDF(*search.CANDIDATE)
 
 
-def _try_all_holders(sheets: DataFrame, links: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+def _try_all_holders(
+    sheets: DataFrame, links: DataFrame, found: DataFrame, n_buckets: int, rules: PassageRules
+) -> DataFrame:
     """The passages ``found``, and those whose source lies behind the earliest holders of their min-hashes."""
-    holders, tried, limit = _ranked_holders(links), 0, FIRST_HOLDERS
+    holders, tried, limit = _ranked_holders(links, n_buckets), 0, FIRST_HOLDERS
     while True:
         noted = _with_cuts(links.select("sheet", "bounds", "probes"), found)
         probes = map_sheets(noted, search.open_probes, _numbers(*search.PROBE)).where(F.col("n_earlier") > tried)
@@ -149,15 +163,16 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     """
     nothing = empty_frame(docs.sparkSession, from_arrow_schema(FOUND))
     with prompt_shuffle_cleanup(docs.sparkSession), stored_sheets(docs, rules.max_gap + 1) as sheets:
-        with staged(_agreeing_windows(sheets, rules), "agreeing-windows") as windows:
+        n_buckets = bucket_count(sheets)
+        with staged(_agreeing_windows(sheets, n_buckets, rules), "agreeing-windows") as windows:
             candidates = map_sheets(windows, partial(search.first_candidates, rules), _numbers(*search.CANDIDATE))
             found = _verify(sheets, candidates, nothing, rules)
-            holders = stage(_open_holders(windows, found, rules), "open-holders")
+            holders = stage(_open_holders(windows, found, n_buckets, rules), "open-holders")
         with (
-            staged(_dense_surroundings(sheets, holders, rules), "surroundings") as surroundings,
-            staged(_probed_links(surroundings, found, rules), "links") as links,
+            staged(_dense_surroundings(sheets, holders, n_buckets, rules), "surroundings") as surroundings,
+            staged(_probed_links(surroundings, found, n_buckets, rules), "links") as links,
         ):
-            found = _try_all_holders(sheets, links, found, rules)
+            found = _try_all_holders(sheets, links, found, n_buckets, rules)
     in_order = Window.partitionBy(*DOCUMENT).orderBy("start", F.desc("end"), "source_id", "source_start", "source_end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return found.withColumn("reached", F.zeroifnull(reached)).where("end > reached").select(*PASSAGE)

@@ -19,6 +19,8 @@ from hazecast.llm.frames import fan_out
 from hazecast.llm.sheets import OFFSET_BITS, Sheet, map_sheets
 from hazecast.sources.scratch import in_few_files
 
+PLACES_PER_BUCKET = 350_000
+
 # The record with ``bounds`` is a sheet's note to itself, of the occurrences that it did not send.
 _RECORD = "bucket long, sheet long, bounds binary, entries binary"
 
@@ -111,8 +113,19 @@ def _gather(mail: pa.Table, detail: np.dtype) -> tuple[Sheet, np.ndarray]:
     return Sheet.of(note), answers.take(np.argsort(answers["detail"]["at"]))
 
 
+def bucket_count(sheets: DataFrame) -> int:
+    """How many buckets the keys of a corpus need.
+
+    Every partition has a sheet, and every sheet a record per bucket. If buckets followed the partitions too, a small
+    corpus would send the square of their number in nearly empty records.
+    """
+    needed = -(-(sheets.groupBy().sum("n_places").first()[0] or 0) // PLACES_PER_BUCKET)
+    return min(max(needed, sheets.sparkSession.sparkContext.defaultParallelism), fan_out(sheets))
+
+
 def map_shared(
     rows: DataFrame,
+    n_buckets: int,
     list_keys: Callable[[Sheet, dict], Occurrences],
     detail: np.dtype,
     use: Callable[[Sheet, np.ndarray], dict],
@@ -127,7 +140,7 @@ def map_shared(
     Args:
         on_request: A key counts as shared if any of its occurrences ``is_wanted``, rather than if there are two.
     """
-    n_buckets, arrow_schema = fan_out(rows), to_arrow_schema(StructType.fromDDL(schema))
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def answer(mail: pa.Table) -> pa.Table:
         return _answer(mail, detail, on_request)

@@ -29,7 +29,7 @@ WORDS_PER_COPY = 8_000_000
 
 _SHELF_BITS = 12
 _RANGE = ("lot", "anchor", "start", "end")
-_SHEET = "sheet long, bounds binary, words binary, doc_id array<long>, text_key array<long>"
+_SHEET = "sheet long, n_places long, bounds binary, words binary, doc_id array<long>, text_key array<long>"
 _EXCERPT = "lot long, anchor long, doc_id long, text_key long, first long, place long, words binary, is_cut binary"
 
 
@@ -127,7 +127,7 @@ def stored_sheets(docs: DataFrame, spacing: int) -> Iterator[DataFrame]:
             words = np.zeros(starts[-1], np.uint32)
             words[np.repeat(starts[:-1], counts) + steps_within(counts)] = hashes
             sheet = Sheet(shelf << _SHELF_BITS | number, starts[:-1] + [0 * counts, counts])
-            documents = {name: [batch[name].to_pylist()] for name in DOCUMENT}
+            documents = {name: [batch[name].to_pylist()] for name in DOCUMENT} | {"n_places": [len(words)]}
             yield pa.RecordBatch.from_pydict(sheet.row(words=words) | documents, arrow_schema)
 
     ordered = for_python(keyed_texts(docs)).repartitionByRange(len(shelves), *DOCUMENT).sortWithinPartitions(*DOCUMENT)

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hazecast.llm import sheets
+from hazecast.llm import frames, passages, shared_keys, sheets
 from hazecast.llm.alignment import PassageRules, matching_passages
 from hazecast.llm.arrays import Words, mix, offsets_of, window_hashes
 from hazecast.llm.compact_windows import compact_windows, wide_nodes
@@ -304,3 +304,26 @@ def test_the_query_leaves_no_fifty_words_in_two_documents_and_cuts_only_near_cop
             holders[hash(run)].add(row.doc_id)
     assert len(rows) == len(words) and any(row.passages for row in rows)
     assert max(map(len, holders.values())) == 1
+
+
+def test_buckets_follow_the_amount_of_text_and_not_the_partitions(spark, monkeypatch):
+    monkeypatch.setattr(shared_keys, "fan_out", lambda _: 800)
+    with sheets.stored_sheets(documents(spark, [(n, prose(96, n)) for n in range(30)]), spacing=4) as stored:
+        assert shared_keys.bucket_count(stored) == spark.sparkContext.defaultParallelism
+        for places, expected in [(10, 300), (1, 800)]:
+            monkeypatch.setattr(shared_keys, "PLACES_PER_BUCKET", places)
+            assert shared_keys.bucket_count(stored) == expected
+
+
+def test_probes_share_few_copies_of_their_holders_and_meet_every_earlier_one(spark, monkeypatch):
+    n_copies = []
+
+    def note_copies(rows, table, key, spread):
+        n_copies.append(rows.select(frames.salt(rows, *spread)).distinct().count())
+        return frames.salted_join(rows, table, key, spread)
+
+    monkeypatch.setattr(passages, "salted_join", note_copies)
+    probes = spark.range(600).selectExpr("7L AS key", "id AS start", "id AS `limit`", "id AS n_earlier")
+    met = passages._earlier_holders(probes, spark.range(40).selectExpr("7L AS key", "id AS source_anchor"))
+    assert bag(met, "start", "source_anchor") == Counter((at, held) for at in range(600) for held in range(min(at, 40)))
+    assert n_copies in ([2], [3])
