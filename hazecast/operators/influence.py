@@ -15,6 +15,8 @@ from hazecast.schema import READINGS, SERIES
 
 SERIES_DAY = [*SERIES, "day_no"]
 
+_STRETCH, _DAY_BIT = "shiftright(day_no, 6)", "shiftleft(1L, int(day_no & 63))"
+
 # The hours after a series' last reading have rows only up to its last stored hour, so any row counts as an anchor too.
 _ANCHORS = ("true", *[f"nanvl(double({name}), NULL) IS NOT NULL" for name in READINGS])
 
@@ -58,10 +60,17 @@ def input_days(affected: DataFrame, census: DataFrame, horizon: int) -> DataFram
     return _with_anchors(_widened(affected, INFLUENCE_HOURS, horizon), census, "after").distinct()
 
 
-def on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
-    return with_day_no(rows).join(days, SERIES_DAY, "left_semi").drop("day_no")
+def day_sets(days: DataFrame) -> DataFrame:
+    """The days as bits, 64 to a row. So they stay small enough to broadcast, and the rows on them need no shuffle."""
+    return days.groupBy(*SERIES, F.expr(_STRETCH).alias("stretch")).agg(F.expr(f"bit_or({_DAY_BIT}) AS day_bits"))
+
+
+def on_days(rows: DataFrame, days: DataFrame, inside: bool = True) -> DataFrame:
+    """The rows on the days of some ``day_sets``, or else all others."""
+    marked = with_day_no(rows).withColumn("stretch", F.expr(_STRETCH)).join(days, [*SERIES, "stretch"], "left")
+    return marked.where(f"(zeroifnull(day_bits) & {_DAY_BIT} != 0) = {inside}").select(*rows.columns)
 
 
 def recomputed_rows(features: DataFrame, inputs: DataFrame, affected: DataFrame, horizon: int) -> DataFrame:
-    """The rows of ``training_frame`` on the ``affected`` days, computed from the days ``inputs`` alone."""
+    """The rows of ``training_frame`` on the ``affected`` days, from the days ``inputs`` alone; both ``day_sets``."""
     return on_days(training_frame(on_days(features, inputs), horizon), affected)

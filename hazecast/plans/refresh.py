@@ -12,7 +12,7 @@ from hazecast.operators.grid import on_hour_rows
 from hazecast.plans.ingest import run_pending_writes
 from hazecast.schema import KEY, SERIES
 from hazecast.sources.feature_store import FeatureTable
-from hazecast.sources.scratch import lookup_table, stage, staged
+from hazecast.sources.scratch import lookup_table, stage, stage_narrow, staged
 from hazecast.sources.tables import Quarantine
 from hazecast.sources.training_set import TRAINING_SET, TrainingSet
 
@@ -38,6 +38,10 @@ def _midnights(days: DataFrame) -> DataFrame:
     return days.select(clock.slot_start(F.col("day_no") * 24).alias("timestamp"))
 
 
+def _day_lookup(days: DataFrame) -> DataFrame:
+    return lookup_table(influence.day_sets(days), "day-sets")
+
+
 def run_refresh(pending: DataFrame, table: FeatureTable, stored: TrainingSet, quarantine: Quarantine) -> DataFrame:
     """Apply pending writes to the feature table, and recompute the days of the ``stored`` set that they can affect.
 
@@ -54,9 +58,11 @@ def run_refresh(pending: DataFrame, table: FeatureTable, stored: TrainingSet, qu
     cities = lookup_table(on_hour_rows(written).select(*SERIES).distinct(), "written-cities")
     with staged(influence.day_census(table.read().join(cities, list(SERIES), "left_semi")), "day-census") as census:
         affected = lookup_table(influence.affected_days(written, census, stored.horizon), "affected-days")
-        inputs = lookup_table(influence.input_days(affected, census, stored.horizon), "input-days")
-    before = influence.on_days(stored.read(_midnights(affected)), affected)
-    after = influence.recomputed_rows(table.read_periods_of(_midnights(inputs)), inputs, affected, stored.horizon)
+        inputs = stage_narrow(influence.input_days(affected, census, stored.horizon), "input-days")
+    old_rows, features = stored.read(_midnights(affected)), table.read_periods_of(_midnights(inputs))
+    affected, inputs = _day_lookup(affected), _day_lookup(inputs)
+    before = influence.on_days(old_rows, affected)
+    after = influence.recomputed_rows(features, inputs, affected, stored.horizon)
 
     with staged(differences(before, after), "differences") as changes:
         counts = dict(changes.groupBy("change_type").count().collect())
@@ -67,5 +73,11 @@ def run_refresh(pending: DataFrame, table: FeatureTable, stored: TrainingSet, qu
 
 
 def with_changes(refreshed: DataFrame, changes: DataFrame) -> DataFrame:
-    """A refreshed set and the keys that were removed from it, each with its ``change_type``."""
-    return refreshed.join(changes, list(KEY), "full").fillna({"change_type": "unchanged"})
+    """A refreshed set and the keys that were removed from it, each with its ``change_type``.
+
+    Only the rows of days with a change are shuffled to meet it.
+    """
+    days = _day_lookup(influence.with_day_no(changes))
+    touched = influence.on_days(refreshed, days).join(changes, list(KEY), "full")
+    untouched = influence.on_days(refreshed, days, inside=False)
+    return touched.unionByName(untouched, allowMissingColumns=True).fillna({"change_type": "unchanged"})

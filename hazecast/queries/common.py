@@ -21,8 +21,8 @@ def valid_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_with_features(spark: SparkSession, data_dir: str) -> Warehouse:
     """A scratch warehouse whose feature table starts as a copy of the folder's."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.features().create(stored_features(spark, data_dir))
+    warehouse, rows = Warehouse.scratch(spark), stored_features(spark, data_dir)
+    warehouse.features().create(rows, in_place=2 * rows.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism)
     return warehouse
 
 

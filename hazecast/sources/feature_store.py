@@ -74,9 +74,9 @@ class FeatureTable:
         row = self.read(time, time).where(F.col("city_name") == city_name).select("aqi").first()
         return row.aqi if row else None
 
-    def create(self, rows: DataFrame) -> None:
-        """Start the table from rows with distinct keys. An existing table is never overwritten."""
-        self.table.create(_without_poll(rows))
+    def create(self, rows: DataFrame, in_place: bool = False) -> None:
+        """Start the table as ``KeyedTable.create`` does. An existing table is never overwritten."""
+        self.table.create(_without_poll(rows), in_place)
 
     def create_if_absent(self) -> None:
         self.table.create_if_absent()

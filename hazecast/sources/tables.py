@@ -135,12 +135,18 @@ class KeyedTable:
         parts = {row[0] for row in rows.select(self.part).distinct().collect()}
         return self.read(lambda part: part in parts)
 
-    def create(self, rows: DataFrame) -> None:
-        """Start the table from rows with distinct keys."""
+    def create(self, rows: DataFrame, in_place: bool = False) -> None:
+        """Start the table from rows with distinct keys.
+
+        Args:
+            in_place: Shuffle nothing: each task writes a file for every part that it has rows for. That suits rows
+                which are spread over the tasks already, and few parts.
+        """
         revisions = Revisions(self.folder)
         if revisions.current:
             raise FileExistsError(f"There already is a table at {self.folder.path}")
-        self._write(revisions, self._by_part(_mark(self._conform(rows), True)))
+        rows = _mark(self._conform(rows), True)
+        self._write(revisions, rows.withColumn("part", self.part) if in_place else self._by_part(rows))
 
     def create_if_absent(self) -> None:
         """Start an empty table, so that readers find one before the first rows arrive."""

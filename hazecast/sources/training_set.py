@@ -20,13 +20,15 @@ class TrainingSet:
 
     def __init__(self, spark: SparkSession, root: str, horizon: int = DEFAULT_HORIZON, period: str = DEFAULT_PERIOD):
         path, self.horizon = f"{root}/{horizon}h", horizon
-        self.table = KeyedTable(spark, path, TRAINING_SET, KEY, period_of(period=stored_period(spark, path) or period))
+        self.period = stored_period(spark, path) or period
+        self.table = KeyedTable(spark, path, TRAINING_SET, KEY, period_of(period=self.period))
 
     def exists(self) -> bool:
         return self.table.exists()
 
     def create(self, frame: DataFrame) -> None:
-        self.table.create(frame.select(*TRAINING_SET.names))
+        """Store a ``training_frame``. The tasks that build it write it too, unless each would make a file per day."""
+        self.table.create(frame.select(*TRAINING_SET.names), in_place=self.period != "day")
 
     def read(self, periods_of: DataFrame | None = None) -> DataFrame:
         """All rows, or only those of the periods that hold a ``timestamp`` of ``periods_of``."""

@@ -7,9 +7,10 @@ import pytest
 
 from hazecast.operators import influence
 from hazecast.operators.features import FEATURES, LEVEL, training_frame
-from hazecast.plans.refresh import run_refresh
+from hazecast.plans.refresh import run_refresh, with_changes
 from hazecast.queries import series
 from hazecast.schema import KEY
+from hazecast.sources import scratch
 from hazecast.sources.inputs import table_path
 from hazecast.sources.training_set import TRAINING_SET, TrainingSet
 from hazecast.sources.warehouse import Warehouse
@@ -66,3 +67,35 @@ def test_only_the_days_around_a_write_are_recomputed(spark):
     census = influence.day_census(features)
     affected = influence.affected_days(features.where(features.timestamp == build.at(1200)), census, 72)
     assert (affected.count(), influence.input_days(affected, census, 72).count()) == (9, 17)
+
+
+def test_many_days_fit_a_small_broadcast_and_select_their_rows_in_place(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 2000)
+    key = "string(id & 1) AS city_name", "timestamp_seconds(id * 43200) AS timestamp"
+    rows = spark.range(-400, 400).selectExpr("id", *key)
+    days = scratch.lookup_table(influence.day_sets(influence.with_day_no(rows.where("id % 3 = 0"))), "days")
+    for inside in (True, False):
+        chosen = influence.on_days(rows, days, inside)
+        assert sorted(row.id for row in chosen.collect()) == [n for n in range(-400, 400) if (n % 3 == 0) == inside]
+        assert "hashpartitioning" not in chosen._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_of_days_without_a_change_go_past_the_shuffle(spark):
+    hours = spark.range(0, 240, 1, 1).selectExpr("'A' city_name", "timestamp_seconds(id * 3600) timestamp", "id")
+    changes = hours.where("id IN (5, 239)").selectExpr(*KEY, "IF(id = 5, 'changed', 'removed') AS change_type")
+    rows = with_changes(hours.where("id < 239"), changes).selectExpr("*", "spark_partition_id() AS task").collect()
+    expected = dict.fromkeys(range(239), "unchanged") | {5: "changed", None: "removed"}
+    assert len(rows) == 240 and {row.id: row.change_type for row in rows} == expected
+    joining = {row.task for row in rows if row.change_type != "unchanged"}
+    assert not joining & {row.task for row in rows if row.id in range(24, 216)}
+
+
+@pytest.mark.parametrize(("period", "n_files"), [("month", 3), ("day", 1)])
+def test_a_set_of_long_periods_is_written_by_the_tasks_that_hold_it(spark, tmp_path, period, n_files):
+    numbers = [f"1D AS {name}" for name in TRAINING_SET.names[len(KEY) : -1]]
+    key = "'A' AS city_name", "timestamp_seconds(id * 3600) AS timestamp"
+    frame = spark.range(0, 24, 1, 3).selectExpr(*key, *numbers, "false AS is_imputed")
+    stored = TrainingSet(spark, str(tmp_path), period=period)
+    stored.create(frame)
+    assert len(stored.read().inputFiles()) == n_files
+    assert_same_table(stored.read(), frame)
