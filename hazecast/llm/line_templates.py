@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.llm.frames import DOCUMENT, keyed_texts, salted_join, text_of, unwrap, with_notes
-from hazecast.sources.scratch import in_few_files, lookup_table, stage, stage_narrow, staged
+from hazecast.sources.scratch import in_few_files, lookup_table, prompt_shuffle_cleanup, stage_narrow, staged
 
 WILDCARD = "<*>"
 
@@ -119,13 +119,14 @@ def mine_templates(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> t
     """
     docs = keyed_texts(docs)
     lines = docs.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    index = stage(_parse(lines.where(F.col("line").rlike(r"\S")), rules).drop("tokens"), "line-index")
-    shapes = stage_narrow(_crowded_shapes(docs, index, rules), "crowded-shapes")
-    templates = stage_narrow(_generalise(shapes, rules), "templates")
+    parsed, place = _parse(lines.where(F.col("line").rlike(r"\S")), rules), [*DOCUMENT, "line_no"]
+    # Most steps shuffle a row per line, and together their files would be larger than the corpus.
+    with prompt_shuffle_cleanup(docs.sparkSession), staged(parsed.drop("tokens"), "line-index") as index:
+        with staged(in_few_files(_crowded_shapes(docs, index, rules)), "crowded-shapes") as shapes:
+            templates = stage_narrow(_generalise(shapes, rules), "templates")
+        matched = salted_join(index, templates.drop("template"), "shape", place).select("template_id", *place)
+        matched = stage_narrow(matched, "template-lines")
 
-    place = [*DOCUMENT, "line_no"]
-    matched = salted_join(index, templates.drop("template"), "shape", place).select("template_id", *place)
-    matched = stage_narrow(matched, "template-lines")
     spread = matched.groupBy("template_id").agg(F.count_distinct("text_key").alias("n_documents"))
     recurring = spread.where(F.col("n_documents") >= rules.min_documents)
     described = templates.select("template_id", "template").distinct().join(recurring, "template_id")
@@ -141,7 +142,8 @@ def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules())
     notes = mine_templates(docs, rules)[1].groupBy(*DOCUMENT).agg(F.collect_set("line_no").alias("note"))
     is_touched, lines = F.col("note").isNotNull(), F.col("lines")
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "note"), lambda number: lines[number])
-    noted = with_notes(docs, lookup_table(notes, "dropped-lines"))
+    with prompt_shuffle_cleanup(docs.sparkSession):
+        noted = with_notes(docs, lookup_table(notes, "dropped-lines"))
     results = noted.withColumn("lines", F.split(text_of("row.text"), "\n")).select(
         "row",
         F.when(is_touched, F.array_join(kept, "\n")).otherwise(F.col("row.text")).alias("text"),

@@ -7,6 +7,7 @@ import pytest
 
 from hazecast.llm.line_templates import WILDCARD, drop_template_lines, mine_templates
 from hazecast.llm.queries import texts_without_template_lines
+from hazecast.sources import scratch
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, words_of
 
 LONG_LINE = prose(20_000, "long line")
@@ -114,3 +115,19 @@ def test_the_query_equals_a_direct_version(spark, small_dir, tmp_path):
     expected = ["\n".join(line for line in text.split("\n") if shape_of(line) not in dropped) for text in texts]
     assert expected != texts
     assert bag(texts_without_template_lines(spark, str(tmp_path)), "doc_id", "text") == Counter(enumerate(expected))
+
+
+def test_only_what_the_result_needs_stays_on_disk(spark, monkeypatch):
+    cleanup, write_through, written = scratch._SHUFFLE_CLEANUP, scratch.write_through, []
+
+    def note_write(rows, folder):
+        written.append((folder, spark.conf.get(cleanup)))
+        return write_through(rows, folder)
+
+    monkeypatch.setattr(scratch, "write_through", note_write)
+    before, cleaned = spark.conf.get(cleanup), drop_template_lines(documents(spark, ROWS))
+    assert {setting for _, setting in written} == {"true"} and spark.conf.get(cleanup) == before
+    left = [re.search(r"hazecast-([a-z-]+)-\w+/rows$", folder.path)[1] for folder, _ in written if folder.exists()]
+    assert left == ["templates", "template-lines", "dropped-lines"]
+    expected = Counter((n, sum(is_boilerplate for _, is_boilerplate in lines_of(n))) for n, _ in ROWS)
+    assert bag(cleaned, "doc_id", "n_dropped_lines") == expected
