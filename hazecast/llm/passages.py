@@ -8,10 +8,14 @@
 5. The earliest holder of a min-hash may hide a later one that is more similar. So the words around windows that are
    still open are compared with those around all holders of their min-hashes. A few rare probes lead to every
    holder that could cut more, and these are verified, earliest first, until nothing is open or no holder is left.
+   Spans and holders meet in tiles, so no pair is ever shuffled. There a span is screened against all its holders
+   at once, and aligned only with those that might match.
 
 Documents are ordered by id. Repeats inside one document are left to the repetition rules.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
@@ -26,13 +30,15 @@ from hazecast.llm.arrays import Words, binary_column, offsets_of, slices, steps_
 from hazecast.llm.frames import DOCUMENT, salted_join, unwrap, with_notes
 from hazecast.llm.shared_keys import bucket_count, map_shared
 from hazecast.llm.sheets import OFFSET_BITS, Sheet, excerpts, map_sheets, stored_sheets, with_words
-from hazecast.llm.verification import FOUND, PASSAGE, passages_of_lot
-from hazecast.sources.scratch import in_few_files, prompt_shuffle_cleanup, stage, staged
+from hazecast.llm.verification import FOUND, PASSAGE, passages_of_lot, passages_of_tile
+from hazecast.sources.scratch import in_few_files, lookup_table, prompt_shuffle_cleanup, stage, staged
 from hazecast.sources.tables import empty_frame
 
 # Further holders are tried in batches that grow by this factor. All of them get their turn.
 FIRST_HOLDERS = 8
 HOLDER_GROWTH = 128
+# A task gets open spans of about this many words at a time, and as many words of their holders.
+TILE_WORDS = 250_000
 
 _LOT_BITS = 11
 _PART_WORDS = 512
@@ -58,21 +64,26 @@ def _with_cuts(rows: DataFrame, found: DataFrame) -> DataFrame:
     return in_few_files(rows.join(cuts.hint("shuffle_hash"), "sheet", "left"))
 
 
+def _verify_lots(sheets: DataFrame, lots: DataFrame, sides: DataFrame, found: DataFrame, verify: Callable) -> DataFrame:
+    """The passages ``found``, and those that ``verify`` finds in each lot, given the words of its ``sides``."""
+
+    def verify_lot(own_rows: pa.Table, own_excerpts: pa.Table) -> pa.Table:
+        return verify(own_rows, own_excerpts)
+
+    ranges = sides.groupBy("lot", "anchor").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    paired = lots.groupBy("lot").cogroup(excerpts(sheets, in_few_files(ranges), _cuts(found)).groupBy("lot"))
+    return found.union(stage(in_few_files(paired.applyInArrow(verify_lot, found.schema)), "passages"))
+
+
 def _verify(sheets: DataFrame, candidates: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
     """The passages ``found``, and those that the candidates add to them.
 
     Neighbouring candidates are verified as one lot, to which words that several of them need are sent once.
     """
-
-    def verify_lot(own_candidates: pa.Table, own_excerpts: pa.Table) -> pa.Table:
-        return passages_of_lot(own_candidates, own_excerpts, rules)
-
     lot = F.shiftright(F.monotonically_increasing_id(), _LOT_BITS)
     with staged(in_few_files(candidates).withColumn("lot", lot), "lots") as lots:
         sides = lots.selectExpr("lot", f"stack(2, {', '.join(search.CANDIDATE)}) AS (anchor, start, end)")
-        ranges = sides.groupBy("lot", "anchor").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        paired = lots.groupBy("lot").cogroup(excerpts(sheets, in_few_files(ranges), _cuts(found)).groupBy("lot"))
-        return found.union(stage(in_few_files(paired.applyInArrow(verify_lot, found.schema)), "passages"))
+        return _verify_lots(sheets, lots, sides, found, partial(passages_of_lot, rules=rules))
 
 
 def _agreeing_windows(sheets: DataFrame, n_buckets: int, rules: PassageRules) -> DataFrame:
@@ -120,21 +131,51 @@ def _earlier_holders(probes: DataFrame, holders: DataFrame) -> DataFrame:
     return salted_join(probes, holders, "key", ["cohort"]).where("source_anchor < `limit`")
 
 
-def _probed_candidates(probes: DataFrame, holders: DataFrame, rules: PassageRules) -> DataFrame:
-    """One candidate for each part of an earlier document that may have the words around a probe."""
-    links = in_few_files(_earlier_holders(probes, holders))
-    part = F.expr(f"source_anchor - (source_anchor - source_document) % {_PART_WORDS} AS source_anchor")
-    shift = F.col("source_anchor") - F.col("anchor")
-    places = links.groupBy("start", "end", part).agg(
-        F.max("family").alias("family"), F.min(shift).alias("least"), F.max(shift).alias("most")
-    )
+def _probed_spans(probes: DataFrame, rules: PassageRules) -> DataFrame:
+    """Each span with its probes as ``links``, the ``family`` of the commonest, and how much longer a source may be."""
+    links = F.expr("collect_list(struct(key, anchor AS place, n_earlier)) AS links")
+    spans = probes.groupBy("start", "end", "limit").agg(links, F.expr("max((n_earlier, family)).family AS family"))
     most_inserted = 1 / max(rules.min_similarity, 1 / (rules.max_gap + 1)) - 1
-    slack = f"(ceil((end - start) * {most_inserted}D) + {rules.max_gap})"
-    source = ("source_anchor", f"start + least - {slack}", f"end + most + {slack}")
-    # Near copies of one text are each other's candidates, so in this order a lot needs the words of only a few.
-    order = ("family", "source_anchor", "start")
-    places = in_few_files(places).repartitionByRange(*order).sortWithinPartitions(*order)
-    return places.selectExpr("start", "start", "end", *source).toDF(*search.CANDIDATE)
+    return spans.selectExpr("*", f"ceil((end - start) * {most_inserted}D) + {rules.max_gap} AS slack")
+
+
+def _shares(ranges: DataFrame, group: str) -> DataFrame:
+    """Into how many ``shares`` each ``group`` is dealt that has too many words for one side of a tile."""
+    loads = ranges.groupBy(group).agg(F.expr(f"ceil(sum(end - start) / {TILE_WORDS}) AS shares"))
+    return lookup_table(in_few_files(loads.where("shares > 1")), "shares")
+
+
+def _held_parts(spans: DataFrame, holders: DataFrame) -> DataFrame:
+    """Once for each ``lot``, the parts of earlier documents that hold its ``links``, and the words needed of them."""
+    probes = spans.selectExpr("lot", "limit", "start - slack AS start", "end + slack AS end", "inline(links)")
+    probes = probes.withColumns({"lead": F.expr("place - start"), "trail": F.expr("end - place")})
+    furthest = [F.max(name).alias(name) for name in ("limit", "n_earlier", "lead", "trail")]
+    held = in_few_files(_earlier_holders(in_few_files(probes.groupBy("lot", "key").agg(*furthest)), holders))
+    part = F.expr(f"source_anchor - (source_anchor - source_document) % {_PART_WORDS} AS anchor")
+    return held.groupBy("lot", part).agg(
+        F.expr("min(source_anchor - lead) AS start"),
+        F.expr("max(source_anchor + trail) AS end"),
+        F.expr("collect_list(struct(key, source_anchor AS place, rank AS n_earlier)) AS links"),
+    )
+
+
+@contextmanager
+def _tiles(spans: DataFrame, n_words: int, holders: DataFrame) -> Iterator[DataFrame]:
+    """The spans and the parts that hold their links, dealt so that each such pair meets in exactly one ``lot``.
+
+    Near copies of one text probe the same links, so the spans of a family go together and get each holder once. Where
+    the holders are too many for one task, they are shared out and the spans are copied. Only spans have a ``limit``.
+    """
+    n_lots = max(-(-n_words // TILE_WORDS), spans.sparkSession.sparkContext.defaultParallelism)
+    share = F.zeroifnull(F.pmod(F.xxhash64("anchor"), "shares"))
+    spans = spans.withColumn("anchor", F.col("start")).join(_shares(spans, "family"), "family", "left")
+    spans = spans.withColumn("lot", (F.pmod(F.xxhash64("family"), n_lots) + share) % n_lots).drop("family", "shares")
+    with staged(in_few_files(_held_parts(spans, holders)), "held-parts") as parts:
+        shares, every_share = _shares(parts, "lot"), F.expr("explode(sequence(0L, coalesce(shares, 1) - 1))")
+        spans = spans.join(shares, "lot", "left").withColumn("share", every_share)
+        parts = parts.join(shares, "lot", "left").withColumn("share", share)
+        sides = spans.unionByName(parts, allowMissingColumns=True)
+        yield sides.withColumn("lot", F.col("lot") + n_lots * F.col("share")).drop("share", "shares")
 
 
 def _try_all_holders(
@@ -145,10 +186,12 @@ def _try_all_holders(
     while True:
         noted = _with_cuts(links.select("sheet", "bounds", "probes"), found)
         probes = map_sheets(noted, search.open_probes, _numbers(*search.PROBE)).where(F.col("n_earlier") > tried)
-        if (probes := stage(probes, "probes")).isEmpty():
-            return found
-        candidates = _probed_candidates(probes, holders.where(F.col("rank").between(tried, limit - 1)), rules)
-        found, tried, limit = _verify(sheets, candidates, found, rules), limit, limit * HOLDER_GROWTH
+        with staged(in_few_files(_probed_spans(probes, rules)), "spans") as spans:
+            if not (n_words := spans.selectExpr("sum(end - start)").first()[0]):
+                return found
+            with _tiles(spans, n_words, holders.where(F.col("rank").between(tried, limit - 1))) as tiles:
+                found = _verify_lots(sheets, tiles, tiles, found, partial(passages_of_tile, rules=rules))
+        tried, limit = limit, limit * HOLDER_GROWTH
 
 
 def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:

@@ -1,36 +1,111 @@
 """Verifying a lot of candidates against the words of their sources, inside tasks."""
 
+from collections.abc import Iterator
+from functools import cached_property
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
 from hazecast.llm.alignment import PassageRules, matching_passages
-from hazecast.llm.arrays import flat_bytes, window_hashes
+from hazecast.llm.arrays import flat_bytes, offsets_of, run_starts, steps_within, window_hashes
 from hazecast.llm.frames import DOCUMENT
 from hazecast.llm.passage_search import CANDIDATE
+from hazecast.llm.screening import worth_aligning
 
 PASSAGE = (*DOCUMENT, "start", "end", "source_id", "source_start", "source_end", "similarity")
 FOUND = pa.schema([(name, pa.float64() if name == "similarity" else pa.int64()) for name in (*PASSAGE, "place")])
 
+_MEETINGS_AT_ONCE = 2**18
+
+
+def _least_by(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Equal keys numbered alike, and by number the least value of each column."""
+    encoded = pa.array(keys).dictionary_encode()
+    numbers, least = encoded.indices.to_numpy(), [np.full(len(encoded.dictionary), 2**63 - 1) for _ in columns]
+    for own, column in zip(least, columns):
+        np.minimum.at(own, numbers, column)
+    return numbers, least
+
+
+class _Excerpts:
+    """The excerpts of one lot, laid end to end."""
+
+    def __init__(self, table: pa.Table, rules: PassageRules):
+        (words, _), (is_cut, self.bounds) = (flat_bytes(table[name].combine_chunks()) for name in ("words", "is_cut"))
+        self.table, self.rules, self.is_cut = table, rules, is_cut.view(bool)
+        self.shingles = window_hashes(words.view(np.uint32).astype(np.uint64), rules.shingle_words)
+        self.anchors, self.firsts, self.places = (table[name].to_numpy() for name in ("anchor", "first", "place"))
+
+    def _locate(self, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """By candidate and for its text and its source: the excerpt, and where the shingles start and end among all."""
+        anchors, *edges = (candidates[:, column::3] for column in range(3))
+        by_anchor = np.argsort(self.anchors)
+        owners = by_anchor[np.searchsorted(self.anchors[by_anchor], anchors)]
+        starts, ends = (np.clip(edge - self.places[owners], 0, np.diff(self.bounds)[owners]) for edge in edges)
+        ends = np.maximum(starts, ends - self.rules.shingle_words + 1)
+        return owners, self.bounds[owners] + starts, self.bounds[owners] + ends
+
+    @cached_property
+    def _numbers(self) -> np.ndarray:
+        return _least_by(self.shingles)[0].astype(np.intp)
+
+    def screened(self, candidates: np.ndarray) -> np.ndarray:
+        """The rows of a matrix with the columns of ``CANDIDATE``, without most of those that hold no passage."""
+        owners, starts, ends = self._locate(candidates)
+        pairs = np.column_stack([starts[:, 0], ends[:, 0], self.bounds[owners[:, 1]], self.bounds[owners[:, 1] + 1]])
+        return candidates[worth_aligning(self._numbers, np.minimum(pairs, len(self.shingles)), self.is_cut, self.rules)]
+
+    def passages(self, candidates: np.ndarray) -> pa.Table:
+        """The ``FOUND`` rows for a matrix with the columns of ``CANDIDATE``."""
+        owners, starts, ends = self._locate(candidates)
+        matches = matching_passages(self.shingles, np.dstack([starts, ends]).reshape(-1, 4), self.is_cut, self.rules)
+        if not (rows := [(pair, *match) for pair, own in matches.items() for match in own]):
+            return FOUND.empty_table()
+        pair, start, end, source_start, source_end, similarity = map(np.array, zip(*rows))
+        (own, source), to_words = owners[pair].T, self.firsts - self.bounds[:-1]
+        passage = *(self.table[name].take(own) for name in DOCUMENT), start + to_words[own], end + to_words[own]
+        repeats = self.table["doc_id"].take(source), source_start + to_words[source], source_end + to_words[source]
+        return pa.table([*passage, *repeats, similarity, start - self.bounds[own] + self.places[own]], FOUND)
+
 
 def passages_of_lot(candidates: pa.Table, excerpts: pa.Table, rules: PassageRules) -> pa.Table:
     """The passages in some candidates that cut a further word, each with the ``place`` of its first word."""
-    (words, _), (is_cut, bounds) = (flat_bytes(excerpts[name].combine_chunks()) for name in ("words", "is_cut"))
-    shingles = window_hashes(words.view(np.uint32).astype(np.uint64), rules.shingle_words)
-    anchors, firsts, places = (excerpts[name].to_numpy() for name in ("anchor", "first", "place"))
-
-    # Each of these has a row per candidate, and a column each for its text and its source.
-    asked = np.column_stack([candidates[name].to_numpy() for name in CANDIDATE])
-    by_anchor = np.argsort(anchors)
-    owners = by_anchor[np.searchsorted(anchors[by_anchor], asked[:, ::3])]
-    starts, ends = (np.clip(asked[:, edge::3] - places[owners], 0, np.diff(bounds)[owners]) for edge in (1, 2))
-    ends = np.maximum(starts, ends - rules.shingle_words + 1)
-    pairs = np.dstack([bounds[owners] + starts, bounds[owners] + ends]).reshape(-1, 4)
-
-    matches = matching_passages(shingles, pairs, is_cut.view(bool), rules)
-    if not (rows := [(pair, *match) for pair, own in matches.items() for match in own]):
+    return _Excerpts(excerpts, rules).passages(np.column_stack([candidates[name].to_numpy() for name in CANDIDATE]))
+
+
+def _links(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the key and the place of all ``links``."""
+    lists = rows["links"].combine_chunks()
+    owners = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    return owners, *(lists.flatten().field(name).to_numpy() for name in ("key", "place"))
+
+
+def _candidates(spans: pa.Table, parts: pa.Table) -> Iterator[np.ndarray]:
+    """For a few spans at a time, one candidate per part of an earlier document that holds any of their links."""
+    starts, ends, limits, slack = (spans[name].to_numpy() for name in ("start", "end", "limit", "slack"))
+    (span, keys, places), (part, held_keys, held_places) = _links(spans), _links(parts)
+    key_numbers = np.unique(np.append(keys, held_keys), return_inverse=True)[1] << 32
+    place_ranks = np.searchsorted(np.sort(held_places), np.append(limits[span], held_places))
+    wanted, held = np.split(key_numbers | place_ranks, [len(keys)])
+    order = np.argsort(held)
+    lows, highs = np.searchsorted(held[order], [key_numbers[: len(keys)], wanted])
+    counts, anchors = highs - lows, parts["anchor"].to_numpy()[part]
+
+    batches = offsets_of(counts)[np.searchsorted(span, span)] // _MEETINGS_AT_ONCE
+    for first, last in pairwise([*run_starts(batches), len(span)]):
+        probe = np.repeat(np.arange(first, last), counts[first:last])
+        holder = order[lows[probe] + steps_within(counts[first:last])]
+        pairs, shifts = span[probe] * len(parts) + part[holder], held_places[holder] - places[probe]
+        _, (own, source, least, most_back) = _least_by(pairs, span[probe], anchors[holder], shifts, -shifts)
+        source_range = starts[own] + least - slack[own], ends[own] - most_back + slack[own]
+        yield np.column_stack([starts[own], starts[own], ends[own], source, *source_range])
+
+
+def passages_of_tile(sides: pa.Table, excerpts: pa.Table, rules: PassageRules) -> pa.Table:
+    """Like ``passages_of_lot``, for the spans and the parts of documents of one tile."""
+    spans, parts = sides.filter(sides["limit"].is_valid()), sides.filter(sides["limit"].is_null())
+    if not len(parts):
         return FOUND.empty_table()
-    pair, start, end, source_start, source_end, similarity = map(np.array, zip(*rows))
-    (own, source), to_words = owners[pair].T, firsts - bounds[:-1]
-    passage = *(excerpts[name].take(own) for name in DOCUMENT), start + to_words[own], end + to_words[own]
-    repeats = excerpts["doc_id"].take(source), source_start + to_words[source], source_end + to_words[source]
-    return pa.table([*passage, *repeats, similarity, start - bounds[own] + places[own]], FOUND)
+    texts = _Excerpts(excerpts, rules)
+    return pa.concat_tables(texts.passages(texts.screened(candidates)) for candidates in _candidates(spans, parts))

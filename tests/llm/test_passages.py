@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hazecast.llm import frames, passages, shared_keys, sheets
+from hazecast.llm import frames, passages, screening, shared_keys, sheets, verification
 from hazecast.llm.alignment import PassageRules, matching_passages
 from hazecast.llm.arrays import Words, mix, offsets_of, window_hashes
 from hazecast.llm.compact_windows import compact_windows, wide_nodes
@@ -327,3 +327,56 @@ def test_probes_share_few_copies_of_their_holders_and_meet_every_earlier_one(spa
     met = passages._earlier_holders(probes, spark.range(40).selectExpr("7L AS key", "id AS source_anchor"))
     assert bag(met, "start", "source_anchor") == Counter((at, held) for at in range(600) for held in range(min(at, 40)))
     assert n_copies in ([2], [3])
+
+
+def screened(target: np.ndarray, sources: list[np.ndarray], rules: PassageRules, cut: range = range(0)) -> list[bool]:
+    bounds = offsets_of([len(text) for text in (target, *sources)])
+    pairs = np.array([(0, len(target), *source) for source in pairwise(bounds[1:])])
+    numbers = np.unique(np.concatenate([target, *sources]), return_inverse=True)[1]
+    with patch.object(screening, "_LEAST_SOURCES", 1):
+        return screening.worth_aligning(numbers, pairs, np.isin(np.arange(bounds[-1] + 5), cut), rules).tolist()
+
+
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.integers(1, 9), min_size=12, max_size=40),
+    st.lists(st.dictionaries(st.integers(2, 39), st.lists(st.integers(1, 12), max_size=2)), min_size=2, max_size=5),
+    st.integers(0, 30),
+    st.integers(0, 30),
+)
+def test_the_screen_keeps_every_source_that_cuts_a_further_word(original, edits, cut_start, n_cut):
+    rules, cut = PassageRules(min_words=8, shingle_words=2), range(cut_start, cut_start + n_cut)
+    own, *sources = [pair_hashes([new for at, old in enumerate(original) for new in of.get(at, [old])]) for of in edits]
+    for is_kept, matches in zip(screened(own, sources, rules, cut), matches_by_source(own, sources, rules, cut)):
+        assert is_kept or not matches
+
+
+def test_near_copies_just_below_the_threshold_are_not_aligned():
+    target = edited(HUNDRED, range(12, 100, 24))
+    texts = [target, *[edited(HUNDRED, range(at, at + 1)) for at in range(100)], edited(target, range(50, 51))]
+    own, *sources = [window_hashes(Words(pa.array([text])).hashes(), 5) for text in texts]
+    assert screened(own, sources, PassageRules()) == [False] * 100 + [True]
+
+
+@pytest.mark.parametrize(("tile_words", "most_rows"), [(passages.TILE_WORDS, 400), (8000, 1600)])
+def test_tiles_bring_every_pair_together_once_without_a_row_for_it(spark, monkeypatch, tile_words, most_rows):
+    monkeypatch.setattr(passages, "TILE_WORDS", tile_words)
+    monkeypatch.setattr(verification, "_MEETINGS_AT_ONCE", 1000)
+    places = spark.range(400).selectExpr("id % 2 AS key", "id DIV 2 AS rank", "id DIV 2 * 1000 AS source_document")
+    holders = places.selectExpr("*", "source_document + 10 + key * (30 + rank % 3) AS source_anchor")
+    span = ("source_document", "source_document + 100", "source_document")
+    probes = holders.selectExpr("key", "source_anchor", *span, "0L", "rank").toDF(*passages.search.PROBE)
+    with passages._tiles(passages._probed_spans(probes, PassageRules()), 20_000, holders) as tiles:
+        rows = tiles.toArrow()
+    assert len(rows) <= most_rows
+
+    met = Counter()
+    for lot in rows["lot"].unique().to_pylist():
+        own = rows.filter(rows["lot"].to_numpy() == lot)
+        for batch in verification._candidates(own.filter(own["limit"].is_valid()), own.filter(own["limit"].is_null())):
+            met.update(map(tuple, batch.tolist()))
+    drifts = {(1000 * late, 1000 * early): early % 3 - late % 3 for early, late in combinations(range(200), 2)}
+    assert met == Counter(
+        (start, start, start + 100, source, source + min(drift, 0) - 48, source + 100 + max(drift, 0) + 48)
+        for (start, source), drift in drifts.items()
+    )
