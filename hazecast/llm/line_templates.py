@@ -9,13 +9,14 @@ A log parser compares each line with the templates it has seen so far. Here the
 instead. That needs only sums, so a leaf may be of any size and the templates do not depend on the order of the rows.
 """
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.llm.frames import DOCUMENT, keyed_texts, salted_join, text_of, unwrap, with_notes
-from hazecast.sources.scratch import in_few_files, lookup_table, prompt_shuffle_cleanup, stage_narrow, staged
+from hazecast.sources.scratch import in_few_files, lookup_table, measured, prompt_shuffle_cleanup, stage_narrow, staged
 
 WILDCARD = "<*>"
 
@@ -51,7 +52,7 @@ def _parse(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     return parsed.withColumns({"leaf": leaf, "wildcard_leaf": wildcard_leaf, "shape": shape}).drop("line")
 
 
-def _crowded_shapes(docs: DataFrame, index: DataFrame, rules: TemplateRules) -> DataFrame:
+def _crowded_shapes(docs: DataFrame, index: DataFrame, rules: TemplateRules, stored: ExitStack) -> DataFrame:
     """One parsed line, and its ``weight`` in documents, for each shape in a leaf that enough documents reach."""
     shape, place = ["leaf", "wildcard_leaf", "shape"], [*DOCUMENT, "line_no"]
     holders = index.groupBy(*shape, "text_key").agg(*[F.min(name).alias(name) for name in ("doc_id", "line_no")])
@@ -68,7 +69,8 @@ def _crowded_shapes(docs: DataFrame, index: DataFrame, rules: TemplateRules) ->
         rare = routed.where("total IS NULL").select(F.col("wildcard_leaf").alias("leaf"), "weight", *place)
         crowded = routed.where("total IS NOT NULL").drop("wildcard_leaf").unionByName(in_crowded_leaves(rare, "inner"))
         notes = crowded.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("line_no", "weight", "leaf")).alias("note"))
-        examples = with_notes(docs, lookup_table(notes, "example-lines"), "inner")
+        notes = stored.enter_context(staged(in_few_files(notes), "example-lines"))
+        examples = with_notes(docs, measured(notes), "inner")
     examples = examples.select(F.split("row.text", "\n").alias("lines"), "note")
     # Looking at the lines twice keeps the optimiser from moving their split into the loop.
     example = "struct(lines[n.line_no] AS line, n.weight AS weight, n.leaf AS reached)"
@@ -122,7 +124,10 @@ def mine_templates(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> t
     parsed, place = _parse(lines.where(F.col("line").rlike(r"\S")), rules), [*DOCUMENT, "line_no"]
     # Most steps shuffle a row per line, and together their files would be larger than the corpus.
     with prompt_shuffle_cleanup(docs.sparkSession), staged(parsed.drop("tokens"), "line-index") as index:
-        with staged(in_few_files(_crowded_shapes(docs, index, rules)), "crowded-shapes") as shapes:
+        with (
+            ExitStack() as stored,
+            staged(in_few_files(_crowded_shapes(docs, index, rules, stored)), "crowded-shapes") as shapes,
+        ):
             templates = stage_narrow(_generalise(shapes, rules), "templates")
         matched = salted_join(index, templates.drop("template"), "shape", place).select("template_id", *place)
         matched = stage_narrow(matched, "template-lines")

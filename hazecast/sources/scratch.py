@@ -99,7 +99,11 @@ def stage_narrow(rows: DataFrame, purpose: str) -> DataFrame:
 
 def lookup_table(rows: DataFrame, purpose: str) -> DataFrame:
     """``rows`` computed once and measured: a join broadcasts them if they are small and shuffles otherwise."""
-    table = stage_narrow(rows, purpose)
+    return measured(stage_narrow(rows, purpose))
+
+
+def measured(table: DataFrame) -> DataFrame:
+    """A stored table, marked for a broadcast if it is small."""
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + HASH_ENTRY_BYTES)).first()[0]
     return F.broadcast(table) if (size or 0) <= BROADCAST_BYTES else table
 
