@@ -1,3 +1,4 @@
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -6,7 +7,7 @@ import pytest
 from hazecast.models import boosting
 from hazecast.models.binning import binned_rows
 from hazecast.models.boosting import BoostingSettings, fit_boosting, hold_back, rounds_to_keep
-from hazecast.models.residuals import count_rows, hold, sum_up
+from hazecast.models.residuals import count_rows, hold, merge_sparse, sum_up, sum_up_sparsely
 from hazecast.operators.features import DELTA, training_frame
 from hazecast.plans import tree_exports
 from hazecast.schema import KEY
@@ -196,3 +197,29 @@ def test_a_fit_takes_over_the_cores_of_those_that_are_done_and_stays_the_same(sp
     _, together = fitted(spark, rows, [replace(trial_on(4000), horizon=48), trial_on(4000)], settings)
     assert together == alone
     assert max(loads[-1]) <= sum(loads[-1]) / spark.sparkContext.defaultParallelism + 20
+
+
+@pytest.mark.parametrize("shape", [{"depth": 3}, {"depth": None, "leaves": 9}])
+def test_guessed_nodes_save_passes_and_change_no_tree(spark, monkeypatch, shape):
+    passes, one_pass = [], boosting._one_pass
+    monkeypatch.setattr(boosting, "_one_pass", lambda *given, **named: passes.append(1) or one_pass(*given, **named))
+    rows, settings = noisy_rows(600), BoostingSettings(rounds=12, held_back_share=0, **shape)
+    [nodes] = fitted(spark, rows, [trial_on(600)], settings)
+    levels = {(node["tree_no"], depth) for node, _, depth in visits(nodes, rows) if node["feature"]}
+    assert len(passes) < 0.8 * len(levels)
+    residuals = rows.target_24.to_numpy() - rows.target_24.mean()
+    for values in tree_values(nodes, rows):
+        assert values == pytest.approx(direct_tree(rows, residuals, settings), abs=1e-9)
+        residuals -= values
+
+
+@pytest.mark.parametrize("with_counts", [True, False])
+def test_a_task_sends_only_the_filled_cells_of_its_histograms(with_counts):
+    random = np.random.default_rng(0)
+    bins, labels = random.integers(9, size=(6, 5000), dtype=np.uint8), random.integers(-3, 4, 5000).astype(float)
+    pieces = [(0, False, bins, labels), (0, True, bins, labels)]
+    wanted = {0: ([(), ((0, 4, True),), ((0, 200, False),)], [], 10_000, 10.0)}
+    [dense], [sparse] = (add(wanted, 255, pieces, with_counts) for add in (sum_up, sum_up_sparsely))
+    assert len(pickle.dumps(sparse)) < len(pickle.dumps(dense)) / 10
+    merged = merge_sparse([sparse, {}, sparse])
+    assert merged.keys() == dense.keys() and all(np.array_equal(merged[key], 2 * dense[key]) for key in dense)
