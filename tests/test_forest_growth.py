@@ -6,7 +6,7 @@ import pytest
 from hazecast.models import deep_forest, forest, growth
 from hazecast.models.binning import Share
 from hazecast.models.forest import ForestSettings, fit_forests
-from hazecast.models.histograms import PairedBins
+from hazecast.models.histograms import PairedBins, on_grid, reweighted_histograms
 from hazecast.operators.features import FEATURES, LEVEL, training_frame
 from hazecast.plans.tree_exports import run_full_forest
 from hazecast.schema import KEY
@@ -144,3 +144,24 @@ def test_rows_reach_a_deep_forest_in_blocks_and_each_gets_its_own_values(spark,
     assert np.array_equal([values for _, values in sorted(valued.collect())], tree_values(listed, rows).T)
     assert [routed.count() for routed in routes] == [2]
     assert deep_forest.predict(nodes.limit(0), spark.createDataFrame(rows), ["slot"]).collect() == []
+
+
+@pytest.mark.parametrize("scale", [0, 1e-30, 1, 1e30])
+def test_rows_summed_under_many_weights_at_once_give_exact_histograms(scale):
+    random, n_rows = np.random.default_rng(0), 50_000
+    bins = random.integers([[0], [3], [5]], [[8], [4], [7]], size=(3, n_rows)).astype(np.uint8)
+    weights = random.poisson(size=(27, n_rows)).astype(np.uint8)
+    labels = on_grid(scale * random.uniform(-100, 500, n_rows), 1000 * n_rows * scale)
+    for found, own in zip(reweighted_histograms(bins, labels, weights, 8), weights, strict=True):
+        expected = [[np.bincount(column, values, 8) for column in bins] for values in (own > 0, own, own * labels)]
+        assert np.array_equal(found, expected)
+
+
+def test_trees_with_the_same_splits_are_summed_together_and_stay_the_same(spark, monkeypatch):
+    rows, settings = noisy_rows(20_000), ForestSettings(trees=60, depth=3)
+    summed_alone, node_sums = spark.sparkContext.accumulator(0), growth.node_sums
+    monkeypatch.setattr(growth, "node_sums", lambda *given: summed_alone.add(1) or node_sums(*given))
+    together, n_alone = grown(spark, rows, [trial_on(20_000)], settings), summed_alone.value
+    monkeypatch.setattr(forest, "_WEIGHTS_HELD", 1)
+    assert grown(spark, rows, [trial_on(20_000)], settings) == together
+    assert n_alone <= 0.75 * (summed_alone.value - n_alone)
