@@ -4,7 +4,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from hazecast.models import boosting
+from hazecast.models import binning, boosting
 from hazecast.models.binning import binned_rows
 from hazecast.models.boosting import BoostingSettings, fit_boosting, hold_back, rounds_to_keep
 from hazecast.models.residuals import count_rows, hold, merge_sparse, sum_up, sum_up_sparsely
@@ -223,3 +223,23 @@ def test_a_task_sends_only_the_filled_cells_of_its_histograms(with_counts):
     assert len(pickle.dumps(sparse)) < len(pickle.dumps(dense)) / 10
     merged = merge_sparse([sparse, {}, sparse])
     assert merged.keys() == dense.keys() and all(np.array_equal(merged[key], 2 * dense[key]) for key in dense)
+
+
+def test_a_pass_has_one_task_per_core_however_many_files_the_rows_fill(spark, monkeypatch):
+    cores, settings = spark.sparkContext.defaultParallelism, BoostingSettings(rounds=1, depth=2, held_back_share=0)
+    n_rows, loads, grow_trees = (6 * cores) ** 2, [], boosting._grow_trees
+
+    def note_loads(residuals, *others):
+        loads.append(residuals.mapPartitions(count_rows).collect())
+        grow_trees(residuals, *others)
+
+    expected = fitted(spark, noisy_rows(n_rows), [trial_on(n_rows)], settings)
+    monkeypatch.setattr(boosting, "_grow_trees", note_loads)
+    monkeypatch.setattr(binning, "_MIN_BLOCK_ROWS", 1)
+    monkeypatch.setattr(binning, "_MAX_TASK_ROWS", 12 * cores)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        assert fitted(spark, noisy_rows(n_rows), [trial_on(n_rows)], settings) == expected
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert (len(loads[0]), sum(loads[0])) == (cores, n_rows) and max(loads[0]) < 1.3 * n_rows / cores
