@@ -3,6 +3,7 @@ import re
 import numpy as np
 
 from hazecast.models import binning
+from tests.test_plans import rows_shuffled
 from tests.tree_tables import INPUTS, noisy_rows, trial_on
 
 
@@ -24,3 +25,16 @@ def test_every_trial_has_its_own_bins_and_no_raw_feature_is_shuffled(spark, monk
         assert list(found[trial].labels) == list(rows.target_24[:size])
     shuffled = re.findall(r"\) Exchange\nInput .*", plans[0])
     assert shuffled and not re.search(r"\b[abc]#", "".join(shuffled))
+
+
+def test_binned_rows_are_shuffled_once_in_parcels_and_each_shard_is_in_order(spark):
+    rows = noisy_rows(20_000).assign(target_24=np.arange(20_000.0))
+    rows.loc[10_000:, "city_name"] = "B"
+    trials, table = [trial_on(20_000), trial_on(9000)], spark.createDataFrame(rows[::-1]).coalesce(2)
+    blocks = binning._blocks(table, trials, binning._thresholds(table, trials, 16))
+    [n_records] = rows_shuffled(blocks)
+    assert n_records < 50
+    shards = [(block.trial, np.frombuffer(block.labels)) for block in blocks.collect()]
+    assert len(shards) == 5 and all((np.diff(labels) > 0).all() for _, labels in shards)
+    for number, trial in enumerate(trials):
+        assert sorted(np.concatenate([labels for own, labels in shards if own == number])) == list(range(trial.n_train))
