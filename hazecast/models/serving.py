@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from hazecast.models.batches import column_matrix, in_tables
+from hazecast.models.batches import as_one_column, in_tables, packed_matrix
 from hazecast.models.trees import Trees, leaf_sums, link_trees, shapley_sums
 from hazecast.operators.features import FEATURES
 
@@ -54,12 +54,12 @@ class Forests:
 
     def _apply(self, rows: DataFrame, keep: Sequence[str], kernel: _Kernel, outputs: Sequence[str]) -> DataFrame:
         sums, by, features = ["n_trees", *outputs], self._by, self._features
-        inputs = rows.select(*dict.fromkeys([*keep, by, *features]))
+        inputs = rows.select(*dict.fromkeys([*keep, by]), F.expr(as_one_column([f"`{name}`" for name in features])))
         schema = StructType([*[inputs.schema[name] for name in keep], *[StructField(s, DoubleType()) for s in sums]])
         arrow_schema = to_arrow_schema(schema)
 
         def evaluate(batch: pa.Table, nodes: pa.Table) -> pa.Table:
-            columns, forests = column_matrix(batch, features), batch[by].to_numpy()
+            columns, forests = packed_matrix(batch, len(features)), batch[by].to_numpy()
             totals = np.zeros((len(sums), batch.num_rows))
             for forest in np.unique(forests):
                 trees = link_trees(nodes.filter(pc.equal(nodes[by], forest)), features)
